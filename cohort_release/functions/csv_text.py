@@ -46,4 +46,7 @@ def has_unclosed_quote(record: Column) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"("?)', "$1")).otherwise(cell)
+    """Whatever follows the closing quote is kept as it is, like a quote inside an unquoted cell."""
+    quoted, rest = (F.regexp_extract(cell, rf'(?s)({_OPENED})"?(.*)', group) for group in (1, 2))
+    content = F.replace(F.substr(quoted, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), F.concat(content, rest)).otherwise(cell)

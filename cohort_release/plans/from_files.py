@@ -4,14 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohort_release.errors import DamagedRegistryError
-from cohort_release.model import REGISTRY_COLUMNS
+from cohort_release.errors import DamagedRegistryError, MissingColumnsError
+from cohort_release.model import CARE_LOG, REGISTRY_COLUMNS
 from cohort_release.operators.exports import widen_extras
 from cohort_release.operators.validation import type_events, validate_events
 from cohort_release.plans.ingest import load_exports
 from cohort_release.plans.release import Release
 from cohort_release.plans.wave import Wave
-from cohort_release.sources.csv_files import scan_events_csv
+from cohort_release.sources.csv_files import read_csv, scan_events_csv
 from cohort_release.sources.files import Location
 from cohort_release.sources.registry_json import read_id_registry
 from cohort_release.sources.settings import read_settings
@@ -53,6 +53,15 @@ def extract_from_files(
     return wave.run()
 
 
+def read_exclusions(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table, or a CSV with a header, that has the column ``professional_id``."""
+    source = Location(spark, path).require()
+    table = spark.read.parquet(path) if _is_parquet(source) else read_csv(spark, path)
+    if CARE_LOG.unit not in table.columns:
+        raise MissingColumnsError([CARE_LOG.unit], [])
+    return table
+
+
 def _is_parquet(source: Location) -> bool:
     names = [source.path.rstrip("/"), *(source.names() if source.is_folder() else [])]
     return any(name.endswith(".parquet") for name in names)

@@ -8,6 +8,8 @@ from cohort_release.sources.files import Location
 
 # RFC 4180 with a header: a quote is escaped by doubling it, and spaces belong to the cell.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Left to its default, the reader takes a NUL next to a quote for an escape character and drops it.
+_READING = {**_DIALECT, "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 
 SHARED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # The form that validation accepts, for datasets that are to be read as input again.
@@ -16,15 +18,19 @@ INPUT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 RECORDS_PER_FILE = 2_000_000
 
 
-def scan_events_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a CSV log, one file or a folder of files with equal headers, with every cell as text.
+def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read one file, or a folder of files with equal headers, with every cell as text.
 
-    Fails on a missing path or required column; extra columns are kept. A record with too many or too
-    few cells fails the read. Large files are read in parallel unless ``multi_line`` is set, which is
-    needed when quoted cells hold line breaks.
+    A missing path fails, and so does a record with too many or too few cells. Large files are read in
+    parallel unless ``multi_line`` is set, which is needed when quoted cells hold line breaks.
     """
     Location(spark, path).require()
-    rows = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    return spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_READING)
+
+
+def scan_events_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a CSV log as in ``read_csv``. Fails if a required column is missing; extra ones are kept."""
+    rows = read_csv(spark, path, multi_line)
     require_event_columns(rows)
     return rows
 
@@ -44,7 +50,7 @@ def write_dataset(rows: DataFrame, path: str, time_format: str = SHARED_TIME_FOR
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Read back what ``write_dataset`` wrote, with every cell as text and empty cells as null."""
-    return spark.read.csv(path, multiLine=True, lineSep="\n", mode="FAILFAST", **_DIALECT)
+    return spark.read.csv(path, multiLine=True, lineSep="\n", **_READING)
 
 
 def write_roster(draws: DataFrame, path: str, layout: EventLayout = CARE_LOG) -> None:
