@@ -9,6 +9,7 @@ from cohort_release.model import HISTORY_KEYS, Period
 from cohort_release.operators import compare, estimates, weighting
 from cohort_release.operators.histories import history_length
 from cohort_release.operators.selection import mark_drawn
+from cohort_release.session import checkpoint
 from cohort_release.sources.tables import Tables
 
 _RUN = ["run_id"]
@@ -17,9 +18,8 @@ _RUN = ["run_id"]
 def compare_mean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mean history length of every past run's extract with that of the whole log."""
     tables = Tables(spark, data_dir)
-    # A row without a length keeps a run that delivered nothing in the result.
-    extracts = _delivered(tables).unionByName(tables.read("past_runs").select(*_RUN), allowMissingColumns=True)
-    return compare.compare_mean_history(_logged(tables), extracts, _RUN)
+    runs = tables.read("past_runs").select(*_RUN)
+    return compare.compare_mean_history(_logged(tables), _delivered(tables), extracts=runs)
 
 
 def compare_history_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def weighted_history_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def rake_roster_weights(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Weight the drawn professionals so that they match the population by cohort year and by activity."""
     tables = Tables(spark, data_dir)
-    histories = mark_drawn(history_length(tables.events_in(period)), tables.read("past_rosters"))
+    histories = mark_drawn(checkpoint(history_length(tables.events_in(period))), tables.read("past_rosters"))
     histories = histories.withColumn("cohort_year", cohort_year(F.col("professional_cohort")))
     return weighting.rake_weights(histories, "cohort_year").select(*HISTORY_KEYS, "cohort_year", "band", "weight")
 

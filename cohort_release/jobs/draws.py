@@ -66,7 +66,8 @@ def draw_share_of_professionals(
     sample = write_table(exclude_units(events.where(is_drawn), exclusions), f"{folder}/private/sample")
     Location(spark, f"{folder}/private/arguments.json").write_json({"probability": probability, "seed": seed})
 
-    logged = exclude_units(events.groupBy("professional_id").agg(F.count("*").alias("event_count")), exclusions)
+    logged = events.groupBy("professional_id").agg(F.count("*").alias("event_count"))
+    logged = logged.join(exclusions.select("professional_id").distinct(), "professional_id", "left_anti")
     saved = sample.groupBy("professional_id").agg(F.count("*").alias("saved_events"))
     return logged.withColumn("drawn", is_drawn).join(saved, "professional_id", "left").fillna(0)
 
@@ -96,7 +97,8 @@ def draw_balanced_sample(
     """Fill each stratum's grant so that the roster also matches the log in history deciles and event mix."""
     tables = Tables(spark, data_dir)
     histories = history_length(tables.events_in(settings.period), also=[event_type_counts().alias("type_counts")])
-    return balance.draw_balanced(exclude_units(histories, tables.read("exclusions")), settings.number_of_samples, seed)
+    eligible = exclude_units(checkpoint(histories), tables.read("exclusions"))
+    return balance.draw_balanced(eligible, settings.number_of_samples, seed)
 
 
 def _roster(tables: Tables, settings: WaveSettings, seed: int | None) -> DataFrame:

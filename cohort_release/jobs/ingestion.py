@@ -16,7 +16,8 @@ def ingest_export_files(spark: SparkSession, data_dir: str, output_dir: str | No
     """Load each CSV export into the typed event table, whole or not at all; return every file's outcome."""
     store = BatchStore(spark, output_folder(spark, output_dir, "export-ingest"))
     load_exports(Tables(spark, data_dir).read("export_files"), store)
-    return store.read("files").select("file_id", "status", "rows_loaded")
+    written = store.read("events").groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
+    return store.read("files").select("file_id", "status").join(written, "file_id", "left").fillna(0)
 
 
 def ingest_raw_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -20,8 +20,8 @@ def learn_selection_propensity(
 ) -> DataFrame:
     """Learn how activity and stratum size affected the chance of being drawn, and save the coefficients."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "propensity")
-    histories = checkpoint(mark_drawn(history_length(tables.events_in(period)), tables.read("past_rosters")))
-    histories = weighting.with_stratum_size(histories)
+    histories = weighting.with_stratum_size(checkpoint(history_length(tables.events_in(period))))
+    histories = checkpoint(mark_drawn(histories, tables.read("past_rosters")))
     model = weighting.fit_propensity(histories)
     Location(spark, f"{folder}/coefficients.json").write_json(asdict(model))
     return histories.select(*HISTORY_KEYS, "history_length", "bucket_size", "drawn", model.propensity().alias("propensity"))

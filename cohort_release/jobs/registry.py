@@ -64,7 +64,7 @@ def mint_missing_tokens(spark: SparkSession, data_dir: str, output_dir: str | No
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "minted-tokens")
     registry = tables.read("id_registry")
     stored = StoredRegistry(spark, f"{folder}/private/registry", initial=registry)
-    stored.register(pseudonyms.distinct_ids(tables.read("care_events")))
+    stored.register(checkpoint(pseudonyms.distinct_ids(tables.read("care_events"))))
     compared = stored.read().join(registry.withColumnRenamed("token", "old_token"), list(REGISTRY_KEYS), "left")
     return compared.select(*REGISTRY_KEYS, "is_new", "old_token", "token")
 

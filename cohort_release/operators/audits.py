@@ -3,7 +3,7 @@
 ``by`` names the columns that tell releases apart when many are audited at once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.errors import AuditError
 from cohort_release.model import CARE_LOG, EventLayout
-from cohort_release.operators.joins import join_lookup
+from cohort_release.operators.joins import join_lookup, narrow_to
 from cohort_release.session import checkpoint
 
 
@@ -57,7 +57,7 @@ def audit_wave_overlap(draws: DataFrame, ineligible: DataFrame, layout: EventLay
     return draws.join(ineligible, layout.unit, "left_semi")
 
 
-def audit_row_counts(due: DataFrame, saved: DataFrame, keys: Sequence[str]) -> DataFrame:
+def audit_row_counts(due: DataFrame, saved: DataFrame, keys: Collection[str]) -> DataFrame:
     """Values of ``keys`` for which the column ``count`` has different sums in the two tables."""
     signed = saved.select(*keys, "count").union(due.select(*keys, -F.col("count")))
     return signed.groupBy(*keys).agg(F.sum("count").alias("surplus")).where(F.col("surplus") != 0)
@@ -90,8 +90,8 @@ def audit_new_tokens(registry: DataFrame) -> DataFrame:
     values = F.array(
         F.struct("token", "is_new"), F.struct(F.col("original_id").alias("token"), F.lit(False).alias("is_new"))
     )
-    uses = registry.select(F.inline(values)).groupBy("token")
-    counted = uses.agg(F.count("*").alias("uses"), F.bool_or("is_new").alias("is_new"))
+    uses = narrow_to(registry.select(F.inline(values)), registry.where("is_new").select("token"))
+    counted = uses.groupBy("token").agg(F.count("*").alias("uses"), F.bool_or("is_new").alias("is_new"))
     return counted.where(F.col("is_new") & (F.col("uses") > 1)).drop("is_new")
 
 

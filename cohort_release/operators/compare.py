@@ -31,17 +31,17 @@ def length_deciles(histories: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return length_histogram(histories, by).groupBy(*by).agg(deciles)
 
 
-def compare_mean_history(original: DataFrame, sampled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def compare_mean_history(original: DataFrame, sampled: DataFrame, extracts: DataFrame | None = None) -> DataFrame:
     """The mean length of two tables of histories and the signed ``difference``, sampled minus original.
 
-    ``by`` names the columns of ``sampled`` that tell several extracts apart.
+    If ``sampled`` holds several extracts, ``extracts`` lists the keys of those to report, empty ones too.
     """
-    return (
-        sampled.groupBy(*by)
-        .agg(F.avg("history_length").alias("sampled_mean"))
-        .select(*by, original.agg(F.avg("history_length")).scalar().alias("original_mean"), "sampled_mean")
-        .withColumn("difference", F.col("sampled_mean") - F.col("original_mean"))
-    )
+    by = [] if extracts is None else extracts.columns
+    means = sampled.groupBy(*by).agg(F.avg("history_length").alias("sampled_mean"))
+    if extracts is not None:
+        means = extracts.join(means, by, "left")
+    both = means.select(*by, original.agg(F.avg("history_length")).scalar().alias("original_mean"), "sampled_mean")
+    return both.withColumn("difference", F.col("sampled_mean") - F.col("original_mean"))
 
 
 def compare_history_percentiles(original: DataFrame, sampled: DataFrame, by: Sequence[str] = ()) -> DataFrame:

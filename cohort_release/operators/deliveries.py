@@ -30,8 +30,8 @@ def reconcile_deliveries(
     views = runs.select("run_id", *_VIEW)
     view_of_run = Lookup(views, "run_id")
     members = checkpoint(view_of_run.join(run_members(runs, rosters).select("run_id", "professional_id")))
-    # Unlike a join on the three columns, equality of their JSON text lets null match null.
-    content = F.to_json(F.struct("professional_cohort", F.col("ts").cast("string"), "event_type")).alias("content")
+    # Unlike a join on the three columns, equality of their struct lets null match null.
+    content = F.struct("professional_cohort", "ts", "event_type").alias("content")
     event_tick = tick(F.col("ts")).alias("tick")
     logged = checkpoint(
         select_unit_events(events.where(F.col("ts").isNotNull()), members)

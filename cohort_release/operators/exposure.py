@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.model import HISTORY_KEYS, STRATUM_KEYS
 from cohort_release.operators.histories import all_present
-from cohort_release.operators.joins import join_lookup
+from cohort_release.operators.joins import join_lookup, narrow_to
 from cohort_release.session import checkpoint
 
 _MOMENT = ("professional_cohort", "ts", "event_type")
@@ -37,12 +37,14 @@ def timestamp_linkage_risk(deliveries: DataFrame, events: DataFrame) -> DataFram
     professional, is_moment = F.col("professional_id"), all_present(_MOMENT)
     delivered = deliveries.where(professional.isNotNull()).select("run_id", professional, *_MOMENT)
     delivered = checkpoint(delivered.distinct())
-    # A partial aggregate is just two ids, however many professionals share a moment.
+    moments = delivered.where(is_moment).select(*_MOMENT)
+    # The least and greatest hash of its holders tell whether a moment is unique, however many there are.
+    holder = F.xxhash64(professional)
     candidates = checkpoint(
-        join_lookup(events.where(is_moment & professional.isNotNull()), delivered.select(*_MOMENT), _MOMENT, "left_semi")
+        narrow_to(events.where(is_moment & professional.isNotNull()), moments)
         .groupBy(*_MOMENT)
-        .agg(F.when(F.min(professional) == F.max(professional), F.min(professional)).alias("suspect"))
-        .withColumn("matched", F.lit(True))
+        .agg(F.when(F.min(holder) == F.max(holder), F.min(holder)).alias("suspect"), F.lit(True).alias("matched"))
+        .join(moments.distinct(), list(_MOMENT), "left_semi")
     )
     return (
         join_lookup(delivered, candidates, _MOMENT, "left")

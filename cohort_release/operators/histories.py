@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_release.model import CARE_LOG, EVENT_TYPES, HISTORY_KEYS, EventLayout
+from cohort_release.model import CARE_LOG, EVENT_TYPES, HISTORY_KEYS, EventLayout, Period
 from cohort_release.operators.joins import join_lookup
 from cohort_release.session import checkpoint
 
@@ -41,6 +41,26 @@ def history_length(
     )
 
 
+def count_activity(events: DataFrame, period: Period, layout: EventLayout, whole_log: bool = False) -> DataFrame:
+    """Per combination of stratum and id columns, nulls included, its number of ``period_rows``.
+
+    With ``whole_log`` the same pass counts ``all_rows`` too; without, the period is pushed into the scan.
+    """
+    in_period = period.contains(F.col(layout.time))
+    if not whole_log:
+        return events.where(in_period).groupBy(*layout.activity_keys).agg(F.count("*").alias("period_rows"))
+    counts = F.count_if(in_period).alias("period_rows"), F.count("*").alias("all_rows")
+    return events.groupBy(*layout.activity_keys).agg(*counts)
+
+
+def activity_histories(activity: DataFrame, rows: str, layout: EventLayout) -> DataFrame:
+    """What ``history_length`` would give for the events that the column ``rows`` of an activity counts."""
+    counted = activity.where(all_present(layout.history_keys) & (F.col(rows) > 0))
+    if layout.activity_keys == layout.history_keys:
+        return counted.select(*layout.history_keys, F.col(rows).alias("history_length"))
+    return counted.groupBy(*layout.history_keys).agg(F.sum(rows).alias("history_length"))
+
+
 def stratum_stats(histories: DataFrame, layout: EventLayout = CARE_LOG) -> DataFrame:
     """One row per stratum: ``bucket_size`` counts its histories, ``avg_history_length`` averages them."""
     return histories.groupBy(*layout.strata).agg(

@@ -4,11 +4,11 @@ One account or organization can hold a third of the log, while registries, roste
 grow with it. So neither a blind broadcast nor a plain shuffle join is safe.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from cohort_release.session import checkpoint
 
@@ -24,60 +24,88 @@ STREAM_SALTS = 16
 
 _ROW_BYTES = 32
 _FIELD_BYTES = 16
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 class Lookup:
     """A table that is measured once and can then be joined to any number of row sets.
 
-    Measuring evaluates the table, so checkpoint one that is costly to compute.
+    A small table is broadcast. A large one is shuffled, after a pass over the rows' key columns has
+    found the hot keys, which are salted. So checkpoint either side first if it is costly to compute.
     """
 
     def __init__(self, table: DataFrame, on: str | Sequence[str]):
-        self._on = [on] if isinstance(on, str) else list(on)
-        self._keys = [f"_lookup_key_{position}" for position in range(len(self._on))]
-        self._table = table.withColumnsRenamed(dict(zip(self._on, self._keys)))
-        self._is_small = measured_bytes(table) <= BROADCAST_BYTES
-
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join. The columns of ``rows`` come first and keep their order."""
-        matches = [F.col(name) == F.col(key) for name, key in zip(self._on, self._keys)]
-        if self._is_small:
+        self.on = [on] if isinstance(on, str) else list(on)
+        self.is_small = measured_bytes(table) <= BROADCAST_BYTES
+        self._keys = [f"_lookup_key_{position}" for position in range(len(self.on))]
+        self._table = table.withColumnsRenamed(dict(zip(self.on, self._keys)))
+
+    def join(self, rows: DataFrame, how: str = "inner", counts: DataFrame | None = None) -> DataFrame:
+        """An inner, left, semi or anti join. The columns of ``rows`` come first and keep their order.
+
+        ``counts``, with the key columns and the ``count`` of rows that have them, saves the extra pass.
+        """
+        matches = [F.col(name) == F.col(key) for name, key in zip(self.on, self._keys)]
+        if self.is_small:
             return rows.join(F.broadcast(self._table), matches, how).drop(*self._keys)
         table = self._table.select(*self._keys).distinct() if how in ("left_semi", "left_anti") else self._table
-        hot_keys = None if rows.isStreaming else _hot_keys(rows, self._on)
+        counts = rows.select(*self.on, F.lit(1).alias("count")) if counts is None else counts
+        hot_keys = None if rows.isStreaming else _hot_keys(counts, self.on)
         # The input partition also spreads identical rows, and unlike a random salt it survives a retry.
-        salted = _with_salts(rows, self._on, hot_keys).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
-        copies = _with_salts(table, self._keys, hot_keys).withColumn(
-            "_copy", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        )
+        salt = F.spark_partition_id() % F.col("_salts")
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        salted = _with_salts(rows, self.on, hot_keys).withColumn("_salt", salt)
+        copies = _with_salts(table, self._keys, hot_keys).withColumn("_copy", every_salt)
         joined = salted.join(copies, [*matches, F.col("_salt") == F.col("_copy")], how)
         return joined.drop(*self._keys, "_salts", "_salt", "_copy")
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Broadcast ``table`` if it is measured to be small; else shuffle, with the rows' hot keys salted."""
+    """Join ``table`` to the rows as a ``Lookup``."""
     return Lookup(table, on).join(rows, how)
 
 
+def join_lookups(rows: DataFrame, lookups: Mapping[Lookup, str], counts: DataFrame | None = None) -> DataFrame:
+    """Join several lookups in turn, each with its join type. One pass finds the hot keys for all of them."""
+    large = [lookup for lookup in lookups if not lookup.is_small]
+    if counts is None and len(large) > 1:
+        counts = checkpoint(rows.groupBy(*sorted({key for lookup in large for key in lookup.on})).count())
+    for lookup, how in lookups.items():
+        rows = lookup.join(rows, how, counts)
+    return rows
+
+
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a later shuffle the rows that match none of ``keys``, if these are few enough to broadcast.
+
+    Otherwise all rows are returned, so this only ever saves work and cannot stand in for a join.
+    """
+    lookup = Lookup(keys, keys.columns)
+    return lookup.join(rows, "left_semi") if lookup.is_small else rows
+
+
 def measured_bytes(table: DataFrame) -> int:
     """About the memory that the table takes as a hash table, from a pass over its actual values."""
     size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("long")
     for field in table.schema:
-        if isinstance(field.dataType, (StringType, ArrayType)):
+        if isinstance(field.dataType, _VARIABLE_WIDTH):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return table.agg(F.sum(size)).first()[0] or 0
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
-    """Null keys hash too. They match nothing, but in a left or anti join they can be the hottest."""
-    return F.xxhash64(*keys)
+    """Hashed as text, so that both sides agree even if one holds a key as int and the other as long.
+
+    Null keys hash too. They match nothing, but in a left or anti join they can be the hottest.
+    """
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` rows: the hash of a key, and the number of salts that it needs."""
-    counts = rows.groupBy(_key_hash(keys).alias("_hot_key")).count().where(F.col("count") > HOT_KEY_ROWS)
-    salts = F.least(F.ceil(F.col("count") / HOT_KEY_ROWS), F.lit(MAX_SALTS)).cast("int")
-    return checkpoint(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_hot_key", salts.alias("_salts")))
+    tasks = counts.groupBy(_key_hash(keys).alias("_hot_key")).agg(F.ceil(F.sum("count") / HOT_KEY_ROWS).alias("tasks"))
+    hottest = tasks.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).limit(MAX_HOT_KEYS)
+    return checkpoint(hottest.select("_hot_key", F.least("tasks", F.lit(MAX_SALTS)).cast("int").alias("_salts")))
 
 
 def _with_salts(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame | None) -> DataFrame:

@@ -70,7 +70,8 @@ def learn_linkage_risk(
         .groupBy("clue")
         .agg(F.count("*").alias("crowd"), F.max(F.xxhash64("professional_id")).alias("candidate"))
     )
-    clues = checkpoint(join_lookup(behaviour_clues(deliveries, _PERSON, resolution), crowds, "clue", "left"))
+    clues = checkpoint(behaviour_clues(deliveries, _PERSON, resolution))
+    clues = checkpoint(join_lookup(clues, crowds, "clue", "left"))
     owners = registry.where(F.col("entity") == PROFESSIONAL).select(
         F.col("token").alias("professional_id"), F.xxhash64("original_id").alias("candidate")
     )

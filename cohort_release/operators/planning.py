@@ -27,7 +27,7 @@ def remaining_by_stratum(histories: DataFrame, ineligible: DataFrame, layout: Ev
     is_excluded = F.col("excluded")
     remains = is_excluded.isNull()
     return (
-        join_lookup(histories, ineligible.select(layout.unit, "excluded"), layout.unit, "left")
+        join_lookup(checkpoint(histories), ineligible.select(layout.unit, "excluded"), layout.unit, "left")
         .groupBy(*layout.strata)
         .agg(
             F.count("*").alias("bucket_size"),

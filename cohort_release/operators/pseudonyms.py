@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohort_release.functions.hashing import keyed_token, random_token
 from cohort_release.functions.words import fold_case
 from cohort_release.model import CARE_LOG, REGISTRY_COLUMNS, REGISTRY_KEYS, EventLayout
-from cohort_release.operators.joins import Lookup, join_lookup
+from cohort_release.operators.joins import Lookup, join_lookup, join_lookups
 from cohort_release.operators.selection import select_unit_events, unit_table
 from cohort_release.session import checkpoint
 
@@ -89,23 +89,23 @@ class Pseudonymizer:
             for column, entity in layout.entities.items()
         }
 
-    def look_up(self, events: DataFrame, registered_only: bool = False) -> DataFrame:
-        """Attach tokens to all rows, or to those of registered units, for ``releasable`` and ``held_back``."""
-        rows = self._lookups[self._layout.unit].join(events, "inner" if registered_only else "left")
-        for column, lookup in self._lookups.items():
-            if column != self._layout.unit:
-                rows = lookup.join(rows, "left")
-        return rows
-
-    def apply(self, events: DataFrame, registered_only: bool = False) -> DataFrame:
+    def apply(self, events: DataFrame, registered_only: bool = False, counts: DataFrame | None = None) -> DataFrame:
         """The rows under their tokens. Reading an id that has none fails, without showing the id."""
-        tokens = {
-            column: F.when(self._lacks_token(column), F.raise_error(f"an id in {column} has no token")).otherwise(
-                F.col(token)
-            )
-            for column, token in self._tokens.items()
-        }
-        return self.look_up(events, registered_only).withColumns(tokens).drop(*self._tokens.values())
+        tokens = {}
+        for column, token in self._tokens.items():
+            refusal = F.raise_error(f"an id in {column} has no token")
+            tokens[column] = F.when(self._lacks_token(column), refusal).otherwise(F.col(token))
+        return self.look_up(events, registered_only, counts).withColumns(tokens).drop(*self._tokens.values())
+
+    def look_up(self, events: DataFrame, registered_only: bool = False, counts: DataFrame | None = None) -> DataFrame:
+        """Attach tokens to all rows, or to those of registered units, for ``releasable`` and ``held_back``.
+
+        ``counts`` are the events counted by their id columns, if that is at hand; see ``Lookup.join``.
+        """
+        joins = {self._lookups[self._layout.unit]: "inner" if registered_only else "left"}
+        for lookup in self._lookups.values():
+            joins.setdefault(lookup, "left")
+        return join_lookups(events, joins, counts)
 
     def releasable(self, looked_up: DataFrame) -> DataFrame:
         """The rows whose non-null ids all have tokens, under those tokens."""

@@ -40,9 +40,10 @@ def post_stratified_means(events: DataFrame, runs: DataFrame, rosters: DataFrame
         .agg(F.count_distinct("professional_id").alias("drawn"), F.sum("rows").alias("rows"))
     )
     # Strata that no run drew from matter only as a total, so they are pooled before the shuffle.
-    drawn_strata = sampled.select(*period_stratum).distinct().withColumn("stratum", F.struct(*STRATUM_KEYS))
-    population = join_lookup(timeline.sum_by_period(counts), drawn_strata, period_stratum, "left")
-    sizes = checkpoint(population.select(*PERIOD_KEYS, "stratum.*").groupBy(*period_stratum).count())
+    drawn_strata = sampled.select(*STRATUM_KEYS).distinct().withColumn("has_draws", F.lit(True))
+    population = timeline.sum_by_period(join_lookup(counts, drawn_strata, STRATUM_KEYS, "left"))
+    pooled_keys = [F.when(F.col("has_draws"), F.col(key)).alias(key) for key in STRATUM_KEYS]
+    sizes = checkpoint(population.groupBy(*PERIOD_KEYS, *pooled_keys).count())
 
     estimates = (
         join_lookup(sampled, sizes, period_stratum)
@@ -76,8 +77,9 @@ def rake_weights(histories: DataFrame, margin: str, sweeps: int = 20) -> DataFra
 
     A weight is always a margin factor times a band factor, and the former follow from the latter. So a
     sweep is one aggregate over a table with a row per margin value, and hands on one number per band.
+    The histories themselves are read twice.
     """
-    histories = checkpoint(histories.withColumn("band", activity_band(F.col("history_length"))))
+    histories = histories.withColumn("band", activity_band(F.col("history_length")))
     bands = range(len(BAND_STARTS) + 1)
     in_band = [F.col("band") == band + 1 for band in bands]
     table = checkpoint(

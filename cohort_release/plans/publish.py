@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_release.operators.audits import audit_budget, audit_draw_counts, audit_id_leaks
+from cohort_release.operators.audits import audit_budget, audit_draw_counts, audit_id_leaks, require_clean
 from cohort_release.operators.joins import Lookup
 from cohort_release.operators.runs import ineligible_draws
 from cohort_release.sources.files import Location, write_table
@@ -57,9 +57,13 @@ def publish_sound_runs(past: PastRuns, exclusions: DataFrame, events: DataFrame,
     """Publish, or finish a stopped publication; return the verdicts with the rows written for each run."""
     spark = events.sparkSession
     private, shared = Location(spark, f"{folder}/private"), Location(spark, f"{folder}/shared")
-    if not (private / "verdicts").exists():
-        write_table(judge_runs(past, exclusions, events), f"{private.path}/verdicts")
-    verdicts = spark.read.parquet(f"{private.path}/verdicts")
+    if (private / "verdicts").exists():
+        verdicts = spark.read.parquet(f"{private.path}/verdicts")
+        if not shared.exists():
+            changed = verdicts.subtract(judge_runs(past, exclusions, events))
+            require_clean({"runs whose verdict changed since the publication began": changed})
+    else:
+        verdicts = write_table(judge_runs(past, exclusions, events), f"{private.path}/verdicts")
     sound = Lookup(verdicts.where("published").select("run_id"), "run_id")
 
     if not (private / "rosters").exists():

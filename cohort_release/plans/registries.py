@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_release.model import REGISTRY_COLUMNS
+from cohort_release.model import REGISTRY_COLUMNS, REGISTRY_KEYS
 from cohort_release.operators.audits import require_distinct_new_tokens
+from cohort_release.operators.joins import narrow_to
 from cohort_release.operators.pseudonyms import extend_registry, new_entries
 from cohort_release.operators.registry_files import unregistered_entries
 from cohort_release.session import checkpoint
@@ -28,10 +29,13 @@ class StoredRegistry:
         return self._store.read("entries")
 
     def register(self, ids: DataFrame) -> bool:
-        """Give random tokens to those of the distinct ids that have none. Return whether there were any."""
+        """Give random tokens to those of the distinct ids that have none. Return whether there were any.
+
+        ``ids`` is read several times. While they are few, the registry is scanned but never shuffled.
+        """
         known = self.read()
         # The checkpoint fixes the random tokens, so the ones that are audited are the ones that are saved.
-        additions = checkpoint(new_entries(known, ids))
+        additions = checkpoint(new_entries(narrow_to(known, ids.select(*REGISTRY_KEYS)), ids))
         if additions.isEmpty():
             return False
         require_distinct_new_tokens(extend_registry(known, additions))

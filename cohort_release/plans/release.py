@@ -14,14 +14,16 @@
 Only ``shared`` may be handed out. It appears last and in one step, and so marks the wave as finished.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_release.model import CARE_LOG, REGISTRY_SCHEMA, EventLayout
 from cohort_release.operators.joins import join_lookup
 from cohort_release.session import checkpoint
-from cohort_release.sources.csv_files import read_dataset
-from cohort_release.sources.files import Location
+from cohort_release.sources.csv_files import read_dataset, write_dataset
+from cohort_release.sources.files import Location, write_table
 
 
 class Release:
@@ -49,14 +51,14 @@ class Release:
     def comparison(self) -> dict:
         return (self.private / "comparison.json").read_json()
 
-    @property
+    @cached_property
     def roster(self) -> DataFrame:
         """One row per new draw: the history, its ``slot``, and its stratum's size and grant."""
         return self.spark.read.parquet(f"{self.private.path}/roster")
 
-    @property
+    @cached_property
     def ledger(self) -> DataFrame:
-        """The released rows counted as ``period_rows`` under their original ids; the dataset was checked against it."""
+        """The released rows, counted as ``period_rows`` under original ids. The dataset is checked against it."""
         return self.spark.read.parquet(f"{self.private.path}/ledger")
 
     @property
@@ -67,16 +69,17 @@ class Release:
     def registry_json_path(self) -> str:
         return f"{self.private.path}/registry_json"
 
-    @property
+    @cached_property
     def registry(self) -> DataFrame:
         """The registry for the next wave. ``is_new`` marks the entries that this wave added."""
         return self.spark.read.schema(f"{REGISTRY_SCHEMA}, is_new boolean").parquet(self.registry_path)
 
     @property
     def dataset(self) -> DataFrame:
-        return read_released(self.spark, f"{self.shared.path}/dataset", self.manifest["format"])
+        path = f"{self.shared.path}/dataset"
+        return read_dataset(self.spark, path) if self.manifest["format"] == "csv" else self.spark.read.parquet(path)
 
-    def summarize_units(self, **aggregates) -> DataFrame:
+    def summarize_units(self, **aggregates: Column) -> DataFrame:
         """Aggregate the saved dataset per token, and name each result by the original id of its unit."""
         unit = self.layout.unit
         summaries = self.dataset.groupBy(F.col(unit).alias("token"))
@@ -96,5 +99,9 @@ class Release:
         return join_lookup(rows, tokens, column, "left")
 
 
-def read_released(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    return read_dataset(spark, path) if file_format == "csv" else spark.read.parquet(path)
+def write_released(dataset: DataFrame, path: str, file_format: str) -> DataFrame:
+    """Write a dataset and return it as read back."""
+    if file_format == "parquet":
+        return write_table(dataset, path)
+    write_dataset(dataset, path)
+    return read_dataset(dataset.sparkSession, path)

@@ -1,15 +1,18 @@
 """Run a whole plan of studies, each a sequence of waves that share one growing registry."""
 
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from itertools import groupby
+from functools import reduce
+from itertools import accumulate, groupby
 from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_release.functions.ticks import midnight_tick
 from cohort_release.model import CARE_LOG, Period, WaveSettings
+from cohort_release.operators.selection import select_unit_events
 from cohort_release.operators.timeline import Timeline
 from cohort_release.plans.release import Release
 from cohort_release.plans.wave import Wave
@@ -17,34 +20,32 @@ from cohort_release.session import checkpoint
 
 # A plan is settings written by people, and each of its rows becomes a sequence of Spark jobs.
 MAX_PLANNED_WAVES = 10_000
-CONCURRENT_STUDIES = 4
+CONCURRENT_WAVES = 8
+# Small waves share one pass over the log, as long as together they release at most this share of it.
+SHORTLIST_SHARE = 0.1
 
 
 def run_studies(
     events: DataFrame, plan: DataFrame, folder: str, exclusions: DataFrame | None = None, seed: int | None = None
 ) -> dict[tuple[str, int], Release]:
-    """Run every wave of the plan that is not finished yet; return all releases by study and wave.
+    """Run whatever is not done yet of the plan; return all releases by study and wave.
 
     The plan has the columns ``study``, ``wave``, ``number_of_samples``, ``start_period`` and
-    ``end_period``. Studies are independent and run side by side. Within a study, each wave starts from
-    the saved registry of the one before, so nobody is drawn twice. A budget below 1 draws nobody.
-    One pass over the log counts the histories for all waves.
+    ``end_period``; a budget below 1 draws nobody. Studies are independent and run side by side. Within a
+    study the waves are drawn in order, each from the saved registry of the one before, so nobody is drawn
+    twice. One pass over the log counts the histories for all waves, and one more serves all small ones.
     """
     spark = events.sparkSession
-    waves = plan.orderBy("study", "wave").take(MAX_PLANNED_WAVES + 1)
-    if len(waves) > MAX_PLANNED_WAVES:
+    planned = plan.orderBy("study", "wave").take(MAX_PLANNED_WAVES + 1)
+    if len(planned) > MAX_PLANNED_WAVES:
         raise ValueError(f"a plan may hold at most {MAX_PLANNED_WAVES} waves; run it in parts, study by study")
     counts = checkpoint(Timeline(plan).count_by_segment(events, CARE_LOG.activity_keys))
 
-    def activity(period: Period) -> DataFrame:
-        inside = F.col("segment").between(midnight_tick(F.lit(period.start)), midnight_tick(F.lit(period.end)))
-        return counts.where(inside).groupBy(*CARE_LOG.activity_keys).agg(F.sum("rows").alias("period_rows"))
-
-    def run_study(rows: list[Row]) -> dict[tuple[str, int], Release]:
-        releases, previous = {}, None
+    def prepare_study(rows: list[Row]) -> list[Wave]:
+        waves, previous = [], None
         for row in rows:
             period = Period(row.start_period, row.end_period)
-            previous = releases[row.study, row.wave] = Wave(
+            wave = Wave(
                 events,
                 WaveSettings(max(row.number_of_samples, 0), period),
                 f"{folder}/study-{quote(row.study, safe='')}/wave-{row.wave}",
@@ -52,11 +53,41 @@ def run_studies(
                 registry=previous and previous.registry,
                 registry_name=previous and previous.registry_path,
                 seed=seed,
-                activity=activity(period),
-            ).run()
-        return releases
-
-    studies = [list(rows) for _, rows in groupby(waves, key=lambda row: row.study)]
-    with ThreadPoolExecutor(CONCURRENT_STUDIES) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(run_study), rows) for rows in studies]
-    return {wave: release for study in running for wave, release in study.result().items()}
+                activity=_activity(counts, period),
+            )
+            previous = wave.prepare()
+            waves.append(wave)
+        return waves
+
+    studies = [list(rows) for _, rows in groupby(planned, key=lambda row: row.study)]
+    waves = [wave for study in _side_by_side(spark, prepare_study, studies) for wave in study]
+    unfinished = [wave for wave in waves if not wave.release.is_finished]
+    shortlists = _shortlists(events, counts, unfinished)
+    _side_by_side(spark, lambda wave: wave.run(shortlists.get(wave.folder)), unfinished)
+    return {(row.study, row.wave): wave.release for row, wave in zip(planned, waves)}
+
+
+def _activity(counts: DataFrame, period: Period) -> DataFrame:
+    inside = F.col("segment").between(midnight_tick(F.lit(period.start)), midnight_tick(F.lit(period.end)))
+    return counts.where(inside).groupBy(*CARE_LOG.activity_keys).agg(F.sum("rows").alias("period_rows"))
+
+
+def _shortlists(events: DataFrame, counts: DataFrame, waves: list[Wave]) -> dict[str, DataFrame]:
+    """For the folder of each small wave, the one stored table that has the events of all their professionals."""
+    tallies = [wave.release.ledger.select(F.lit(wave.folder), "period_rows") for wave in waves]
+    tallied = reduce(DataFrame.union, tallies, counts.select(F.lit(None).cast("string").alias("folder"), "rows"))
+    rows = dict(tallied.groupBy("folder").sum("rows").collect())
+    by_size = sorted(waves, key=lambda wave: rows.get(wave.folder, 0))
+    together = accumulate(rows.get(wave.folder, 0) for wave in by_size)
+    small = [wave for wave, total in zip(by_size, together) if total <= SHORTLIST_SHARE * rows.get(None, 0)]
+    if sum(wave.folder in rows for wave in small) < 2:
+        return {}
+    released = reduce(DataFrame.union, (wave.release.ledger for wave in small))
+    return dict.fromkeys((wave.folder for wave in small), checkpoint(select_unit_events(events, released)))
+
+
+def _side_by_side(spark: SparkSession, task: Callable, items: Iterable) -> list:
+    """Run the task for all items on threads that share the caller's job group, and wait for all."""
+    with ThreadPoolExecutor(CONCURRENT_WAVES) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
+    return [future.result() for future in running]

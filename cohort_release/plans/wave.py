@@ -8,14 +8,13 @@ that stopped goes on with the same draw and tokens, and one that finished change
 """
 
 from dataclasses import KW_ONLY, asdict, dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.errors import ArgumentsChangedError, MissingColumnsError
 from cohort_release.functions.hashing import keyed_token
-from cohort_release.model import CARE_LOG, REGISTRY_COLUMNS, REGISTRY_SCHEMA, EventLayout, WaveSettings
+from cohort_release.model import CARE_LOG, REGISTRY_COLUMNS, REGISTRY_KEYS, REGISTRY_SCHEMA, EventLayout, WaveSettings
 from cohort_release.operators.allocation import allocate_budget
 from cohort_release.operators.audits import (
     audit_draw_counts,
@@ -27,7 +26,7 @@ from cohort_release.operators.audits import (
 )
 from cohort_release.operators.compare import compare_history_percentiles, compare_mean_history
 from cohort_release.operators.draw import draw_stratified, fresh_seed
-from cohort_release.operators.histories import all_present, stratum_stats
+from cohort_release.operators.histories import activity_histories, count_activity, stratum_stats
 from cohort_release.operators.pseudonyms import Pseudonymizer, distinct_ids, extend_registry, new_entries
 from cohort_release.operators.selection import (
     Units,
@@ -38,9 +37,9 @@ from cohort_release.operators.selection import (
     select_unit_events,
     unit_table,
 )
-from cohort_release.plans.release import Release, read_released
+from cohort_release.plans.release import Release, write_released
 from cohort_release.session import checkpoint, empty_table
-from cohort_release.sources.csv_files import write_dataset, write_roster
+from cohort_release.sources.csv_files import write_roster
 from cohort_release.sources.files import Location, write_table
 from cohort_release.sources.registry_json import write_id_registry
 from cohort_release.sources.settings import settings_document
@@ -88,37 +87,40 @@ class Wave:
         self._events = self.events.withColumns({name: F.col(name).cast("string") for name in self.layout.entities})
         self._excluded = unit_table(self._spark, self.exclusions, self.layout)
         self._known = empty_table(self._spark, REGISTRY_SCHEMA) if self.registry is None else self.registry
+        self._first_pass: DataFrame | None = None
+        self._is_prepared = False
         self.release = Release(self._spark, self.folder, self.layout)
 
     def __repr__(self) -> str:
         return f"Wave({self.settings}, {self.folder!r})"
 
     def prepare(self) -> Release:
-        """Save the arguments, the roster and the extended registry, but share nothing yet."""
+        """Save all private outputs, the extended registry among them, but share nothing yet."""
         self._settle_arguments()
-        steps = {
-            "exclusions": self._save_exclusions,
-            "roster": self._save_roster,
-            "ledger": self._save_ledger,
-            "registry": self._save_registry,
-        }
+        steps = {"exclusions": self._save_exclusions} if self.exclusions is not None else {}
+        steps |= {"roster": self._save_roster, "ledger": self._save_ledger, "registry": self._save_registry}
         if self.file_format == "csv":
-            steps["roster_csv"] = lambda path: write_roster(self._roster, path, self.layout)
+            steps["roster_csv"] = lambda path: write_roster(self.release.roster, path, self.layout)
             steps["registry_json"] = lambda path: write_id_registry(self.release.registry, path)
         if self.compare:
             steps["comparison.json"] = self._save_comparison
+        saved = self.release.private.names()
         for name, save in steps.items():
-            target = self.release.private / name
-            if not target.exists():
-                save(target.path)
+            if name not in saved:
+                save(f"{self.release.private.path}/{name}")
+        self._is_prepared = True
         return self.release
 
-    def run(self) -> Release:
-        """Do whatever is not done yet, up to sharing the dataset."""
-        self.prepare()
+    def run(self, shortlist: DataFrame | None = None) -> Release:
+        """Do whatever is not done yet. Last, write the dataset, audit it, and only then share it.
+
+        A ``shortlist`` that has all events of the released units is read instead of the whole log.
+        """
+        if not self._is_prepared:
+            self.prepare()
         if not self.release.is_finished:
             with self.release.shared.staged(drafts=self.release.private) as draft:
-                self._write_shared(draft)
+                self._write_shared(self._events if shortlist is None else shortlist, draft)
         return self.release
 
     def _settle_arguments(self) -> None:
@@ -162,14 +164,24 @@ class Wave:
         expected = keyed_token(self.secret, F.col("entity"), F.col("original_id"))
         return not self.release.registry.where(F.col("is_new") & (F.col("token") != expected)).isEmpty()
 
+    def _activity(self) -> DataFrame:
+        """The first pass over the log, made once and only if a step needs it."""
+        if self._first_pass is None:
+            counted = self.activity
+            if counted is None:
+                counted = count_activity(self._events, self.settings.period, self.layout, whole_log=self.compare)
+            self._first_pass = checkpoint(counted)
+        return self._first_pass
+
     def _save_exclusions(self, path: str) -> None:
-        if self.exclusions is not None:
-            write_table(self._excluded, path)
+        write_table(self._excluded, path)
 
     def _save_roster(self, path: str) -> None:
         layout = self.layout
         ineligible = self._excluded.unionByName(registered_units(self._known, layout))
-        histories = exclude_units(_histories(self._activity, "period_rows", layout), ineligible, layout)
+        histories = activity_histories(self._activity(), "period_rows", layout)
+        if self.exclusions is not None or self.registry is not None:
+            histories = checkpoint(exclude_units(histories, ineligible, layout))
         allocation = allocate_budget(stratum_stats(histories, layout), self.settings.number_of_samples, layout)
 
         def audit(roster: DataFrame) -> None:
@@ -180,60 +192,42 @@ class Wave:
                 }
             )
 
-        draws = draw_stratified(histories, allocation, self.release.arguments["seed"], layout)
-        self._roster = write_table(draws, path, audit)
+        write_table(draw_stratified(histories, allocation, self.release.arguments["seed"], layout), path, audit)
 
     def _save_ledger(self, path: str) -> None:
-        units = release_roster(self._roster, self._known, self._excluded, self.cumulative, self.layout)
-        active = self._activity.where(F.col("period_rows") > 0).drop("all_rows")
-        self._ledger = write_table(select_unit_events(active, units, self.layout), path)
+        units = release_roster(self.release.roster, self._known, self._excluded, self.cumulative, self.layout)
+        active = self._activity().where(F.col("period_rows") > 0).drop("all_rows")
+        write_table(select_unit_events(active, units, self.layout), path)
 
     def _save_registry(self, path: str) -> None:
-        additions = new_entries(self._known, distinct_ids(self._ledger, self.layout), self.secret)
+        additions = new_entries(self._known, distinct_ids(self.release.ledger, self.layout), self.secret)
         write_table(extend_registry(self._known, additions), path, require_distinct_new_tokens)
 
     def _save_comparison(self, path: str) -> None:
-        whole = _histories(self._activity, "all_rows", self.layout)
-        extract = _histories(self._ledger, "period_rows", self.layout)
+        whole = activity_histories(self._activity(), "all_rows", self.layout)
+        extract = activity_histories(self.release.ledger, "period_rows", self.layout)
         means = compare_mean_history(whole, extract).first().asDict()
         deciles = [row.asDict() for row in sorted(compare_history_percentiles(whole, extract).collect())]
         Location(self._spark, path).write_json({**means, "deciles": deciles})
 
-    def _write_shared(self, draft: Location) -> None:
-        layout, path = self.layout, f"{draft.path}/dataset"
+    def _write_shared(self, events: DataFrame, draft: Location) -> None:
+        layout, period, path = self.layout, self.settings.period, f"{draft.path}/dataset"
+        due = self.release.ledger.withColumnRenamed("period_rows", "count")
         # With only the released ids in its registry, one join both selects a unit's rows and renames it.
-        ids = distinct_ids(self._ledger, layout)
-        pseudonymizer = Pseudonymizer(checkpoint(self.release.registry.join(ids, ids.columns, "left_semi")), layout)
-        dataset = pseudonymizer.apply(filter_period(self._events, self.settings.period, layout), registered_only=True)
-        if self.file_format == "csv":
-            write_dataset(dataset, path)
-        else:
-            dataset.write.parquet(path)
+        tokens = self.release.registry.join(distinct_ids(due, layout), list(REGISTRY_KEYS), "left_semi")
+        pseudonymizer = Pseudonymizer(checkpoint(tokens), layout)
+        counts = None if self._first_pass is None else self._first_pass.withColumnRenamed("period_rows", "count")
+        dataset = pseudonymizer.apply(filter_period(events, period, layout), registered_only=True, counts=counts)
 
-        saved = checkpoint(read_released(self._spark, path, self.file_format).groupBy(*layout.entities).count())
-        due = pseudonymizer.apply(self._ledger).withColumnRenamed("period_rows", "count")
+        saved = checkpoint(write_released(dataset, path, self.file_format).groupBy(*layout.entities).count())
         require_clean(
             {
-                "original ids left in the dataset": leaked_ids(saved, self._ledger, layout),
-                "tokens with rows lost or doubled": audit_row_counts(due, saved, list(layout.entities)),
+                "original ids left in the dataset": leaked_ids(saved, due, layout),
+                "tokens with rows lost or doubled": audit_row_counts(pseudonymizer.apply(due), saved, layout.entities),
             }
         )
-        period = {name: value for name, value in settings_document(self.settings).items() if name.endswith("_period")}
-        (draft / "manifest.json").write_json({"format": self.file_format, "columns": dataset.columns, **period})
-
-    @cached_property
-    def _activity(self) -> DataFrame:
-        if self.activity is not None:
-            return checkpoint(self.activity)
-        return checkpoint(count_activity(self._events, self.settings, self.layout, whole_log=self.compare))
-
-    @cached_property
-    def _roster(self) -> DataFrame:
-        return self.release.roster
-
-    @cached_property
-    def _ledger(self) -> DataFrame:
-        return self.release.ledger
+        bounds = {"start_period": period.start.isoformat(), "end_period": period.end.isoformat()}
+        (draft / "manifest.json").write_json({"format": self.file_format, "columns": dataset.columns, **bounds})
 
 
 def extract_wave(events: DataFrame, settings: WaveSettings, folder: str, **options) -> Release:
@@ -249,21 +243,3 @@ def extract_next_wave(events: DataFrame, settings: WaveSettings, folder: str, re
 def extract_cumulative(events: DataFrame, settings: WaveSettings, folder: str, registry: DataFrame, **options) -> Release:
     """Run a later wave that releases its new units together with all earlier ones."""
     return Wave(events, settings, folder, registry=registry, cumulative=True, **options).run()
-
-
-def count_activity(events: DataFrame, settings: WaveSettings, layout: EventLayout, whole_log: bool) -> DataFrame:
-    """Per combination of stratum and id columns, nulls included, its number of ``period_rows``.
-
-    With ``whole_log`` the same pass counts ``all_rows`` too; without, the period is pushed into the scan.
-    """
-    rows = events if whole_log else filter_period(events, settings.period, layout)
-    in_period = settings.period.contains(F.col(layout.time))
-    counts = [F.count_if(in_period).alias("period_rows"), *([F.count("*").alias("all_rows")] if whole_log else [])]
-    return rows.groupBy(*layout.activity_keys).agg(*counts)
-
-
-def _histories(activity: DataFrame, rows: str, layout: EventLayout) -> DataFrame:
-    counted = activity.where(all_present(layout.history_keys) & (F.col(rows) > 0))
-    if layout.activity_keys == layout.history_keys:
-        return counted.select(*layout.history_keys, F.col(rows).alias("history_length"))
-    return counted.groupBy(*layout.history_keys).agg(F.sum(rows).alias("history_length"))

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Checkpoints hold original ids, so let Spark drop them once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # The steps of a wave recur in every wave, and are more than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state has one entry per history, too many for the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -9,7 +9,7 @@ from cohort_release.sources.files import Location
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file at ``path``: ``file_id``, ``file_name``, ``received_at`` and ``file_text``.
 
-    The id is derived from the name, and the time is that of the last modification. Spark's sources
+    The time is that of the last modification, and the id is derived from it and the name. Spark's sources
     skip files of zero bytes, which must be reported all the same, so they are added from the listing
     with a null text and time.
     """
@@ -26,4 +26,4 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
         listed = spark.createDataFrame([(uri,) for uri in listing], "uri string")
         skipped = listed.select(F.url_decode(encoded_name).alias("file_name")).subtract(found.select("file_name"))
         found = found.unionByName(skipped, allowMissingColumns=True)
-    return found.select(F.xxhash64("file_name").alias("file_id"), "*")
+    return found.select(F.xxhash64("file_name", "received_at").alias("file_id"), "*")

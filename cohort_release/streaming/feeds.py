@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohort_release.functions.ticks import in_own_period, tick
 from cohort_release.model import CARE_LOG, ORGANIZATION, PROFESSIONAL, REGISTRY_COLUMNS, REGISTRY_KEYS, EventLayout
-from cohort_release.operators.joins import Lookup, join_lookup
+from cohort_release.operators.joins import Lookup, join_lookup, join_lookups
 from cohort_release.operators.pseudonyms import Pseudonymizer, pseudonymize_events, stack_ids
 from cohort_release.operators.selection import Units, unit_table
 from cohort_release.plans.registries import StoredRegistry
@@ -112,9 +112,8 @@ def guard_deliveries(
     feed = Feed(deliveries.sparkSession, folder)
 
     def save(rows: DataFrame, batch: str) -> None:
-        for lookup in lookups:
-            rows = lookup.join(rows, "left")
-        judged = rows.select(*deliveries.columns, verdict.alias("verdict")).persist()
+        looked_up = join_lookups(rows, dict.fromkeys(lookups, "left"))
+        judged = looked_up.select(*deliveries.columns, verdict.alias("verdict")).persist()
         passed = F.col("verdict").isNull()
         try:
             feed.append(batch, judged.where(passed).drop("verdict"), judged.where(~passed))

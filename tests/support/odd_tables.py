@@ -212,7 +212,7 @@ def _deliveries(chance: random.Random, runs: list[tuple], rosters: list[tuple],
                 ids = tokens.get(("organization", organization)), tokens.get(("professional", member), "lost-token")
                 ids = _sometimes(chance, ids, [(organization, ids[1]), (ids[0], member), (ids[1], None)], damage)
                 rows += [(run, *ids, cohort, time, event_type, detail)] * _sometimes(chance, 1, [0, 2], damage)
-    return rows
+    return [*rows, *((99, *row[1:]) for row in rows[:20])]
 
 
 def _raw_events(chance: random.Random, events: list[tuple]) -> list[tuple]:

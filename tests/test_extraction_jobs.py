@@ -110,11 +110,10 @@ def test_extraction_from_exports_saves_plain_files(spark, odd, tmp_path, caplog)
 def test_study_waves_go_on_after_a_stop_and_never_draw_anyone_twice(spark, odd, tmp_path, monkeypatch):
     finish = Wave.run
 
-    def stop_in_second_wave(wave: Wave) -> Release:
+    def stop_in_second_wave(wave: Wave, shortlist) -> Release:
         if wave.folder.endswith("wave-2"):
-            wave.prepare()
             raise InterruptedError
-        return finish(wave)
+        return finish(wave, shortlist)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Wave, "run", stop_in_second_wave)
