@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--cumulative", action="store_true", help="also release the registry's professionals")
     extract.add_argument("--exclusions", help="a CSV or Parquet table of professional_id never to draw or release")
     extract.add_argument("--seed", type=int, help="makes the draw repeatable")
+    extract.add_argument("--secret-file", type=Path, help="derive tokens from this file's text instead of at random")
     extract.add_argument("--input-format", choices=INPUT_FORMATS, help="guessed from the path if left out")
     extract.add_argument("--output-format", choices=FILE_FORMATS, default="csv")
 
@@ -69,6 +71,7 @@ def _extract(arguments: argparse.Namespace) -> None:
         input_format=arguments.input_format,
         exclusions=read_exclusions(spark, arguments.exclusions) if arguments.exclusions else None,
         seed=arguments.seed,
+        secret=arguments.secret_file.read_text().strip() if arguments.secret_file else None,
         file_format=arguments.output_format,
     )
     comparison = release.comparison

@@ -27,6 +27,10 @@ class InvalidCellError(ReleaseError):
         super().__init__(f"column {column} holds an invalid cell ({reason})")
 
 
+class MalformedFileError(ReleaseError):
+    """A strict read met a file that cannot be cut into cells that match its header."""
+
+
 class DamagedRegistryError(ReleaseError):
     """A saved registry is unreadable or incomplete. Going on would draw earlier people again."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.jobs.defaults import AS_OF
 from cohort_release.operators.deliveries import study_updates
+from cohort_release.operators.exposure import generalize_strata
 from cohort_release.operators.free_text import mask_ids
 from cohort_release.operators.pseudonyms import Pseudonymizer, distinct_ids
 from cohort_release.plans.archive import DeliveryArchive
@@ -50,6 +51,11 @@ def mask_ids_in_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return mask_ids(tables.read("delivered_events"), distinct_ids(tables.read("care_events")))
 
 
+def generalize_small_strata(spark: SparkSession, data_dir: str, safe_size: int = 5) -> DataFrame:
+    """Decide how far each stratum's cohort and organization must be coarsened to hide its professionals."""
+    return generalize_strata(Tables(spark, data_dir).read("care_events"), safe_size)
+
+
 def publish_audited_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit every past run and publish only the sound ones, with shareable and private outputs apart."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "publication")

@@ -6,7 +6,7 @@ from cohort_release.jobs.audits_sql import (
     AUDIT_ID_LEAKS_SQL,
     AUDIT_WAVE_OVERLAP_SQL,
 )
-from cohort_release.jobs.sql_parts import HISTORY, IS_EXCLUDED, folded, stacked_ids, under_tokens
+from cohort_release.jobs.sql_parts import HISTORY, IS_EXCLUDED, STRATUM, folded, histories, stacked_ids, under_tokens
 
 PSEUDONYMIZE_EVENTS_SQL = f"SELECT * FROM {under_tokens('care_events')}"
 
@@ -34,6 +34,21 @@ SELECT run_id, {HISTORY}, ts, event_type, coalesce(clean, detail) AS detail, coa
 FROM delivered_events LEFT JOIN rewritten USING (detail)
 """
 
+GENERALIZE_SMALL_STRATA_SQL = f"""
+WITH by_month AS (SELECT *, count(*) OVER (PARTITION BY {STRATUM}) AS crowd FROM {histories("care_events")}),
+by_year AS (
+    SELECT * REPLACE (
+        count(DISTINCT professional_id) OVER (PARTITION BY organization_id, left(professional_cohort, 4)) AS crowd)
+    FROM by_month WHERE crowd < 5),
+by_organization AS (
+    SELECT * REPLACE (count(DISTINCT professional_id) OVER (PARTITION BY organization_id) AS crowd)
+    FROM by_year WHERE crowd < 5)
+SELECT {STRATUM}, 'month' AS "show", crowd FROM by_month WHERE crowd >= 5
+UNION SELECT {STRATUM}, 'year', crowd FROM by_year WHERE crowd >= 5
+UNION SELECT {STRATUM}, 'organization', crowd FROM by_organization WHERE crowd >= 5
+UNION SELECT {STRATUM}, 'nothing', count(DISTINCT professional_id) OVER () FROM by_organization WHERE crowd < 5
+"""
+
 PUBLISH_AUDITED_RELEASES_SQL = f"""
 WITH verdicts AS (
     SELECT run_id,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohort_release.jobs.defaults import AUDIT_SEED, FIRST_WAVE, LARGE_WAVE, STUDY_PERIOD
 from cohort_release.model import HISTORY_KEYS, STRATUM_KEYS, Period, WaveSettings
 from cohort_release.operators import balance, draw
-from cohort_release.operators.allocation import allocate_budget
+from cohort_release.operators.allocation import allocate_budget, allocate_evenly
 from cohort_release.operators.histories import event_type_counts, history_length, stratum_stats
 from cohort_release.operators.selection import exclude_units
 from cohort_release.session import checkpoint, output_folder
@@ -47,6 +47,16 @@ def draw_repeatable(
     return _roster(Tables(spark, data_dir), settings, seed).select(*HISTORY_KEYS, "slot", "history_length")
 
 
+def draw_self_weighting_sample(
+    spark: SparkSession, data_dir: str, settings: WaveSettings = LARGE_WAVE, seed: int = AUDIT_SEED
+) -> DataFrame:
+    """Draw an exact budget across strata with every history equally likely, so that plain means are unbiased."""
+    histories = checkpoint(history_length(Tables(spark, data_dir).events_in(settings.period)))
+    allocation = allocate_evenly(stratum_stats(histories), settings.number_of_samples, seed)
+    weight = allocation.agg(F.max("design_weight")).scalar().alias("design_weight")
+    return draw.draw_audited(histories, allocation, seed).select(*HISTORY_KEYS, "slot", "history_length", weight)
+
+
 def draw_share_of_professionals(
     spark: SparkSession,
     data_dir: str,

@@ -1,9 +1,29 @@
 """DuckDB SQL for the draws that a seed fixes."""
 
-from cohort_release.jobs.sql_parts import HISTORY, STRATUM, STUDY_EVENTS, allocation, draw_order, draws, histories
+from cohort_release.jobs.sql_parts import (
+    A_TENTH,
+    HISTORY,
+    STRATUM,
+    STUDY_EVENTS,
+    allocation,
+    draw_order,
+    draws,
+    histories,
+)
 
 DRAW_REPEATABLE_SQL = f"SELECT {HISTORY}, slot, history_length FROM {draws(STUDY_EVENTS, 300)}"
 
+DRAW_SELF_WEIGHTING_SAMPLE_SQL = f"""
+WITH lined_up AS (
+    SELECT *, count(*) OVER () AS total, count(*) OVER (ORDER BY {STRATUM}) AS up_to,
+        rank() OVER (ORDER BY {STRATUM}) - 1 AS earlier,
+        row_number() OVER (PARTITION BY {STRATUM} ORDER BY {draw_order(42)}) AS slot
+    FROM {histories(STUDY_EVENTS)}),
+marked AS (SELECT *, {A_TENTH} AS budget, ('0x' || sha256('start|42')[1:15])::BIGINT % total AS start FROM lined_up)
+SELECT {HISTORY}, slot, history_length, total / budget AS design_weight
+FROM marked WHERE slot <= (up_to * budget + start) // total - (earlier * budget + start) // total
+"""
+
 REDRAW_UNTIL_CLOSE_SQL = f"""
 WITH population AS {histories(STUDY_EVENTS)},
 rosters AS (

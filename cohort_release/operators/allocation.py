@@ -5,6 +5,7 @@ and are granted in order of priority until it is spent. Strata at the end of the
 ties favour active strata, so the sample is biased by design; ``planning`` measures by how much.
 """
 
+import hashlib
 import math
 from fractions import Fraction
 
@@ -78,6 +79,28 @@ def allocate_budget(strata: DataFrame, budget: Budget, layout: EventLayout = CAR
     return allocation
 
 
+def allocate_evenly(strata: DataFrame, budget: Budget, seed: int, layout: EventLayout = CARE_LOG) -> DataFrame:
+    """An unbiased alternative to ``allocate_budget``, under which all histories are equally likely.
+
+    The strata are laid end to end, and the draws are marks at equal distances from a random start. Each
+    stratum is granted the marks that fall in it: its exact share on average, and always that share
+    rounded up or down. ``design_weight`` is the number of histories that each draw stands for.
+    """
+    strata = checkpoint(strata)
+    population = population_size(strata)
+    draws = number_of_draws(budget, population)
+    start = int(hashlib.sha256(f"start|{seed}".encode()).hexdigest()[:15], 16) % max(population, 1)
+
+    def marks_within(histories: Column) -> Column:
+        return F.call_function("div", histories.cast("decimal(19, 0)") * draws + start, F.lit(max(population, 1)))
+
+    end = F.col("_end")
+    placed = running_totals(strata, layout.strata, {"_end": F.col("bucket_size")})
+    granted = placed.withColumn("expected_samples", marks_within(end) - marks_within(end - F.col("bucket_size")))
+    funded = granted.where(F.col("expected_samples") > 0).drop("_end")
+    return checkpoint(funded.withColumn("design_weight", F.lit(population / max(draws, 1))))
+
+
 def _funding_order(layout: EventLayout) -> list[Column]:
     return [F.desc("quota"), F.desc("avg_history_length"), F.desc("bucket_size"), *map(F.asc, layout.strata)]
 

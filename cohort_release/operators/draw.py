@@ -29,9 +29,15 @@ def fresh_seed() -> int:
 def draw_roster(
     histories: DataFrame, budget: Budget, seed: int | None = None, layout: EventLayout = CARE_LOG
 ) -> DataFrame:
-    """Allocate the budget, draw it as in ``draw_stratified``, and fail unless every grant is met."""
+    """Allocate the budget and draw it."""
     histories = checkpoint(histories)
-    allocation = allocate_budget(stratum_stats(histories, layout), budget, layout)
+    return draw_audited(histories, allocate_budget(stratum_stats(histories, layout), budget, layout), seed, layout)
+
+
+def draw_audited(
+    histories: DataFrame, allocation: DataFrame, seed: int | None = None, layout: EventLayout = CARE_LOG
+) -> DataFrame:
+    """Checkpoint the result of ``draw_stratified``, and fail unless every stratum yielded its grant."""
     draws = checkpoint(draw_stratified(histories, allocation, seed, layout))
     require_clean({"strata that miss their grant": audit_draw_counts(allocation, draws, layout)})
     return draws

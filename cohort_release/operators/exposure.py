@@ -1,14 +1,19 @@
 """What the columns that stay unchanged in a release give away. No result names a logged professional."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohort_release.functions.cells import cohort_year
 from cohort_release.model import HISTORY_KEYS, STRATUM_KEYS
 from cohort_release.operators.histories import all_present
-from cohort_release.operators.joins import join_lookup, narrow_to
+from cohort_release.operators.joins import Lookup, join_lookup, narrow_to
 from cohort_release.session import checkpoint
 
 _MOMENT = ("professional_cohort", "ts", "event_type")
+# The labels that a release can show for a stratum, from fine to coarse, each with the columns it reveals.
+_LABELS = {"month": STRATUM_KEYS, "year": ("organization_id", "year"), "organization": ("organization_id",)}
 
 
 def small_stratum_exposure(rosters: DataFrame, events: DataFrame, safe_size: int = 5) -> DataFrame:
@@ -28,6 +33,25 @@ def small_stratum_exposure(rosters: DataFrame, events: DataFrame, safe_size: int
     return join_lookup(small, checkpoint(organizations), "organization_id", "left").fillna(0, ["organization_population"])
 
 
+def generalize_strata(events: DataFrame, safe_size: int = 5) -> DataFrame:
+    """Per stratum, how much of it a release can ``show`` and still hide each member among ``safe_size``.
+
+    That is its ``month``, else its cohort's ``year``, else only its ``organization``, else ``nothing``.
+    ``crowd`` counts the professionals who then look alike. Only strata that need a coarser label count
+    towards it, since the others can be told apart by their finer one.
+    """
+    year = cohort_year(F.col("professional_cohort"))
+    pending = checkpoint(events.where(all_present(HISTORY_KEYS)).select(*HISTORY_KEYS, year.alias("year")).distinct())
+    crowd = F.count_distinct("professional_id").alias("crowd")
+    settled = []
+    for show, label in _LABELS.items():
+        safe = Lookup(checkpoint(pending.groupBy(*label).agg(crowd).where(F.col("crowd") >= safe_size)), label)
+        settled.append(safe.join(pending).select(*STRATUM_KEYS, F.lit(show).alias("show"), "crowd"))
+        pending = checkpoint(safe.join(pending, "left_anti"))
+    hidden = pending.select(*STRATUM_KEYS, F.lit("nothing"), pending.agg(crowd).scalar())
+    return reduce(DataFrame.union, [*settled, hidden]).distinct()
+
+
 def timestamp_linkage_risk(deliveries: DataFrame, events: DataFrame) -> DataFrame:
     """Per run and delivered professional, how far their moments single out somebody in the log.
 

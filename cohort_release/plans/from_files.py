@@ -38,7 +38,8 @@ def extract_from_files(
     ``input_format`` is one of the following. Left out, it is ``parquet`` for Parquet, ``exports`` for any
     other folder and ``csv`` for any other file.
 
-    * ``csv``, ``multiline-csv``: one log of any size, read strictly, so that one invalid cell fails the run;
+    * ``csv``: one log of any size, read strictly, so that one invalid cell fails the run;
+    * ``multiline-csv``: the same, for a large log whose cells hold line breaks; see ``scan_events_csv``;
     * ``exports``: many CSV files, each accepted or rejected alone; see ``private/ingest`` for the outcome;
     * ``parquet``: typed events, or exports that are stored as rows with a ``file_text``.
 
@@ -85,7 +86,7 @@ def _read_registry(source: Location) -> DataFrame:
 def _read_events(source: Location, input_format: str, folder: str) -> DataFrame:
     spark = source.spark
     if input_format in ("csv", "multiline-csv"):
-        raw = scan_events_csv(spark, source.path, multi_line=input_format == "multiline-csv")
+        raw = scan_events_csv(spark, source.path, multi_line=True if input_format == "multiline-csv" else None)
         validate_events(raw, strict=True)
         return type_events(raw)
     if input_format == "exports":

@@ -1,38 +1,69 @@
 """CSV files: the event log coming in, datasets and rosters going out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohort_release.model import CARE_LOG, EventLayout
+from cohort_release.errors import MalformedFileError
+from cohort_release.functions.csv_text import has_unclosed_quote, split_cells
+from cohort_release.model import CARE_LOG, EVENT_COLUMNS, EventLayout
+from cohort_release.operators.exports import split_exports, widen_extras
 from cohort_release.operators.validation import require_event_columns
+from cohort_release.session import checkpoint
 from cohort_release.sources.files import Location
+from cohort_release.sources.whole_files import read_whole_files
 
 # RFC 4180 with a header: a quote is escaped by doubling it, and spaces belong to the cell.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Left to its default, the reader takes a NUL next to a quote for an escape character and drops it.
-_READING = {**_DIALECT, "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
+_READING = {**_DIALECT, "charToEscapeQuoteEscaping": '"', "enforceSchema": False}
 
 SHARED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # The form that validation accepts, for datasets that are to be read as input again.
 INPUT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 # A file whose cells may span lines is read by a single task, so no file may grow without bound.
 RECORDS_PER_FILE = 2_000_000
+MULTI_LINE_BYTES = 128 * 1024**2
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read one file, or a folder of files with equal headers, with every cell as text.
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file, or a folder of files with equal headers, that has one record per line. Cells stay text."""
+    Location(spark, path).require()
+    return spark.read.csv(path, mode="FAILFAST", **_READING)
+
+
+def scan_events_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+    """Read a CSV log, one file or a folder of them, with every cell as text.
+
+    Extra columns are kept and missing cells are empty. A missing path, a missing required column or a
+    record with surplus cells fails the read.
 
-    A missing path fails, and so does a record with too many or too few cells. Large files are read in
-    parallel unless ``multi_line`` is set, which is needed when quoted cells hold line breaks.
+    With ``multi_line``, quoted cells may hold line breaks, but each file must fit in one task's memory.
+    Without, files of any size are split among tasks. By default a log is read the first way if it is at
+    most ``MULTI_LINE_BYTES`` large.
     """
-    Location(spark, path).require()
-    return spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_READING)
+    header = read_csv(spark, path)
+    require_event_columns(header)
+    if multi_line is None:
+        multi_line = Location(spark, path).size() <= MULTI_LINE_BYTES
+    return _scan_whole_files(spark, path) if multi_line else _scan_lines(spark, path, header.schema)
+
+
+def _scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's own multi-line mode would let an unclosed quote swallow the rest of a file into one cell."""
+    records = checkpoint(split_exports(read_whole_files(spark, path)))
+    if broken := records.where(~F.col("header_ok") | ~F.col("record_ok")).first():
+        raise MalformedFileError(f"record {broken.record_no} of a file in {path} does not fit the required header")
+    return widen_extras(records.where(F.col("record_no") > 0).select(*EVENT_COLUMNS, "extras"))
 
 
-def scan_events_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a CSV log as in ``read_csv``. Fails if a required column is missing; extra ones are kept."""
-    rows = read_csv(spark, path, multi_line)
-    require_event_columns(rows)
-    return rows
+def _scan_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Spark keeps the line of a record with too few or too many cells; only the latter is an error."""
+    reader = spark.read.options(columnNameOfCorruptRecord="_odd_line", columnPruning=False, **_READING)
+    rows, line = reader.csv(path, StructType(list(schema)).add("_odd_line", "string")), F.col("_odd_line")
+    is_broken = line.isNotNull() & ((F.size(split_cells(line)) > len(schema)) | has_unclosed_quote(line))
+    refusal = F.raise_error("a CSV line has surplus cells or an unclosed quote; do cells hold line breaks?")
+    return rows.withColumn("ts", F.when(is_broken, refusal).otherwise(F.col("ts"))).drop("_odd_line")
 
 
 def write_dataset(rows: DataFrame, path: str, time_format: str = SHARED_TIME_FORMAT) -> None:
@@ -50,7 +81,7 @@ def write_dataset(rows: DataFrame, path: str, time_format: str = SHARED_TIME_FOR
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Read back what ``write_dataset`` wrote, with every cell as text and empty cells as null."""
-    return spark.read.csv(path, multiLine=True, lineSep="\n", **_READING)
+    return spark.read.csv(path, multiLine=True, lineSep="\n", mode="FAILFAST", **_READING)
 
 
 def write_roster(draws: DataFrame, path: str, layout: EventLayout = CARE_LOG) -> None:

@@ -34,6 +34,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._handle)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._handle).getLength()
+
     def require(self) -> Location:
         if not self.exists():
             raise FileNotFoundError(self.path)

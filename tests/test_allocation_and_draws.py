@@ -1,3 +1,4 @@
+import hashlib
 import math
 from collections import Counter
 from fractions import Fraction
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from cohort_release.jobs import draws
 from cohort_release.model import EVENT_TYPES
 from cohort_release.operators import balance, draw
-from cohort_release.operators.allocation import allocate_budget
+from cohort_release.operators.allocation import allocate_budget, allocate_evenly
 from cohort_release.operators.histories import history_length, stratum_stats
 from cohort_release.sources.files import Location
 from tests.support import brute_force
@@ -44,6 +45,19 @@ def test_a_negative_budget_fails(spark):
         allocate_budget(frame(spark, STRATA, []), -1)
 
 
+def test_an_even_allocation_gives_each_stratum_its_exact_share_on_average(spark):
+    sizes = {"a": 1, "b": 3, "c": 1}
+    strata = frame(spark, STRATA, [(name, "2020", size, 1.0) for name, size in sizes.items()])
+    # One seed for each of the five possible starts.
+    seeds = {int(hashlib.sha256(f"start|{seed}".encode()).hexdigest()[:15], 16) % 5: seed for seed in range(50)}
+    granted = Counter()
+    for seed in seeds.values():
+        grants = dict(tuples(allocate_evenly(strata, 2, seed).select("organization_id", "expected_samples")))
+        assert sum(grants.values()) == 2
+        granted.update(grants)
+    assert granted == {name: 2 * size for name, size in sizes.items()}
+
+
 names = st.sampled_from([None, "", "a", "A", "b|c", "ｚ", "𝒜"])
 
 

@@ -7,14 +7,16 @@ from datetime import datetime
 from itertools import product
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cohort_release.errors import InvalidCellError, MissingColumnsError
+from cohort_release.errors import InvalidCellError, MalformedFileError, MissingColumnsError
 from cohort_release.functions import csv_text
 from cohort_release.jobs import ingestion
 from cohort_release.model import EVENT_COLUMNS
-from cohort_release.operators.validation import validate_events
+from cohort_release.operators.validation import type_events, validate_events
 from cohort_release.plans.ingest import load_exports, load_raw_events
+from cohort_release.sources.csv_files import scan_events_csv
 from cohort_release.sources.store import BatchStore
 from cohort_release.sources.tables import SCHEMAS, Tables
 from tests.support import brute_force
@@ -53,6 +55,19 @@ def test_very_long_cells_and_records_are_split_whole(spark):
     }
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_csv_log_may_have_short_records_but_no_broken_ones(spark, tmp_path, multi_line):
+    def scan(name: str, *lines: str) -> list[tuple]:
+        (tmp_path / name).write_bytes("\r\n".join(["\N{BOM}note," + ",".join(EVENT_COLUMNS), *lines]).encode())
+        return tuples(type_events(scan_events_csv(spark, f"{tmp_path}/{name}", multi_line)).select("note", *EVENT_COLUMNS))
+
+    short, typed = " org,007,2020-01-01,2023-01-05T09:45:43", (" org", "007", "2020-01-01", datetime(2023, 1, 5, 9, 45, 43))
+    assert_same_rows(scan("sound.csv", f'"a,""b",{short},x', "", f"c,{short}"), [('a,"b', *typed, "x"), ("c", *typed, "")])
+    for name, line in {"surplus.csv": f"a,{short},x,y", "unclosed.csv": f'"a,{short},x'}.items():
+        with pytest.raises(MalformedFileError if multi_line else PySparkException):
+            scan(name, line)
+
+
 @pytest.mark.parametrize("tables", ["odd", "medium"])
 def test_exports_are_scanned_as_by_brute_force(spark, request, tmp_path, tables):
     platform = request.getfixturevalue(tables)
