@@ -25,14 +25,14 @@ def first_line(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(_LINE))
 
 
-def first_record(text: Column) -> Column:
-    """Like ``first_line``, but quoted cells may span lines."""
-    return F.regexp_substr(text, F.lit(_RECORD))
-
-
 def split_records(text: Column) -> Column:
-    """All records, the header included. After an unclosed quote, the rest of the text is one record."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    """All records, the header included. After an unclosed quote, the rest of the text is one record.
+
+    Most files hold no quote at all. They are just cut at their line ends, which is several times faster.
+    """
+    body = F.when(text.startswith("\N{BOM}"), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.array_remove(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 0)).otherwise(lines)
 
 
 def split_cells(record: Column) -> Column:

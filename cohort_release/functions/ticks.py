@@ -8,17 +8,28 @@ events per tick loses nothing, and the number of ticks is bounded by the calenda
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohort_release.model import PERIOD_KEYS
+
 
 def midnight_tick(day: Column) -> Column:
     return F.unix_date(day) * 2
 
 
+def midnight_of(any_tick: Column) -> Column:
+    """The time at which the tick's day begins."""
+    return F.date_from_unix_date(F.shiftright(any_tick, 1)).cast("timestamp_ntz")
+
+
 def tick(time: Column) -> Column:
     day = time.cast("date")
     return midnight_tick(day) + (time > day.cast("timestamp_ntz")).cast("int")
 
 
-def in_own_period(event_tick: Column) -> Column:
-    """Whether the tick lies from the row's ``start_period`` to its ``end_period``; false for null."""
-    inside = event_tick.between(midnight_tick(F.col("start_period")), midnight_tick(F.col("end_period")))
-    return F.coalesce(inside, F.lit(False))
+def in_own_period(time: Column) -> Column:
+    """Whether the time lies from the row's ``start_period`` to its ``end_period``; false for null."""
+    return F.coalesce(time.between(*bounds_as_times()), F.lit(False))
+
+
+def bounds_as_times() -> list[Column]:
+    """The row's period bounds as their midnights. Selected before a join, that is done once per period."""
+    return [F.col(bound).cast("timestamp_ntz") for bound in PERIOD_KEYS]

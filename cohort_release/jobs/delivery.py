@@ -9,7 +9,7 @@ from cohort_release.jobs.defaults import AS_OF
 from cohort_release.operators.deliveries import study_updates
 from cohort_release.operators.exposure import generalize_strata
 from cohort_release.operators.free_text import mask_ids
-from cohort_release.operators.pseudonyms import Pseudonymizer, distinct_ids
+from cohort_release.operators.pseudonyms import Pseudonymized, distinct_ids
 from cohort_release.plans.archive import DeliveryArchive
 from cohort_release.plans.publish import PastRuns, publish_sound_runs
 from cohort_release.session import checkpoint, output_folder
@@ -27,21 +27,20 @@ def pseudonymize_events(
     Rows of an organization without a token are quarantined; in strict mode they fail the job instead.
     """
     tables = Tables(spark, data_dir)
-    events, pseudonymizer = tables.read("care_events"), Pseudonymizer(tables.read("id_registry"))
+    events = Pseudonymized(tables.read("care_events"), tables.read("id_registry"), registered_only=True)
     if strict:
-        return pseudonymizer.apply(events, registered_only=True)
-    looked_up = pseudonymizer.look_up(events, registered_only=True)
+        return events.strictly()
     folder = output_folder(spark, output_dir, "pseudonymized")
-    write_table(pseudonymizer.held_back(looked_up), f"{folder}/private/quarantine")
-    return pseudonymizer.releasable(looked_up)
+    write_table(events.held_back(), f"{folder}/private/quarantine")
+    return events.releasable()
 
 
 def write_shared_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the events whose ids both have tokens as the CSV that researchers get; return it as read back."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "shared-dataset")
-    pseudonymizer = Pseudonymizer(tables.read("id_registry"))
     events = tables.read("care_events").where(F.col("organization_id").isNotNull())
-    write_dataset(pseudonymizer.releasable(pseudonymizer.look_up(events, registered_only=True)), f"{folder}/shared/dataset")
+    dataset = Pseudonymized(events, tables.read("id_registry"), registered_only=True).releasable()
+    write_dataset(dataset, f"{folder}/shared/dataset")
     return read_dataset(spark, f"{folder}/shared/dataset").fillna("")
 
 
@@ -69,10 +68,10 @@ def deliver_study_updates(
     """Send each study what its latest release could not contain: newer events, and those that came late."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "study-updates")
     events, runs, rosters, exclusions = map(tables.read, ("care_events", "past_runs", "past_rosters", "exclusions"))
-    pseudonymizer = Pseudonymizer(tables.read("id_registry"))
-    due = checkpoint(pseudonymizer.look_up(study_updates(events, runs, rosters, exclusions, as_of).drop("loaded_on")))
-    write_table(pseudonymizer.held_back(due), f"{folder}/private/held_back")
-    return write_keyed(pseudonymizer.releasable(due), f"{folder}/shared/updates", "study_id")
+    due = checkpoint(study_updates(events, runs, rosters, exclusions, as_of).drop("loaded_on"))
+    updates = Pseudonymized(due, tables.read("id_registry"))
+    write_table(updates.held_back(), f"{folder}/private/held_back")
+    return write_keyed(updates.releasable(), f"{folder}/shared/updates", "study_id")
 
 
 def withdraw_excluded_professionals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -72,7 +72,9 @@ def extract_cumulative_wave(
     )
 
 
-def extract_two_waves(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = AUDIT_SEED) -> DataFrame:
+def extract_two_waves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = AUDIT_SEED
+) -> DataFrame:
     """Run two repeatable waves, the second from the first's JSON registry; return one row per draw."""
     events, root = Tables(spark, data_dir).path("care_events"), output_folder(spark, output_dir, "two-waves")
     draws, registry_file = [], None
@@ -85,7 +87,9 @@ def extract_two_waves(spark: SparkSession, data_dir: str, output_dir: str | None
     return reduce(DataFrame.union, draws)
 
 
-def extract_everyone(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def extract_everyone(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Pseudonymize the whole eligible log over the default period; describe each professional's saved rows."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "everyone")
     settings = WaveSettings(EVERYONE, Period(end=as_of))
@@ -140,7 +144,8 @@ def extract_study_waves(
     releases = run_studies(events, plan, folder, exclusions, seed)
     draws = [_labelled_draws(release, study=study, wave=number) for (study, number), release in releases.items()]
     history = ", ".join(f"{key} string" for key in HISTORY_KEYS)
-    return reduce(DataFrame.union, draws, empty_table(spark, f"study string, wave int, {history}, released_events long"))
+    no_draws = empty_table(spark, f"study string, wave int, {history}, released_events long")
+    return reduce(DataFrame.union, draws, no_draws)
 
 
 def _later_wave(tables: Tables, settings: WaveSettings, folder: str, **options) -> wave.Wave:

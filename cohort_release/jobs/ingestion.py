@@ -44,7 +44,8 @@ def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_event_cells(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Report every cohort and timestamp cell that breaks the input rules; in strict mode, fail on any."""
-    return validation.validate_events(Tables(spark, data_dir).read_as_stored("raw_events"), ["batch_id", "line_no"], strict)
+    raw = Tables(spark, data_dir).read_as_stored("raw_events")
+    return validation.validate_events(raw, ["batch_id", "line_no"], strict)
 
 
 def reject_invalid_batches(spark: SparkSession, data_dir: str) -> DataFrame:

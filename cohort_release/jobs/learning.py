@@ -24,7 +24,8 @@ def learn_selection_propensity(
     histories = checkpoint(mark_drawn(histories, tables.read("past_rosters")))
     model = weighting.fit_propensity(histories)
     Location(spark, f"{folder}/coefficients.json").write_json(asdict(model))
-    return histories.select(*HISTORY_KEYS, "history_length", "bucket_size", "drawn", model.propensity().alias("propensity"))
+    propensity = model.propensity().alias("propensity")
+    return histories.select(*HISTORY_KEYS, "history_length", "bucket_size", "drawn", propensity)
 
 
 def learn_activity_strata(

@@ -85,5 +85,6 @@ def trace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _readable_entries(tables: Tables, folder: str, strict: bool = False) -> DataFrame:
     parsed = registry_files.parse_registry_files(tables.read("registry_files"), strict)
-    BatchStore(tables.spark, f"{folder}/private/reports").commit(unreadable_files=registry_files.unreadable_files(parsed))
+    reports = BatchStore(tables.spark, f"{folder}/private/reports")
+    reports.commit(unreadable_files=registry_files.unreadable_files(parsed))
     return registry_files.registry_entries(parsed)

@@ -33,7 +33,8 @@ WITH answers AS (
     FROM trace_requests request LEFT JOIN id_registry entry
         ON {folded("trim(request.token, ' ' || chr(9) || chr(10) || chr(13))")} = {folded("entry.token")}
     GROUP BY request_id),
-activity AS (SELECT entity, original_id, count(*) AS n, max(ts) AS last_ts FROM {stacked_ids("care_events")} GROUP BY ALL)
+activity AS (
+    SELECT entity, original_id, count(*) AS n, max(ts) AS last_ts FROM {stacked_ids("care_events")} GROUP BY ALL)
 SELECT answers.*, if(status = 'found', coalesce(n, 0), NULL) AS event_count, last_ts
 FROM answers LEFT JOIN activity USING (entity, original_id)
 """

@@ -6,7 +6,8 @@ HAS_HISTORY = "organization_id IS NOT NULL AND professional_id IS NOT NULL AND p
 EVENT_TYPES = "'feedback_sent', 'client_account_created', 'message_sent', 'intervention_added', 'videocall_started'"
 
 IS_EXCLUDED = "coalesce(professional_id IN (SELECT professional_id FROM exclusions), false)"
-IS_REGISTERED = "coalesce(professional_id IN (SELECT original_id FROM id_registry WHERE entity = 'professional'), false)"
+IS_REGISTERED = """coalesce(
+    professional_id IN (SELECT original_id FROM id_registry WHERE entity = 'professional'), false)"""
 IS_ROSTERED = "coalesce(professional_id IN (SELECT professional_id FROM past_rosters), false)"
 IN_OWN_PERIOD = "coalesce(ts BETWEEN start_period::TIMESTAMP AND end_period::TIMESTAMP, false)"
 STUDY_EVENTS = "(SELECT * FROM care_events WHERE ts BETWEEN TIMESTAMP '2022-01-01' AND TIMESTAMP '2024-04-01')"

@@ -84,7 +84,9 @@ def stream_register_ids(spark: SparkSession, data_dir: str, output_dir: str | No
     written = stack_ids(feed.shared_rows()).groupBy("entity", F.col("original_id").alias("token")).count()
     require_clean({"tokens with rows lost or doubled": audit_row_counts(ledger, written, ["entity", "token"])})
 
-    use = ledger.groupBy(*REGISTRY_KEYS).agg(F.sum("count").alias("event_count"), F.count_distinct("token").alias("tokens_used"))
+    use = ledger.groupBy(*REGISTRY_KEYS).agg(
+        F.sum("count").alias("event_count"), F.count_distinct("token").alias("tokens_used")
+    )
     entries = StoredRegistry(spark, feed.registry_folder).read()
     entries = entries.select(*REGISTRY_KEYS, "is_new", F.when(~F.col("is_new"), F.col("token")).alias("kept_token"))
     return entries.join(use, list(REGISTRY_KEYS), "left").fillna(0)
@@ -96,7 +98,8 @@ def stream_pseudonymized_feed(
     """Feed researchers the ongoing events of already drawn professionals, under their existing tokens."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "feed")
     events = filter_period(tables.stream("care_events"), Period(end=as_of))
-    feeds.feed_registered_units(events, tables.read("id_registry"), tables.read("exclusions"), folder).awaitTermination()
+    registry, exclusions = tables.read("id_registry"), tables.read("exclusions")
+    feeds.feed_registered_units(events, registry, exclusions, folder).awaitTermination()
     return feeds.Feed(spark, folder).shared_rows()
 
 

@@ -4,7 +4,6 @@
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +11,14 @@ from pyspark.sql import functions as F
 from cohort_release.errors import AuditError
 from cohort_release.model import CARE_LOG, EventLayout
 from cohort_release.operators.joins import join_lookup, narrow_to
-from cohort_release.session import checkpoint
+from cohort_release.session import checkpoint, side_by_side
 
 
 def require_clean(audits: Mapping[str, DataFrame]) -> None:
-    """Run the named audits as one query and fail if any finds a row. Only counts are reported."""
-    labels = reduce(DataFrame.union, (rows.select(F.lit(name).alias("audit")) for name, rows in audits.items()))
-    findings = dict(labels.groupBy("audit").count().collect())
-    if findings:
+    """Run the named audits and fail if any finds a row. Only counts are reported."""
+    spark = next(iter(audits.values())).sparkSession
+    counts = side_by_side(spark, [rows.count for rows in audits.values()])
+    if findings := {name: count for name, count in zip(audits, counts) if count}:
         raise AuditError(findings)
 
 
@@ -39,15 +38,16 @@ def audit_draw_counts(
     quotas: DataFrame, draws: DataFrame, layout: EventLayout = CARE_LOG, by: Sequence[str] = ()
 ) -> DataFrame:
     """Strata whose ``drawn_rows`` or distinct ``drawn_units`` differ from their ``expected_samples``."""
-    keys = [*by, *layout.strata]
-    drawn = draws.groupBy(*keys).agg(
-        F.count("*").alias("drawn_rows"), F.count_distinct(layout.unit).alias("drawn_units")
-    )
-    expected = F.col("expected_samples")
+    keys, expected = [*by, *layout.strata], F.col("expected_samples")
     return (
         quotas.select(*keys, expected)
-        .join(drawn, keys, "full")
-        .fillna(0, ["expected_samples", "drawn_rows", "drawn_units"])
+        .unionByName(draws.select(*keys, layout.unit), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.coalesce(F.sum(expected), F.lit(0)).alias("expected_samples"),
+            F.count(layout.unit).alias("drawn_rows"),
+            F.count_distinct(layout.unit).alias("drawn_units"),
+        )
         .where((F.col("drawn_rows") != expected) | (F.col("drawn_units") != expected))
     )
 
@@ -101,9 +101,15 @@ def require_distinct_new_tokens(registry: DataFrame) -> None:
 
 def leaked_ids(released: DataFrame, originals: DataFrame, layout: EventLayout = CARE_LOG) -> DataFrame:
     """Each ``(column_name, leaked_id)`` that occurs in the same id column of both tables."""
-    sides = [_id_cells(rows, layout).withColumn("side", F.lit(side)) for side, rows in enumerate((released, originals))]
-    values = sides[0].unionByName(sides[1]).groupBy("column_name", "leaked_id")
-    return values.agg((F.min("side") != F.max("side")).alias("in_both")).where("in_both").drop("in_both")
+    return (
+        _id_cells(released, layout)
+        .withColumn("is_released", F.lit(True))
+        .unionByName(_id_cells(originals, layout).withColumn("is_released", F.lit(False)))
+        .groupBy("column_name", "leaked_id")
+        .agg((F.min("is_released") != F.max("is_released")).alias("in_both"))
+        .where("in_both")
+        .drop("in_both")
+    )
 
 
 def audit_id_leaks(

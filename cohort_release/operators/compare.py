@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_release.model import EVENT_TYPES, HISTORY_KEYS
+from cohort_release.model import EVENT_TYPES, HISTORY_KEYS, PERIOD_KEYS
 from cohort_release.operators.histories import all_present, history_length
 from cohort_release.operators.joins import join_lookup
-from cohort_release.operators.timeline import PERIOD_KEYS, Timeline, count_kinds_by_period
-from cohort_release.session import checkpoint
+from cohort_release.operators.timeline import Timeline, count_kinds_by_period
+from cohort_release.session import checkpoint, checkpoint_all
 
 DECILES = tuple(range(10, 100, 10))
 OTHER_KIND = "other"
@@ -79,10 +79,10 @@ def compare_within_period(events: DataFrame, deliveries: DataFrame, runs: DataFr
     """
     periods = runs.select("run_id", *PERIOD_KEYS)
     timeline = Timeline(periods)
-    counts = timeline.count_by_segment(events.where(all_present(HISTORY_KEYS)), HISTORY_KEYS)
-    population = checkpoint(length_histogram(timeline.sum_by_period(counts), PERIOD_KEYS))
-    sample = length_histogram(history_length(deliveries, by=["run_id"]), ["run_id"])
-    sample = checkpoint(sample.join(periods, "run_id"))
+    spells = timeline.spells(events.where(all_present(HISTORY_KEYS)), HISTORY_KEYS)
+    population = length_histogram(timeline.by_period(spells), PERIOD_KEYS)
+    sample = length_histogram(history_length(deliveries, by=["run_id"]), ["run_id"]).join(periods, "run_id")
+    population, sample = checkpoint_all(population, sample)
 
     per_run = join_lookup(periods, _size_and_mean(population, PERIOD_KEYS, "population"), PERIOD_KEYS, "left")
     return (
@@ -102,8 +102,10 @@ def _size_and_mean(histogram: DataFrame, by: Sequence[str], side: str) -> DataFr
 def _cumulative_shares(histogram: DataFrame, by: Sequence[str], side: str) -> DataFrame:
     """Replace the counts with the shares of histories that are shorter, and that are at most as long."""
     group = Window.partitionBy(*by)
-    up_to, size = F.sum("histories").over(group.orderBy("history_length")), F.sum("histories").over(group)
-    shares = {f"{side}_below": F.try_divide(up_to - F.col("histories"), size), f"{side}_up_to": F.try_divide(up_to, size)}
+    size = F.sum("histories").over(group)
+    up_to = F.sum("histories").over(group.orderBy("history_length"))
+    below = up_to - F.col("histories")
+    shares = {f"{side}_below": F.try_divide(below, size), f"{side}_up_to": F.try_divide(up_to, size)}
     return histogram.withColumns(shares).drop("histories")
 
 

@@ -68,4 +68,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return checkpoint(join_lookup(edges, least, "high").select(moved.alias("high"), F.col("least").alias("low")).distinct())
+    attached = join_lookup(edges, least, "high").select(moved.alias("high"), F.col("least").alias("low"))
+    return checkpoint(attached.distinct())

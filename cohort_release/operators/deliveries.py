@@ -2,18 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_release.functions.ticks import in_own_period, tick
+from cohort_release.functions.ticks import bounds_as_times, in_own_period, tick
 from cohort_release.model import PROFESSIONAL
-from cohort_release.operators.joins import Lookup, join_lookup
+from cohort_release.operators.joins import Lookup, join_lookup, join_salted
+from cohort_release.operators.pseudonyms import entity_tokens
 from cohort_release.operators.runs import latest_runs, run_members
-from cohort_release.operators.selection import exclude_units, select_unit_events, unit_table
-from cohort_release.session import checkpoint
+from cohort_release.operators.selection import exclude_units, unit_table
+from cohort_release.session import checkpoint, checkpoint_all
 
-# What a run could see of a member's events: those of its period that were loaded by its date.
-_VIEW = ("start_period", "end_period", "run_date")
+# What a delivered row and a logged one must share to pair. The time leads, as it makes sorting cheapest.
+_CONTENT = ("ts", "token", "labels")
 
 
 def reconcile_deliveries(
@@ -27,28 +28,25 @@ def reconcile_deliveries(
     The log is never repeated for each run of a member: expected rows are summed from daily counts, and
     pairs are looked up from the delivered side.
     """
-    views = runs.select("run_id", *_VIEW)
+    views = runs.select("run_id", *bounds_as_times(), "run_date")
     view_of_run = Lookup(views, "run_id")
-    members = checkpoint(view_of_run.join(run_members(runs, rosters).select("run_id", "professional_id")))
-    # Unlike a join on the three columns, equality of their struct lets null match null.
-    content = F.struct("professional_cohort", "ts", "event_type").alias("content")
-    event_tick = tick(F.col("ts")).alias("tick")
-    logged = checkpoint(
-        select_unit_events(events.where(F.col("ts").isNotNull()), members)
-        .groupBy("professional_id", content, event_tick, "loaded_on")
-        .agg(F.count("*").alias("logged"))
+    contents = deliveries.groupBy("run_id", "ts", F.col("professional_id").alias("token"), _labels())
+    members, delivered = checkpoint_all(
+        view_of_run.join(run_members(runs, rosters).select("run_id", "professional_id")),
+        contents.agg(F.count("*").alias("delivered")),
     )
-    delivered = deliveries.groupBy("run_id", F.col("professional_id").alias("token"), content, event_tick)
-    delivered = checkpoint(view_of_run.join(delivered.agg(F.count("*").alias("delivered"))))
+    member_views = checkpoint(members.drop("run_id").distinct())
+    logged = _events_in_any_view(events, member_views, registry)
 
+    delivered, is_inside = view_of_run.join(delivered), in_own_period(F.col("ts"))
     totals = delivered.groupBy("run_id").agg(
         F.sum("delivered").alias("delivered_rows"),
-        F.sum(F.when(~in_own_period(F.col("tick")), F.col("delivered"))).alias("outside_period"),
+        F.sum(F.when(~is_inside, F.col("delivered"))).alias("outside_period"),
     )
     return (
-        views.join(_expected_rows(members, logged), "run_id", "left")
+        views.join(_expected_rows(members, member_views, logged), "run_id", "left")
         .join(totals, "run_id", "left")
-        .join(_paired_rows(members, logged, delivered, registry), "run_id", "left")
+        .join(_paired_rows(members, logged, delivered.where(is_inside)), "run_id", "left")
         .fillna(0)
         .select(
             "run_id",
@@ -61,28 +59,56 @@ def reconcile_deliveries(
     )
 
 
-def _expected_rows(members: DataFrame, logged: DataFrame) -> DataFrame:
-    member_view = ["professional_id", *_VIEW]
-    daily = logged.groupBy("professional_id", "tick", "loaded_on").agg(F.sum("logged").alias("logged"))
+def _labels() -> Column:
+    """Unlike a join on the two columns, equality of their struct lets null match null."""
+    return F.struct("professional_cohort", "event_type").alias("labels")
+
+
+def _in_view() -> Column:
+    """A run's view of a member's events: those of its period that were loaded by its date."""
+    return in_own_period(F.col("ts")) & (F.col("loaded_on") <= F.col("run_date"))
+
+
+def _events_in_any_view(events: DataFrame, member_views: DataFrame, registry: DataFrame) -> DataFrame:
+    """The members' events within the widest bounds of their runs, with their ``token`` or null."""
+    widest = member_views.groupBy("professional_id").agg(
+        F.min("start_period").alias("start_period"),
+        F.max("end_period").alias("end_period"),
+        F.max("run_date").alias("run_date"),
+    )
+    tokens = entity_tokens(registry, PROFESSIONAL).toDF("professional_id", "token")
+    return (
+        join_lookup(events, checkpoint(widest.join(tokens, "professional_id", "left")), "professional_id")
+        .where(_in_view())
+        .select("professional_id", "ts", "token", _labels(), "loaded_on")
+    )
+
+
+def _expected_rows(members: DataFrame, member_views: DataFrame, logged: DataFrame) -> DataFrame:
+    daily = logged.groupBy("professional_id", tick(F.col("ts")).alias("tick"), "loaded_on").agg(
+        F.min("ts").alias("ts"), F.count("*").alias("count")
+    )
     visible = checkpoint(
-        join_lookup(daily, members.select(*member_view).distinct(), "professional_id")
-        .where(in_own_period(F.col("tick")) & (F.col("loaded_on") <= F.col("run_date")))
-        .groupBy(*member_view)
-        .agg(F.sum("logged").alias("logged"))
+        join_lookup(daily, member_views, "professional_id")
+        .where(_in_view())
+        .groupBy(*member_views.columns)
+        .agg(F.sum("count").alias("visible"))
     )
-    return join_lookup(members, visible, member_view).groupBy("run_id").agg(F.sum("logged").alias("expected_rows"))
+    per_member = join_lookup(members, visible, member_views.columns)
+    return per_member.groupBy("run_id").agg(F.sum("visible").alias("expected_rows"))
 
 
-def _paired_rows(members: DataFrame, logged: DataFrame, delivered: DataFrame, registry: DataFrame) -> DataFrame:
-    tokens = registry.where(F.col("entity") == PROFESSIONAL).select(F.col("original_id").alias("professional_id"), "token")
-    sources = join_lookup(logged.drop("tick"), tokens, "professional_id")
-    matches = join_lookup(delivered.where(in_own_period(F.col("tick"))), sources, ["token", "content"])
+def _paired_rows(members: DataFrame, logged: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Copies are counted on both sides before they meet, so a row that is repeated often multiplies nothing."""
+    sources = join_salted(logged, delivered, _CONTENT, "left_semi").groupBy(*logged.columns).count()
+    matches = join_salted(delivered, sources, _CONTENT).where(F.col("loaded_on") <= F.col("run_date"))
+    # Several members can share a token, and a token's owner need not be a member of the run.
     membership = ["run_id", "professional_id"]
-    visible = matches.where(F.col("loaded_on") <= F.col("run_date"))
+    matches = checkpoint(matches.select(*membership, *_CONTENT, "delivered", "count"))
     return (
-        join_lookup(visible, members.select(*membership), membership, "left_semi")
-        .groupBy("run_id", "token", "content", "delivered")
-        .agg(F.least(F.sum("logged"), "delivered").alias("paired"))
+        join_lookup(matches, members.select(*membership), membership, "left_semi")
+        .groupBy(*_CONTENT, "run_id", "delivered")
+        .agg(F.least(F.sum("count"), "delivered").alias("paired"))
         .groupBy("run_id")
         .agg(F.sum("paired").alias("paired"))
     )
@@ -99,7 +125,7 @@ def study_updates(
     drawn = join_lookup(rosters.select("run_id", "professional_id"), runs.select("run_id", "study_id"), "run_id")
     members = exclude_units(drawn.select("study_id", "professional_id").distinct(), exclusions)
     subscriptions = checkpoint(join_lookup(members, latest_runs(runs).drop("run_id"), "study_id"))
-    time, start, end = F.col("ts"), *(F.col(bound).cast("timestamp_ntz") for bound in ("start_period", "end_period"))
+    time, (start, end) = F.col("ts"), bounds_as_times()
     reason = F.when(time > end, "newer").when(F.col("loaded_on") > F.col("run_date"), "late")
     return (
         join_lookup(events.where(time <= F.lit(until).cast("timestamp_ntz")), subscriptions, "professional_id")
@@ -111,6 +137,6 @@ def study_updates(
 def withdrawn_ids(exclusions: DataFrame, registry: DataFrame) -> DataFrame:
     """The values under which an excluded professional can appear in a delivery: token, or leaked id."""
     excluded = unit_table(registry.sparkSession, exclusions).distinct()
-    entries = registry.where(F.col("entity") == PROFESSIONAL).withColumnRenamed("original_id", "professional_id")
-    tokens = entries.join(excluded, "professional_id", "left_semi").select(F.col("token").alias("professional_id"))
-    return excluded.unionByName(tokens).distinct()
+    entries = entity_tokens(registry, PROFESSIONAL).toDF("professional_id", "token")
+    tokens = entries.join(excluded, "professional_id", "left_semi").select("token")
+    return excluded.union(tokens).distinct()

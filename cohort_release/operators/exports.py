@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.functions.cells import as_text
-from cohort_release.functions.csv_text import first_line, first_record, has_unclosed_quote, split_cells, split_records
+from cohort_release.functions.csv_text import first_line, has_unclosed_quote, split_cells, split_records
 from cohort_release.model import EVENT_COLUMNS
 from cohort_release.operators.joins import join_lookup
 from cohort_release.operators.validation import first_failing_column
@@ -34,37 +34,54 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 
 def split_exports(files: DataFrame) -> DataFrame:
-    """One row per record of every file, with its cells bound to the names of that file's header.
+    """One row per record of every file: ``file_id``, ``record_no`` and the columns of ``bind_cells``.
 
-    The columns are ``file_id``, ``record_no``, the five required ones as text, the map ``extras`` of
-    all other cells, and ``header_ok`` and ``record_ok``. The header is record 0, and a file without
-    one has no rows. Records are shuffled before they are split into cells, so that the work on a very
-    large file is shared by all tasks.
+    The header is record 0, and a file without one has no rows. Records are shuffled before they are
+    split into cells, so that the work on a very large file is shared by all tasks.
     """
-    text, record, names, cells = F.col("file_text"), F.col("record"), F.col("names"), F.col("cells")
+    split = files.select("file_id", split_records(F.col("file_text")).alias("records"))
+    # Ahead of a plain explode Spark would add a test for empty arrays, and split every text again for it.
+    records = (
+        with_header(split, F.get("records", 0))
+        .select("file_id", "header", F.posexplode_outer("records").alias("record_no", "record"))
+        .where(F.col("record_no").isNotNull())
+        .withColumn("record_no", F.col("record_no").cast("long"))
+    )
+    return bind_cells(records.repartition("file_id", "record_no"))
 
-    def cell(name: Column) -> Column:
-        return as_text(F.get(cells, (F.array_position(names, name) - 1).cast("int")))
 
-    extra_names = F.array_except(names, _required_names())
-    return (
-        files.withColumn("header", first_record(text))
-        .withColumn("names", split_cells(F.col("header")))
-        .withColumn("extra_names", extra_names)
-        .withColumn("header_ok", F.size(F.array_except(_required_names(), names)) == 0)
-        .select(
-            "file_id", "names", "extra_names", "header_ok", F.posexplode(split_records(text)).alias("place", "record")
-        )
-        .repartition("file_id", "place")
-        .withColumn("cells", split_cells(record))
-        .select(
-            "file_id",
-            F.col("place").cast("long").alias("record_no"),
-            *(cell(F.lit(name)).alias(name) for name in EVENT_COLUMNS),
-            F.map_from_arrays("extra_names", F.transform("extra_names", cell)).alias("extras"),
-            "header_ok",
-            ((F.size(cells) <= F.size(names)) & ~has_unclosed_quote(record)).alias("record_ok"),
-        )
+def with_header(files: DataFrame, first_record: Column) -> DataFrame:
+    """Add ``header``, for ``bind_cells``: the number of names, and where each first occurs or else -1."""
+
+    def position_of(name: Column) -> Column:
+        return (F.array_position("names", name) - 1).cast("int")
+
+    extra_names = F.array_except("names", _required_names())
+    header = F.struct(
+        F.size("names").alias("width"),
+        F.transform(_required_names(), position_of).alias("required"),
+        F.map_from_arrays(extra_names, F.transform(extra_names, position_of)).alias("extras"),
+    )
+    return files.withColumn("names", split_cells(first_record)).withColumn("header", header).drop("names")
+
+
+def bind_cells(records: DataFrame) -> DataFrame:
+    """Replace the text ``record`` and its ``header`` with cells by name.
+
+    These are the five required columns as text and the map ``extras`` of all others. ``header_ok`` says
+    that no required name is missing, and ``record_ok`` that all quotes close and no cell is surplus.
+    """
+
+    def cell_at(position: Column) -> Column:
+        return as_text(F.get("cells", position))
+
+    record, required = F.col("record"), F.col("header.required")
+    return records.withColumn("cells", split_cells(record)).select(
+        *(column for column in records.columns if column not in ("record", "header")),
+        *(cell_at(required[index]).alias(name) for index, name in enumerate(EVENT_COLUMNS)),
+        F.transform_values("header.extras", lambda _, position: cell_at(position)).alias("extras"),
+        (F.array_min(required) >= 0).alias("header_ok"),
+        ((F.size("cells") <= F.col("header.width")) & ~has_unclosed_quote(record)).alias("record_ok"),
     )
 
 

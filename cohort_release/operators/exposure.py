@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from cohort_release.functions.cells import cohort_year
 from cohort_release.model import HISTORY_KEYS, STRATUM_KEYS
 from cohort_release.operators.histories import all_present
-from cohort_release.operators.joins import Lookup, join_lookup, narrow_to
-from cohort_release.session import checkpoint
+from cohort_release.operators.joins import Lookup, join_lookup, join_salted
+from cohort_release.session import checkpoint, checkpoint_all
 
-_MOMENT = ("professional_cohort", "ts", "event_type")
+# The time leads, as it makes sorting cheapest.
+_MOMENT = ("ts", "professional_cohort", "event_type")
 # The labels that a release can show for a stratum, from fine to coarse, each with the columns it reveals.
 _LABELS = {"month": STRATUM_KEYS, "year": ("organization_id", "year"), "organization": ("organization_id",)}
 
@@ -27,10 +28,11 @@ def small_stratum_exposure(rosters: DataFrame, events: DataFrame, safe_size: int
     organizations = members.groupBy("organization_id").agg(
         F.count_distinct("professional_id").alias("organization_population")
     )
+    strata, organizations = checkpoint_all(strata, organizations)
     drawn = rosters.groupBy("run_id", *STRATUM_KEYS).agg(F.count_distinct("professional_id").alias("drawn"))
-    sized = join_lookup(drawn, checkpoint(strata), STRATUM_KEYS, "left").fillna(0, ["population"])
+    sized = join_lookup(drawn, strata, STRATUM_KEYS, "left").fillna(0, ["population"])
     small = sized.where(F.col("population") < safe_size)
-    return join_lookup(small, checkpoint(organizations), "organization_id", "left").fillna(0, ["organization_population"])
+    return join_lookup(small, organizations, "organization_id", "left").fillna(0, ["organization_population"])
 
 
 def generalize_strata(events: DataFrame, safe_size: int = 5) -> DataFrame:
@@ -61,17 +63,16 @@ def timestamp_linkage_risk(deliveries: DataFrame, events: DataFrame) -> DataFram
     professional, is_moment = F.col("professional_id"), all_present(_MOMENT)
     delivered = deliveries.where(professional.isNotNull()).select("run_id", professional, *_MOMENT)
     delivered = checkpoint(delivered.distinct())
-    moments = delivered.where(is_moment).select(*_MOMENT)
-    # The least and greatest hash of its holders tell whether a moment is unique, however many there are.
-    holder = F.xxhash64(professional)
-    candidates = checkpoint(
-        narrow_to(events.where(is_moment & professional.isNotNull()), moments)
+    logged = events.where(is_moment & professional.isNotNull()).select(*_MOMENT, professional)
+    # Its least and greatest holder tell whether a moment is unique, however many holders there are.
+    only_holder = F.when(F.min(professional) == F.max(professional), F.min(professional))
+    holders = (
+        join_salted(logged, delivered, _MOMENT, "left_semi")
         .groupBy(*_MOMENT)
-        .agg(F.when(F.min(holder) == F.max(holder), F.min(holder)).alias("suspect"), F.lit(True).alias("matched"))
-        .join(moments.distinct(), list(_MOMENT), "left_semi")
+        .agg(only_holder.alias("suspect"), F.lit(True).alias("matched"))
     )
     return (
-        join_lookup(delivered, candidates, _MOMENT, "left")
+        join_salted(delivered, holders, _MOMENT, "left")
         .groupBy("run_id", professional)
         .agg(
             F.count_if(is_moment).alias("moments"),

@@ -37,12 +37,11 @@ def free_text_leaks(rows: DataFrame, ids: DataFrame, by: Sequence[str] = (), col
 def mask_ids(rows: DataFrame, ids: DataFrame, column: str = "detail") -> DataFrame:
     """Replace every leaking word with ``[id]``, keep all else, and count the replacements as ``masked``."""
     text = F.col(column)
-    text_key = F.sha2(text, 256).alias("_text")
-    words = rows.where(text.isNotNull()).select(text_key, text)
-    words = words.select("_text", F.explode(F.array_distinct(folded_words(text))).alias("word"))
+    with_text = rows.where(text.isNotNull()).withColumn("_text_key", F.sha2(text, 256))
+    words = with_text.select("_text_key", F.explode(F.array_distinct(folded_words(text))).alias("word"))
     leaking = join_lookup(words, _leaking_words(rows, ids, column).select("word"), "word", "left_semi")
     # A text's set of leaking words is no larger than the text, however many rows repeat it.
-    leaks = checkpoint(leaking.groupBy("_text").agg(F.collect_set("word").alias("_leaks")))
+    leaks = checkpoint(leaking.groupBy("_text_key").agg(F.collect_set("word").alias("_leaks")))
 
     def is_leak(piece: Column) -> Column:
         return F.array_contains("_leaks", fold_case(piece))
@@ -53,7 +52,9 @@ def mask_ids(rows: DataFrame, ids: DataFrame, column: str = "detail") -> DataFra
         column: F.when(is_clean, text).otherwise(masked_text),
         "masked": F.when(is_clean, 0).otherwise(F.size(F.filter(pieces, is_leak))).cast("long"),
     }
-    return join_lookup(rows.select("*", text_key), leaks, "_text", "left").withColumns(changes).drop("_text", "_leaks")
+    checked = join_lookup(with_text, leaks, "_text_key", "left").withColumns(changes).drop("_text_key", "_leaks")
+    # Most rows have no text, and go past the join.
+    return checked.unionByName(rows.where(text.isNull()).withColumn("masked", F.lit(0)))
 
 
 def _leaking_words(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:

@@ -1,78 +1,117 @@
 """Joins of many rows to a table of ids, for any size of that table and any skew of the rows.
 
 One account or organization can hold a third of the log, while registries, rosters and exclusion lists
-grow with it. So neither a blind broadcast nor a plain shuffle join is safe.
+grow with it. So neither a blind broadcast nor a plain shuffle join is safe. Here a table is broadcast
+only after a check of its size; a larger one is shuffled, with the hot keys of the rows salted.
+
+All joins are inner, left, semi or anti joins. The columns of the rows come first and keep their order.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructType
 
 from cohort_release.session import checkpoint
 
-# A table is broadcast only if it was measured to be at most this large.
+# The largest table that is broadcast.
 BROADCAST_BYTES = 64 * 1024**2
 # A key with more rows than this is hot, and is spread over one task per this many rows.
-HOT_KEY_ROWS = 2_000_000
-# These bound the salting, not the result: a key beyond them is joined in fewer, larger tasks.
-MAX_HOT_KEYS = 10_000
-MAX_SALTS = 4096
-# A stream cannot be measured beforehand, so each of its keys is spread this far.
+HOT_KEY_ROWS = 1_000_000
+# Bounds the broadcast list of hot keys. Any further key holds under a 100,000th of the rows and stays unsalted.
+MAX_HOT_KEYS = 100_000
+# A stream cannot be examined beforehand, so each of its keys is spread this far.
 STREAM_SALTS = 16
 
+# Hot keys are found by probing this many of every ``HOT_KEY_ROWS`` rows. They affect speed, never a result.
+_PROBES = 200
 _ROW_BYTES = 32
 _FIELD_BYTES = 16
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
+Keys = str | Sequence[str]
+
 
 class Lookup:
-    """A table that is measured once and can then be joined to any number of row sets.
+    """A table whose size is checked once, and which can then be joined to any number of row sets.
 
-    A small table is broadcast. A large one is shuffled, after a pass over the rows' key columns has
-    found the hot keys, which are salted. So checkpoint either side first if it is costly to compute.
+    The check may read the table, and the search for hot keys the rows, so checkpoint either side first
+    if it is costly to compute. With ``null_safe``, null keys match each other.
     """
 
-    def __init__(self, table: DataFrame, on: str | Sequence[str]):
-        self.on = [on] if isinstance(on, str) else list(on)
-        self.is_small = measured_bytes(table) <= BROADCAST_BYTES
-        self._keys = [f"_lookup_key_{position}" for position in range(len(self.on))]
-        self._table = table.withColumnsRenamed(dict(zip(self.on, self._keys)))
+    def __init__(self, table: DataFrame, on: Keys, null_safe: bool = False):
+        self.on = _names(on)
+        self._null_safe = null_safe
+        if _spark_broadcasts(table):
+            self.is_small, self._table = True, table
+        elif measured_bytes(table) <= BROADCAST_BYTES:
+            self.is_small, self._table = True, F.broadcast(table)
+        else:
+            self.is_small, self._table = False, table
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        if self.is_small:
+            return _join(rows, self._table, self.on, how, self._null_safe)
+        return join_salted(rows, self._table, self.on, how, self._null_safe)
 
-    def join(self, rows: DataFrame, how: str = "inner", counts: DataFrame | None = None) -> DataFrame:
-        """An inner, left, semi or anti join. The columns of ``rows`` come first and keep their order.
 
-        ``counts``, with the key columns and the ``count`` of rows that have them, saves the extra pass.
-        """
-        matches = [F.col(name) == F.col(key) for name, key in zip(self.on, self._keys)]
-        if self.is_small:
-            return rows.join(F.broadcast(self._table), matches, how).drop(*self._keys)
-        table = self._table.select(*self._keys).distinct() if how in ("left_semi", "left_anti") else self._table
-        counts = rows.select(*self.on, F.lit(1).alias("count")) if counts is None else counts
-        hot_keys = None if rows.isStreaming else _hot_keys(counts, self.on)
-        # The input partition also spreads identical rows, and unlike a random salt it survives a retry.
-        salt = F.spark_partition_id() % F.col("_salts")
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        salted = _with_salts(rows, self.on, hot_keys).withColumn("_salt", salt)
-        copies = _with_salts(table, self._keys, hot_keys).withColumn("_copy", every_salt)
-        joined = salted.join(copies, [*matches, F.col("_salt") == F.col("_copy")], how)
-        return joined.drop(*self._keys, "_salts", "_salt", "_copy")
-
-
-def join_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+class LookupChain:
+    """Rows joined to several lookups, each with its join type, at the cost of at most one shuffle of the rows.
+
+    If a lookup is large, all are joined to the distinct combinations of keys instead, which are far fewer
+    than the rows, and the rows to that result. ``counts``, with the keys and a ``count`` of rows that
+    have them, saves the pass that finds these combinations.
+    """
+
+    def __init__(self, rows: DataFrame, lookups: Mapping[Lookup, str], counts: DataFrame | None = None):
+        self._rows = rows
+        self._lookups = lookups
+        self._keys = sorted({key for lookup in lookups for key in lookup.on})
+        self._counts = (rows.withColumn("count", F.lit(1)) if counts is None else counts).select(*self._keys, "count")
+        self._combinations = None
+        if not all(lookup.is_small for lookup in lookups):
+            combinations = checkpoint(self._counts.groupBy(*self._keys).agg(F.sum("count").alias("count")))
+            self._combinations = checkpoint(self._join_in_turn(combinations))
+
+    def rows(self, where: Column | None = None) -> DataFrame:
+        """The joined rows, or those that meet a condition on the keys and the looked-up columns."""
+        condition = F.lit(True) if where is None else where
+        if self._combinations is None:
+            return self._join_in_turn(self._rows).where(condition)
+        chosen = self._combinations.where(condition).drop("count")
+        return Lookup(chosen, self._keys, null_safe=True).join(self._rows)
+
+    def counts(self) -> DataFrame:
+        """The joined rows in short: their keys, the looked-up columns and the ``count``."""
+        return self._join_in_turn(self._counts) if self._combinations is None else self._combinations
+
+    def _join_in_turn(self, rows: DataFrame) -> DataFrame:
+        for lookup, how in self._lookups.items():
+            rows = lookup.join(rows, how)
+        return rows
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join ``table`` to the rows as a ``Lookup``."""
     return Lookup(table, on).join(rows, how)
 
 
-def join_lookups(rows: DataFrame, lookups: Mapping[Lookup, str], counts: DataFrame | None = None) -> DataFrame:
-    """Join several lookups in turn, each with its join type. One pass finds the hot keys for all of them."""
-    large = [lookup for lookup in lookups if not lookup.is_small]
-    if counts is None and len(large) > 1:
-        counts = checkpoint(rows.groupBy(*sorted({key for lookup in large for key in lookup.on})).count())
-    for lookup, how in lookups.items():
-        rows = lookup.join(rows, how, counts)
-    return rows
+def join_salted(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", null_safe: bool = False) -> DataFrame:
+    """A shuffle join that spreads each hot key of ``rows`` over several tasks; without any, a plain join."""
+    keys = _names(on)
+    if how in ("left_semi", "left_anti"):
+        table = table.select(*keys).distinct()
+    if rows.isStreaming:
+        rows, table = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, table))
+    elif (hot_keys := _hot_keys(rows, keys)) is not None:
+        rows, table = (_with_salts(side, keys, hot_keys) for side in (rows, table))
+    else:
+        return _join(rows, table, keys, how, null_safe)
+    # The input partition also spreads identical rows, and unlike a random salt it survives a retry.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    return _join(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -93,23 +132,44 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(size)).first()[0] or 0
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    """Hashed as text, so that both sides agree even if one holds a key as int and the other as long.
+def _spark_broadcasts(table: DataFrame) -> bool:
+    """Whether the table passes Spark's own size check, so that a plain join broadcasts it. Reads no rows."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= min(table.sparkSession._jconf.autoBroadcastJoinThreshold(), BROADCAST_BYTES)
+
+
+def _names(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
+    hidden = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
+    pairs = [(F.col(key), F.col(name)) for key, name in hidden.items()]
+    matches = [own.eqNullSafe(other) if null_safe else own == other for own, other in pairs]
+    return rows.join(table.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
+
+
+def _key_hash(rows: DataFrame, keys: list[str]) -> Column:
+    """Null keys hash too: they match nothing, but in a left or anti join they can be the hottest.
 
-    Null keys hash too. They match nothing, but in a left or anti join they can be the hottest.
+    Whole numbers are widened, so that both sides agree even if one holds a key as int and the other as long.
     """
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    is_whole = {key: isinstance(rows.schema[key].dataType, IntegralType) for key in keys}
+    return F.xxhash64(*(F.col(key).cast("long") if is_whole[key] else F.col(key) for key in keys))
 
 
-def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` rows: the hash of a key, and the number of salts that it needs."""
-    tasks = counts.groupBy(_key_hash(keys).alias("_hot_key")).agg(F.ceil(F.sum("count") / HOT_KEY_ROWS).alias("tasks"))
-    hottest = tasks.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).limit(MAX_HOT_KEYS)
-    return checkpoint(hottest.select("_hot_key", F.least("tasks", F.lit(MAX_SALTS)).cast("int").alias("_salts")))
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The hash of each hot key and the number of salts that it needs; ``None`` if there is no such key."""
+    if _spark_broadcasts(rows):
+        return None
+    probes_per_task = min(_PROBES, HOT_KEY_ROWS)
+    probes = rows.select(*keys).sample(probes_per_task / HOT_KEY_ROWS, seed=0)
+    salts = F.ceil(F.count("*") / probes_per_task).cast("int").alias("_salts")
+    hot = probes.groupBy(_key_hash(probes, keys).alias("_hot_key")).agg(salts).where(F.col("_salts") > 1)
+    hottest = checkpoint(hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+    return None if hottest.isEmpty() else hottest
 
 
-def _with_salts(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame | None) -> DataFrame:
-    if hot_keys is None:
-        return rows.withColumn("_salts", F.lit(STREAM_SALTS))
-    marked = rows.join(F.broadcast(hot_keys), _key_hash(keys) == F.col("_hot_key"), "left")
+def _with_salts(rows: DataFrame, keys: list[str], hot_keys: DataFrame) -> DataFrame:
+    marked = rows.join(F.broadcast(hot_keys), _key_hash(rows, keys) == F.col("_hot_key"), "left")
     return marked.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot_key")

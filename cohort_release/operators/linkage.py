@@ -42,7 +42,8 @@ def behaviour_clues(events: DataFrame, person: Sequence[str], resolution: str) -
     # A person has at most one row per spell of the calendar, so these windows are small.
     in_time = Window.partitionBy(*person).orderBy("spell")
     spell = F.struct("spell", "mix", "events")
-    recent = spells.select(*person, F.array(*(F.lag(spell, n).over(in_time) for n in range(LONGEST_CLUE))).alias("last"))
+    going_back = [F.lag(spell, steps).over(in_time) for steps in range(LONGEST_CLUE)]
+    recent = spells.select(*person, F.array(*going_back).alias("last"))
     last = [F.col("last")[n] for n in range(LONGEST_CLUE)]
     clues = [
         F.struct(
@@ -113,7 +114,8 @@ def _describe_proposals(clues: DataFrame, people: DataFrame, owners: DataFrame)
         .join(people, list(_PERSON))
     )
     all_votes = F.sum("votes").over(Window.partitionBy(*_PERSON))
-    features = F.array(F.log("votes"), F.col("votes") / all_votes, F.col("votes") / F.col("clues"), "span", F.log("events"))
+    share_of_votes, share_of_clues = F.col("votes") / all_votes, F.col("votes") / F.col("clues")
+    features = F.array(F.log("votes"), share_of_votes, share_of_clues, "span", F.log("events"))
     truth = owners.withColumn("is_right", F.lit(True))
     labelled = join_lookup(votes.withColumn("features", features), truth, ["professional_id", "candidate"], "left")
     return labelled.fillna(False, ["is_right"])

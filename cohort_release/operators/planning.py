@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_release.model import CARE_LOG, Budget, EventLayout
+from cohort_release.model import CARE_LOG, PERIOD_KEYS, Budget, EventLayout
 from cohort_release.operators.allocation import allocate_budget, grant_quotas, number_of_draws
 from cohort_release.operators.histories import all_present, stratum_stats
 from cohort_release.operators.joins import join_lookup
-from cohort_release.operators.timeline import PERIOD_KEYS, Timeline
+from cohort_release.operators.timeline import Timeline
 from cohort_release.session import checkpoint
 
 
@@ -55,10 +55,10 @@ def eligibility_funnel(
         .otherwise("eligible")
     )
     timeline = Timeline(waves)
-    counts = checkpoint(timeline.count_by_segment(events, layout.history_keys, layout.time))
-    fated = join_lookup(counts, ineligible, layout.unit, "left").select(*counts.columns, fate.alias("fate"))
+    spells = checkpoint(timeline.spells(events, layout.history_keys, layout.time))
+    fated = join_lookup(spells, ineligible, layout.unit, "left").select(*layout.strata, "spells", fate.alias("fate"))
     per_stratum = (
-        timeline.sum_by_period(fated)
+        timeline.by_period(fated)
         .groupBy(*PERIOD_KEYS, *layout.strata)
         .agg(
             *(F.sum(F.when(F.col("fate") == name, F.col("history_length"))).alias(name) for name in fates),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohort_release.functions.hashing import keyed_token, random_token
 from cohort_release.functions.words import fold_case
 from cohort_release.model import CARE_LOG, REGISTRY_COLUMNS, REGISTRY_KEYS, EventLayout
-from cohort_release.operators.joins import Lookup, join_lookup, join_lookups
+from cohort_release.operators.joins import Lookup, LookupChain, join_lookup
 from cohort_release.operators.selection import select_unit_events, unit_table
 from cohort_release.session import checkpoint
 
@@ -18,6 +18,11 @@ from cohort_release.session import checkpoint
 _PASTED_WHITE_SPACE = " \t\r\n"
 
 
+def entity_tokens(registry: DataFrame, entity: str) -> DataFrame:
+    """The ``original_id`` and ``token`` of one entity's entries."""
+    return registry.where(F.col("entity") == entity).select("original_id", "token")
+
+
 def stack_ids(rows: DataFrame, layout: EventLayout = CARE_LOG, keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-null id of each input row: ``entity``, ``original_id`` and the ``keep`` columns."""
     ids = [
@@ -28,8 +33,8 @@ def stack_ids(rows: DataFrame, layout: EventLayout = CARE_LOG, keep: Sequence[st
 
 
 def distinct_ids(events: DataFrame, layout: EventLayout = CARE_LOG) -> DataFrame:
-    """Every ``(entity, original_id)`` that occurs in the events."""
-    return stack_ids(events, layout).distinct()
+    """Every ``(entity, original_id)`` that occurs in the events. Rows are pooled before they are stacked."""
+    return stack_ids(events.select(*layout.entities).distinct(), layout).distinct()
 
 
 def unmapped_ids(
@@ -69,65 +74,64 @@ def extend_registry(registry: DataFrame, additions: DataFrame) -> DataFrame:
     return old.unionByName(additions.select(*REGISTRY_COLUMNS, F.lit(True).alias("is_new")))
 
 
-class Pseudonymizer:
-    """Replaces ids with the tokens of a stored registry.
+class Pseudonymized:
+    """Events with the tokens that a stored registry has for their ids.
 
-    Each id is replaced once, even if its token is another original id. Null ids, all other columns
-    and repeated rows stay as they are.
+    Each id is replaced once, even if its token is another original id. Null ids, all other columns and
+    repeated rows stay as they are. With ``registered_only``, only the rows of registered units are taken.
+    ``counts`` are the events counted by their id columns, or more finely, if that is at hand.
     """
 
-    def __init__(self, registry: DataFrame, layout: EventLayout = CARE_LOG):
-        self._layout = layout
-        self._tokens = {column: f"_token_{position}" for position, column in enumerate(layout.entities)}
-        self._lookups = {
-            column: Lookup(
-                registry.where(F.col("entity") == entity).select(
-                    F.col("original_id").alias(column), F.col("token").alias(self._tokens[column])
-                ),
-                column,
-            )
-            for column, entity in layout.entities.items()
-        }
-
-    def apply(self, events: DataFrame, registered_only: bool = False, counts: DataFrame | None = None) -> DataFrame:
-        """The rows under their tokens. Reading an id that has none fails, without showing the id."""
+    def __init__(
+        self,
+        events: DataFrame,
+        registry: DataFrame,
+        layout: EventLayout = CARE_LOG,
+        registered_only: bool = False,
+        counts: DataFrame | None = None,
+    ):
+        self._token_columns = {column: f"_token_{position}" for position, column in enumerate(layout.entities)}
+        lookups = {}
+        # The unit comes first, since its join may be the one that selects rows.
+        for column in dict.fromkeys([layout.unit, *layout.entities]):
+            tokens = entity_tokens(registry, layout.entities[column]).toDF(column, self._token_columns[column])
+            lookups[Lookup(tokens, column)] = "inner" if registered_only and column == layout.unit else "left"
+        self._chain = LookupChain(events, lookups, counts)
+
+    def releasable(self) -> DataFrame:
+        """The rows whose non-null ids all have tokens, under those tokens."""
+        return self._under_tokens(self._chain.rows(~self._lacks_any_token()))
+
+    def held_back(self) -> DataFrame:
+        """The rows that ``releasable`` leaves out, with their original ids."""
+        return self._chain.rows(self._lacks_any_token()).drop(*self._token_columns.values())
+
+    def strictly(self) -> DataFrame:
+        """All rows under their tokens. Reading an id that has none fails, without showing the id."""
         tokens = {}
-        for column, token in self._tokens.items():
+        for column, token in self._token_columns.items():
             refusal = F.raise_error(f"an id in {column} has no token")
             tokens[column] = F.when(self._lacks_token(column), refusal).otherwise(F.col(token))
-        return self.look_up(events, registered_only, counts).withColumns(tokens).drop(*self._tokens.values())
+        return self._chain.rows().withColumns(tokens).drop(*self._token_columns.values())
 
-    def look_up(self, events: DataFrame, registered_only: bool = False, counts: DataFrame | None = None) -> DataFrame:
-        """Attach tokens to all rows, or to those of registered units, for ``releasable`` and ``held_back``.
+    def token_counts(self) -> DataFrame:
+        """Combinations of tokens, whose ``count`` adds up to the number of rows that get them."""
+        return self._under_tokens(self._chain.counts())
 
-        ``counts`` are the events counted by their id columns, if that is at hand; see ``Lookup.join``.
-        """
-        joins = {self._lookups[self._layout.unit]: "inner" if registered_only else "left"}
-        for lookup in self._lookups.values():
-            joins.setdefault(lookup, "left")
-        return join_lookups(events, joins, counts)
-
-    def releasable(self, looked_up: DataFrame) -> DataFrame:
-        """The rows whose non-null ids all have tokens, under those tokens."""
-        tokens = {column: F.col(token) for column, token in self._tokens.items()}
-        return looked_up.where(~self._lacks_any_token()).withColumns(tokens).drop(*self._tokens.values())
-
-    def held_back(self, looked_up: DataFrame) -> DataFrame:
-        """The rows that ``releasable`` leaves out, with their original ids."""
-        return looked_up.where(self._lacks_any_token()).drop(*self._tokens.values())
+    def _under_tokens(self, rows: DataFrame) -> DataFrame:
+        tokens = {column: F.col(token) for column, token in self._token_columns.items()}
+        return rows.withColumns(tokens).drop(*self._token_columns.values())
 
     def _lacks_token(self, column: str) -> Column:
-        return F.col(column).isNotNull() & F.col(self._tokens[column]).isNull()
+        return F.col(column).isNotNull() & F.col(self._token_columns[column]).isNull()
 
     def _lacks_any_token(self) -> Column:
-        return reduce(operator.or_, map(self._lacks_token, self._tokens))
+        return reduce(operator.or_, map(self._lacks_token, self._token_columns))
 
 
-def pseudonymize_events(
-    events: DataFrame, registry: DataFrame, layout: EventLayout = CARE_LOG, registered_only: bool = False
-) -> DataFrame:
+def pseudonymize_events(events: DataFrame, registry: DataFrame, layout: EventLayout = CARE_LOG) -> DataFrame:
     """Replace all ids with their tokens, strictly: an unmapped id fails the job that reads it."""
-    return Pseudonymizer(registry, layout).apply(events, registered_only)
+    return Pseudonymized(events, registry, layout).strictly()
 
 
 def trace_tokens(

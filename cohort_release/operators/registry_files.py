@@ -36,8 +36,8 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
 def registry_entries(parsed: DataFrame) -> DataFrame:
     """One row per entry of each readable file, after the columns that identify the file."""
     others = [column for column in parsed.columns if column not in ("status", *MEMBERS.values())]
-    maps = [F.struct(F.lit(entity).alias("entity"), F.col(member).alias("tokens")) for entity, member in MEMBERS.items()]
-    by_entity = parsed.select(*others, F.inline(F.array(*maps)))
+    maps = [F.col(member).alias(entity) for entity, member in MEMBERS.items()]
+    by_entity = parsed.unpivot(others, maps, "entity", "tokens")
     return by_entity.select(*others, "entity", F.explode("tokens").alias("original_id", "token"))
 
 

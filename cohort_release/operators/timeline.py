@@ -1,48 +1,80 @@
 """Event counts for many periods from one pass over the log.
 
 A period here is a row with the dates ``start_period`` and ``end_period``. Tables with at most one row
-per tick are bounded by the calendar, at two rows a day, and may be broadcast or ordered in one task.
+per tick are bounded by the calendar, at two rows a day, and may be collected or ordered in one task.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_release.functions.ticks import midnight_tick, tick
+from cohort_release.functions.ticks import midnight_of, midnight_tick, tick
+from cohort_release.model import PERIOD_KEYS
 from cohort_release.operators.joins import Lookup, join_lookup
 from cohort_release.session import checkpoint
 
-PERIOD_KEYS = ("start_period", "end_period")
-
 
 class Timeline:
     """Time cut at the bounds of some periods, so that each period is a run of whole *segments*.
 
-    A segment is named by its first tick. Events are counted once per segment, and only those counts
-    are repeated for the periods that cover it, however many runs share a period.
+    Events are counted once per segment. The counts then serve every period, however many runs share it.
     """
 
     def __init__(self, periods: DataFrame):
         first, last = (midnight_tick(F.col(bound)) for bound in PERIOD_KEYS)
-        periods = periods.select(*PERIOD_KEYS).where(first <= last)
-        cuts = periods.select(F.explode(F.array(first, last + 1)).alias("segment")).distinct()
-        self._segments = checkpoint(cuts.withColumn("next", F.lead("segment").over(Window.orderBy("segment"))).dropna())
-        ticks = periods.distinct().withColumn("segment", F.explode(F.sequence(first, last)))
-        self._cover = ticks.join(F.broadcast(self._segments), "segment", "left_semi")
-
-    def count_by_segment(self, events: DataFrame, keys: Sequence[str], time: str = "ts") -> DataFrame:
-        """The ``keys``, ``segment`` and its number of ``rows``."""
-        calendar = self._segments.select("segment", F.explode(F.sequence("segment", F.col("next") - 1)).alias("tick"))
-        placed = events.select(*keys, tick(F.col(time)).alias("tick")).join(F.broadcast(calendar), "tick")
-        return placed.groupBy(*keys, "segment").agg(F.count("*").alias("rows"))
-
-    def sum_by_period(self, counts: DataFrame) -> DataFrame:
-        """Add up the segments' ``rows`` to a ``history_length`` per period and value of the other columns."""
-        keys = [column for column in counts.columns if column not in ("segment", "rows")]
-        # Gathering each key's segments first lets the repeated counts be summed without being shuffled.
-        covered = Lookup(self._cover, "segment").join(counts.repartition(*keys))
-        return covered.groupBy(*PERIOD_KEYS, *keys).agg(F.sum("rows").alias("history_length"))
+        self._periods = periods.select(*PERIOD_KEYS).where(first <= last)
+        cuts = self._periods.select(F.explode(F.array(first, last + 1))).distinct()
+        self._cuts = sorted(cut for (cut,) in cuts.collect()) or [0]
+
+    def spells(self, events: DataFrame, keys: Sequence[str], time: str = "ts") -> DataFrame:
+        """One row per value of ``keys`` with the array ``spells``, for ``rows_in_period``.
+
+        A spell is a segment in which the key has events: the earliest ``tick`` and the number of ``rows``.
+        """
+        span = [midnight_of(F.lit(cut)) for cut in (self._cuts[0], self._cuts[-1])]
+        ticks = events.where(F.col(time).between(*span)).select(*keys, tick(F.col(time)).alias("tick"))
+        return (
+            self._with_segment(ticks, F.col("tick"))
+            .groupBy(*keys, "segment")
+            .agg(F.min("tick").alias("tick"), F.count("*").alias("rows"))
+            .groupBy(*keys)
+            .agg(F.collect_list(F.struct("tick", "rows")).alias("spells"))
+        )
+
+    def by_period(self, spells: DataFrame) -> DataFrame:
+        """Replace ``spells`` with one row per distinct period that holds any, with its ``history_length``."""
+        start, end = (F.col(bound) for bound in PERIOD_KEYS)
+        # A row meets only the periods that end in or after its first segment, and begin before its last one ends.
+        ends = self._with_segment(self._periods.distinct(), midnight_tick(end))
+        still_open = ends.withColumn("segment", F.explode(F.sequence(F.lit(1), "segment")))
+        placed = self._with_segment(spells, F.array_min("spells.tick"))
+        return (
+            join_lookup(placed, still_open, "segment")
+            .where(midnight_tick(start) <= F.array_max("spells.tick"))
+            # Behind an explode, the sum is computed once; otherwise Spark would copy it into the join condition.
+            .withColumn("history_length", F.explode(F.array(rows_in_period(start, end))))
+            .where(F.col("history_length") > 0)
+            .drop("segment", "spells")
+        )
+
+    def _with_segment(self, rows: DataFrame, position: Column) -> DataFrame:
+        """Add the number of the ``segment`` that holds the tick ``position``, found by binary search."""
+        search = Bucketizer(splits=[-math.inf, *self._cuts, math.inf], inputCol="_position", outputCol="_found")
+        found = search.transform(rows.withColumn("_position", position))
+        return found.withColumn("segment", F.col("_found").cast("int")).drop("_position", "_found")
+
+
+def rows_in_period(start: Column, end: Column) -> Column:
+    """The events that a row's ``spells`` count between two dates, which must be a period of their timeline."""
+    first, last = midnight_tick(start), midnight_tick(end)
+
+    def add(total: Column, spell: Column) -> Column:
+        return total + F.when(spell["tick"].between(first, last), spell["rows"]).otherwise(0)
+
+    return F.aggregate("spells", F.lit(0).cast("long"), add)
 
 
 def count_kinds_by_period(events: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -52,10 +84,13 @@ def count_kinds_by_period(events: DataFrame, wanted: DataFrame) -> DataFrame:
     so the work does not grow with the number or length of the periods.
     """
     bounds = {"before": midnight_tick(F.col("start_period")) - 1, "through": midnight_tick(F.col("end_period"))}
-    occurred = events.where(F.col("ts").isNotNull()).select("kind", tick(F.col("ts")).alias("tick"), F.lit(1).alias("n"))
-    asked = wanted.select("kind", F.explode(F.array(*bounds.values())).alias("tick"), F.lit(0).alias("n"))
-    per_tick = occurred.unionByName(asked).groupBy("kind", "tick").agg(F.sum("n").alias("n"))
-    totals = checkpoint(per_tick.withColumn("n", F.sum("n").over(Window.partitionBy("kind").orderBy("tick"))))
+    timed = events.where(F.col("ts").isNotNull())
+    occurred = timed.select("kind", tick(F.col("ts")).alias("tick"), F.lit(1).alias("rows"))
+    asked = wanted.select("kind", F.explode(F.array(*bounds.values())).alias("tick"), F.lit(0).alias("rows"))
+    per_tick = occurred.unionByName(asked).groupBy("kind", "tick").agg(F.sum("rows").alias("rows"))
+    so_far = F.sum("rows").over(Window.partitionBy("kind").orderBy("tick"))
+    totals = Lookup(checkpoint(per_tick.withColumn("rows", so_far)), ["kind", "tick"])
     for name, bound in bounds.items():
-        wanted = join_lookup(wanted.withColumn("tick", bound), totals.withColumnRenamed("n", name), ["kind", "tick"])
-    return wanted.withColumn("log_rows", F.greatest(F.col("through") - F.col("before"), F.lit(0))).drop("tick", *bounds)
+        wanted = totals.join(wanted.withColumn("tick", bound)).withColumnRenamed("rows", name)
+    log_rows = F.greatest(F.col("through") - F.col("before"), F.lit(0))
+    return wanted.withColumn("log_rows", log_rows).drop("tick", *bounds)

@@ -50,10 +50,15 @@ def validate_events(raw: DataFrame, place: Sequence[str] = (), strict: bool = Fa
 
 
 def type_events(raw: DataFrame) -> DataFrame:
-    """The valid rows, with ``ts`` as a timestamp and null text as empty. Ids stay text, untrimmed."""
+    """The valid rows, typed as by ``with_event_types``."""
     require_event_columns(raw)
-    typed = {column: (as_timestamp if column == "ts" else as_text)(F.col(column)) for column in EVENT_COLUMNS}
-    return raw.where(first_failing_column().isNull()).withColumns(typed)
+    return with_event_types(raw.where(first_failing_column().isNull()))
+
+
+def with_event_types(valid: DataFrame) -> DataFrame:
+    """Rows known to be valid, with ``ts`` as a timestamp and null text as empty. Ids stay text, untrimmed."""
+    texts = {column: as_text(F.col(column)) for column in EVENT_COLUMNS}
+    return valid.withColumns(texts | {"ts": as_timestamp(F.col("ts"))})
 
 
 def invalid_rows(raw: DataFrame) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_release.functions.ticks import in_own_period
-from cohort_release.model import HISTORY_KEYS, STRATUM_KEYS
+from cohort_release.model import HISTORY_KEYS, PERIOD_KEYS, STRATUM_KEYS
 from cohort_release.operators.histories import all_present, stratum_stats
-from cohort_release.operators.joins import join_lookup
-from cohort_release.operators.timeline import PERIOD_KEYS, Timeline
-from cohort_release.session import checkpoint
+from cohort_release.operators.joins import join_lookup, join_salted
+from cohort_release.operators.timeline import Timeline, rows_in_period
+from cohort_release.session import checkpoint, checkpoint_all
 
 # A history's activity band is 1 plus the number of these lengths that it reaches.
 BAND_STARTS = (10, 100)
@@ -29,21 +28,23 @@ def post_stratified_means(events: DataFrame, runs: DataFrame, rosters: DataFrame
     """
     periods = runs.select("run_id", *PERIOD_KEYS)
     timeline = Timeline(periods)
-    counts = checkpoint(timeline.count_by_segment(events.where(all_present(HISTORY_KEYS)), HISTORY_KEYS))
+    spells = checkpoint(timeline.spells(events.where(all_present(HISTORY_KEYS)), HISTORY_KEYS))
     period_stratum = [*PERIOD_KEYS, *STRATUM_KEYS]
 
     listed = join_lookup(rosters.select("run_id", *HISTORY_KEYS).distinct(), periods, "run_id")
-    sampled = checkpoint(
-        join_lookup(listed, counts, HISTORY_KEYS)
-        .where(in_own_period(F.col("segment")))
+    length = F.col("history_length")
+    sampled = (
+        join_salted(listed, spells, HISTORY_KEYS)
+        .withColumn("history_length", rows_in_period(*map(F.col, PERIOD_KEYS)))
         .groupBy("run_id", *period_stratum)
-        .agg(F.count_distinct("professional_id").alias("drawn"), F.sum("rows").alias("rows"))
+        .agg(F.count_if(length > 0).alias("drawn"), F.sum(length).alias("rows"))
+        .where(F.col("drawn") > 0)
     )
     # Strata that no run drew from matter only as a total, so they are pooled before the shuffle.
-    drawn_strata = sampled.select(*STRATUM_KEYS).distinct().withColumn("has_draws", F.lit(True))
-    population = timeline.sum_by_period(join_lookup(counts, drawn_strata, STRATUM_KEYS, "left"))
+    drawn_strata = rosters.select(*STRATUM_KEYS).distinct().withColumn("has_draws", F.lit(True))
     pooled_keys = [F.when(F.col("has_draws"), F.col(key)).alias(key) for key in STRATUM_KEYS]
-    sizes = checkpoint(population.groupBy(*PERIOD_KEYS, *pooled_keys).count())
+    pooled = join_lookup(spells, drawn_strata, STRATUM_KEYS, "left").select(*pooled_keys, "spells")
+    sampled, sizes = checkpoint_all(sampled, timeline.by_period(pooled).groupBy(*period_stratum).count())
 
     estimates = (
         join_lookup(sampled, sizes, period_stratum)

@@ -34,8 +34,8 @@ class DeliveryArchive:
         Returns the account per run. The registry keeps its entries, so that these professionals are not
         drawn again. If there is nothing to delete, nothing is written.
         """
-        withdrawn = Lookup(checkpoint(withdrawn_ids(exclusions, registry).withColumn("gone", F.lit(True))), "professional_id")
-        before = self.read()
+        ids = checkpoint(withdrawn_ids(exclusions, registry).withColumn("gone", F.lit(True)))
+        withdrawn, before = Lookup(ids, "professional_id"), self.read()
         account = checkpoint(
             withdrawn.join(before.groupBy("run_id", "professional_id").count(), "left")
             .groupBy("run_id")

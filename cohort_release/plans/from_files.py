@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohort_release.errors import DamagedRegistryError, MissingColumnsError
 from cohort_release.model import CARE_LOG, REGISTRY_COLUMNS
 from cohort_release.operators.exports import widen_extras
-from cohort_release.operators.validation import type_events, validate_events
+from cohort_release.operators.validation import validate_events, with_event_types
 from cohort_release.plans.ingest import load_exports
 from cohort_release.plans.release import Release
 from cohort_release.plans.wave import Wave
@@ -20,7 +20,7 @@ from cohort_release.sources.whole_files import read_whole_files
 
 logger = logging.getLogger(__name__)
 
-INPUT_FORMATS = ("csv", "multiline-csv", "exports", "parquet")
+INPUT_FORMATS = ("csv", "exports", "parquet")
 
 
 def extract_from_files(
@@ -39,7 +39,6 @@ def extract_from_files(
     other folder and ``csv`` for any other file.
 
     * ``csv``: one log of any size, read strictly, so that one invalid cell fails the run;
-    * ``multiline-csv``: the same, for a large log whose cells hold line breaks; see ``scan_events_csv``;
     * ``exports``: many CSV files, each accepted or rejected alone; see ``private/ingest`` for the outcome;
     * ``parquet``: typed events, or exports that are stored as rows with a ``file_text``.
 
@@ -49,9 +48,8 @@ def extract_from_files(
     settings = read_settings(spark, settings_file)
     registry = _read_registry(Location(spark, registry_file).require()) if registry_file else None
     events = _read_events(source, input_format or _guess_format(source), folder)
-    options = {"file_format": "csv", "compare": True, **options}
-    wave = Wave(events, settings, folder, registry=registry, registry_name=registry_file, cumulative=cumulative, **options)
-    return wave.run()
+    options = {"file_format": "csv", "compare": True, "cumulative": cumulative, **options}
+    return Wave(events, settings, folder, registry=registry, registry_name=registry_file, **options).run()
 
 
 def read_exclusions(spark: SparkSession, path: str) -> DataFrame:
@@ -85,10 +83,10 @@ def _read_registry(source: Location) -> DataFrame:
 
 def _read_events(source: Location, input_format: str, folder: str) -> DataFrame:
     spark = source.spark
-    if input_format in ("csv", "multiline-csv"):
-        raw = scan_events_csv(spark, source.path, multi_line=True if input_format == "multiline-csv" else None)
+    if input_format == "csv":
+        raw = scan_events_csv(spark, source.path)
         validate_events(raw, strict=True)
-        return type_events(raw)
+        return with_event_types(raw)
     if input_format == "exports":
         return _ingest(read_whole_files(spark, source.path), folder)
     if input_format == "parquet":

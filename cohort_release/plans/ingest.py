@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.operators.exports import file_faults, records_except, split_exports
 from cohort_release.operators.joins import join_lookup
-from cohort_release.operators.validation import invalid_rows, require_event_columns, type_events
+from cohort_release.operators.validation import invalid_rows, require_event_columns, type_events, with_event_types
 from cohort_release.session import checkpoint
 from cohort_release.sources.store import BatchStore
 
@@ -49,7 +49,7 @@ def load_exports(files: DataFrame, store: BatchStore) -> None:
     ledger = checkpoint(_ledger(checkpoint(file_faults(arrivals, records, check_cells=True)), earlier))
     rejected = ledger.where(F.col("status") != "loaded").select("file_id", "status")
     store.commit(
-        events=type_events(records_except(records, rejected)),
+        events=with_event_types(records_except(records, rejected)),
         quarantine=join_lookup(files.drop("content"), rejected, "file_id"),
         files=ledger,
     )

@@ -48,5 +48,5 @@ class StoredRegistry:
 
     def _insert(self, entries: DataFrame, is_new: bool) -> bool:
         source = F.col("source_run_id") if "source_run_id" in entries.columns else F.lit(None)
-        rows = entries.select(*REGISTRY_COLUMNS, F.lit(is_new).alias("is_new"), source.cast("long").alias("source_run_id"))
-        return self._store.commit(entries=rows)
+        origin = F.lit(is_new).alias("is_new"), source.cast("long").alias("source_run_id")
+        return self._store.commit(entries=entries.select(*REGISTRY_COLUMNS, *origin))

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_release.model import CARE_LOG, REGISTRY_SCHEMA, EventLayout
-from cohort_release.operators.joins import join_lookup
-from cohort_release.session import checkpoint
+from cohort_release.operators.joins import join_lookup, join_salted
+from cohort_release.operators.pseudonyms import entity_tokens
 from cohort_release.sources.csv_files import read_dataset, write_dataset
 from cohort_release.sources.files import Location, write_table
 
@@ -79,24 +79,27 @@ class Release:
         path = f"{self.shared.path}/dataset"
         return read_dataset(self.spark, path) if self.manifest["format"] == "csv" else self.spark.read.parquet(path)
 
+    def rows_due(self) -> int:
+        """The number of rows that the dataset has, or will have once the wave is finished."""
+        return self.ledger.agg(F.sum("period_rows")).first()[0] or 0
+
     def summarize_units(self, **aggregates: Column) -> DataFrame:
         """Aggregate the saved dataset per token, and name each result by the original id of its unit."""
         unit = self.layout.unit
         summaries = self.dataset.groupBy(F.col(unit).alias("token"))
         summaries = summaries.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        tokens = self.registry.where(F.col("entity") == self.layout.unit_entity)
+        tokens = entity_tokens(self.registry, self.layout.unit_entity)
         return tokens.join(summaries, "token").select(F.col("original_id").alias(unit), *aggregates)
 
     def draws_with_released_events(self) -> DataFrame:
         """The roster with ``released_events``: the saved rows under each drawn unit's saved token."""
-        counts = checkpoint(self.summarize_units(released_events=F.count("*")))
-        return join_lookup(self.roster, counts, self.layout.unit, "left").fillna(0, ["released_events"])
+        counts = self.summarize_units(released_events=F.count("*"))
+        return join_salted(self.roster, counts, self.layout.unit, "left").fillna(0, ["released_events"])
 
     def with_kept_token(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``kept_token``: the saved token of the id in ``column``, if it had one before this wave."""
-        kept = self.registry.where(~F.col("is_new") & (F.col("entity") == self.layout.entities[column]))
-        tokens = kept.select(F.col("original_id").alias(column), F.col("token").alias("kept_token"))
-        return join_lookup(rows, tokens, column, "left")
+        kept = entity_tokens(self.registry.where(~F.col("is_new")), self.layout.entities[column])
+        return join_lookup(rows, kept.toDF(column, "kept_token"), column, "left")
 
 
 def write_released(dataset: DataFrame, path: str, file_format: str) -> DataFrame:

@@ -1,26 +1,21 @@
 """Run a whole plan of studies, each a sequence of waves that share one growing registry."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate, groupby
 from urllib.parse import quote
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohort_release.functions.ticks import midnight_tick
 from cohort_release.model import CARE_LOG, Period, WaveSettings
 from cohort_release.operators.selection import select_unit_events
-from cohort_release.operators.timeline import Timeline
+from cohort_release.operators.timeline import Timeline, rows_in_period
 from cohort_release.plans.release import Release
 from cohort_release.plans.wave import Wave
-from cohort_release.session import checkpoint
+from cohort_release.session import checkpoint, side_by_side
 
 # A plan is settings written by people, and each of its rows becomes a sequence of Spark jobs.
 MAX_PLANNED_WAVES = 10_000
-CONCURRENT_WAVES = 8
 # Small waves share one pass over the log, as long as together they release at most this share of it.
 SHORTLIST_SHARE = 0.1
 
@@ -39,7 +34,7 @@ def run_studies(
     planned = plan.orderBy("study", "wave").take(MAX_PLANNED_WAVES + 1)
     if len(planned) > MAX_PLANNED_WAVES:
         raise ValueError(f"a plan may hold at most {MAX_PLANNED_WAVES} waves; run it in parts, study by study")
-    counts = checkpoint(Timeline(plan).count_by_segment(events, CARE_LOG.activity_keys))
+    spells = checkpoint(Timeline(plan).spells(events, CARE_LOG.activity_keys))
 
     def prepare_study(rows: list[Row]) -> list[Wave]:
         waves, previous = [], None
@@ -53,41 +48,35 @@ def run_studies(
                 registry=previous and previous.registry,
                 registry_name=previous and previous.registry_path,
                 seed=seed,
-                activity=_activity(counts, period),
+                activity=_activity(spells, period),
             )
             previous = wave.prepare()
             waves.append(wave)
         return waves
 
     studies = [list(rows) for _, rows in groupby(planned, key=lambda row: row.study)]
-    waves = [wave for study in _side_by_side(spark, prepare_study, studies) for wave in study]
+    prepared = side_by_side(spark, [partial(prepare_study, rows) for rows in studies])
+    waves = [wave for study in prepared for wave in study]
     unfinished = [wave for wave in waves if not wave.release.is_finished]
-    shortlists = _shortlists(events, counts, unfinished)
-    _side_by_side(spark, lambda wave: wave.run(shortlists.get(wave.folder)), unfinished)
+    shortlists = _shortlists(events, unfinished)
+    side_by_side(spark, [partial(wave.run, shortlists.get(wave.folder)) for wave in unfinished])
     return {(row.study, row.wave): wave.release for row, wave in zip(planned, waves)}
 
 
-def _activity(counts: DataFrame, period: Period) -> DataFrame:
-    inside = F.col("segment").between(midnight_tick(F.lit(period.start)), midnight_tick(F.lit(period.end)))
-    return counts.where(inside).groupBy(*CARE_LOG.activity_keys).agg(F.sum("rows").alias("period_rows"))
+def _activity(spells: DataFrame, period: Period) -> DataFrame:
+    period_rows = rows_in_period(F.lit(period.start), F.lit(period.end))
+    return spells.select(*CARE_LOG.activity_keys, period_rows.alias("period_rows"))
 
 
-def _shortlists(events: DataFrame, counts: DataFrame, waves: list[Wave]) -> dict[str, DataFrame]:
+def _shortlists(events: DataFrame, waves: list[Wave]) -> dict[str, DataFrame]:
     """For the folder of each small wave, the one stored table that has the events of all their professionals."""
-    tallies = [wave.release.ledger.select(F.lit(wave.folder), "period_rows") for wave in waves]
-    tallied = reduce(DataFrame.union, tallies, counts.select(F.lit(None).cast("string").alias("folder"), "rows"))
-    rows = dict(tallied.groupBy("folder").sum("rows").collect())
-    by_size = sorted(waves, key=lambda wave: rows.get(wave.folder, 0))
-    together = accumulate(rows.get(wave.folder, 0) for wave in by_size)
-    small = [wave for wave, total in zip(by_size, together) if total <= SHORTLIST_SHARE * rows.get(None, 0)]
-    if sum(wave.folder in rows for wave in small) < 2:
+    if len(waves) < 2:
+        return {}
+    logged, *sizes = side_by_side(events.sparkSession, [events.count, *(wave.release.rows_due for wave in waves)])
+    by_size = sorted(zip(sizes, waves), key=lambda pair: pair[0])
+    together = accumulate(size for size, _ in by_size)
+    small = [wave for (_, wave), total in zip(by_size, together) if total <= SHORTLIST_SHARE * logged]
+    if len(small) < 2:
         return {}
     released = reduce(DataFrame.union, (wave.release.ledger for wave in small))
     return dict.fromkeys((wave.folder for wave in small), checkpoint(select_unit_events(events, released)))
-
-
-def _side_by_side(spark: SparkSession, task: Callable, items: Iterable) -> list:
-    """Run the task for all items on threads that share the caller's job group, and wait for all."""
-    with ThreadPoolExecutor(CONCURRENT_WAVES) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
-    return [future.result() for future in running]

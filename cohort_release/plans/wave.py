@@ -8,6 +8,7 @@ that stopped goes on with the same draw and tokens, and one that finished change
 """
 
 from dataclasses import KW_ONLY, asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ from cohort_release.operators.audits import (
 from cohort_release.operators.compare import compare_history_percentiles, compare_mean_history
 from cohort_release.operators.draw import draw_stratified, fresh_seed
 from cohort_release.operators.histories import activity_histories, count_activity, stratum_stats
-from cohort_release.operators.pseudonyms import Pseudonymizer, distinct_ids, extend_registry, new_entries
+from cohort_release.operators.joins import join_lookup
+from cohort_release.operators.pseudonyms import Pseudonymized, extend_registry, new_entries, stack_ids
 from cohort_release.operators.selection import (
     Units,
     exclude_units,
@@ -38,7 +40,7 @@ from cohort_release.operators.selection import (
     unit_table,
 )
 from cohort_release.plans.release import Release, write_released
-from cohort_release.session import checkpoint, empty_table
+from cohort_release.session import checkpoint, empty_table, side_by_side
 from cohort_release.sources.csv_files import write_roster
 from cohort_release.sources.files import Location, write_table
 from cohort_release.sources.registry_json import write_id_registry
@@ -87,7 +89,6 @@ class Wave:
         self._events = self.events.withColumns({name: F.col(name).cast("string") for name in self.layout.entities})
         self._excluded = unit_table(self._spark, self.exclusions, self.layout)
         self._known = empty_table(self._spark, REGISTRY_SCHEMA) if self.registry is None else self.registry
-        self._first_pass: DataFrame | None = None
         self._is_prepared = False
         self.release = Release(self._spark, self.folder, self.layout)
 
@@ -97,17 +98,18 @@ class Wave:
     def prepare(self) -> Release:
         """Save all private outputs, the extended registry among them, but share nothing yet."""
         self._settle_arguments()
-        steps = {"exclusions": self._save_exclusions} if self.exclusions is not None else {}
-        steps |= {"roster": self._save_roster, "ledger": self._save_ledger, "registry": self._save_registry}
-        if self.file_format == "csv":
-            steps["roster_csv"] = lambda path: write_roster(self.release.roster, path, self.layout)
-            steps["registry_json"] = lambda path: write_id_registry(self.release.registry, path)
-        if self.compare:
-            steps["comparison.json"] = self._save_comparison
-        saved = self.release.private.names()
-        for name, save in steps.items():
-            if name not in saved:
-                save(f"{self.release.private.path}/{name}")
+        is_csv = self.file_format == "csv"
+        # Each step: its output, how to save that, and whether it is wanted. Those of one stage are independent.
+        stages = [
+            [("roster", self._save_roster, True), ("exclusions", self._save_exclusions, self.exclusions is not None)],
+            [("ledger", self._save_ledger, True), ("roster_csv", self._save_roster_csv, is_csv)],
+            [("registry", self._save_registry, True), ("comparison.json", self._save_comparison, self.compare)],
+            [("registry_json", self._save_registry_json, is_csv)],
+        ]
+        folder, saved = self.release.private.path, self.release.private.names()
+        for steps in stages:
+            due = [partial(save, f"{folder}/{name}") for name, save, wanted in steps if wanted and name not in saved]
+            side_by_side(self._spark, due)
         self._is_prepared = True
         return self.release
 
@@ -128,20 +130,19 @@ class Wave:
         arguments = {
             **settings_document(self.settings),
             "include_all_in_output": self.cumulative,
-            "seed": self.seed,
             "tokens": "random" if self.secret is None else "keyed",
             "file_format": self.file_format,
             "compare": self.compare,
             "layout": {**asdict(self.layout), "strata": list(self.layout.strata)},
             "input_registry": self.registry_name,
-            **self._fingerprints(),
+            **self._checksums(),
         }
+        if self.seed is not None:
+            arguments["seed"] = self.seed
         file = self.release.private / "arguments.json"
         if not file.exists():
-            file.write_json({**arguments, "seed": fresh_seed() if self.seed is None else self.seed})
+            file.write_json({"seed": fresh_seed(), **arguments})
             return
-        if self.seed is None:
-            del arguments["seed"]
         saved = file.read_json()
         changed = [name for name, value in arguments.items() if saved.get(name) != value]
         if not changed and self._has_other_secret():
@@ -149,13 +150,13 @@ class Wave:
         if changed:
             raise ArgumentsChangedError(f"the run in {self.folder} began with other values for {changed}")
 
-    def _fingerprints(self) -> dict[str, str]:
-        """Checksums of the exclusions and the input registry that no order of rows can change."""
-        tables = {"exclusions_checksum": self._excluded, "registry_checksum": self._known.select(*REGISTRY_COLUMNS)}
-        first, second = (rows.select(F.lit(name), F.xxhash64(*rows.columns)) for name, rows in tables.items())
-        hashes = first.union(second).toDF("table", "hash")
-        sums = dict(hashes.groupBy("table").agg(F.sum(F.col("hash").cast("decimal(28, 0)"))).collect())
-        return {name: str(sums.get(name, 0)) for name in tables}
+    def _checksums(self) -> dict[str, str | None]:
+        """What identifies the exclusions and the input registry, in whatever order their rows come."""
+        tables = {
+            "exclusions_checksum": None if self.exclusions is None else self._excluded,
+            "registry_checksum": None if self.registry is None else self.registry.select(*REGISTRY_COLUMNS),
+        }
+        return dict(zip(tables, side_by_side(self._spark, [partial(_checksum, rows) for rows in tables.values()])))
 
     def _has_other_secret(self) -> bool:
         """The secret is not saved, but the tokens made from it are."""
@@ -164,14 +165,12 @@ class Wave:
         expected = keyed_token(self.secret, F.col("entity"), F.col("original_id"))
         return not self.release.registry.where(F.col("is_new") & (F.col("token") != expected)).isEmpty()
 
-    def _activity(self) -> DataFrame:
-        """The first pass over the log, made once and only if a step needs it."""
-        if self._first_pass is None:
-            counted = self.activity
-            if counted is None:
-                counted = count_activity(self._events, self.settings.period, self.layout, whole_log=self.compare)
-            self._first_pass = checkpoint(counted)
-        return self._first_pass
+    def _first_pass(self) -> DataFrame:
+        """The log's row counts, made once and only if a step needs them."""
+        if self.activity is None:
+            counts = count_activity(self._events, self.settings.period, self.layout, whole_log=self.compare)
+            self.activity = checkpoint(counts)
+        return self.activity
 
     def _save_exclusions(self, path: str) -> None:
         write_table(self._excluded, path)
@@ -179,7 +178,7 @@ class Wave:
     def _save_roster(self, path: str) -> None:
         layout = self.layout
         ineligible = self._excluded.unionByName(registered_units(self._known, layout))
-        histories = activity_histories(self._activity(), "period_rows", layout)
+        histories = activity_histories(self._first_pass(), "period_rows", layout)
         if self.exclusions is not None or self.registry is not None:
             histories = checkpoint(exclude_units(histories, ineligible, layout))
         allocation = allocate_budget(stratum_stats(histories, layout), self.settings.number_of_samples, layout)
@@ -192,42 +191,60 @@ class Wave:
                 }
             )
 
-        write_table(draw_stratified(histories, allocation, self.release.arguments["seed"], layout), path, audit)
+        draws = draw_stratified(histories, allocation, self.release.arguments["seed"], layout)
+        self.release.roster = write_table(draws, path, audit)
+
+    def _save_roster_csv(self, path: str) -> None:
+        write_roster(self.release.roster, path, self.layout)
 
     def _save_ledger(self, path: str) -> None:
         units = release_roster(self.release.roster, self._known, self._excluded, self.cumulative, self.layout)
-        active = self._activity().where(F.col("period_rows") > 0).drop("all_rows")
-        write_table(select_unit_events(active, units, self.layout), path)
+        active = self._first_pass().where(F.col("period_rows") > 0).drop("all_rows")
+        self.release.ledger = write_table(select_unit_events(active, units, self.layout), path)
 
     def _save_registry(self, path: str) -> None:
-        additions = new_entries(self._known, distinct_ids(self.release.ledger, self.layout), self.secret)
+        released_ids = stack_ids(self.release.ledger, self.layout).distinct()
+        additions = new_entries(self._known, released_ids, self.secret)
         write_table(extend_registry(self._known, additions), path, require_distinct_new_tokens)
 
+    def _save_registry_json(self, path: str) -> None:
+        write_id_registry(self.release.registry, path)
+
     def _save_comparison(self, path: str) -> None:
-        whole = activity_histories(self._activity(), "all_rows", self.layout)
+        whole = activity_histories(self._first_pass(), "all_rows", self.layout)
         extract = activity_histories(self.release.ledger, "period_rows", self.layout)
-        means = compare_mean_history(whole, extract).first().asDict()
-        deciles = [row.asDict() for row in sorted(compare_history_percentiles(whole, extract).collect())]
-        Location(self._spark, path).write_json({**means, "deciles": deciles})
+        comparisons = compare_mean_history(whole, extract), compare_history_percentiles(whole, extract)
+        (means,), deciles = side_by_side(self._spark, [rows.collect for rows in comparisons])
+        document = {**means.asDict(), "deciles": [row.asDict() for row in sorted(deciles)]}
+        Location(self._spark, path).write_json(document)
 
     def _write_shared(self, events: DataFrame, draft: Location) -> None:
-        layout, period, path = self.layout, self.settings.period, f"{draft.path}/dataset"
+        """The second pass. What it wrote must be, token by token, what the ledger says is due."""
+        layout, period = self.layout, self.settings.period
         due = self.release.ledger.withColumnRenamed("period_rows", "count")
         # With only the released ids in its registry, one join both selects a unit's rows and renames it.
-        tokens = self.release.registry.join(distinct_ids(due, layout), list(REGISTRY_KEYS), "left_semi")
-        pseudonymizer = Pseudonymizer(checkpoint(tokens), layout)
-        counts = None if self._first_pass is None else self._first_pass.withColumnRenamed("period_rows", "count")
-        dataset = pseudonymizer.apply(filter_period(events, period, layout), registered_only=True, counts=counts)
-
-        saved = checkpoint(write_released(dataset, path, self.file_format).groupBy(*layout.entities).count())
+        tokens = self.release.registry
+        if self.registry is not None:
+            tokens = checkpoint(join_lookup(tokens, stack_ids(due, layout), REGISTRY_KEYS, "left_semi"))
+        in_period = filter_period(events, period, layout)
+        released = Pseudonymized(in_period, tokens, layout, registered_only=True, counts=due)
+        saved = write_released(released.strictly(), f"{draft.path}/dataset", self.file_format)
+
+        written = checkpoint(saved.groupBy(*layout.entities).count())
         require_clean(
             {
-                "original ids left in the dataset": leaked_ids(saved, due, layout),
-                "tokens with rows lost or doubled": audit_row_counts(pseudonymizer.apply(due), saved, layout.entities),
+                "original ids left in the dataset": leaked_ids(written, due, layout),
+                "tokens with rows lost or doubled": audit_row_counts(released.token_counts(), written, layout.entities),
             }
         )
         bounds = {"start_period": period.start.isoformat(), "end_period": period.end.isoformat()}
-        (draft / "manifest.json").write_json({"format": self.file_format, "columns": dataset.columns, **bounds})
+        (draft / "manifest.json").write_json({"format": self.file_format, "columns": events.columns, **bounds})
+
+
+def _checksum(rows: DataFrame | None) -> str | None:
+    if rows is None:
+        return None
+    return str(rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))).first()[0] or 0)
 
 
 def extract_wave(events: DataFrame, settings: WaveSettings, folder: str, **options) -> Release:
@@ -235,11 +252,15 @@ def extract_wave(events: DataFrame, settings: WaveSettings, folder: str, **optio
     return Wave(events, settings, folder, **options).run()
 
 
-def extract_next_wave(events: DataFrame, settings: WaveSettings, folder: str, registry: DataFrame, **options) -> Release:
+def extract_next_wave(
+    events: DataFrame, settings: WaveSettings, folder: str, registry: DataFrame, **options
+) -> Release:
     """Run a later wave, which draws and releases only units that the registry does not know."""
     return Wave(events, settings, folder, registry=registry, **options).run()
 
 
-def extract_cumulative(events: DataFrame, settings: WaveSettings, folder: str, registry: DataFrame, **options) -> Release:
+def extract_cumulative(
+    events: DataFrame, settings: WaveSettings, folder: str, registry: DataFrame, **options
+) -> Release:
     """Run a later wave that releases its new units together with all earlier ones."""
     return Wave(events, settings, folder, registry=registry, cumulative=True, **options).run()

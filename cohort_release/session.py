@@ -1,13 +1,18 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, the shared folder for intermediate results, and concurrent actions."""
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+CONCURRENT_ACTIONS = 8
 
 # No result depends on these settings; the library also runs in any session of the caller's own.
 RECOMMENDED_SETTINGS = {
@@ -24,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     ),
 }
 
+Result = TypeVar("Result")
+
 
 def session_builder(app_name: str = "cohort-release") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and resources are left to ``spark-submit``."""
@@ -54,7 +61,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
+    """Checkpoint several independent tables at the same time."""
+    shared_folder(tables[0].sparkSession)
+    return side_by_side(tables[0].sparkSession, [rows.checkpoint for rows in tables])
+
+
+def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle.
+
+    They share the caller's job group. If one fails, the error is raised once all have ended.
+    """
+    tasks = list(tasks)
+    if len(tasks) < 2:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [future.result() for future in running]
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so that joins with it vanish."""
-    fields = StructType.fromDDL(schema).fields
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(1).select(*nulls).limit(0)

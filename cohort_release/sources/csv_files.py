@@ -1,17 +1,18 @@
 """CSV files: the event log coming in, datasets and rosters going out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohort_release.errors import MalformedFileError
 from cohort_release.functions.csv_text import has_unclosed_quote, split_cells
 from cohort_release.model import CARE_LOG, EVENT_COLUMNS, EventLayout
-from cohort_release.operators.exports import split_exports, widen_extras
+from cohort_release.operators.exports import bind_cells, widen_extras, with_header
+from cohort_release.operators.joins import join_lookup
 from cohort_release.operators.validation import require_event_columns
 from cohort_release.session import checkpoint
+from cohort_release.sources.csv_records import read_lines, read_records
 from cohort_release.sources.files import Location
-from cohort_release.sources.whole_files import read_whole_files
 
 # RFC 4180 with a header: a quote is escaped by doubling it, and spaces belong to the cell.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -21,9 +22,8 @@ _READING = {**_DIALECT, "charToEscapeQuoteEscaping": '"', "enforceSchema": False
 SHARED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # The form that validation accepts, for datasets that are to be read as input again.
 INPUT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
-# A file whose cells may span lines is read by a single task, so no file may grow without bound.
+# Most readers give a file whose cells may span lines to a single task, so no file may grow without bound.
 RECORDS_PER_FILE = 2_000_000
-MULTI_LINE_BYTES = 128 * 1024**2
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -33,37 +33,45 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_events_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
-    """Read a CSV log, one file or a folder of them, with every cell as text.
+    """Read a CSV log of any size, one file or a folder of files with equal headers, with every cell as text.
 
-    Extra columns are kept and missing cells are empty. A missing path, a missing required column or a
-    record with surplus cells fails the read.
+    Extra columns are kept and missing cells are empty. A missing path, a missing required column, an
+    unclosed quote or a record with surplus cells fails the read.
 
-    With ``multi_line``, quoted cells may hold line breaks, but each file must fit in one task's memory.
-    Without, files of any size are split among tasks. By default a log is read the first way if it is at
-    most ``MULTI_LINE_BYTES`` large.
+    ``multi_line`` says whether quoted cells may hold line breaks, which makes reading several times as
+    costly. Left out, a pass over the lines finds out.
     """
-    header = read_csv(spark, path)
-    require_event_columns(header)
+    table = read_csv(spark, path)
+    require_event_columns(table)
     if multi_line is None:
-        multi_line = Location(spark, path).size() <= MULTI_LINE_BYTES
-    return _scan_whole_files(spark, path) if multi_line else _scan_lines(spark, path, header.schema)
+        multi_line = not read_lines(spark, path).where(_is_no_record(F.col("line"), table.schema)).isEmpty()
+    return _scan_records(spark, path) if multi_line else _scan_lines(spark, path, table.schema)
 
 
-def _scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Spark's own multi-line mode would let an unclosed quote swallow the rest of a file into one cell."""
-    records = checkpoint(split_exports(read_whole_files(spark, path)))
-    if broken := records.where(~F.col("header_ok") | ~F.col("record_ok")).first():
-        raise MalformedFileError(f"record {broken.record_no} of a file in {path} does not fit the required header")
-    return widen_extras(records.where(F.col("record_no") > 0).select(*EVENT_COLUMNS, "extras"))
+def _is_no_record(line: Column, schema: StructType) -> Column:
+    return has_unclosed_quote(line) | (F.size(split_cells(line)) > len(schema))
+
+
+def _scan_records(spark: SparkSession, path: str) -> DataFrame:
+    records = read_records(spark, path)
+    first_records = records.groupBy("file").agg(F.min(F.struct("block", "place", "record")).alias("first"))
+    headers = with_header(first_records, F.col("first.record"))
+    headers = checkpoint(headers.select("file", "header", F.col("first.place").alias("header_place")))
+    is_data = (F.col("place") != F.col("header_place")).alias("is_data")
+    rows = checkpoint(bind_cells(join_lookup(records, headers, "file").select("record", "header", is_data)))
+    if not rows.where(~F.col("header_ok") | ~F.col("record_ok")).isEmpty():
+        raise MalformedFileError(f"a file in {path} lacks a required column or has a record with surplus cells")
+    return widen_extras(rows.where("is_data").select(*EVENT_COLUMNS, "extras"))
 
 
 def _scan_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Spark keeps the line of a record with too few or too many cells; only the latter is an error."""
     reader = spark.read.options(columnNameOfCorruptRecord="_odd_line", columnPruning=False, **_READING)
     rows, line = reader.csv(path, StructType(list(schema)).add("_odd_line", "string")), F.col("_odd_line")
-    is_broken = line.isNotNull() & ((F.size(split_cells(line)) > len(schema)) | has_unclosed_quote(line))
     refusal = F.raise_error("a CSV line has surplus cells or an unclosed quote; do cells hold line breaks?")
-    return rows.withColumn("ts", F.when(is_broken, refusal).otherwise(F.col("ts"))).drop("_odd_line")
+    # Spark evaluates only the columns that a row needs, so each of them carries the check.
+    if_broken = F.when(line.isNotNull() & _is_no_record(line, schema), refusal)
+    return rows.withColumns({column: if_broken.otherwise(F.col(column)) for column in EVENT_COLUMNS}).drop("_odd_line")
 
 
 def write_dataset(rows: DataFrame, path: str, time_format: str = SHARED_TIME_FORMAT) -> None:

@@ -6,6 +6,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,16 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._file_system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
         self._is_own = False
 
+    @cached_property
+    def _handle(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -34,10 +41,6 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._handle)
 
-    def size(self) -> int:
-        """The bytes of this file, or of all files below this folder."""
-        return self._file_system.getContentSummary(self._handle).getLength()
-
     def require(self) -> Location:
         if not self.exists():
             raise FileNotFoundError(self.path)

@@ -2,9 +2,12 @@
 
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from cohort_release.session import side_by_side
 from cohort_release.sources.files import Location
 
 
@@ -19,6 +22,7 @@ class BatchStore:
         self.spark = spark
         self.root = Location(spark, path)
         self._written: list[Location] = []
+        self._schemas: dict[str, StructType] = {}
 
     def batches(self) -> list[str]:
         """The folder names of the stored batches, oldest first."""
@@ -27,21 +31,20 @@ class BatchStore:
     def is_empty(self) -> bool:
         return not self.batches()
 
-    def has(self, name: str) -> bool:
-        return any(folder.partition("-")[2] == name for folder in self.batches())
-
     def commit(self, name: str | None = None, **tables: DataFrame) -> bool:
         """Store the tables as the next batch. Do nothing and return false if the name is taken."""
         if name is not None and not re.fullmatch(r"[\w.-]+", name):
             raise ValueError(f"a batch name may hold only letters, digits, dots, hyphens and underscores: {name}")
-        if name is not None and self.has(name):
+        stored = [folder.partition("-") for folder in self.batches()]
+        if any(stored_name == name for _, _, stored_name in stored):
             return False
-        number = max((int(folder.partition("-")[0]) for folder in self.batches()), default=0) + 1
+        number = max((int(stored_number) for stored_number, _, _ in stored), default=0) + 1
         batch = self.root / (f"{number:08d}-{name}" if name else f"{number:08d}")
         with batch.staged() as draft:
-            for table, rows in tables.items():
-                rows.write.parquet(f"{draft.path}/{table}")
+            writes = [partial(rows.write.parquet, f"{draft.path}/{table}") for table, rows in tables.items()]
+            side_by_side(self.spark, writes)
         self._written.append(batch)
+        self._schemas |= {table: rows.schema for table, rows in tables.items()}
         return True
 
     def discard_own_earlier_batches(self) -> None:
@@ -58,9 +61,12 @@ class BatchStore:
         return self.read_parts([f"{batch}/{table}" for batch in self.batches()[-1:]])
 
     def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """Read several ``<batch>/<table>`` folders with equal columns as one table."""
         if not parts:
             raise FileNotFoundError(f"nothing is stored in {self.root.path} yet")
-        return self.spark.read.parquet(*(f"{self.root.path}/{part}" for part in parts))
+        schema = self._schemas.get(parts[-1].partition("/")[2])
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*(f"{self.root.path}/{part}" for part in parts))
 
 
 class SummaryTable:

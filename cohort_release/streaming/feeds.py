@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohort_release.functions.ticks import in_own_period, tick
+from cohort_release.functions.ticks import bounds_as_times, in_own_period
 from cohort_release.model import CARE_LOG, ORGANIZATION, PROFESSIONAL, REGISTRY_COLUMNS, REGISTRY_KEYS, EventLayout
-from cohort_release.operators.joins import Lookup, join_lookup, join_lookups
-from cohort_release.operators.pseudonyms import Pseudonymizer, pseudonymize_events, stack_ids
+from cohort_release.operators.joins import Lookup, LookupChain, join_lookup
+from cohort_release.operators.pseudonyms import Pseudonymized, entity_tokens, stack_ids
 from cohort_release.operators.selection import Units, unit_table
 from cohort_release.plans.registries import StoredRegistry
 from cohort_release.session import checkpoint
@@ -51,15 +51,12 @@ def feed_registered_units(
         F.lit(layout.unit_entity).alias("entity"), F.col(layout.unit).alias("original_id")
     )
     # Taking the excluded out of the registry once saves a join in every micro-batch.
-    pseudonymizer = Pseudonymizer(checkpoint(registry.join(excluded.distinct(), excluded.columns, "left_anti")), layout)
+    allowed = checkpoint(registry.join(excluded.distinct(), excluded.columns, "left_anti"))
     feed = Feed(spark, folder)
 
     def save(rows: DataFrame, batch: str) -> None:
-        looked_up = pseudonymizer.look_up(rows, registered_only=True).persist()
-        try:
-            feed.append(batch, pseudonymizer.releasable(looked_up), pseudonymizer.held_back(looked_up))
-        finally:
-            looked_up.unpersist()
+        pseudonymized = Pseudonymized(rows, allowed, layout, registered_only=True)
+        feed.append(batch, pseudonymized.releasable(), pseudonymized.held_back())
 
     return start(events, folder, save, every)
 
@@ -75,12 +72,14 @@ def register_and_pseudonymize(
     stored = StoredRegistry(events.sparkSession, feed.registry_folder, initial=registry)
 
     def save(rows: DataFrame, batch: str) -> None:
-        ids = checkpoint(stack_ids(rows, layout).groupBy(*REGISTRY_KEYS).count())
+        counts = checkpoint(rows.groupBy(*layout.entities).count())
+        ids = stack_ids(counts, layout, keep=["count"]).groupBy(*REGISTRY_KEYS)
+        ids = checkpoint(ids.agg(F.sum("count").alias("count")))
         stored.register(ids)
         # The tokens of one micro-batch can often be broadcast even when the whole registry cannot.
         used = checkpoint(join_lookup(stored.read().select(*REGISTRY_COLUMNS), ids, REGISTRY_KEYS))
         feed.ledger.commit(batch, tokens=used)
-        feed.append(batch, pseudonymize_events(rows, used, layout))
+        feed.append(batch, Pseudonymized(rows, used, layout, counts=counts).strictly())
 
     return start(events, folder, save, every)
 
@@ -95,11 +94,11 @@ def guard_deliveries(
     """
 
     def tokens_of(entity: str, column: str) -> Lookup:
-        tokens = registry.where(F.col("entity") == entity).select(F.col("token").alias(column)).distinct()
+        tokens = entity_tokens(registry, entity).select(F.col("token").alias(column)).distinct()
         return Lookup(checkpoint(tokens.withColumn(f"is_{entity}", F.lit(True))), column)
 
     lookups = [
-        Lookup(runs.select("run_id", "start_period", "end_period"), "run_id"),
+        Lookup(runs.select("run_id", *bounds_as_times()), "run_id"),
         tokens_of(PROFESSIONAL, "professional_id"),
         tokens_of(ORGANIZATION, "organization_id"),
     ]
@@ -107,17 +106,14 @@ def guard_deliveries(
         F.when(F.col("start_period").isNull(), "unknown_run")
         .when(F.col("is_professional").isNull(), "bad_professional")
         .when(F.col("organization_id").isNotNull() & F.col("is_organization").isNull(), "bad_organization")
-        .when(~in_own_period(tick(F.col("ts"))), "outside_period")
+        .when(~in_own_period(F.col("ts")), "outside_period")
     )
     feed = Feed(deliveries.sparkSession, folder)
 
     def save(rows: DataFrame, batch: str) -> None:
-        looked_up = join_lookups(rows, dict.fromkeys(lookups, "left"))
-        judged = looked_up.select(*deliveries.columns, verdict.alias("verdict")).persist()
+        looked_up = LookupChain(rows, dict.fromkeys(lookups, "left")).rows()
+        judged = looked_up.select(*deliveries.columns, verdict.alias("verdict"))
         passed = F.col("verdict").isNull()
-        try:
-            feed.append(batch, judged.where(passed).drop("verdict"), judged.where(~passed))
-        finally:
-            judged.unpersist()
+        feed.append(batch, judged.where(passed).drop("verdict"), judged.where(~passed))
 
     return start(deliveries, folder, save, every)

@@ -201,7 +201,9 @@ def _rosters_and_quotas(chance: random.Random, runs: list[tuple], events: list[t
     return rosters, [(*stratum, quota) for stratum, quota in quotas.items()]
 
 
-def _deliveries(chance: random.Random, runs: list[tuple], rosters: list[tuple], events: list[tuple], tokens: dict) -> list:
+def _deliveries(
+    chance: random.Random, runs: list[tuple], rosters: list[tuple], events: list[tuple], tokens: dict
+) -> list[tuple]:
     periods = {run[0]: run[4:6] for run in runs}
     rows = []
     for run, member in sorted({(row[0], row[2]) for row in rosters}):

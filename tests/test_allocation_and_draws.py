@@ -26,7 +26,10 @@ STRATA = "organization_id string, professional_cohort string, bucket_size bigint
         pytest.param({"a": (6, 3), "b": (3, 9), "c": (1, 50)}, 5, {"a": 3, "b": 2}, id="last stratum dropped"),
         pytest.param({"a": (5, 2), "b": (5, 7)}, 3, {"b": 2, "a": 1}, id="more active first, last trimmed"),
         pytest.param(
-            {"a": (14, 9), "b": (12, 3), "c": (12, 2), "d": (12, 1)}, 25, {"a": 8, "b": 6, "c": 6, "d": 5}, id="in doubles"
+            {"a": (14, 9), "b": (12, 3), "c": (12, 2), "d": (12, 1)},
+            25,
+            {"a": 8, "b": 6, "c": 6, "d": 5},
+            id="in doubles",
         ),
         pytest.param({"a": (1, 4), "b": (1, 4), "c": (2, 4)}, 2, {"c": 1, "a": 1}, id="larger first, then by name"),
         pytest.param({"a": (6, 3), "b": (3, 9)}, 20, {"a": 6, "b": 3}, id="everyone"),
@@ -59,10 +62,11 @@ def test_an_even_allocation_gives_each_stratum_its_exact_share_on_average(spark)
 
 
 names = st.sampled_from([None, "", "a", "A", "b|c", "ｚ", "𝒜"])
+logs = st.dictionaries(st.tuples(names, names, names), st.integers(1, 3), min_size=15)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.dictionaries(st.tuples(names, names, names), st.integers(1, 3), min_size=15), st.integers(1, 20), st.integers(0, 99))
+@given(logs, st.integers(1, 20), st.integers(0, 99))
 def test_a_seeded_draw_equals_brute_force_in_any_layout(spark, lengths, budget, seed):
     events = events_of(spark, lengths)
     roster = draw.draw_roster(history_length(events.repartition(seed % 5 + 1)), budget, seed)
@@ -80,7 +84,8 @@ def test_every_pair_of_a_stratum_is_equally_likely(spark, any_size):
 
 
 def test_a_pool_can_be_chosen_by_any_columns(spark, any_size):
-    histories = history_length(events_of(spark, {(f"org-{n % 3}", f"p{n}", f"202{n % 2}"): 1 + n % 4 for n in range(40)}))
+    lengths = {(f"org-{n % 3}", f"p{n}", f"202{n % 2}"): 1 + n % 4 for n in range(40)}
+    histories = history_length(events_of(spark, lengths))
     pool = {"professional_cohort": "2020", "history_length": 3}
     drawn = records(draw.draw_stratum(histories, pool, 7))
     assert sorted(row.slot for row in drawn) == list(range(1, 8))

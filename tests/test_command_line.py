@@ -42,7 +42,11 @@ def test_two_waves_from_one_csv_log(spark, tmp_path, extract, capsys):
 
 
 def test_a_folder_of_exports_is_accepted_file_by_file(spark, tmp_path, extract):
-    files = {"sound é+.csv": HEADER + "".join(LINES), "no bytes+%.csv": "", "misspelt.csv": HEADER.replace("ts", "time")}
+    files = {
+        "sound é+.csv": HEADER + "".join(LINES),
+        "no bytes+%.csv": "",
+        "misspelt.csv": HEADER.replace("ts", "time"),
+    }
     (tmp_path / "exports").mkdir()
     for name, text in files.items():
         (tmp_path / "exports" / name).write_text(text)
@@ -59,6 +63,8 @@ def test_a_folder_of_exports_is_accepted_file_by_file(spark, tmp_path, extract):
         (HEADER.replace("cohort", "cohortes") + LINES[0], "lacks ['professional_cohort']"),
         (HEADER + LINES[0].replace("2020-01-01", "2"), "column professional_cohort"),
         (HEADER + LINES[0] + LINES[1].replace("T09:45:01", ""), "column ts"),
+        (HEADER + LINES[0] + LINES[1].replace('"', ""), "surplus cells"),
+        (HEADER + LINES[0] + LINES[1].replace('1"', "1"), "ends inside a quoted cell"),
     ],
 )
 def test_an_invalid_log_is_refused_before_anything_is_written(tmp_path, extract, capsys, text, complaint):

@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -31,7 +32,7 @@ def test_approximate_deciles_are_within_a_point_of_their_rank(spark, odd):
         "delivered": np.concatenate(list(delivered_lengths(odd).values())),
     }
     result = records(comparison.approx_history_percentiles(spark, odd.folder))
-    assert sorted((row.side, row.percentile) for row in result) == [(s, p) for s in sorted(sides) for p in range(10, 100, 10)]
+    assert sorted((row.side, row.percentile) for row in result) == sorted(product(sides, range(10, 100, 10)))
     for row in result:
         lengths = sides[row.side]
         assert row.histories == len(lengths) and row.history_length in lengths
@@ -46,7 +47,9 @@ def test_small_strata_are_counted_exactly(spark, odd):
 
 
 def test_a_large_stratum_is_estimated_closely_whatever_the_repeats(spark):
-    events = spark.range(200_000).selectExpr("'org' organization_id", "'2020' professional_cohort", "string(id) professional_id")
+    events = spark.range(200_000).selectExpr(
+        "'org' AS organization_id", "'2020' AS professional_cohort", "string(id) AS professional_id"
+    )
     once = estimates.approx_stratum_sizes(events).first().approx_size
     assert once == pytest.approx(200_000, rel=0.05)
     assert estimates.approx_stratum_sizes(events.union(events).repartition(3)).first().approx_size == once
@@ -58,7 +61,8 @@ def test_the_median_interval_holds_the_exact_median(spark, odd):
     expected = [(run, len(values), float(np.median(values))) for run, values in lengths.items()]
     assert_same_rows([(row.run_id, row.histories, row.median_length) for row in result], expected)
     for row in result:
-        assert lengths[row.run_id][0] <= row.lower_bound <= row.median_length <= row.upper_bound <= lengths[row.run_id][-1]
+        own = lengths[row.run_id]
+        assert min(own) <= row.lower_bound <= row.median_length <= row.upper_bound <= max(own)
 
 
 def test_the_median_interval_agrees_with_actual_resampling(spark):
@@ -78,7 +82,8 @@ def rake(cells: dict[tuple, tuple], sample: set) -> dict[tuple, float]:
         target, reached = Counter(cell[axis] for cell in population), Counter()
         for history, weight in weights.items():
             reached[cells[history][axis]] += weight
-        weights = {key: weight * target[cells[key][axis]] / reached[cells[key][axis]] for key, weight in weights.items()}
+        for history in weights:
+            weights[history] *= target[cells[history][axis]] / reached[cells[history][axis]]
     return weights
 
 
@@ -94,7 +99,8 @@ def test_raked_weights_equal_brute_force(spark, odd):
 def test_raking_leaves_out_what_the_sample_lacks(spark):
     rows = [("a", 1, True), ("a", 1, False), ("a", 500, False), ("b", 20, True), ("b", 20, False), ("c", 1, False)]
     histories = frame(spark, "year string, history_length bigint, drawn boolean", rows)
-    assert_same_rows(weighting.rake_weights(histories, "year", sweeps=2).select("year", "weight"), [("a", 2.0), ("b", 2.0)])
+    raked = weighting.rake_weights(histories, "year", sweeps=2)
+    assert_same_rows(raked.select("year", "weight"), [("a", 2.0), ("b", 2.0)])
 
 
 def test_propensities_equal_a_newton_fit(spark, odd, tmp_path):
@@ -114,7 +120,8 @@ def test_propensities_equal_a_newton_fit(spark, odd, tmp_path):
         fitted = 1 / (1 + np.exp(-features @ coefficients))
         coefficients += np.linalg.solve(features.T * (fitted * (1 - fitted)) @ features, features.T @ (drawn - fitted))
     assert [row.propensity for row in result] == pytest.approx(fitted, abs=1e-6)
-    assert list(json.loads((tmp_path / "coefficients.json").read_text()).values()) == pytest.approx(coefficients, abs=1e-5)
+    saved = json.loads((tmp_path / "coefficients.json").read_text())
+    assert list(saved.values()) == pytest.approx(coefficients, abs=1e-5)
 
 
 @pytest.mark.parametrize(
@@ -122,7 +129,8 @@ def test_propensities_equal_a_newton_fit(spark, odd, tmp_path):
     [([True, True, True], [1, 1, 1]), ([False, False, True], [0, 0, 1]), ([True, False, False], [0.5, 0.5, 0])],
 )
 def test_propensities_without_a_finite_fit_approach_the_outcomes(spark, outcomes, expected):
-    histories = frame(spark, "history_length bigint, bucket_size bigint, drawn boolean", zip([1, 1, 9], [3] * 3, outcomes))
+    rows = zip([1, 1, 9], [3] * 3, outcomes)
+    histories = frame(spark, "history_length bigint, bucket_size bigint, drawn boolean", rows)
     propensities = histories.select(weighting.fit_propensity(histories).propensity())
     assert [value for (value,) in tuples(propensities)] == pytest.approx(expected, abs=1e-3)
 
@@ -141,7 +149,8 @@ def test_activity_groups_are_settled_and_beat_activity_bands(spark, request, tmp
 
     def own_and_nearest(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         labels, own = np.unique(groups, return_inverse=True)
-        distances = ((profiles[:, None] - [profiles[groups == label].mean(axis=0) for label in labels]) ** 2).sum(axis=2)
+        means = [profiles[groups == label].mean(axis=0) for label in labels]
+        distances = ((profiles[:, None] - means) ** 2).sum(axis=2)
         return distances[np.arange(len(own)), own], distances.min(axis=1)
 
     groups = np.array([row.activity_group for row in result])
@@ -163,7 +172,8 @@ def test_the_matcher_recognizes_held_out_professionals(spark, medium):
 
 def test_the_matcher_reports_every_delivered_professional_once(spark, odd):
     result = records(learning.learn_linkage_risk(spark, odd.folder))
-    delivered = {(row.run_id, row.professional_id) for row in odd.rows("delivered_events") if row.professional_id is not None}
+    rows = odd.rows("delivered_events")
+    delivered = {(row.run_id, row.professional_id) for row in rows if row.professional_id is not None}
     assert sorted((row.run_id, row.professional_id) for row in result) == sorted(delivered)
     tokens = {entry.token for entry in odd.rows("id_registry") if entry.entity == "professional"}
     assert all((row.reidentified is not None) == (row.professional_id in tokens) for row in result)

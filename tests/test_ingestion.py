@@ -17,6 +17,7 @@ from cohort_release.model import EVENT_COLUMNS
 from cohort_release.operators.validation import type_events, validate_events
 from cohort_release.plans.ingest import load_exports, load_raw_events
 from cohort_release.sources.csv_files import scan_events_csv
+from cohort_release.sources.csv_records import read_records
 from cohort_release.sources.store import BatchStore
 from cohort_release.sources.tables import SCHEMAS, Tables
 from tests.support import brute_force
@@ -59,15 +60,51 @@ def test_very_long_cells_and_records_are_split_whole(spark):
 def test_a_csv_log_may_have_short_records_but_no_broken_ones(spark, tmp_path, multi_line):
     def scan(name: str, *lines: str) -> list[tuple]:
         (tmp_path / name).write_bytes("\r\n".join(["\N{BOM}note," + ",".join(EVENT_COLUMNS), *lines]).encode())
-        return tuples(type_events(scan_events_csv(spark, f"{tmp_path}/{name}", multi_line)).select("note", *EVENT_COLUMNS))
+        events = type_events(scan_events_csv(spark, f"{tmp_path}/{name}", multi_line))
+        return tuples(events.select("note", *EVENT_COLUMNS))
 
-    short, typed = " org,007,2020-01-01,2023-01-05T09:45:43", (" org", "007", "2020-01-01", datetime(2023, 1, 5, 9, 45, 43))
-    assert_same_rows(scan("sound.csv", f'"a,""b",{short},x', "", f"c,{short}"), [('a,"b', *typed, "x"), ("c", *typed, "")])
+    short = " org,007,2020-01-01,2023-01-05T09:45:43"
+    typed = (" org", "007", "2020-01-01", datetime(2023, 1, 5, 9, 45, 43))
+    sound = scan("sound.csv", f'"a,""b",{short},x', "", f"c,{short}")
+    assert_same_rows(sound, [('a,"b', *typed, "x"), ("c", *typed, "")])
     for name, line in {"surplus.csv": f"a,{short},x,y", "unclosed.csv": f'"a,{short},x'}.items():
         with pytest.raises(MalformedFileError if multi_line else PySparkException):
             scan(name, line)
 
 
+@pytest.fixture
+def tiny_blocks(spark):
+    """Makes Spark cut files into blocks of a few lines, so that records straddle them."""
+    settings = {"spark.sql.files.maxPartitionBytes": "48", "spark.sql.files.maxPartitionNum": "8"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_records_are_joined_up_across_blocks(spark, tmp_path, tiny_blocks):
+    chance, expected = random.Random(5), {}
+    while len(expected) < 12:
+        text = "".join(chance.choices('ab,,"""\r\n\n', k=500)) + ',"' + "long\n" * 30 + '"'
+        found, closed = brute_force.csv_records(text)
+        if closed:
+            expected[f"{len(expected)}.csv"] = found
+            (tmp_path / f"{len(expected) - 1}.csv").write_bytes(text.encode())
+    read = read_records(spark, str(tmp_path)).withColumn("record", csv_text.split_cells(F.col("record")))
+    rows = sorted(records(read), key=lambda row: (row.block, row.place))
+    assert len({row.block for row in rows}) > 5
+    assert {name: [row.record for row in rows if row.file.endswith(f"/{name}")] for name in expected} == expected
+
+
+def test_line_breaks_in_a_log_are_noticed_without_being_announced(spark, tmp_path, tiny_blocks):
+    notes = [f'line\r\n\n"{n}",' * (n % 4) for n in range(30)]
+    with open(tmp_path / "log.csv", "w", newline="") as file:
+        rows = [["org", "007", "2020-01-01", "2023-01-05T09:45:43", "", note] for note in notes]
+        csv.writer(file).writerows([[*EVENT_COLUMNS, "note"], *rows])
+    assert_same_rows(scan_events_csv(spark, f"{tmp_path}/log.csv"), rows)
+
+
 @pytest.mark.parametrize("tables", ["odd", "medium"])
 def test_exports_are_scanned_as_by_brute_force(spark, request, tmp_path, tables):
     platform = request.getfixturevalue(tables)
@@ -115,7 +152,8 @@ def test_a_file_sent_again_in_a_later_load_is_a_repeat(spark, tmp_path):
     first, copy, corrected = (1, "a.csv", text), (2, "a.csv", text), (3, "a.csv", text.replace("007", "008"))
     store = BatchStore(spark, str(tmp_path))
     for load in ([first], [first, copy, corrected]):
-        load_exports(frame(spark, SCHEMAS["export_files"], [(n, name, datetime(2024, 1, n), t) for n, name, t in load]), store)
+        files = [(number, name, datetime(2024, 1, number), content) for number, name, content in load]
+        load_exports(frame(spark, SCHEMAS["export_files"], files), store)
     assert_same_rows(store.read("files").select("file_id", "status"), [(1, "loaded"), (2, "repeat"), (3, "loaded")])
     assert_same_rows(store.read("events").select("professional_id"), [("007",), ("008",)])
 

@@ -87,8 +87,8 @@ def test_token_stability(spark, odd, files, any_size):
 def test_missing_tokens_are_random_distinct_and_minted_once(spark, odd, tmp_path):
     saved = records(registry.mint_missing_tokens(spark, odd.folder, str(tmp_path)))
     old = {(entry.entity, entry.original_id): entry.token for entry in odd.rows("id_registry")}
-    events = odd.rows("care_events")
-    needed = {(entity, getattr(event, f"{entity}_id")) for event in events for entity in ("organization", "professional")}
+    events, entities = odd.rows("care_events"), ("organization", "professional")
+    needed = {(entity, getattr(event, f"{entity}_id")) for event in events for entity in entities}
     expected = [(*key, key not in old, old.get(key)) for key in needed | set(old) if key[1] is not None]
     assert_same_rows([(row.entity, row.original_id, row.is_new, row.old_token) for row in saved], expected)
     assert all(row.token == row.old_token for row in saved if not row.is_new)
@@ -96,7 +96,8 @@ def test_missing_tokens_are_random_distinct_and_minted_once(spark, odd, tmp_path
     assert len(set(minted)) == len(minted) > 0 and all(map(brute_force.UUID_4.fullmatch, minted))
 
     before = snapshot(tmp_path)
-    assert_same_rows(registry.mint_missing_tokens(spark, odd.folder, str(tmp_path)), [tuple(vars(row).values()) for row in saved])
+    again = registry.mint_missing_tokens(spark, odd.folder, str(tmp_path))
+    assert_same_rows(again, [tuple(vars(row).values()) for row in saved])
     assert snapshot(tmp_path) == before
     assert not set(minted) & {row.token for row in records(registry.mint_missing_tokens(spark, odd.folder))}
 
@@ -134,7 +135,8 @@ def test_a_large_registry_is_split_into_whole_documents(spark, tmp_path):
     assert_same_rows(write_id_registry(table, str(folder), entries_per_document=2), rows)
     parts = sorted(folder.glob("part-*"))
     documents = [json.loads(part.read_text()) for part in parts]
-    assert [(list(document), document["organizations"]) for document in documents] == [(["organizations", "professionals"], {})] * 6
+    assert [list(document) for document in documents] == [["organizations", "professionals"]] * 6
+    assert [document["organizations"] for document in documents] == [{}] * 6
     assert sum(len(document["professionals"]) for document in documents) == len(rows)
 
     parts[0].unlink()
@@ -144,7 +146,8 @@ def test_a_large_registry_is_split_into_whole_documents(spark, tmp_path):
 
 def test_documents_that_disagree_are_refused(spark, tmp_path):
     for token in ("one", "two"):
-        (tmp_path / f"{token}.json").write_text(json.dumps({"organizations": {"a": token}, "professionals": {}}, indent=4))
+        document = {"organizations": {"a": token}, "professionals": {}}
+        (tmp_path / f"{token}.json").write_text(json.dumps(document, indent=4))
     assert_same_rows(read_id_registry(spark, f"{tmp_path}/one.json"), [("organization", "a", "one")])
     with pytest.raises(DamagedRegistryError):
         read_id_registry(spark, str(tmp_path))

@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from cohort_release.operators.components import connected_components
 from cohort_release.operators.draw import draw_roster
 from cohort_release.operators.histories import history_length
 from cohort_release.operators.ordering import running_totals
+from cohort_release.operators.pseudonyms import Pseudonymized
+from cohort_release.operators.timeline import Timeline
+from cohort_release.sources.tables import Tables
 from tests.support.tables import assert_same_rows, events_of, frame, tuples
 
 
@@ -34,7 +38,8 @@ def no_help_from_spark(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_gives_the_rows_of_a_plain_join(spark, any_size, how):
-    rows = frame(spark, "n int, key string", [(n % 2, key) for n in range(50) for key in ("hot", None, "absent", f"k{n}")])
+    keyed = [(n % 2, key) for n in range(50) for key in ("hot", None, "absent", f"k{n}")]
+    rows = frame(spark, "n int, key string", keyed)
     table = frame(spark, "key string, value int", [("hot", 1), ("hot", 2), ("k3", 3), (None, 4), ("unused", 5)])
     joined = joins.join_lookup(rows.repartition(5), table, "key", how)
     assert joined.columns[:2] == ["n", "key"]
@@ -58,6 +63,19 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark, no_help_from_spar
     assert "SortMergeJoin Inner" in plan_of(joins.join_lookup(rows, wide, "id"), capsys)
 
 
+def test_the_log_is_shuffled_once_for_both_ids_of_a_large_registry(spark, odd, as_if_huge, no_help_from_spark, capsys):
+    tables = Tables(spark, odd.folder)
+    released = Pseudonymized(tables.read("care_events"), tables.read("id_registry")).releasable()
+    assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan_of(released, capsys), re.MULTILINE)) == 1
+
+
+def test_open_ended_periods_cost_no_more_than_short_ones(spark):
+    bounds = [(date(1, 1, 1), date(9999, 12, 31)), (date(2023, 4, 4), date(9999, 12, 31)), (date.min, date(2023, 4, 4))]
+    timeline = Timeline(frame(spark, "start_period date, end_period date", bounds))
+    spells = timeline.spells(events_of(spark, {("org", "p", "2020"): 3}), ["professional_id"])
+    assert_same_rows(timeline.by_period(spells), [("p", *period, 3) for period in bounds[:2]])
+
+
 def test_running_totals_cross_partition_bounds(spark, no_help_from_spark):
     totals = running_totals(spark.range(1000), [F.desc("id")], {"place": F.lit(1), "total": F.col("id")})
     assert_same_rows(totals, [(n, 1000 - n, sum(range(n, 1000))) for n in range(1000)])

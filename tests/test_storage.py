@@ -17,7 +17,13 @@ from cohort_release.operators.validation import type_events
 from cohort_release.plans import publish
 from cohort_release.plans.archive import DeliveryArchive
 from cohort_release.plans.history_table import HistoryTable
-from cohort_release.sources.csv_files import INPUT_TIME_FORMAT, read_dataset, scan_events_csv, write_dataset, write_roster
+from cohort_release.sources.csv_files import (
+    INPUT_TIME_FORMAT,
+    read_dataset,
+    scan_events_csv,
+    write_dataset,
+    write_roster,
+)
 from cohort_release.sources.files import Location
 from cohort_release.sources.keyed import fetch_keyed
 from cohort_release.sources.settings import read_settings, write_settings
@@ -27,7 +33,8 @@ from tests.support.tables import EVENT_SCHEMA, assert_same_rows, events_of, fram
 
 
 def test_awkward_text_survives_in_a_shared_csv(spark, tmp_path):
-    cells = ["".join(parts) for n in range(4) for parts in product([" ", ",", '"', "\\", "\r", "\n", "#", "\0", "é"], repeat=n)]
+    characters = [" ", ",", '"', "\\", "\r", "\n", "#", "\0", "é"]
+    cells = ["".join(parts) for n in range(4) for parts in product(characters, repeat=n)]
     rows = [(cell, cell) for cell in [*cells, "NULL", "007", "\N{BOM}", "\t", "x" * 100_000]]
     folder = tmp_path / "dataset"
     write_dataset(frame(spark, "one string, two string", rows).repartition(3), str(folder))
@@ -132,10 +139,12 @@ def test_an_interrupted_publication_shares_nothing_and_can_be_finished(spark, od
 
 def test_updates_can_be_fetched_by_study_and_held_back_rows_stay_private(spark, odd, tmp_path):
     updates = tuples(delivery.deliver_study_updates(spark, odd.folder, str(tmp_path)))
-    assert_same_rows(fetch_keyed(spark, f"{tmp_path}/shared/updates", "study_id", 1), [row for row in updates if row[0] == 1])
+    one_study = fetch_keyed(spark, f"{tmp_path}/shared/updates", "study_id", 1)
+    assert_same_rows(one_study, [row for row in updates if row[0] == 1])
     known = {(entry.entity, entry.original_id) for entry in odd.rows("id_registry")} | {("organization", None)}
     held = records(spark.read.parquet(f"{tmp_path}/private/held_back"))
-    assert held and not any({("organization", row.organization_id), ("professional", row.professional_id)} <= known for row in held)
+    ids = [{("organization", row.organization_id), ("professional", row.professional_id)} for row in held]
+    assert held and not any(pair <= known for pair in ids)
 
 
 def test_withdrawn_rows_are_gone_from_disk_and_a_second_run_deletes_nothing(spark, odd, tmp_path):

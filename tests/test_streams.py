@@ -62,9 +62,11 @@ def test_a_stopped_stream_ends_with_the_batch_result(odd, run_in_parts, job, tab
 
 
 def test_ids_keep_the_token_from_before_the_stop(spark, odd, tmp_path, run_in_parts):
-    odd.assert_matches_sql(run_in_parts(streams.stream_register_ids, "care_events"), streams_sql.STREAM_REGISTER_IDS_SQL)
+    result = run_in_parts(streams.stream_register_ids, "care_events")
+    odd.assert_matches_sql(result, streams_sql.STREAM_REGISTER_IDS_SQL)
     feed = Feed(spark, f"{tmp_path}/output")
-    token = {(row.entity, row.original_id): row.token for row in records(StoredRegistry(spark, feed.registry_folder).read())}
+    entries = records(StoredRegistry(spark, feed.registry_folder).read())
+    token = {(entry.entity, entry.original_id): entry.token for entry in entries}
     events = [tuple(vars(event).values()) for event in odd.rows("care_events")]
     expected = [(token.get(("organization", row[0])), token.get(("professional", row[1])), *row[2:]) for row in events]
     assert_same_rows(feed.shared_rows(), expected)

@@ -1,6 +1,6 @@
 """One extraction on ten made-up professionals, for whom every number can be worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from cohort_release.errors import ArgumentsChangedError, AuditError, MissingColu
 from cohort_release.model import REGISTRY_SCHEMA
 from cohort_release.operators import pseudonyms
 from cohort_release.plans import wave as wave_module
-from tests.support.tables import NOON, assert_same_rows, events_of, frame, records, snapshot, tuples
+from tests.support.tables import NOON, assert_same_rows, events_of, frame, records, snapshot
 
 LENGTHS = {
     **{("org-a", f"p0{n}", "2020-01-01"): 3 for n in range(1, 7)},
@@ -50,7 +50,8 @@ def test_first_wave_and_its_comparison(first):
     assert size(first) == (5, 5, 27)
     assert (first.arguments["start_period"], first.arguments["end_period"]) == ("2022-01-01", str(date.today()))
     comparison = first.comparison
-    assert [comparison[name] for name in ("original_mean", "sampled_mean", "difference")] == pytest.approx([9.5, 5.4, -4.1])
+    means = [comparison[name] for name in ("original_mean", "sampled_mean", "difference")]
+    assert means == pytest.approx([9.5, 5.4, -4.1])
     assert [decile["difference"] for decile in comparison["deciles"]] == [0, 0, 0, 0, 0, 0, 1.2, 0, 4.1]
 
 
@@ -105,7 +106,7 @@ def test_a_stopped_wave_shares_nothing_and_resumes_with_its_draw_and_tokens(even
 
 
 def test_a_restart_with_other_arguments_is_refused(events, first, tmp_path):
-    arguments = {"settings": WaveSettings(2), "folder": str(tmp_path), "seed": 1, "secret": SECRET, "exclusions": ["p01"]}
+    arguments = dict(settings=WaveSettings(2), folder=str(tmp_path), seed=1, secret=SECRET, exclusions=["p01"])
     Wave(events, **arguments).prepare()
     assert not any(SECRET.encode() in content for _, content in snapshot(tmp_path).values())
     changes = [
@@ -173,6 +174,7 @@ def test_unusable_arguments_fail_at_once(events, tmp_path):
     ("end", "kept"), [(date(2023, 4, 6), [1, 2]), (datetime(2023, 4, 6, 23, 59), [1, 2, 3]), (date(2023, 4, 1), [])]
 )
 def test_a_period_includes_both_midnights(spark, end, kept):
-    times = [datetime(2023, 4, 2, 23, 59, 59), datetime(2023, 4, 3), datetime(2023, 4, 6), datetime(2023, 4, 6, 0, 0, 1), None]
+    first, last, second = datetime(2023, 4, 3), datetime(2023, 4, 6), timedelta(seconds=1)
+    times = [first - second, first, last, last + second, None]
     rows = frame(spark, "n int, ts timestamp_ntz", enumerate(times))
     assert sorted(row.n for row in records(rows.where(Period(date(2023, 4, 3), end).contains(rows.ts)))) == kept
