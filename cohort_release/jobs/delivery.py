@@ -14,7 +14,7 @@ from cohort_release.plans.archive import DeliveryArchive
 from cohort_release.plans.publish import PastRuns, publish_sound_runs
 from cohort_release.session import checkpoint, output_folder
 from cohort_release.sources.csv_files import read_dataset, write_dataset
-from cohort_release.sources.files import write_table
+from cohort_release.sources.files import gathered, write_table
 from cohort_release.sources.keyed import write_keyed
 from cohort_release.sources.tables import Tables
 
@@ -31,7 +31,7 @@ def pseudonymize_events(
     if strict:
         return events.strictly()
     folder = output_folder(spark, output_dir, "pseudonymized")
-    write_table(events.held_back(), f"{folder}/private/quarantine")
+    write_table(gathered(events.held_back()), f"{folder}/private/quarantine")
     return events.releasable()
 
 
@@ -70,7 +70,7 @@ def deliver_study_updates(
     events, runs, rosters, exclusions = map(tables.read, ("care_events", "past_runs", "past_rosters", "exclusions"))
     due = checkpoint(study_updates(events, runs, rosters, exclusions, as_of).drop("loaded_on"))
     updates = Pseudonymized(due, tables.read("id_registry"))
-    write_table(updates.held_back(), f"{folder}/private/held_back")
+    write_table(gathered(updates.held_back()), f"{folder}/private/held_back")
     return write_keyed(updates.releasable(), f"{folder}/shared/updates", "study_id")
 
 

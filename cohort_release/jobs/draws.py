@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.jobs.defaults import AUDIT_SEED, FIRST_WAVE, LARGE_WAVE, STUDY_PERIOD
 from cohort_release.model import HISTORY_KEYS, STRATUM_KEYS, Period, WaveSettings
-from cohort_release.operators import balance, draw
+from cohort_release.operators import balance, draw, repairs
 from cohort_release.operators.allocation import allocate_budget, allocate_evenly
 from cohort_release.operators.histories import event_type_counts, history_length, stratum_stats
 from cohort_release.operators.selection import exclude_units
@@ -111,5 +111,14 @@ def draw_balanced_sample(
     return balance.draw_balanced(eligible, settings.number_of_samples, seed)
 
 
+def draw_replacements(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, seed: int = AUDIT_SEED
+) -> DataFrame:
+    """Fill the places of drawn professionals who are now excluded with new ones from the same stratum."""
+    tables = Tables(spark, data_dir)
+    rosters, exclusions, registry = map(tables.read, ("past_rosters", "exclusions", "id_registry"))
+    return repairs.draw_replacements(history_length(tables.events_in(period)), rosters, exclusions, registry, seed)
+
+
 def _roster(tables: Tables, settings: WaveSettings, seed: int | None) -> DataFrame:
     return draw.draw_roster(history_length(tables.events_in(settings.period)), settings.number_of_samples, seed)

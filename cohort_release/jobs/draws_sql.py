@@ -3,6 +3,9 @@
 from cohort_release.jobs.sql_parts import (
     A_TENTH,
     HISTORY,
+    IS_EXCLUDED,
+    IS_REGISTERED,
+    IS_ROSTERED,
     STRATUM,
     STUDY_EVENTS,
     allocation,
@@ -24,6 +27,17 @@ SELECT {HISTORY}, slot, history_length, total / budget AS design_weight
 FROM marked WHERE slot <= (up_to * budget + start) // total - (earlier * budget + start) // total
 """
 
+DRAW_REPLACEMENTS_SQL = f"""
+WITH places AS (
+    SELECT *, row_number() OVER (PARTITION BY {STRATUM} ORDER BY run_id, withdrawn_id) AS slot
+    FROM (SELECT DISTINCT run_id, {STRATUM}, professional_id AS withdrawn_id FROM past_rosters WHERE {IS_EXCLUDED})),
+pool AS (
+    SELECT *, row_number() OVER (PARTITION BY {STRATUM} ORDER BY {draw_order(42)}) AS slot
+    FROM {histories(STUDY_EVENTS)} WHERE NOT ({IS_EXCLUDED} OR {IS_REGISTERED} OR {IS_ROSTERED}))
+SELECT run_id, {STRATUM}, withdrawn_id, professional_id AS replacement_id, history_length
+FROM places LEFT JOIN pool USING ({STRATUM}, slot)
+"""
+
 REDRAW_UNTIL_CLOSE_SQL = f"""
 WITH population AS {histories(STUDY_EVENTS)},
 rosters AS (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.jobs.defaults import DEMONSTRATION_SECRET, STUDY_PERIOD
 from cohort_release.model import REGISTRY_COLUMNS, REGISTRY_KEYS, Period
-from cohort_release.operators import pseudonyms, registry_files
+from cohort_release.operators import pseudonyms, registry_files, repairs
 from cohort_release.operators.audits import require_clean
 from cohort_release.plans.registries import StoredRegistry
 from cohort_release.session import checkpoint, output_folder
@@ -83,6 +83,12 @@ def trace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonyms.trace_tokens(requests, registry, events)
 
 
+def recover_lost_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the owners of delivered tokens that the registry has lost, so that they are not drawn again."""
+    deliveries, events, registry = map(Tables(spark, data_dir).read, ("delivered_events", "care_events", "id_registry"))
+    return repairs.recover_tokens(deliveries, events, registry)
+
+
 def _readable_entries(tables: Tables, folder: str, strict: bool = False) -> DataFrame:
     parsed = registry_files.parse_registry_files(tables.read("registry_files"), strict)
     reports = BatchStore(tables.spark, f"{folder}/private/reports")

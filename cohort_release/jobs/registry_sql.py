@@ -38,3 +38,22 @@ activity AS (
 SELECT answers.*, if(status = 'found', coalesce(n, 0), NULL) AS event_count, last_ts
 FROM answers LEFT JOIN activity USING (entity, original_id)
 """
+
+RECOVER_LOST_TOKENS_SQL = """
+WITH entries AS (SELECT * FROM id_registry WHERE entity = 'professional'),
+orphans AS (
+    SELECT DISTINCT professional_id AS token, professional_cohort, ts, event_type FROM delivered_events
+    WHERE professional_id IS NOT NULL AND professional_id NOT IN (SELECT token FROM entries)),
+unique_moments AS (
+    SELECT professional_cohort, ts, event_type, min(professional_id) AS suspect FROM care_events
+    GROUP BY ALL HAVING count(DISTINCT professional_id) = 1),
+owners AS (
+    SELECT token, if(count(DISTINCT suspect) = 1, min(suspect), NULL) AS original_id, count(suspect) AS evidence
+    FROM orphans LEFT JOIN unique_moments USING (professional_cohort, ts, event_type) GROUP BY token)
+SELECT token,
+    CASE WHEN evidence = 0 THEN 'no_evidence' WHEN original_id IS NULL THEN 'ambiguous'
+        WHEN original_id = token THEN 'original_id'
+        WHEN original_id IN (SELECT original_id FROM entries) THEN 'has_other_token' ELSE 'recovered' END AS status,
+    original_id, evidence
+FROM owners
+"""

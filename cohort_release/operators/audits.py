@@ -53,8 +53,8 @@ def audit_draw_counts(
 
 
 def audit_wave_overlap(draws: DataFrame, ineligible: DataFrame, layout: EventLayout = CARE_LOG) -> DataFrame:
-    """Draws of units that were excluded or had been drawn before."""
-    return draws.join(ineligible, layout.unit, "left_semi")
+    """The units that were drawn although they were excluded or had been drawn before."""
+    return join_lookup(ineligible.select(layout.unit), draws.select(layout.unit), layout.unit, "left_semi").distinct()
 
 
 def audit_row_counts(due: DataFrame, saved: DataFrame, keys: Collection[str]) -> DataFrame:

@@ -120,9 +120,8 @@ def draw_balanced(
         lots, tally = _choose_lots(swaps, target, tally)
         if not lots:
             break
-        accepted = swaps.where(F.col("lot").isin(lots)).select(*_SLOT, "entrant")
-        swapped = roster.join(accepted, list(_SLOT), "left")
-        roster = checkpoint(swapped.select(*_SLOT, F.coalesce("entrant", "member").alias("member")))
+        holder = F.when(F.col("lot").isin(lots), F.col("entrant")).otherwise(F.col("member"))
+        roster = swaps.select(*_SLOT, holder.alias("member"))
 
     roster = roster.select(*_SLOT, "member.*").drop("tally")
     require_clean({"strata that miss their grant": audit_draw_counts(allocation, roster)})
@@ -147,7 +146,7 @@ def _member(joined_in_pass: int) -> Column:
 
 
 def _vector_sum(column: str) -> Column:
-    return F.array(*(F.coalesce(F.sum(F.col(column)[position]), F.lit(0)) for position in range(_CLASSES + _KINDS)))
+    return F.array(*(F.expr(f"coalesce(sum({column}[{position}]), 0)") for position in range(_CLASSES + _KINDS)))
 
 
 def _total(rows: DataFrame) -> np.ndarray:
@@ -157,7 +156,7 @@ def _total(rows: DataFrame) -> np.ndarray:
 def _propose_swaps(
     pools: DataFrame, roster: DataFrame, target: _Target, tally: np.ndarray, seed: int, number: int
 ) -> DataFrame:
-    """Per slot, the best ``entrant`` among those dealt to it, the ``change`` in tally, and a ``lot``."""
+    """The roster with each slot's best ``entrant``, if it was dealt any, the ``change`` in tally, and a ``lot``."""
     drawn = roster.select(*STRATUM_KEYS, "member.professional_id")
     dealt_slot = F.pmod(F.xxhash64(F.lit(f"{seed}|{number}"), *drawn.columns), "expected_samples") + 1
     entrants = pools.join(drawn, drawn.columns, "left_anti").select(
@@ -174,15 +173,17 @@ def _propose_swaps(
     return (
         join_lookup(entrants, roster, _SLOT)
         .withColumn("change", F.zip_with("entrant.tally", "member.tally", lambda gained, lost: gained - lost))
+        .select(*_SLOT, swap.alias("swap"))
+        .unionByName(roster, allowMissingColumns=True)
         .groupBy(*_SLOT)
-        .agg(F.min(swap).alias("swap"))
-        .select(*_SLOT, "swap.*")
+        .agg(F.min("member").alias("member"), F.min("swap").alias("swap"))
+        .select(*_SLOT, "member", "swap.*")
     )
 
 
 def _choose_lots(swaps: DataFrame, target: _Target, tally: np.ndarray) -> tuple[list[int], np.ndarray]:
     """Greedily pick the lots that lower the imbalance, of at most 1,600; return them and the new tally."""
-    changes = dict(sorted(swaps.groupBy("lot").agg(_vector_sum("change")).collect()))
+    changes = dict(sorted(swaps.where(F.col("lot").isNotNull()).groupBy("lot").agg(_vector_sum("change")).collect()))
     chosen = []
     while changes:
         outcomes = target.imbalance(tally + np.array(list(changes.values())))

@@ -100,7 +100,7 @@ def _expected_rows(members: DataFrame, member_views: DataFrame, logged: DataFram
 
 def _paired_rows(members: DataFrame, logged: DataFrame, delivered: DataFrame) -> DataFrame:
     """Copies are counted on both sides before they meet, so a row that is repeated often multiplies nothing."""
-    sources = join_salted(logged, delivered, _CONTENT, "left_semi").groupBy(*logged.columns).count()
+    sources = join_lookup(logged, delivered.select(*_CONTENT), _CONTENT, "left_semi").groupBy(*logged.columns).count()
     matches = join_salted(delivered, sources, _CONTENT).where(F.col("loaded_on") <= F.col("run_date"))
     # Several members can share a token, and a token's owner need not be a member of the run.
     membership = ["run_id", "professional_id"]

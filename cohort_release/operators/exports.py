@@ -109,12 +109,14 @@ def records_except(records: DataFrame, rejected_files: DataFrame) -> DataFrame:
     return join_lookup(data, rejected_files.select("file_id"), "file_id", "left_anti")
 
 
-def widen_extras(events: DataFrame) -> DataFrame:
+def widen_extras(events: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Turn the map ``extras`` into one column per name; null where a row's file lacked the column.
 
     Spark cannot hold names that are empty or differ only in case, so those get trailing underscores.
+    The output of ``with_header``, if it is at hand, saves the pass over the events that finds the names.
     """
-    found = events.select(F.explode(F.map_keys("extras"))).distinct().take(MAX_EXTRA_COLUMNS + 1)
+    maps = events if headers is None else headers.select("header.extras")
+    found = maps.select(F.explode(F.map_keys("extras"))).distinct().take(MAX_EXTRA_COLUMNS + 1)
     if len(found) > MAX_EXTRA_COLUMNS:
         raise ValueError(f"the exports have more than {MAX_EXTRA_COLUMNS} different extra columns")
     kept = [column for column in events.columns if column != "extras"]

@@ -1,5 +1,6 @@
-"""What the columns that stay unchanged in a release give away. No result names a logged professional."""
+"""What the columns that stay unchanged in a release give away."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -57,23 +58,13 @@ def generalize_strata(events: DataFrame, safe_size: int = 5) -> DataFrame:
 def timestamp_linkage_risk(deliveries: DataFrame, events: DataFrame) -> DataFrame:
     """Per run and delivered professional, how far their moments single out somebody in the log.
 
-    A moment is a cohort, an exact time and an event type. It is unique if one logged professional has
-    it, and ``suspects`` counts the different professionals to whom the unique ones point.
+    A moment is unique if one logged professional has it. ``suspects`` counts the different professionals
+    to whom the unique ones point, without naming them.
     """
-    professional, is_moment = F.col("professional_id"), all_present(_MOMENT)
-    delivered = deliveries.where(professional.isNotNull()).select("run_id", professional, *_MOMENT)
-    delivered = checkpoint(delivered.distinct())
-    logged = events.where(is_moment & professional.isNotNull()).select(*_MOMENT, professional)
-    # Its least and greatest holder tell whether a moment is unique, however many holders there are.
-    only_holder = F.when(F.min(professional) == F.max(professional), F.min(professional))
-    holders = (
-        join_salted(logged, delivered, _MOMENT, "left_semi")
-        .groupBy(*_MOMENT)
-        .agg(only_holder.alias("suspect"), F.lit(True).alias("matched"))
-    )
+    is_moment = all_present(_MOMENT)
     return (
-        join_salted(delivered, holders, _MOMENT, "left")
-        .groupBy("run_id", professional)
+        moment_suspects(deliveries, events, by=["run_id"])
+        .groupBy("run_id", "professional_id")
         .agg(
             F.count_if(is_moment).alias("moments"),
             F.count_if(is_moment & F.col("matched").isNull()).alias("unmatched_moments"),
@@ -82,3 +73,22 @@ def timestamp_linkage_risk(deliveries: DataFrame, events: DataFrame) -> DataFram
         )
         .withColumn("singled_out", F.col("suspects") == 1)
     )
+
+
+def moment_suspects(deliveries: DataFrame, events: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The distinct *moments*, each a cohort, an exact time and an event type, of every delivered professional.
+
+    ``matched`` is true if any logged professional has the moment, else null. If just one has, that is its
+    ``suspect``.
+    """
+    professional = F.col("professional_id")
+    delivered = checkpoint(deliveries.where(professional.isNotNull()).select(*by, professional, *_MOMENT).distinct())
+    logged = events.where(all_present([*_MOMENT, "professional_id"])).select(*_MOMENT, professional)
+    # Its least and greatest holder tell whether a moment is unique, however many holders there are.
+    only_holder = F.when(F.min(professional) == F.max(professional), F.min(professional))
+    holders = (
+        join_lookup(logged, delivered.select(*_MOMENT), _MOMENT, "left_semi")
+        .groupBy(*_MOMENT)
+        .agg(only_holder.alias("suspect"), F.lit(True).alias("matched"))
+    )
+    return join_salted(delivered, holders, _MOMENT, "left")

@@ -21,11 +21,15 @@ BROADCAST_BYTES = 64 * 1024**2
 HOT_KEY_ROWS = 1_000_000
 # Bounds the broadcast list of hot keys. Any further key holds under a 100,000th of the rows and stays unsalted.
 MAX_HOT_KEYS = 100_000
+# Rows that take no more than this in their files are not worth a search for hot keys.
+ONE_TASK_BYTES = 8 * 1024**2
 # A stream cannot be examined beforehand, so each of its keys is spread this far.
 STREAM_SALTS = 16
 
 # Hot keys are found by probing this many of every ``HOT_KEY_ROWS`` rows. They affect speed, never a result.
 _PROBES = 200
+# Files are compressed, so a table is measured unless its estimate is this many times below the limit.
+_ESTIMATE_MARGIN = 32
 _ROW_BYTES = 32
 _FIELD_BYTES = 16
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -36,19 +40,25 @@ Keys = str | Sequence[str]
 class Lookup:
     """A table whose size is checked once, and which can then be joined to any number of row sets.
 
-    The check may read the table, and the search for hot keys the rows, so checkpoint either side first
-    if it is costly to compute. With ``null_safe``, null keys match each other.
+    A tiny table is left to Spark's own size check. Any other is measured, and that overrules Spark's
+    estimate either way. Measuring reads the table, and the search for hot keys reads the rows, so checkpoint
+    either side first if it is costly to compute. With ``null_safe``, null keys match each other.
     """
 
     def __init__(self, table: DataFrame, on: Keys, null_safe: bool = False):
         self.on = _names(on)
         self._null_safe = null_safe
-        if _spark_broadcasts(table):
-            self.is_small, self._table = True, table
-        elif measured_bytes(table) <= BROADCAST_BYTES:
-            self.is_small, self._table = True, F.broadcast(table)
-        else:
-            self.is_small, self._table = False, table
+        self._table = table
+        estimate = _estimated_bytes(table)
+        spark_would_broadcast = estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+        if spark_would_broadcast and estimate * _ESTIMATE_MARGIN <= BROADCAST_BYTES:
+            self.is_small = True
+            return
+        self.is_small = measured_bytes(table) <= BROADCAST_BYTES
+        if self.is_small:
+            self._table = F.broadcast(table)
+        elif spark_would_broadcast:
+            self._table = table.hint("merge")
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if self.is_small:
@@ -119,6 +129,8 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     Otherwise all rows are returned, so this only ever saves work and cannot stand in for a join.
     """
+    if _fits_one_task(rows):
+        return rows
     lookup = Lookup(keys, keys.columns)
     return lookup.join(rows, "left_semi") if lookup.is_small else rows
 
@@ -132,10 +144,14 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(size)).first()[0] or 0
 
 
-def _spark_broadcasts(table: DataFrame) -> bool:
-    """Whether the table passes Spark's own size check, so that a plain join broadcasts it. Reads no rows."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= min(table.sparkSession._jconf.autoBroadcastJoinThreshold(), BROADCAST_BYTES)
+def _estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate, which it derives from file sizes without reading a row."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are so few that no way of joining them can be slow."""
+    return _estimated_bytes(rows) <= ONE_TASK_BYTES
 
 
 def _names(on: Keys) -> list[str]:
@@ -160,7 +176,7 @@ def _key_hash(rows: DataFrame, keys: list[str]) -> Column:
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The hash of each hot key and the number of salts that it needs; ``None`` if there is no such key."""
-    if _spark_broadcasts(rows):
+    if _fits_one_task(rows):
         return None
     probes_per_task = min(_PROBES, HOT_KEY_ROWS)
     probes = rows.select(*keys).sample(probes_per_task / HOT_KEY_ROWS, seed=0)

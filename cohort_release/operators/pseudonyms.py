@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohort_release.functions.hashing import keyed_token, random_token
 from cohort_release.functions.words import fold_case
 from cohort_release.model import CARE_LOG, REGISTRY_COLUMNS, REGISTRY_KEYS, EventLayout
-from cohort_release.operators.joins import Lookup, LookupChain, join_lookup
+from cohort_release.operators.joins import Lookup, LookupChain, join_lookup, narrow_to
 from cohort_release.operators.selection import select_unit_events, unit_table
 from cohort_release.session import checkpoint
 
@@ -63,8 +63,12 @@ def mint_keyed_pseudonyms(ids: DataFrame, secret: str) -> DataFrame:
 
 
 def new_entries(registry: DataFrame, ids: DataFrame, secret: str | None = None) -> DataFrame:
-    """Entries for those of the distinct ids that the registry lacks; random unless a secret is given."""
-    missing = ids.join(registry, list(REGISTRY_KEYS), "left_anti")
+    """Entries for those of the distinct ids that the registry lacks; random unless a secret is given.
+
+    ``ids`` is read several times. While they are few, the registry is scanned but never shuffled.
+    """
+    known = narrow_to(registry, ids.select(*REGISTRY_KEYS))
+    missing = ids.join(known, list(REGISTRY_KEYS), "left_anti")
     return mint_pseudonyms(missing) if secret is None else mint_keyed_pseudonyms(missing, secret)
 
 

@@ -12,6 +12,7 @@ from cohort_release.operators.exports import file_faults, records_except, split_
 from cohort_release.operators.joins import join_lookup
 from cohort_release.operators.validation import invalid_rows, require_event_columns, type_events, with_event_types
 from cohort_release.session import checkpoint
+from cohort_release.sources.files import gathered
 from cohort_release.sources.store import BatchStore
 
 
@@ -24,7 +25,7 @@ def load_raw_events(raw: DataFrame, store: BatchStore) -> None:
         if batches.isEmpty():
             return
         raw = join_lookup(raw, batches, "batch_id", "left_semi")
-    store.commit(events=type_events(raw), quarantine=invalid_rows(raw), batches=batches)
+    store.commit(events=type_events(raw), quarantine=gathered(invalid_rows(raw)), batches=batches)
 
 
 def load_exports(files: DataFrame, store: BatchStore) -> None:
@@ -50,7 +51,7 @@ def load_exports(files: DataFrame, store: BatchStore) -> None:
     rejected = ledger.where(F.col("status") != "loaded").select("file_id", "status")
     store.commit(
         events=with_event_types(records_except(records, rejected)),
-        quarantine=join_lookup(files.drop("content"), rejected, "file_id"),
+        quarantine=gathered(join_lookup(files.drop("content"), rejected, "file_id")),
         files=ledger,
     )
 

@@ -42,11 +42,13 @@ from cohort_release.operators.selection import (
 from cohort_release.plans.release import Release, write_released
 from cohort_release.session import checkpoint, empty_table, side_by_side
 from cohort_release.sources.csv_files import write_roster
-from cohort_release.sources.files import Location, write_table
+from cohort_release.sources.files import Location, gathered, write_table
 from cohort_release.sources.registry_json import write_id_registry
 from cohort_release.sources.settings import settings_document
 
 FILE_FORMATS = ("parquet", "csv")
+# A dataset of up to this many rows is gathered into few files. A larger one is written where it is read.
+SMALL_DATASET_ROWS = 1_000_000
 
 
 @dataclass
@@ -228,7 +230,10 @@ class Wave:
             tokens = checkpoint(join_lookup(tokens, stack_ids(due, layout), REGISTRY_KEYS, "left_semi"))
         in_period = filter_period(events, period, layout)
         released = Pseudonymized(in_period, tokens, layout, registered_only=True, counts=due)
-        saved = write_released(released.strictly(), f"{draft.path}/dataset", self.file_format)
+        dataset = released.strictly()
+        if self.release.rows_due() <= SMALL_DATASET_ROWS:
+            dataset = gathered(dataset)
+        saved = write_released(dataset, f"{draft.path}/dataset", self.file_format)
 
         written = checkpoint(saved.groupBy(*layout.entities).count())
         require_clean(

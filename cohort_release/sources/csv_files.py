@@ -7,12 +7,13 @@ from pyspark.sql.types import StructType
 from cohort_release.errors import MalformedFileError
 from cohort_release.functions.csv_text import has_unclosed_quote, split_cells
 from cohort_release.model import CARE_LOG, EVENT_COLUMNS, EventLayout
-from cohort_release.operators.exports import bind_cells, widen_extras, with_header
+from cohort_release.operators.exports import bind_cells, split_exports, widen_extras, with_header
 from cohort_release.operators.joins import join_lookup
 from cohort_release.operators.validation import require_event_columns
 from cohort_release.session import checkpoint
 from cohort_release.sources.csv_records import read_lines, read_records
 from cohort_release.sources.files import Location
+from cohort_release.sources.whole_files import read_whole_files
 
 # RFC 4180 with a header: a quote is escaped by doubling it, and spaces belong to the cell.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -24,6 +25,8 @@ SHARED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 INPUT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 # Most readers give a file whose cells may span lines to a single task, so no file may grow without bound.
 RECORDS_PER_FILE = 2_000_000
+# Up to this size, a log is cheapest to read as whole files.
+SMALL_LOG_BYTES = 64 * 1024**2
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -39,11 +42,13 @@ def scan_events_csv(spark: SparkSession, path: str, multi_line: bool | None = No
     unclosed quote or a record with surplus cells fails the read.
 
     ``multi_line`` says whether quoted cells may hold line breaks, which makes reading several times as
-    costly. Left out, a pass over the lines finds out.
+    costly. Left out, a small log is read whole, where it makes no difference, and a large one is probed.
     """
     table = read_csv(spark, path)
     require_event_columns(table)
     if multi_line is None:
+        if Location(spark, path).size() <= SMALL_LOG_BYTES:
+            return _scan_whole_files(spark, path)
         multi_line = not read_lines(spark, path).where(_is_no_record(F.col("line"), table.schema)).isEmpty()
     return _scan_records(spark, path) if multi_line else _scan_lines(spark, path, table.schema)
 
@@ -52,16 +57,26 @@ def _is_no_record(line: Column, schema: StructType) -> Column:
     return has_unclosed_quote(line) | (F.size(split_cells(line)) > len(schema))
 
 
+def _checked_data(rows: DataFrame, is_data: Column, path: str) -> DataFrame:
+    """The cells of the data records in the output of ``bind_cells``. Fails unless all records are sound."""
+    rows = checkpoint(rows)
+    if not rows.where(~F.col("header_ok") | ~F.col("record_ok")).isEmpty():
+        raise MalformedFileError(f"a file in {path} lacks a required column, or has an unclosed quote or surplus cells")
+    return rows.where(is_data).select(*EVENT_COLUMNS, "extras")
+
+
+def _scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    rows = split_exports(read_whole_files(spark, path))
+    return widen_extras(_checked_data(rows, F.col("record_no") > 0, path))
+
+
 def _scan_records(spark: SparkSession, path: str) -> DataFrame:
     records = read_records(spark, path)
     first_records = records.groupBy("file").agg(F.min(F.struct("block", "place", "record")).alias("first"))
     headers = with_header(first_records, F.col("first.record"))
     headers = checkpoint(headers.select("file", "header", F.col("first.place").alias("header_place")))
-    is_data = (F.col("place") != F.col("header_place")).alias("is_data")
-    rows = checkpoint(bind_cells(join_lookup(records, headers, "file").select("record", "header", is_data)))
-    if not rows.where(~F.col("header_ok") | ~F.col("record_ok")).isEmpty():
-        raise MalformedFileError(f"a file in {path} lacks a required column or has a record with surplus cells")
-    return widen_extras(rows.where("is_data").select(*EVENT_COLUMNS, "extras"))
+    rows = bind_cells(join_lookup(records, headers, "file").drop("file", "block"))
+    return widen_extras(_checked_data(rows, F.col("place") != F.col("header_place"), path), headers)
 
 
 def _scan_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

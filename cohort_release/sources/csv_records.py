@@ -2,8 +2,8 @@
 
 Spark's multi-line mode gives each file to a single task, and lets an unclosed quote swallow the rest of
 it. Here the files are read as lines, block by block. What a task cannot see is whether its block starts
-inside a quoted cell. So a first pass works out how each block would end in either case, and those
-outcomes, one row per block, are chained to give the true starts. The second pass then joins up the lines.
+inside a quoted cell, so it traces its lines for both cases. The outcomes of the blocks, one row each, are
+then chained to tell which case is the true one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -18,7 +18,10 @@ _BLOCK = ("file", "block")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` up to a line feed, with its ``file``, its ``block``, and a ``place`` that orders the block."""
+    """Each ``line`` up to a line feed, with its ``file``, its ``block``, and a ``place`` that orders the block.
+
+    Where Spark cuts the blocks depends on the number of executors, so two reads need not agree on them.
+    """
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -32,82 +35,79 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Fails if a file ends inside a quoted cell.
     """
+    lines = checkpoint(_trace_both_cases(read_lines(spark, path)))
+    blocks = checkpoint(_chain_blocks(lines.where("ends_block")))
+    if not blocks.where("ends_file AND ends_inside").isEmpty():
+        raise MalformedFileError(f"a file in {path} has an unclosed quote")
+
+    true_case = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    lines = join_lookup(lines, blocks.select(*_BLOCK, "starts_inside"), _BLOCK)
+    lines = lines.select(*_BLOCK, "place", "line", true_case.alias("state"))
+    is_part = F.col("state.starts_inside") | F.col("state.ends_inside")
+    records = lines.where(~is_part).drop("state").unionByName(_join_up(lines.where(is_part)))
+
     line = F.col("line")
-    # Whether the line ends inside a quoted cell, if it starts outside one and if it starts inside one.
-    outcomes = {
-        "from_outside": has_unclosed_quote(line),
-        "from_inside": ~line.contains('"') | has_unclosed_quote(F.concat(F.lit('"'), line)),
-    }
-    lines = read_lines(spark, path).withColumns(outcomes)
-    blocks = checkpoint(_chain_blocks(lines))
-    if not blocks.where("is_last AND ends_inside").isEmpty():
-        raise MalformedFileError(f"a file in {path} ends inside a quoted cell")
-
-    traced = checkpoint(_trace_lines(join_lookup(lines, blocks.select(*_BLOCK, "starts_inside"), _BLOCK)))
-    single = traced.where("is_whole").select(*_BLOCK, "place", line)
-    records = single.unionByName(_join_up(traced.where("NOT is_whole")))
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return records.withColumn("record", without_return).drop("line").where(F.col("record") != "")
 
 
-def _ends_inside(in_order: WindowSpec, starts_inside: Column) -> Column:
+def _in_block() -> WindowSpec:
+    return Window.partitionBy(*_BLOCK).orderBy("place")
+
+
+def _in_file() -> WindowSpec:
+    return Window.partitionBy("file").orderBy("block")
+
+
+def _ends_inside(from_outside: Column, from_inside: Column, in_order: WindowSpec, starts_inside: bool) -> Column:
     """Whether a run of lines, or of blocks, is inside a quoted cell after the current one.
 
-    Each either keeps the state, flips it, or settles it whatever it was. So the state is the one that was
+    The first two arguments say that for each one alone, if it is entered from outside or inside such a cell.
+    Each thus keeps the state, flips it, or settles it whatever it was. So the state is the one that was
     last settled, flipped as often as has happened since.
     """
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     flipped = F.sum((from_outside & ~from_inside).cast("int")).over(so_far) % 2 == 1
     settled = F.when(from_outside == from_inside, from_outside != flipped)
-    return F.coalesce(F.last(settled, ignorenulls=True).over(so_far), starts_inside) != flipped
+    return F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(starts_inside)) != flipped
 
 
-def _chain_blocks(lines: DataFrame) -> DataFrame:
-    """Per block: ``starts_inside`` and ``ends_inside`` a quoted cell, and ``is_last`` in its file."""
-    keeps_state = ~F.col("from_outside") & F.col("from_inside")
-    # Nearly all lines keep the state, and are pooled into one row per block before the shuffle.
-    changes = lines.drop("line").withColumn("place", F.when(keeps_state, -1).otherwise(F.col("place"))).distinct()
-    in_block, in_file = Window.partitionBy(*_BLOCK).orderBy("place"), Window.partitionBy("file").orderBy("block")
+def _trace_both_cases(lines: DataFrame) -> DataFrame:
+    """Add each line's state, ``starts_inside`` and ``ends_inside``, for either way in which its block can start."""
+    line, cases = F.col("line"), {"if_outside": False, "if_inside": True}
     outcomes = {
-        "from_outside": _ends_inside(in_block, F.lit(False)),
-        "from_inside": _ends_inside(in_block, F.lit(True)),
+        "from_outside": has_unclosed_quote(line),
+        "from_inside": ~line.contains('"') | has_unclosed_quote(F.concat(F.lit('"'), line)),
     }
-    return (
-        changes.withColumns(outcomes)
-        .groupBy(*_BLOCK)
-        .agg(*(F.max_by(name, "place").alias(name) for name in outcomes))
-        .withColumn("ends_inside", _ends_inside(in_file, F.lit(False)))
-        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
-        .withColumn("is_last", F.lead("block").over(in_file).isNull())
-    )
+    ends = {case: _ends_inside(*map(F.col, outcomes), _in_block(), start) for case, start in cases.items()}
+
+    def state(case: str) -> Column:
+        before = F.lag(case, default=cases[case]).over(_in_block())
+        return F.struct(before.alias("starts_inside"), F.col(case).alias("ends_inside")).alias(case)
 
+    ends_block = F.lead("place").over(_in_block()).isNull().alias("ends_block")
+    return lines.withColumns(outcomes).withColumns(ends).select(*lines.columns, *map(state, cases), ends_block)
 
-def _trace_lines(lines: DataFrame) -> DataFrame:
-    """Per line, whether it ``is_whole`` as a record, and the ``start`` of its record if that is in its block."""
-    in_block, block_starts_inside = Window.partitionBy(*_BLOCK).orderBy("place"), F.col("starts_inside")
-    begins_record = ~F.coalesce(F.lag("ends_inside").over(in_block), block_starts_inside)
-    own_start = F.when(F.col("begins_record"), F.struct("block", "place"))
+
+def _chain_blocks(last_lines: DataFrame) -> DataFrame:
+    """Per block, whether it truly ``starts_inside`` and ``ends_inside`` a quoted cell, and ``ends_file``."""
+    ends_inside = _ends_inside(F.col("if_outside.ends_inside"), F.col("if_inside.ends_inside"), _in_file(), False)
     return (
-        lines.withColumn("ends_inside", _ends_inside(in_block, block_starts_inside))
-        .withColumn("begins_record", begins_record)
-        .select(
-            *_BLOCK,
-            "place",
-            "line",
-            (F.col("begins_record") & ~F.col("ends_inside")).alias("is_whole"),
-            F.last(own_start, ignorenulls=True).over(in_block).alias("start"),
-        )
+        last_lines.select(*_BLOCK, ends_inside.alias("ends_inside"))
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(_in_file()))
+        .withColumn("ends_file", F.lead("block").over(_in_file()).isNull())
     )
 
 
 def _join_up(parts: DataFrame) -> DataFrame:
     """One row for the lines of each record that has several. Those that open a block continue an earlier one."""
-    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    own_start = F.when(~F.col("state.starts_inside"), F.struct("block", "place"))
+    parts = checkpoint(parts.withColumn("start", F.last(own_start, ignorenulls=True).over(_in_block())))
+    earlier_blocks = _in_file().rowsBetween(Window.unboundedPreceding, -1)
     last_starts = parts.groupBy(*_BLOCK).agg(F.max("start").alias("last_start"))
-    carried = checkpoint(last_starts.select(*_BLOCK, F.max("last_start").over(earlier_blocks).alias("carried")))
-    return (
-        join_lookup(parts, carried, _BLOCK)
+    carried = last_starts.select(*_BLOCK, F.max("last_start").over(earlier_blocks).alias("carried"))
+    return checkpoint(
+        join_lookup(parts, checkpoint(carried), _BLOCK)
         .groupBy("file", F.coalesce("start", "carried").alias("start"))
         .agg(F.sort_array(F.collect_list(F.struct("block", "place", "line"))).alias("parts"))
         .select("file", "start.*", F.array_join("parts.line", "\n").alias("line"))

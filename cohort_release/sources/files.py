@@ -41,6 +41,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._handle)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._handle).getLength()
+
     def require(self) -> Location:
         if not self.exists():
             raise FileNotFoundError(self.path)
@@ -102,6 +106,11 @@ class Location:
         self._is_own = False
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """For the few rows that a filter leaves of a large table: shuffled, so that not every task writes a tiny file."""
+    return rows.hint("rebalance")
+
+
 def write_table(rows: DataFrame, path: str, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Save a new Parquet table, whole or not at all, and return it as read back.
 

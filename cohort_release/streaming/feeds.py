@@ -11,6 +11,7 @@ from cohort_release.operators.pseudonyms import Pseudonymized, entity_tokens, st
 from cohort_release.operators.selection import Units, unit_table
 from cohort_release.plans.registries import StoredRegistry
 from cohort_release.session import checkpoint
+from cohort_release.sources.files import gathered
 from cohort_release.sources.store import BatchStore
 from cohort_release.streaming.runner import start
 
@@ -27,7 +28,7 @@ class Feed:
     def append(self, batch: str, shared: DataFrame, held_back: DataFrame | None = None) -> None:
         """Each side takes a batch once, so the replay after a stop between the two completes the other."""
         if held_back is not None:
-            self._quarantine.commit(batch, rows=held_back)
+            self._quarantine.commit(batch, rows=gathered(held_back))
         self._shared.commit(batch, rows=shared)
 
     def shared_rows(self) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohort_release.operators.validation import invalid_rows, require_event_columns, type_events
 from cohort_release.plans.ingest import load_exports
+from cohort_release.sources.files import gathered
 from cohort_release.sources.store import BatchStore
 from cohort_release.streaming.runner import start
 
@@ -26,6 +27,6 @@ def validate_arriving_rows(raw: DataFrame, folder: str, every: str | None = None
     store = event_store(raw.sparkSession, folder)
 
     def save(rows: DataFrame, batch: str) -> None:
-        store.commit(batch, events=type_events(rows), quarantine=invalid_rows(rows))
+        store.commit(batch, events=type_events(rows), quarantine=gathered(invalid_rows(rows)))
 
     return start(raw, folder, save, every)

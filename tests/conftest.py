@@ -4,6 +4,8 @@ import pytest
 
 from cohort_release import session_builder
 from cohort_release.operators import allocation, draw, joins
+from cohort_release.plans import wave
+from cohort_release.sources import csv_files
 from tests.support.odd_tables import write_odd_tables
 from tests.support.tables import Platform
 
@@ -39,9 +41,12 @@ def odd(tmp_path_factory) -> Platform:
 def as_if_huge(monkeypatch):
     """Shrink the size limits, so that small data takes the routes meant for a large cluster."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ONE_TASK_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     monkeypatch.setattr(draw, "SLICE_ROWS", 3)
     monkeypatch.setattr(allocation, "TOP_K_DRAWS", 0)
+    monkeypatch.setattr(wave, "SMALL_DATASET_ROWS", -1)
+    monkeypatch.setattr(csv_files, "SMALL_LOG_BYTES", -1)
 
 
 @pytest.fixture(params=["as_is", "as_if_huge"])

@@ -64,10 +64,10 @@ def test_a_folder_of_exports_is_accepted_file_by_file(spark, tmp_path, extract):
         (HEADER + LINES[0].replace("2020-01-01", "2"), "column professional_cohort"),
         (HEADER + LINES[0] + LINES[1].replace("T09:45:01", ""), "column ts"),
         (HEADER + LINES[0] + LINES[1].replace('"', ""), "surplus cells"),
-        (HEADER + LINES[0] + LINES[1].replace('1"', "1"), "ends inside a quoted cell"),
+        (HEADER + LINES[0] + LINES[1].replace('1"', "1"), "unclosed quote"),
     ],
 )
-def test_an_invalid_log_is_refused_before_anything_is_written(tmp_path, extract, capsys, text, complaint):
+def test_an_invalid_log_is_refused_before_anything_is_written(tmp_path, extract, any_size, capsys, text, complaint):
     if text is not None:
         (tmp_path / "bad.csv").write_text(text)
     assert extract("bad.csv", "out") == 1

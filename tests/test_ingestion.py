@@ -97,7 +97,7 @@ def test_records_are_joined_up_across_blocks(spark, tmp_path, tiny_blocks):
     assert {name: [row.record for row in rows if row.file.endswith(f"/{name}")] for name in expected} == expected
 
 
-def test_line_breaks_in_a_log_are_noticed_without_being_announced(spark, tmp_path, tiny_blocks):
+def test_line_breaks_in_a_log_are_noticed_without_being_announced(spark, tmp_path, any_size, tiny_blocks):
     notes = [f'line\r\n\n"{n}",' * (n % 4) for n in range(30)]
     with open(tmp_path / "log.csv", "w", newline="") as file:
         rows = [["org", "007", "2020-01-01", "2023-01-05T09:45:43", "", note] for note in notes]

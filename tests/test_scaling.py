@@ -63,6 +63,13 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark, no_help_from_spar
     assert "SortMergeJoin Inner" in plan_of(joins.join_lookup(rows, wide, "id"), capsys)
 
 
+def test_a_table_that_is_small_only_while_compressed_is_not_broadcast(spark, monkeypatch, tmp_path, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000_000)
+    spark.range(20_000).withColumn("text", F.repeat(F.lit("x"), 500)).write.parquet(f"{tmp_path}/table")
+    joined = joins.join_lookup(spark.range(10), spark.read.parquet(f"{tmp_path}/table"), "id", "left")
+    assert "Broadcast" not in plan_of(joined, capsys)
+
+
 def test_the_log_is_shuffled_once_for_both_ids_of_a_large_registry(spark, odd, as_if_huge, no_help_from_spark, capsys):
     tables = Tables(spark, odd.folder)
     released = Pseudonymized(tables.read("care_events"), tables.read("id_registry")).releasable()
