@@ -15,6 +15,10 @@ from cohort_release.plans.from_files import INPUT_FORMATS, extract_from_files, r
 from cohort_release.plans.wave import FILE_FORMATS
 from cohort_release.session import session_builder
 from cohort_release.sources.files import write_table
+from cohort_release.sources.settings import read_settings
+
+# The options of the command "run", each with the job parameters that it can fill.
+_JOB_OPTIONS = {"output": ["output_dir"], "settings": ["settings", "period"], "seed": ["seed"]}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -49,6 +53,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the command 'jobs'")
     run.add_argument("data_dir", help="the folder with the Parquet tables")
     run.add_argument("--output", help="the folder for what the job saves, if it saves anything")
+    run.add_argument("--settings", help="a wave's JSON settings, to replace the job's default budget or period")
+    run.add_argument("--seed", type=int, help="the seed of the job's draw")
     run.add_argument("--result", help="save the job's result as a Parquet table instead of showing its first rows")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
@@ -74,23 +80,32 @@ def _extract(arguments: argparse.Namespace) -> None:
         secret=arguments.secret_file.read_text().strip() if arguments.secret_file else None,
         file_format=arguments.output_format,
     )
-    comparison = release.comparison
+    _print_comparison(release.comparison)
+    print(f"\nShare only {release.shared.path}; {release.private.path} holds original ids.")
+
+
+def _print_comparison(comparison: dict) -> None:
     lines = {"mean": [comparison[name] for name in ("original_mean", "sampled_mean", "difference")]}
     for decile in comparison["deciles"]:
         lines[f"percentile {decile['percentile']}"] = [decile[name] for name in ("full_data", "sampled", "difference")]
     print(f"{'history length':<16}{'input':>12}{'extract':>12}{'difference':>12}")
     for label, values in lines.items():
         print(f"{label:<16}" + "".join(f"{'-':>12}" if value is None else f"{value:>12.2f}" for value in values))
-    print(f"\nShare only {release.shared.path}; {release.private.path} holds original ids.")
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    job, options = JOBS[arguments.job], {}
-    if arguments.output:
-        if "output_dir" not in inspect.signature(job).parameters:
-            raise ValueError(f"{arguments.job} saves nothing of its own; use --result to keep its result")
-        options["output_dir"] = arguments.output
-    result: DataFrame = job(_session(), arguments.data_dir, **options)
+    job = JOBS[arguments.job]
+    parameters = inspect.signature(job).parameters
+    for option, names in _JOB_OPTIONS.items():
+        if getattr(arguments, option) is not None and not any(name in parameters for name in names):
+            raise ValueError(f"{arguments.job} has no use for --{option}")
+    spark = _session()
+    given = {"output_dir": arguments.output, "seed": arguments.seed}
+    if arguments.settings:
+        settings = read_settings(spark, arguments.settings)
+        given |= {"settings": settings, "period": settings.period}
+    options = {name: value for name, value in given.items() if name in parameters and value is not None}
+    result: DataFrame = job(spark, arguments.data_dir, **options)
     if arguments.result:
         write_table(result, arguments.result)
     else:

@@ -23,6 +23,11 @@ def key_fraction(key: Column) -> Column:
     return F.conv(F.substring(key, 1, _FRACTION_DIGITS), 16, 10).cast("double") / 16**_FRACTION_DIGITS
 
 
+def quick_fraction(seed: int, column: str) -> Column:
+    """A uniform number from 0 up to 1 per seed and value, from a hash that is cheap enough for every event."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(str(seed)), column), 11) / 2**53
+
+
 def keyed_token(secret: str, entity: Column, original_id: Column) -> Column:
     """The SHA-256 of ``token|secret|entity|id`` in the shape of a version-4 UUID.
 

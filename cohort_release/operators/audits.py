@@ -17,9 +17,9 @@ from cohort_release.session import checkpoint, side_by_side
 def require_clean(audits: Mapping[str, DataFrame]) -> None:
     """Run the named audits and fail if any finds a row. Only counts are reported."""
     spark = next(iter(audits.values())).sparkSession
-    counts = side_by_side(spark, [rows.count for rows in audits.values()])
-    if findings := {name: count for name, count in zip(audits, counts) if count}:
-        raise AuditError(findings)
+    passed = side_by_side(spark, [rows.isEmpty for rows in audits.values()])
+    if not all(passed):
+        raise AuditError({name: audits[name].count() for name, is_clean in zip(audits, passed) if not is_clean})
 
 
 def audit_budget(budgets: DataFrame, quotas: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
@@ -116,9 +116,10 @@ def audit_id_leaks(
     released: DataFrame, originals: DataFrame, layout: EventLayout = CARE_LOG, by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``leaked_ids`` of each release, with the ``row_count`` that holds them."""
-    leaks = checkpoint(leaked_ids(released, originals, layout))
-    cells = join_lookup(_id_cells(released, layout, by), leaks, leaks.columns, "left_semi")
-    return cells.groupBy(*by, *leaks.columns).agg(F.count("*").alias("row_count"))
+    counts = checkpoint(released.groupBy(*by, *layout.entities).count())
+    leaks = checkpoint(leaked_ids(counts, originals.select(*layout.entities).distinct(), layout))
+    cells = join_lookup(_id_cells(counts, layout, [*by, "count"]), leaks, leaks.columns, "left_semi")
+    return cells.groupBy(*by, *leaks.columns).agg(F.sum("count").alias("row_count"))
 
 
 def _id_cells(rows: DataFrame, layout: EventLayout, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,0 +1,34 @@
+"""A Bloom filter that keeps rows without a partner out of a shuffle join.
+
+A roster of millions is too large to broadcast, yet matches a small part of the log. Its filter is not: it
+is a table of 64-bit words, in one of which each key sets a few bits. A row whose bits are not all set has
+no partner. The few that pass by chance are dropped by the join itself.
+"""
+
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The most words in a filter, which keeps its broadcast at about 40 MB.
+MAX_WORDS = 2**20
+# At the first density about 1% of the other keys pass, at the second 15%. Beyond it no filter is made.
+_KEYS_PER_WORD = 5
+_MOST_KEYS_PER_WORD = 16
+_BITS_PER_KEY = 3
+
+
+def drop_unmatched(rows: DataFrame, table: DataFrame, table_rows: int, key_hash: Column) -> DataFrame:
+    """All rows whose ``key_hash`` occurs in the table, and some others; all rows if the table is too large."""
+    if table_rows > MAX_WORDS * _MOST_KEYS_PER_WORD:
+        return rows
+    words = min(MAX_WORDS, math.ceil((table_rows + 1) / _KEYS_PER_WORD))
+    # Six bits of the hash pick each of the key's bits, and the rest pick its word.
+    bits = [F.expr(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))") for n in range(_BITS_PER_KEY)]
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    word = F.pmod(F.shiftright("_hash", 6 * _BITS_PER_KEY), F.lit(words))
+
+    bloom = table.select(key_hash.alias("_hash")).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.withColumn("_hash", key_hash).join(F.broadcast(bloom), may_match).drop("_hash", "_word", "_bits")

@@ -77,11 +77,10 @@ def _events_in_any_view(events: DataFrame, member_views: DataFrame, registry: Da
         F.max("run_date").alias("run_date"),
     )
     tokens = entity_tokens(registry, PROFESSIONAL).toDF("professional_id", "token")
-    return (
-        join_lookup(events, checkpoint(widest.join(tokens, "professional_id", "left")), "professional_id")
-        .where(_in_view())
-        .select("professional_id", "ts", "token", _labels(), "loaded_on")
-    )
+    bounds = Lookup(checkpoint(widest.join(tokens, "professional_id", "left")), "professional_id")
+    logged = bounds.join(events).where(_in_view()).select("professional_id", "ts", "token", _labels(), "loaded_on")
+    # The rows are read several times. Scanning the log again is cheaper than storing them; shuffling it is not.
+    return logged if bounds.is_small else checkpoint(logged)
 
 
 def _expected_rows(members: DataFrame, member_views: DataFrame, logged: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_release.functions.hashing import draw_key, key_fraction
+from cohort_release.functions.hashing import draw_key, key_fraction, quick_fraction
 from cohort_release.model import CARE_LOG, Budget, EventLayout
 from cohort_release.operators.allocation import allocate_budget
 from cohort_release.operators.audits import audit_draw_counts, require_clean
@@ -90,7 +90,7 @@ def is_drawn_with_probability(probability: float, seed: int, layout: EventLayout
     """Whether the row's unit is in an independent draw. All rows of a unit agree, without a join."""
     if not 0 <= probability <= 1:
         raise ValueError(f"a probability lies from 0 to 1, got {probability}")
-    return key_fraction(draw_key(F.lit(seed), [layout.unit])) < probability
+    return quick_fraction(seed, layout.unit) < probability
 
 
 def _smallest_keys(

@@ -1,7 +1,8 @@
 """Original ids inside the free-text column ``detail``, which pseudonymization passes on unchanged.
 
 A word leaks if it equals an original id, ignoring the case of A to Z. ``ids`` is a table of ``entity``
-and ``original_id``. It is as large as the population, so words meet it in a join, each word once.
+and ``original_id``. It is as large as the population, so words meet it in a join, each word once. Most
+texts come from templates, and each is examined once however many rows repeat it.
 """
 
 from collections.abc import Sequence
@@ -18,48 +19,61 @@ MASK = "[id]"
 
 def free_text_leaks(rows: DataFrame, ids: DataFrame, by: Sequence[str] = (), column: str = "detail") -> DataFrame:
     """Per ``entity`` and ``leaked_id``, its ``mentions`` and the ``row_count`` with at least one."""
-    words = F.col("words")
-    # Each row lists all its words and then its distinct words, so that one pass gives both counts.
-    listed = (
-        rows.where(F.col(column).isNotNull())
-        .withColumn("words", folded_words(F.col(column)))
-        .select(*by, F.size(words).alias("length"), words)
-        .select(*by, "length", F.posexplode(F.concat(words, F.array_distinct(words))).alias("position", "word"))
+    text, words = F.col(column), F.col("words")
+    copies = rows.where(text.isNotNull()).groupBy(*by, text).agg(F.count("*").alias("copies"))
+    texts = checkpoint(copies.select(*by, "copies", folded_words(text).alias("words")))
+    # Each text lists all its words and then its distinct words, so that one pass gives both counts.
+    listed = texts.withColumn("length", F.size(words)).select(
+        *by, "copies", "length", F.posexplode(F.concat(words, F.array_distinct(words))).alias("position", "word")
     )
     is_mention = F.col("position") < F.col("length")
     return (
-        join_lookup(listed, _leaking_words(rows, ids, column), "word")
+        join_lookup(listed, _leaking_words(texts, ids), "word")
         .groupBy(*by, "entity", F.col("word").alias("leaked_id"))
-        .agg(F.count_if(is_mention).alias("mentions"), F.count_if(~is_mention).alias("row_count"))
+        .agg(
+            F.sum(F.when(is_mention, F.col("copies"))).alias("mentions"),
+            F.sum(F.when(~is_mention, F.col("copies"))).alias("row_count"),
+        )
     )
 
 
 def mask_ids(rows: DataFrame, ids: DataFrame, column: str = "detail") -> DataFrame:
     """Replace every leaking word with ``[id]``, keep all else, and count the replacements as ``masked``."""
     text = F.col(column)
-    with_text = rows.where(text.isNotNull()).withColumn("_text_key", F.sha2(text, 256))
-    words = with_text.select("_text_key", F.explode(F.array_distinct(folded_words(text))).alias("word"))
-    leaking = join_lookup(words, _leaking_words(rows, ids, column).select("word"), "word", "left_semi")
-    # A text's set of leaking words is no larger than the text, however many rows repeat it.
-    leaks = checkpoint(leaking.groupBy("_text_key").agg(F.collect_set("word").alias("_leaks")))
+    with_text = rows.where(text.isNotNull())
+    rewrites = _rewrites(with_text.select(text.alias("text")).distinct(), ids).withColumnRenamed("text", column)
+    checked = join_lookup(with_text, rewrites, column, "left").withColumn(column, F.coalesce("rewritten", text))
+    # Most rows have no text, and go past the join.
+    both = checked.drop("rewritten").unionByName(rows.where(text.isNull()), allowMissingColumns=True)
+    return both.fillna(0, ["masked"])
+
+
+def _rewrites(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """For each distinct ``text`` that leaks, the ``rewritten`` one and the number of ``masked`` words."""
+    text = F.col("text")
+    # Words travel with a digest of their text, which may be long.
+    texts = checkpoint(texts.select(text, F.sha2(text, 256).alias("digest"), folded_words(text).alias("words")))
+    words = texts.select("digest", F.explode(F.array_distinct("words")).alias("word"))
+    leaking = join_lookup(words, _leaking_words(texts, ids).select("word"), "word", "left_semi")
+    leaks = leaking.groupBy("digest").agg(F.collect_list("word").alias("leaks"))
 
     def is_leak(piece: Column) -> Column:
-        return F.array_contains("_leaks", fold_case(piece))
+        return F.array_contains("leaks", fold_case(piece))
 
-    pieces, is_clean = words_and_gaps(text), F.col("_leaks").isNull()
-    masked_text = F.array_join(F.transform(pieces, lambda piece: F.when(is_leak(piece), MASK).otherwise(piece)), "")
-    changes = {
-        column: F.when(is_clean, text).otherwise(masked_text),
-        "masked": F.when(is_clean, 0).otherwise(F.size(F.filter(pieces, is_leak))).cast("long"),
-    }
-    checked = join_lookup(with_text, leaks, "_text_key", "left").withColumns(changes).drop("_text_key", "_leaks")
-    # Most rows have no text, and go past the join.
-    return checked.unionByName(rows.where(text.isNull()).withColumn("masked", F.lit(0)))
+    masked_pieces = F.transform("pieces", lambda piece: F.when(is_leak(piece), MASK).otherwise(piece))
+    return checkpoint(
+        texts.join(leaks, "digest")
+        .withColumn("pieces", words_and_gaps(text))
+        .select(
+            text,
+            F.array_join(masked_pieces, "").alias("rewritten"),
+            F.size(F.filter("pieces", is_leak)).cast("long").alias("masked"),
+        )
+    )
 
 
-def _leaking_words(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """The distinct pairs of ``entity`` and ``word`` that occur both as an id and in some text."""
-    texts = rows.where(F.col(column).isNotNull())
-    vocabulary = texts.select(F.explode(folded_words(F.col(column))).alias("word")).distinct()
+def _leaking_words(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The distinct pairs of ``entity`` and ``word`` that occur both as an id and among some text's ``words``."""
+    vocabulary = texts.select(F.explode("words").alias("word")).distinct()
     spellings = ids.select("entity", fold_case(F.col("original_id")).alias("word"))
     return checkpoint(spellings.join(vocabulary, "word", "left_semi").distinct())

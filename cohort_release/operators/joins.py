@@ -2,7 +2,7 @@
 
 One account or organization can hold a third of the log, while registries, rosters and exclusion lists
 grow with it. So neither a blind broadcast nor a plain shuffle join is safe. Here a table is broadcast
-only after a check of its size; a larger one is shuffled, with the hot keys of the rows salted.
+only after a check of its size. A larger one is shuffled, behind a Bloom filter and with hot keys salted.
 
 All joins are inner, left, semi or anti joins. The columns of the rows come first and keep their order.
 """
@@ -11,18 +11,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from cohort_release.operators.bloom import drop_unmatched
 from cohort_release.session import checkpoint
 
 # The largest table that is broadcast.
 BROADCAST_BYTES = 64 * 1024**2
+# Rows that take no more than this in their files are not worth filtering or searching for hot keys.
+ONE_TASK_BYTES = 8 * 1024**2
 # A key with more rows than this is hot, and is spread over one task per this many rows.
 HOT_KEY_ROWS = 1_000_000
 # Bounds the broadcast list of hot keys. Any further key holds under a 100,000th of the rows and stays unsalted.
 MAX_HOT_KEYS = 100_000
-# Rows that take no more than this in their files are not worth a search for hot keys.
-ONE_TASK_BYTES = 8 * 1024**2
 # A stream cannot be examined beforehand, so each of its keys is spread this far.
 STREAM_SALTS = 16
 
@@ -54,7 +55,8 @@ class Lookup:
         if spark_would_broadcast and estimate * _ESTIMATE_MARGIN <= BROADCAST_BYTES:
             self.is_small = True
             return
-        self.is_small = measured_bytes(table) <= BROADCAST_BYTES
+        self._table_rows, size = _measure(table)
+        self.is_small = size <= BROADCAST_BYTES
         if self.is_small:
             self._table = F.broadcast(table)
         elif spark_would_broadcast:
@@ -63,7 +65,16 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if self.is_small:
             return _join(rows, self._table, self.on, how, self._null_safe)
-        return join_salted(rows, self._table, self.on, how, self._null_safe)
+        narrowed = self.narrow(rows) if how in ("inner", "left_semi") else rows
+        return join_salted(narrowed, self._table, self.on, how, self._null_safe, probed=rows)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop, without a shuffle, rows that have no partner. Some or even all of them may stay."""
+        if self.is_small:
+            return self.join(rows, "left_semi")
+        if rows.isStreaming or _fits_one_task(rows):
+            return rows
+        return drop_unmatched(rows, self._table, self._table_rows, _key_hash(rows, self._table, self.on))
 
 
 class LookupChain:
@@ -107,15 +118,34 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner")
     return Lookup(table, on).join(rows, how)
 
 
-def join_salted(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", null_safe: bool = False) -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` over several tasks; without any, a plain join."""
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a later shuffle rows that match none of ``keys``. This only saves work and cannot stand in for a join."""
+    return rows if _fits_one_task(rows) else Lookup(keys, keys.columns).narrow(rows)
+
+
+def join_salted(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    how: str = "inner",
+    null_safe: bool = False,
+    probed: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join that spreads each hot key of ``rows`` over several tasks; without any, a plain join.
+
+    Hot keys are looked for in ``probed`` instead, if that holds all of the rows and is cheaper to read.
+    """
     keys = _names(on)
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys).distinct()
+    if how == "left_semi":
+        # The same on distinct keys, but Spark would move a semi join ahead of the filters that are joins too.
+        how = "inner"
+    key_hash = _key_hash(rows, table, keys)
     if rows.isStreaming:
         rows, table = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, table))
-    elif (hot_keys := _hot_keys(rows, keys)) is not None:
-        rows, table = (_with_salts(side, keys, hot_keys) for side in (rows, table))
+    elif (hot_keys := _hot_keys(rows if probed is None else probed, key_hash)) is not None:
+        rows, table = (_with_salts(side, key_hash, hot_keys) for side in (rows, table))
     else:
         return _join(rows, table, keys, how, null_safe)
     # The input partition also spreads identical rows, and unlike a random salt it survives a retry.
@@ -124,24 +154,8 @@ def join_salted(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner",
     return _join(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
-def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare a later shuffle the rows that match none of ``keys``, if these are few enough to broadcast.
-
-    Otherwise all rows are returned, so this only ever saves work and cannot stand in for a join.
-    """
-    if _fits_one_task(rows):
-        return rows
-    lookup = Lookup(keys, keys.columns)
-    return lookup.join(rows, "left_semi") if lookup.is_small else rows
-
-
-def measured_bytes(table: DataFrame) -> int:
-    """About the memory that the table takes as a hash table, from a pass over its actual values."""
-    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return table.agg(F.sum(size)).first()[0] or 0
+def _names(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
 
 
 def _estimated_bytes(table: DataFrame) -> int:
@@ -150,12 +164,17 @@ def _estimated_bytes(table: DataFrame) -> int:
 
 
 def _fits_one_task(rows: DataFrame) -> bool:
-    """Whether the rows are so few that no way of joining them can be slow."""
     return _estimated_bytes(rows) <= ONE_TASK_BYTES
 
 
-def _names(on: Keys) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
+def _measure(table: DataFrame) -> tuple[int, int]:
+    """The table's rows, and about the bytes that it takes as a hash table, from a pass over its actual values."""
+    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("long")
+    for field in table.schema:
+        if isinstance(field.dataType, _VARIABLE_WIDTH):
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    rows, total = table.agg(F.count("*"), F.sum(size)).first()
+    return rows, total or 0
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
@@ -165,27 +184,30 @@ def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_saf
     return rows.join(table.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
 
 
-def _key_hash(rows: DataFrame, keys: list[str]) -> Column:
-    """Null keys hash too: they match nothing, but in a left or anti join they can be the hottest.
+def _key_hash(rows: DataFrame, table: DataFrame, keys: list[str]) -> Column:
+    """A hash on which both sides agree, since each key is first widened to the type that they have in common.
 
-    Whole numbers are widened, so that both sides agree even if one holds a key as int and the other as long.
+    Null keys hash too: they match nothing, but in a left or anti join they can be the hottest.
     """
-    is_whole = {key: isinstance(rows.schema[key].dataType, IntegralType) for key in keys}
-    return F.xxhash64(*(F.col(key).cast("long") if is_whole[key] else F.col(key) for key in keys))
+
+    def widened(key: str) -> Column:
+        return F.coalesce(F.col(key), *(F.lit(None).cast(side.schema[key].dataType) for side in (rows, table)))
+
+    return F.xxhash64(*map(widened, keys))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
     """The hash of each hot key and the number of salts that it needs; ``None`` if there is no such key."""
     if _fits_one_task(rows):
         return None
     probes_per_task = min(_PROBES, HOT_KEY_ROWS)
-    probes = rows.select(*keys).sample(probes_per_task / HOT_KEY_ROWS, seed=0)
+    probes = rows.sample(probes_per_task / HOT_KEY_ROWS, seed=0)
     salts = F.ceil(F.count("*") / probes_per_task).cast("int").alias("_salts")
-    hot = probes.groupBy(_key_hash(probes, keys).alias("_hot_key")).agg(salts).where(F.col("_salts") > 1)
+    hot = probes.groupBy(key_hash.alias("_hot_key")).agg(salts).where(F.col("_salts") > 1)
     hottest = checkpoint(hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
     return None if hottest.isEmpty() else hottest
 
 
-def _with_salts(rows: DataFrame, keys: list[str], hot_keys: DataFrame) -> DataFrame:
-    marked = rows.join(F.broadcast(hot_keys), _key_hash(rows, keys) == F.col("_hot_key"), "left")
+def _with_salts(rows: DataFrame, key_hash: Column, hot_keys: DataFrame) -> DataFrame:
+    marked = rows.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
     return marked.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot_key")

@@ -1,7 +1,7 @@
 """Questions to ask before drawing: who is left, who can be reached, and at what bias."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from cohort_release.operators.allocation import allocate_budget, grant_quotas, n
 from cohort_release.operators.histories import all_present, stratum_stats
 from cohort_release.operators.joins import join_lookup
 from cohort_release.operators.timeline import Timeline
-from cohort_release.session import checkpoint
+from cohort_release.session import checkpoint, side_by_side
 
 
 def mean_length_weighted_by(weight: str) -> Column:
@@ -115,4 +115,5 @@ def compare_budgets(strata: DataFrame, budgets: Sequence[int], layout: EventLayo
             F.lit(population_mean).cast("double").alias("population_mean"),
         )
 
-    return reduce(DataFrame.union, map(outcome, budgets))
+    outcomes = side_by_side(strata.sparkSession, [partial(outcome, budget) for budget in budgets])
+    return reduce(DataFrame.union, outcomes)

@@ -147,10 +147,11 @@ def trace_tokens(
     found token reveals anything.
     """
     asked = requests.select("request_id", fold_case(F.btrim("token", F.lit(_PASTED_WHITE_SPACE))).alias("token"))
+    pooled = events.groupBy(*layout.entities).agg(F.count("*").alias("rows"), F.max(layout.time).alias("last_ts"))
     activity = (
-        stack_ids(events, layout, keep=[layout.time])
+        stack_ids(pooled, layout, keep=["rows", "last_ts"])
         .groupBy(*REGISTRY_KEYS)
-        .agg(F.count("*").alias("event_count"), F.max(layout.time).alias("last_ts"))
+        .agg(F.sum("rows").alias("event_count"), F.max("last_ts").alias("last_ts"))
     )
     owner = F.struct(*REGISTRY_KEYS, F.coalesce("event_count", F.lit(0)).alias("event_count"), "last_ts")
     answers = checkpoint(

@@ -1,13 +1,16 @@
 """Extractions from files on disk, through the command line. All ids are made up for the tests."""
 
 import json
+from datetime import date
 
 import pytest
 
 from cohort_release import Release
 from cohort_release.cli import main
 from cohort_release.jobs.catalog import JOBS
+from cohort_release.model import HISTORY_KEYS
 from cohort_release.sources.store import BatchStore
+from tests.support import brute_force
 from tests.support.tables import assert_same_rows, records
 
 HEADER = "organization_id,professional_id,professional_cohort,ts,event_type,note\n"
@@ -88,3 +91,13 @@ def test_jobs_can_be_listed_and_run(spark, odd, tmp_path, capsys):
     assert main(["run", "audit_budgets", odd.folder, "--result", f"{tmp_path}/findings"]) == 0
     assert spark.read.parquet(f"{tmp_path}/findings").count() == JOBS["audit_budgets"](spark, odd.folder).count()
     assert main(["run", "audit_budgets", odd.folder, "--output", str(tmp_path)]) == 1
+
+
+def test_a_job_takes_its_budget_period_and_seed_from_the_command_line(spark, odd, tmp_path):
+    settings = {"number_of_samples": 7, "start_period": "2023-01-01", "end_period": "2023-07-01"}
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    options = ["--settings", f"{tmp_path}/settings.json", "--seed", "0", "--result", f"{tmp_path}/roster"]
+    assert main(["run", "draw_repeatable", odd.folder, *options]) == 0
+    events = brute_force.used(odd.rows("care_events"), date(2023, 1, 1), date(2023, 7, 1))
+    roster = spark.read.parquet(f"{tmp_path}/roster").select(*HISTORY_KEYS)
+    assert_same_rows(roster, brute_force.seeded_draw(events, 7, seed=0))
