@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.functions.ticks import bounds_as_times, in_own_period, tick
-from cohort_release.model import PROFESSIONAL
-from cohort_release.operators.joins import Lookup, join_lookup, join_salted
+from cohort_release.model import PERIOD_KEYS, PROFESSIONAL
+from cohort_release.operators.joins import Lookup, join_lookup, join_salted, narrow_to
 from cohort_release.operators.pseudonyms import entity_tokens
 from cohort_release.operators.runs import latest_runs, run_members
 from cohort_release.operators.selection import exclude_units, unit_table
@@ -99,7 +99,7 @@ def _expected_rows(members: DataFrame, member_views: DataFrame, logged: DataFram
 
 def _paired_rows(members: DataFrame, logged: DataFrame, delivered: DataFrame) -> DataFrame:
     """Copies are counted on both sides before they meet, so a row that is repeated often multiplies nothing."""
-    sources = join_lookup(logged, delivered.select(*_CONTENT), _CONTENT, "left_semi").groupBy(*logged.columns).count()
+    sources = narrow_to(logged, delivered.select(*_CONTENT)).groupBy(*logged.columns).count()
     matches = join_salted(delivered, sources, _CONTENT).where(F.col("loaded_on") <= F.col("run_date"))
     # Several members can share a token, and a token's owner need not be a member of the run.
     membership = ["run_id", "professional_id"]
@@ -120,17 +120,36 @@ def study_updates(
 
     Adds ``study_id`` and ``reason``: ``newer`` than that release's period, up to the midnight of
     ``until``, or inside the period but loaded ``late``. Excluded professionals are left out.
+
+    A busy professional can be in many studies. So their studies are compared with the days on which they
+    have events, not with the events, and an event is repeated only for the studies that are due to get it.
     """
     drawn = join_lookup(rosters.select("run_id", "professional_id"), runs.select("run_id", "study_id"), "run_id")
     members = exclude_units(drawn.select("study_id", "professional_id").distinct(), exclusions)
-    subscriptions = checkpoint(join_lookup(members, latest_runs(runs).drop("run_id"), "study_id"))
-    time, (start, end) = F.col("ts"), bounds_as_times()
-    reason = F.when(time > end, "newer").when(F.col("loaded_on") > F.col("run_date"), "late")
-    return (
-        join_lookup(events.where(time <= F.lit(until).cast("timestamp_ntz")), subscriptions, "professional_id")
-        .where((time >= start) & reason.isNotNull())
-        .select("study_id", reason.alias("reason"), *events.columns)
+    last_views = latest_runs(runs).select("study_id", *bounds_as_times(), "run_date")
+    subscriptions = checkpoint(join_lookup(members, last_views, "study_id"))
+
+    earliest = [F.min(bound).alias(bound) for bound in (*PERIOD_KEYS, "run_date")]
+    current = events.where(F.col("ts") <= F.lit(until).cast("timestamp_ntz"))
+    candidates = checkpoint(
+        join_lookup(current, subscriptions.groupBy("professional_id").agg(*earliest), "professional_id")
+        .where(_update_reason().isNotNull())
+        .select(*events.columns, tick(F.col("ts")).alias("tick"))
+    )
+    day = ["professional_id", "tick", "loaded_on"]
+    due = checkpoint(
+        join_lookup(candidates.groupBy(*day).agg(F.min("ts").alias("ts")), subscriptions, "professional_id")
+        .select(*day, "study_id", _update_reason().alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
+    return Lookup(due, day, null_safe=True).join(candidates).select("study_id", "reason", *events.columns)
+
+
+def _update_reason() -> Column:
+    """Why a release with the row's bounds lacks the row's event; null if the event is not due."""
+    time = F.col("ts")
+    reason = F.when(time > F.col("end_period"), "newer").when(F.col("loaded_on") > F.col("run_date"), "late")
+    return F.when(time >= F.col("start_period"), reason)
 
 
 def withdrawn_ids(exclusions: DataFrame, registry: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from cohort_release.operators.validation import first_failing_column
 
 # More distinct extra column names than this make no usable table; they point to files without a header.
 MAX_EXTRA_COLUMNS = 1000
+# This many successive records of a file go to one task. Ordinary files thus stay whole, and compress well.
+RECORDS_TOGETHER = 5000
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def split_exports(files: DataFrame) -> DataFrame:
         .where(F.col("record_no").isNotNull())
         .withColumn("record_no", F.col("record_no").cast("long"))
     )
-    return bind_cells(records.repartition("file_id", "record_no"))
+    return bind_cells(records.repartition("file_id", F.floor(F.col("record_no") / RECORDS_TOGETHER)))
 
 
 def with_header(files: DataFrame, first_record: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohort_release.functions.cells import cohort_year
 from cohort_release.model import HISTORY_KEYS, STRATUM_KEYS
 from cohort_release.operators.histories import all_present
-from cohort_release.operators.joins import Lookup, join_lookup, join_salted
+from cohort_release.operators.joins import Lookup, join_lookup, join_salted, narrow_to
 from cohort_release.session import checkpoint, checkpoint_all
 
 # The time leads, as it makes sorting cheapest.
@@ -87,7 +87,7 @@ def moment_suspects(deliveries: DataFrame, events: DataFrame, by: Sequence[str])
     # Its least and greatest holder tell whether a moment is unique, however many holders there are.
     only_holder = F.when(F.min(professional) == F.max(professional), F.min(professional))
     holders = (
-        join_lookup(logged, delivered.select(*_MOMENT), _MOMENT, "left_semi")
+        narrow_to(logged, delivered.select(*_MOMENT))
         .groupBy(*_MOMENT)
         .agg(only_holder.alias("suspect"), F.lit(True).alias("matched"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohort_release.jobs import eligibility, strata
 from cohort_release.operators import bloom, joins
 from cohort_release.operators.components import connected_components
+from cohort_release.operators.deliveries import study_updates
 from cohort_release.operators.draw import draw_roster
 from cohort_release.operators.histories import history_length
 from cohort_release.operators.ordering import running_totals
@@ -97,6 +98,24 @@ def test_open_ended_periods_cost_no_more_than_short_ones(spark):
     assert_same_rows(timeline.by_period(spells), [("p", *period, 3) for period in bounds[:2]])
 
 
+def test_updates_do_not_pair_every_row_of_a_busy_professional_with_every_study(spark):
+    # Made up so that all pairs would be ten billion, of which only those of one study are due.
+    rows, studies = 500_000, 20_000
+    events = spark.range(rows).selectExpr(
+        "'busy' AS professional_id", "TIMESTAMP_NTZ '2023-06-01 12:00' AS ts", "DATE '2023-06-02' AS loaded_on"
+    )
+    runs = spark.range(studies).selectExpr(
+        "id AS run_id",
+        "id AS study_id",
+        "DATE '2024-02-01' AS run_date",
+        "DATE '2022-01-01' AS start_period",
+        "if(id = 7, DATE '2023-01-01', DATE '2024-01-01') AS end_period",
+    )
+    rosters = runs.selectExpr("run_id", "'busy' AS professional_id")
+    updates = study_updates(events, runs, rosters, rosters.limit(0), date(2024, 7, 1))
+    assert_same_rows(updates.groupBy("study_id", "reason").count(), [(7, "newer", rows)])
+
+
 def test_running_totals_cross_partition_bounds(spark, no_help_from_spark):
     totals = running_totals(spark.range(1000), [F.desc("id")], {"place": F.lit(1), "total": F.col("id")})
     assert_same_rows(totals, [(n, 1000 - n, sum(range(n, 1000))) for n in range(1000)])
