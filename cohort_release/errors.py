@@ -1,4 +1,4 @@
-"""Errors raised by the library. No message ever contains an original id."""
+"""Errors raised by the library. Messages name columns, paths and counts, never the content of a data cell."""
 
 from collections.abc import Iterable, Mapping
 

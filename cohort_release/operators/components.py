@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.operators.joins import join_lookup
-from cohort_release.session import checkpoint
+from cohort_release.session import checkpoint, output_folder
+from cohort_release.sources.store import BatchStore
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Reduce edges ``(high, low)``, with ``high > low``, to one from each node to its component's least."""
-    edges = checkpoint(edges.distinct())
+    steps = BatchStore(edges.sparkSession, output_folder(edges.sparkSession, None, "edges"))
     while True:
+        # Unlike a checkpoint, a written table also resets Spark's size estimate, which every step would square.
+        steps.commit(edges=edges.distinct())
+        steps.discard_own_earlier_batches()
+        edges = steps.latest("edges")
         nodes = checkpoint(_neighbourhoods(edges))
         # In a forest of stars every node is either a centre, or a leaf with one edge.
         if nodes.where((F.col("least") != F.col("node")) & (F.col("degree") > 1)).isEmpty():
@@ -68,5 +73,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    attached = join_lookup(edges, least, "high").select(moved.alias("high"), F.col("least").alias("low"))
-    return checkpoint(attached.distinct())
+    return join_lookup(edges, least, "high").select(moved.alias("high"), F.col("least").alias("low"))

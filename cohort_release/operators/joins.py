@@ -7,6 +7,7 @@ only after a check of its size. A larger one is shuffled, behind a Bloom filter
 All joins are inner, left, semi or anti joins. The columns of the rows come first and keep their order.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -158,9 +159,14 @@ def _names(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def _estimated_bytes(table: DataFrame) -> float:
     """The optimizer's estimate, which it derives from file sizes without reading a row."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    statistics = table._jdf.queryExecution().optimizedPlan().stats()
+    try:
+        return statistics.sizeInBytes()
+    except ValueError:
+        # Every join multiplies the estimate, until it has more digits than Python converts.
+        return math.inf
 
 
 def _fits_one_task(rows: DataFrame) -> bool:

@@ -64,8 +64,8 @@ def run_studies(
 
 
 def _activity(spells: DataFrame, period: Period) -> DataFrame:
-    period_rows = rows_in_period(F.lit(period.start), F.lit(period.end))
-    return spells.select(*CARE_LOG.activity_keys, period_rows.alias("period_rows"))
+    start, end = (F.lit(day.isoformat()).cast("date") for day in (period.start, period.end))
+    return spells.select(*CARE_LOG.activity_keys, rows_in_period(start, end).alias("period_rows"))
 
 
 def _shortlists(events: DataFrame, waves: list[Wave]) -> dict[str, DataFrame]:

@@ -42,12 +42,13 @@ def scan_events_csv(spark: SparkSession, path: str, multi_line: bool | None = No
     unclosed quote or a record with surplus cells fails the read.
 
     ``multi_line`` says whether quoted cells may hold line breaks, which makes reading several times as
-    costly. Left out, a small log is read whole, where it makes no difference, and a large one is probed.
+    costly. Left out, a small uncompressed log is read whole, where it makes no difference; any other is probed.
     """
     table = read_csv(spark, path)
     require_event_columns(table)
     if multi_line is None:
-        if Location(spark, path).size() <= SMALL_LOG_BYTES:
+        is_plain_text = all(name.endswith(".csv") for name in table.inputFiles())
+        if is_plain_text and Location(spark, path).size() <= SMALL_LOG_BYTES:
             return _scan_whole_files(spark, path)
         multi_line = not read_lines(spark, path).where(_is_no_record(F.col("line"), table.schema)).isEmpty()
     return _scan_records(spark, path) if multi_line else _scan_lines(spark, path, table.schema)

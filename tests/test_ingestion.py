@@ -1,6 +1,7 @@
 """Reading, checking and loading text. All exports are made up, and many deliberately corrupted, for the tests."""
 
 import csv
+import gzip
 import io
 import random
 from datetime import datetime
@@ -105,6 +106,14 @@ def test_line_breaks_in_a_log_are_noticed_without_being_announced(spark, tmp_pat
     assert_same_rows(scan_events_csv(spark, f"{tmp_path}/log.csv"), rows)
 
 
+@pytest.mark.parametrize("event_type", ["one line", "two\nlines"])
+def test_a_log_may_be_compressed(spark, tmp_path, event_type):
+    row = ["org", "007", "2020-01-01", "2023-01-05T09:45:43", event_type]
+    with gzip.open(tmp_path / "log.csv.gz", "wt", newline="") as file:
+        csv.writer(file).writerows([EVENT_COLUMNS, row])
+    assert_same_rows(scan_events_csv(spark, f"{tmp_path}/log.csv.gz"), [row])
+
+
 @pytest.mark.parametrize("tables", ["odd", "medium"])
 def test_exports_are_scanned_as_by_brute_force(spark, request, tmp_path, tables):
     platform = request.getfixturevalue(tables)

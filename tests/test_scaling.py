@@ -17,6 +17,7 @@ from cohort_release.operators.histories import history_length
 from cohort_release.operators.ordering import running_totals
 from cohort_release.operators.pseudonyms import Pseudonymized
 from cohort_release.operators.timeline import Timeline
+from cohort_release.session import checkpoint
 from cohort_release.sources.tables import Tables
 from tests.support.tables import assert_same_rows, events_of, frame, tuples
 
@@ -129,6 +130,18 @@ def test_long_chains_and_hubs_collapse_to_their_least_node(spark):
     assert_same_rows(labels, [(node, group[0]) for group in groups for node in group[1:]])
 
 
+def test_a_very_long_chain_collapses(spark):
+    chain = spark.range(1, 3000).selectExpr("id AS high", "id - 1 AS low")
+    assert_same_rows(connected_components(chain).groupBy("low").count(), [(0, 2999)])
+
+
+def test_a_lookup_copes_with_an_absurd_size_estimate(spark):
+    table = spark.range(3, numPartitions=1)
+    for _ in range(13):
+        table = checkpoint(table.join(table, "id"))
+    assert_same_rows(joins.join_lookup(spark.range(2), table, "id"), [(0,), (1,)])
+
+
 def test_the_period_and_the_needed_columns_reach_the_scan(spark, odd, capsys):
     eligible = plan_of(eligibility.filter_eligible_events(spark, odd.folder), capsys)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,.*LessThanOrEqual\(ts,", eligible)

@@ -14,11 +14,13 @@ from cohort_release import (
     extract_cumulative,
     extract_next_wave,
     extract_wave,
+    run_studies,
 )
 from cohort_release.errors import ArgumentsChangedError, AuditError, MissingColumnsError
 from cohort_release.model import REGISTRY_SCHEMA
 from cohort_release.operators import pseudonyms
 from cohort_release.plans import wave as wave_module
+from cohort_release.sources.tables import SCHEMAS
 from tests.support.tables import NOON, assert_same_rows, events_of, frame, records, snapshot
 
 LENGTHS = {
@@ -80,6 +82,11 @@ def test_budgets_of_nobody_and_of_more_than_everyone(events, tmp_path, budget, e
     assert size(extract_wave(events, WaveSettings(budget), str(tmp_path), file_format="csv", compare=True)) == expected
 
 
+def test_a_planned_wave_may_span_the_whole_calendar(spark, events, tmp_path):
+    plan = frame(spark, SCHEMAS["wave_settings"], [("study", 1, 5, date.min, date.max)])
+    assert size(run_studies(events, plan, str(tmp_path))["study", 1]) == (5, 5, 27)
+
+
 def test_any_columns_can_play_the_roles(spark, tmp_path):
     schema = "buyer bigint, shop int, tier string, at timestamp_ntz, clerk string"
     sales = frame(spark, schema, [(n % 6, n % 2, "gold", NOON, f"clerk-{n % 5}") for n in range(30)])
