@@ -51,17 +51,11 @@ class Lookup:
         self.on = _names(on)
         self._null_safe = null_safe
         self._table = table
-        estimate = _estimated_bytes(table)
-        spark_would_broadcast = estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-        if spark_would_broadcast and estimate * _ESTIMATE_MARGIN <= BROADCAST_BYTES:
-            self.is_small = True
-            return
-        self._table_rows, size = _measure(table)
-        self.is_small = size <= BROADCAST_BYTES
-        if self.is_small:
-            self._table = F.broadcast(table)
-        elif spark_would_broadcast:
-            self._table = table.hint("merge")
+        self.is_small = _is_tiny(table) and _spark_would_broadcast(table)
+        if not self.is_small:
+            self._table_rows, size = _measure(table)
+            if size <= BROADCAST_BYTES:
+                self.is_small, self._table = True, F.broadcast(table)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if self.is_small:
@@ -148,11 +142,11 @@ def join_salted(
     elif (hot_keys := _hot_keys(rows if probed is None else probed, key_hash)) is not None:
         rows, table = (_with_salts(side, key_hash, hot_keys) for side in (rows, table))
     else:
-        return _join(rows, table, keys, how, null_safe)
+        return _join(rows, _kept_from_broadcast(table), keys, how, null_safe)
     # The input partition also spreads identical rows, and unlike a random salt it survives a retry.
     salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-    return _join(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")
+    return _join(salted, _kept_from_broadcast(copies), [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
 def _names(on: Keys) -> list[str]:
@@ -169,6 +163,19 @@ def _estimated_bytes(table: DataFrame) -> float:
         return math.inf
 
 
+def _is_tiny(table: DataFrame) -> bool:
+    return _estimated_bytes(table) * _ESTIMATE_MARGIN <= BROADCAST_BYTES
+
+
+def _spark_would_broadcast(table: DataFrame) -> bool:
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _kept_from_broadcast(table: DataFrame) -> DataFrame:
+    """Stop Spark from broadcasting a table that may look small only because its files are compressed."""
+    return table.hint("merge") if _spark_would_broadcast(table) and not _is_tiny(table) else table
+
+
 def _fits_one_task(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= ONE_TASK_BYTES
 
