@@ -61,6 +61,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: compact, read column by column, and of a size that Spark knows."""
+    path = output_folder(rows.sparkSession, None, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
     """Checkpoint several independent tables at the same time."""
     shared_folder(tables[0].sparkSession)

@@ -31,6 +31,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same to every process."""
+        return self._file_system.makeQualified(self._handle).toUri().toString()
+
     @property
     def parent(self) -> Location:
         return Location(self.spark, self._file_system.makeQualified(self._handle).getParent().toString())
