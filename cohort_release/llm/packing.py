@@ -19,7 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ from cohort_release.session import stored
 TIER_DIVISORS = (2, 3, 4, 8, 16)
 # A task sweeps about this many pieces. A length with more is split among several.
 RANGE_ROWS = 32_768
+# Gaps are dealt by hash, so a task may get fewer than it needs. It gets this share more of those that are left.
+RESERVE = 0.5
 
 _SWEPT = ("number", "size", "sequence_id", "offset", "piece")
 
@@ -141,11 +143,13 @@ def _claims(bands: Sequence[_Band], gaps: Mapping[int, int]) -> Iterator[tuple[i
     """Which gaps each band may use: a size, and the interval of ranks, from 0 to 1, among the gaps of that size.
 
     Longer pieces claim first, the tightest gaps that are still free, until these have room for all of them.
+    Only then does any band claim its reserve.
     """
     free, sizes = dict(gaps), sorted(gaps)
-    for band in bands:
+    for share, band in product((1, RESERVE), bands):
         free_before = {}
-        for length, unserved in band.lengths.items():
+        for length, count in band.lengths.items():
+            unserved = share * count
             while unserved > 0 and (successor := bisect_left(sizes, length)) < len(sizes):
                 size = sizes[successor]
                 free_before.setdefault(size, free[size])
@@ -174,7 +178,7 @@ def _step(pieces: DataFrame, lengths: Mapping[int, int], gaps: DataFrame, capaci
 
 
 def _routed(rows: DataFrame, routes: Sequence[tuple[int, float, float, _Band]]) -> DataFrame:
-    """Add the ``task`` that sweeps each row, if any. There are at most twice as many routes as lengths."""
+    """Add the ``task`` that sweeps each row, if any. There are at most three times ``capacity`` routes."""
     names = ("route_size", "low", "high", "first_task", "tasks")
     schema = pa.schema(zip(names, (pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64())))
     table = [dict(zip(names, (size, low, high, band.first_task, band.tasks))) for size, low, high, band in routes]
