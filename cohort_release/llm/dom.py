@@ -10,13 +10,16 @@ from html.parser import HTMLParser
 
 # Classes of HTML elements.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("address blockquote caption dd dl dt figcaption figure li ol p pre summary ul".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 BLOCKS = PROSE | FURNITURE | frozenset("article center details div fieldset main section table td th tr".split())
 # The open elements that a start tag ends, besides a paragraph.
-ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+CELL = PROSE | {"div", "td", "th"}
+ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": CELL, "th": CELL, "tr": CELL | {"tr"}}
 # Words in a class, id or role that say an element is not the article.
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
@@ -85,7 +88,10 @@ def _drop_furniture(node: Node, page_chars: int, in_article: bool) -> None:
 
 @dataclass
 class _Open:
-    """An element that has not ended yet, with the node that receives its text, if anyone can see that."""
+    """An element that has not ended yet.
+
+    ``node`` receives its text, unless that is hidden. ``block`` is the place of the innermost open block.
+    """
 
     tag: str
     node: Node | None
@@ -114,7 +120,8 @@ class _TreeBuilder(HTMLParser):
         words = _WORD.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role"))) if attrs else ()
         words = frozenset(map(str.lower, words))
         hidden = tag in UNSEEN or "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))
-        opened = _Open(tag, parent.node, parent.depth, len(self._open) if tag in BLOCKS | UNSEEN else parent.block)
+        block = len(self._open) if tag in BLOCKS or tag in UNSEEN else parent.block
+        opened = _Open(tag, parent.node, parent.depth, block)
         if hidden or tag not in BLOCKS and words & FURNITURE_WORDS:
             opened.node = None
         elif tag in BLOCKS and parent.node:
@@ -161,7 +168,7 @@ class _TreeBuilder(HTMLParser):
 def _child(parent: Node, tag: str, words: frozenset[str]) -> Node:
     """The node for a new element: that of an earlier like sibling, unless both are anonymous containers."""
     crowded = len(parent.children) >= MAX_CHILDREN
-    if crowded or words or parent.repeated or tag in PROSE or tag == "tr":
+    if crowded or words or parent.repeated or tag in PROSE:
         for sibling in reversed(parent.children):
             if sibling.tag == tag and (
                 sibling.words == words or crowded and sibling.words & FURNITURE_WORDS == words & FURNITURE_WORDS

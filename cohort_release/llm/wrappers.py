@@ -20,6 +20,8 @@ CONSTANT_SHARE = 0.8
 PROSE_WITNESSES = 6
 # A container holds the article if it has this share of the varying text around it.
 DOMINANT_SHARE = 0.6
+# A container that has the headline as well as paragraphs weighs this many times its text.
+HEADLINE_BONUS = 4
 # Lists of records, such as comments and teasers, weigh this much beside running text.
 RECORD_WEIGHT = 0.1
 # A slot is a menu if this share of its text is in links.
@@ -95,7 +97,9 @@ class Wrapper:
     def _count(self, page: Node) -> None:
         for node in page.walk():
             slot = self._slot_of[node]
-            slot.lists_records |= node.repeated and len(node.children) > 1 and node.tag in ("article", "div", "li")
+            # An article's own sections repeat too, but under headings of the second level.
+            if node.repeated and len(node.children) > 1 and node.tag in ("article", "div", "li"):
+                slot.lists_records |= not node.holds("h2")
             if node.blocks:
                 slot.pages += 1
                 slot.texts.update({text for _, text in node.blocks})
@@ -119,24 +123,30 @@ class Wrapper:
 
     def _article(self, node: Node) -> list[tuple[int, str]]:
         """Descend while one container holds the article, and then take everything from its headline to its end."""
-        filled = [child for child in node.children if self._content(child)]
-        if not filled or node.tag == "article":
-            return self._content(node)
-        headed = [child for child in filled if self._has_headline(child)]
-        declared = [child for child in filled if child.holds("main") or child in headed and child.holds("article")]
-        body = max(declared or filled, key=lambda child: self._slot_of[child].weight * (4 if child in headed else 1))
-        if declared:
+        weights = {child: self._slot_of[child].weight for child in node.children if self._content(child)}
+        if not weights:
+            return self._own_content(node)
+        headed = [child for child in weights if self._has_headline(child)]
+        declared = [child for child in weights if child.holds("main") or child in headed and child.holds("article")]
+        whole = [child for child in headed if child.holds("p")]
+        body = max(declared or weights, key=lambda child: weights[child] * (HEADLINE_BONUS if child in whole else 1))
+        dominant = weights[body] >= DOMINANT_SHARE * sum(weights.values())
+
+        has_running_text = bool(self._own_content(node)) or any(child.tag == "p" for child in weights)
+        is_container = not (body.tag in PROSE or body.repeated or has_running_text)
+        if node.tag != "article" and (declared or is_container and (body in whole or dominant and not headed)):
             return self._article(body)
-        share = self._slot_of[body].weight / (sum(self._slot_of[child].weight for child in filled) or 1)
-        if body.tag not in PROSE and body not in headed and share < DOMINANT_SHARE:
-            return self._content(node)
 
-        prose = [child for child in filled if child.tag == "p"]
-        if body.tag not in PROSE and (body in headed or not (headed or prose or self._own_content(node))):
-            return self._article(body)
-        core = {body, *headed[:1], *(child for child in filled if child.tag in PROSE or child.tag == "table")}
-        core = [child for child in core if not any(self._slot_of[item].lists_records for item in child.children)] or [body]
-        positions = [position for part in (self._own_content(node), *map(self._content, core)) for position, _ in part]
+        def belongs(child: Node) -> bool:
+            if any(self._slot_of[item].lists_records for item in child.children):
+                return False
+            if node.tag == "article" or not (dominant or body.tag in PROSE):
+                return True
+            is_like_body = body.repeated and (child.tag, child.words) == (body.tag, body.words)
+            return is_like_body or child in headed[:1] or child.tag in PROSE or child.tag == "table"
+
+        parts = [self._own_content(node), *map(self._content, {body, *filter(belongs, weights)})]
+        positions = [position for part in parts for position, _ in part]
         first, last = min(positions), max(positions)
         return [block for block in self._content(node) if first <= block[0] <= last]
 

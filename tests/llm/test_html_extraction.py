@@ -67,13 +67,13 @@ def test_a_page_without_different_neighbours_goes_by_its_markup(layout, copies):
 def test_versions_of_one_article_are_not_template():
     shared = [prose(n, 40) for n in range(5)]
     articles = [["Title", *shared, f"edit {n}"] for n in range(12)]
-    pages = ["<div><h1>{}</h1><p>{}</div>".format(own[0], "<p>".join(own[1:])) for own in articles]
+    pages = [f"<div><h1>{title}</h1><p>{'<p>'.join(body)}</div>" for title, *body in articles]
     assert extracted(pages) == ["\n".join(own) for own in articles]
 
 
 def test_a_paragraph_on_every_page_goes_but_a_common_one_stays():
     articles = [[prose(n, 4), prose(n + 50, 40), *["A common line."] * (n % 2)] for n in range(12)]
-    pages = ["<article><h1>{}</h1><p>{}<p>Please subscribe.</article>".format(own[0], "<p>".join(own[1:])) for own in articles]
+    pages = [f"<article><h1>{title}</h1><p>{'<p>'.join(body)}<p>Subscribe!</article>" for title, *body in articles]
     assert extracted(pages) == ["\n".join(own) for own in articles]
 
 
