@@ -55,17 +55,18 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarra
 
 
 def fit_quantizer(sample: np.ndarray, rows: int, threshold: float, recall: float, seed: int = 0) -> Quantizer:
-    """Learn codes for a table of ``rows`` vectors from a sample of them.
+    """Learn codes for a table of ``rows`` vectors from a sample of at least two of them.
 
     Keys get about as many values as there are rows, which keeps chance candidates few. Tables are added, from as
     many independently learned rotations as it takes, until they find the share ``recall`` of trial pairs. Should
     that take too many, keys are shortened, in the extreme until every pair is a candidate.
     """
     random = np.random.default_rng(seed)
-    units = unit_vectors(sample)
+    # A rotation keeps the vectors that it was fitted on away from its hyperplanes, so recall is tried on others.
+    units, held_out = unit_vectors(sample[::2]), unit_vectors(sample[1::2])
     centre = units.mean(axis=0)
     axes = np.linalg.eigh((units - centre).T @ (units - centre)).eigenvectors[:, -MAX_COMPONENTS:]
-    one, other = _trial_pairs(units, threshold, random)
+    one, other = _trial_pairs(held_out, threshold, random)
     projection, differs = np.empty((len(centre), 0)), np.empty((len(one), 0), bool)
 
     for width in range(max(min(rows.bit_length() + 2, MAX_KEY_BITS), RADIUS), RADIUS - 1, -1):
