@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LEARNING_RATE = 0.5
 # The penalty on the square of a leaf's value.
 _RIDGE = 1.0
 
@@ -36,13 +37,13 @@ class BoostedTrees:
 
     @staticmethod
     def fit(
-        features: np.ndarray, positives: np.ndarray, rows: np.ndarray, trees: int = 20, depth: int = 4, rate: float = 0.5
+        features: np.ndarray, positives: np.ndarray, rows: np.ndarray, trees: int = 20, depth: int = 4
     ) -> BoostedTrees:
         """Newton boosting of the logistic loss (Friedman, 2001; Chen and Guestrin, 2016)."""
         margins, grown = np.zeros(len(rows)), []
         for _ in range(trees):
             chance = sigmoid(margins)
-            grown.append(_grow(features, positives - rows * chance, rows * chance * (1 - chance), depth, rate))
+            grown.append(_grow(features, positives - rows * chance, rows * chance * (1 - chance), depth))
             margins += _evaluate(grown[-1], features)
         return BoostedTrees(tuple(grown))
 
@@ -66,7 +67,7 @@ def fit_sigmoid(margins: np.ndarray, positives: np.ndarray, rows: np.ndarray) ->
     return float(weights[0]), float(weights[1])
 
 
-def _grow(features: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray, depth: int, rate: float) -> Split | float:
+def _grow(features: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray, depth: int) -> Split | float:
     gradient, curvature = gradients.sum(), curvatures.sum()
     # A split has to gain at least as much as one badly predicted row would.
     best, choice = gradient**2 / (curvature + _RIDGE) + 1, None
@@ -77,15 +78,16 @@ def _grow(features: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray, d
         if gains.max() > best:
             best, choice = gains.max(), (feature, int(gains.argmax()))
     if choice is None:
-        return float(rate * gradient / (curvature + _RIDGE))
+        return float(LEARNING_RATE * gradient / (curvature + _RIDGE))
     low = features[:, choice[0]] <= choice[1]
-    return Split(*choice, *(_grow(features[own], gradients[own], curvatures[own], depth - 1, rate) for own in (low, ~low)))
+    return Split(*choice, *(_grow(features[own], gradients[own], curvatures[own], depth - 1) for own in (low, ~low)))
 
 
 def _evaluate(tree: Split | float, features: np.ndarray) -> np.ndarray:
     if not isinstance(tree, Split):
         return np.full(len(features), tree)
-    return np.where(features[:, tree.feature] <= tree.bound, _evaluate(tree.low, features), _evaluate(tree.high, features))
+    goes_low = features[:, tree.feature] <= tree.bound
+    return np.where(goes_low, _evaluate(tree.low, features), _evaluate(tree.high, features))
 
 
 def _as_sql(tree: Split | float) -> str:

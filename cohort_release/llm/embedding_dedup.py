@@ -68,8 +68,8 @@ def find_similar_vectors(
         F.coalesce("component_id", "least_key").alias("component_id"),
     )
     linked = join_salted(valid.select("key", "content"), stored(labels, "components"), "content").drop("content")
-    alone = rows.where(F.col("content").isNull()).select("key", F.lit(0).alias("n_links"), F.col("key").alias("component_id"))
-    result = linked.unionByName(alone).withColumn("kept", F.col("key").eqNullSafe(F.col("component_id")))
+    alone = rows.where(F.col("content").isNull()).select("key", F.lit(0), "key")
+    result = linked.union(alone).withColumn("kept", F.col("key").eqNullSafe(F.col("component_id")))
     return result.withColumnRenamed("key", key)
 
 
@@ -103,7 +103,8 @@ def _links(nodes: DataFrame, count: int, quantizer: Quantizer, threshold: float)
             np.add.at(links, left, weights[right])
             np.add.at(links, right, weights[left])
             forest.link(left, right)
-        return pa.table([tile["node"], tile["node"].take(forest.root), links], ["node", "root", "links"]).filter(links > 0)
+        summed = pa.table([tile["node"], tile["node"].take(forest.root), links], ["node", "root", "links"])
+        return summed.filter(links > 0)
 
     codes = stored(nodes.select("node", "vector").mapInArrow(encode, "node long, keys array<long>"), "codes")
     tiles = into_tiles(codes, index)

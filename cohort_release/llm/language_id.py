@@ -116,7 +116,7 @@ def keep_identified(
     languages: Sequence[str] | None = None,
     text: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of ``languages`` (by default any learned one) with at least ``min_score``."""
+    """The unchanged rows that are in one of ``languages``, by default the learned ones, with at least ``min_score``."""
 
     def kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = pa.array(model.languages if languages is None else languages, pa.string())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.llm.boosting import BoostedTrees, fit_sigmoid, sigmoid
 from cohort_release.llm.pii_candidates import KINDS, features, propose
-from cohort_release.llm.spans import redact, settle
+from cohort_release.llm.spans import as_text, redact, settle
 from cohort_release.session import checkpoint
 
 
@@ -40,21 +40,19 @@ class Detector:
         return settle(F.filter(propose(text), accepted))
 
 
-def fit_detector(annotated: DataFrame, precision: float = 0.95, sample_rows: int = 100_000) -> Detector:
-    """Learn from a table of ``text`` and its true ``spans``, by at most ``sample_rows`` of its candidates.
+def fit_detector(annotated: DataFrame, precision: float = 0.95, sample_rows: int = 20_000) -> Detector:
+    """Learn from a table of ``text`` and its true ``spans``, by a sample of at most ``sample_rows`` rows.
 
     A candidate is right if a true span has its kind, start and end. Two thirds of the texts fit the trees. The
     others calibrate the probabilities and give each kind the lowest threshold, of at least a half, at which they
     show the wanted ``precision``. A kind that never shows it, or has no examples, adds no spans.
     """
     candidate = F.col("candidate")
-    proposed = annotated.select("spans", F.xxhash64("text").alias("draw"), F.explode(propose(F.col("text"))).alias("candidate"))
-    sample = checkpoint(proposed).where(~candidate["base"]).orderBy("draw", "candidate").limit(sample_rows)
-    is_right = F.exists(
-        "spans",
-        lambda span: (span["kind"] == candidate["kind"]) & (span["start"] == candidate["start"]) & (span["end"] == candidate["end"]),
-    )
-    groups = sample.groupBy(F.pmod("draw", F.lit(3)) == 0, candidate["rank"], features(candidate))
+    sample = annotated.select("text", "spans", F.xxhash64("text").alias("draw")).orderBy("draw").limit(sample_rows)
+    proposed = checkpoint(sample).withColumn("candidate", F.explode_outer(propose(F.col("text"))))
+    is_right = F.array_contains(F.transform("spans", as_text), as_text(candidate))
+    judged = proposed.where(~candidate["base"])
+    groups = judged.groupBy(F.pmod("draw", F.lit(3)) == 0, candidate["rank"], features(candidate))
     counted = sorted(groups.agg(F.count_if(is_right), F.count("*")).collect())
     if not counted:
         return Detector(BoostedTrees((0.0,)), 1.0, 0.0, dict.fromkeys(KINDS, math.inf))
@@ -73,7 +71,7 @@ def fit_detector(annotated: DataFrame, precision: float = 0.95, sample_rows: int
 def find_personal_data(
     documents: DataFrame, detector: Detector, keep: Sequence[str] = ("doc_id",), text: str = "text"
 ) -> DataFrame:
-    """Per row, the ``keep`` columns and the ``spans`` in its whole text, each with ``kind``, ``start``, ``end``, ``base``.
+    """Per row, the ``keep`` columns and the ``spans`` in its whole text: ``kind``, ``start``, ``end`` and ``base``.
 
     A null or empty text has none. Repeated rows stay repeated, and other columns are ignored.
     """

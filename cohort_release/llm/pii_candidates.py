@@ -91,15 +91,17 @@ class Generator:
 
 
 _DIGIT = "[0-9]"
+_MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _AT, _DOT = r" ?[\[(](?:at|AT)[\])] ?| AT | @ ", r" ?[\[(](?:dot|DOT)[\])] ?| DOT | dot |\."
+_SPELLED_AT = r"[\[(A@](?:(?i:at)[\])]|T | )"
 _STREETS = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Court|Way"
 
 GENERATORS = (
-    Generator("email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", base=True),
+    Generator("email", "@", _MAILBOX + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", base=True),
     Generator("ip", _DIGIT, r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ipv4, base=True),
     Generator("card", _DIGIT, r"[0-9](?:[ -]?[0-9]){11,}+", _is_card, base=True),
     Generator("phone", _DIGIT, r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, base=True),
-    Generator("email", r"[\[(](?:at|AT)[\])]| AT | @ ", rf"(?<![\w.%+-])[\w.%+-]++(?:{_AT})[\w-]++(?:(?:{_DOT})[\w-]++){{1,5}}+"),
+    Generator("email", _SPELLED_AT, rf"{_MAILBOX}(?:{_AT})[\w-]++(?:(?:{_DOT})[\w-]++){{1,5}}+"),
     Generator("ip", ":[0-9A-Fa-f]{0,4}:", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", _is_ipv6),
     Generator("phone", _DIGIT, r"[(0-9](?<![0-9].)[0-9]{1,5}+(?:(?:\) ?|[ ./-])?[0-9]{2,8}+){1,4}+", _is_phone),
     Generator("ssn", _DIGIT, r"[0-9](?<![0-9].)[0-9]{2}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])", _is_ssn),

@@ -14,14 +14,18 @@ _ENDINGS = ("", ".", " and more", ", thanks", "\n", ")", " und so", " por favor"
 _UNITS = (" USD", " kg", " bytes", " views", "%", "-77", ".5", "x")
 
 _PHONES = ("(2##) ###-####", "4##-###-####", "6##.###.####")
-_LOOSE_PHONES = ("0## #######", "0#### ######", "0# ## ## ## ##", "6## ### ###", "3## ### ####", "2#########", "0##/#######")
+_LOOSE_PHONES = ("0## #######", "0#### ######", "0# ## ## ## ##", "6## ### ###", "3## ### ####", "2#########")
 _CARDS = ("4### #### #### ####", "5###-####-####-####", "4###############", "3### ###### #####")
 _DATES = ("19##-0#-1#", "1#.0#.19##", "0#/2#/19##", "200#-1#-0#")
+_MAILBOXES = ("jo## [at] example [dot] com", "al(at)example.org", "bo AT example DOT net")
+_ACCOUNTS = ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "BE68539007547034")
+_ADDRESSES = ("1## Sample Street", "2# Old Specimen Road", "4### Example Ave")
 _NUMBERS = ("19##", "#####", "1## ###", "19##-20##", "##.##", "1#########", "#### ####", "## ## ##", "###.###.###")
+_CODES = ("1#:##:##", "a#:b#:c#:d#:e#:f#", "face::add", "AB## #### #### ####")
 
 # A kind, or none for a look-alike; then what may stand before the value, the values, and what may follow.
 TEMPLATES = (
-    ("email", (*_NEUTRAL, "mail: ", "write to "), ("jo## [at] example [dot] com", "al(at)example.org", "bo AT example DOT net"), _ENDINGS),
+    ("email", (*_NEUTRAL, "mail: ", "write to "), _MAILBOXES, _ENDINGS),
     ("email", ("e-mail ", "contact: ", "correo: "), ("jo## @ example.com",), _ENDINGS),
     ("ip", (*_NEUTRAL, "client ", "IP: "), ("2001:db8::#a#:#", "2001:db8:#:#:a#:b#:#c:##", "fe80::##:#f"), _ENDINGS),
     ("card", ("card number ", "Visa: ", "Kreditkarte ", "carte ", "tarjeta "), _CARDS, _ENDINGS),
@@ -29,10 +33,10 @@ TEMPLATES = (
     ("phone", ("Tel. ", "call me on ", "Telefon: ", "portable ", "móvil ", "fax "), _LOOSE_PHONES, _ENDINGS),
     ("ssn", (*_NEUTRAL, "SSN "), ("1##-4#-###1", "5##-#2-7###"), _ENDINGS),
     ("ssn", ("SSN: ", "social security no. "), ("1##4####1", "5## #2 7###"), _ENDINGS),
-    ("iban", (*_NEUTRAL, "IBAN "), ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "BE68539007547034"), _ENDINGS),
-    ("iban", ("IBAN: ", "Konto ", "transfer to "), ("DE## #### #### #### #### ##", "ES######################"), _ENDINGS),
+    ("iban", (*_NEUTRAL, "IBAN "), _ACCOUNTS, _ENDINGS),
+    ("iban", ("IBAN: ", "Konto ", "transfer to "), ("DE## #### #### #### #### ##", "ES" + "#" * 22), _ENDINGS),
     ("birth_date", ("born on ", "date of birth: ", "DOB ", "geboren am ", "née le ", "nacido el "), _DATES, _ENDINGS),
-    ("address", (*_NEUTRAL, "lives at ", "ship to "), ("1## Sample Street", "2# Old Specimen Road", "4### Example Ave"), _ENDINGS),
+    ("address", (*_NEUTRAL, "lives at ", "ship to "), _ADDRESSES, _ENDINGS),
     (None, _IMPERSONAL, (*_PHONES, "1##-4#-###1"), _ENDINGS),
     (None, _NEUTRAL, (*_PHONES, "1##-4#-###1", *_LOOSE_PHONES), _UNITS),
     (None, (*_NEUTRAL, *_IMPERSONAL), (*_LOOSE_PHONES, "1##4####1", "5## #2 7###"), _ENDINGS),
@@ -41,7 +45,7 @@ TEMPLATES = (
     (None, (*_NEUTRAL, *_IMPERSONAL), _NUMBERS, (*_ENDINGS, *_UNITS)),
     (None, ("call in ", "phone of ", "card of ", "born in "), ("19##", "1## ###", "##.##"), _ENDINGS),
     (None, (*_NEUTRAL, *_IMPERSONAL, "server "), ("3##.#.4##.#", "10.#.####.###", "+# ###", "+##.##"), _ENDINGS),
-    (None, (*_NEUTRAL, *_IMPERSONAL, "server "), ("1#:##:##", "a#:b#:c#:d#:e#:f#", "face::add", "AB## #### #### ####"), _ENDINGS),
+    (None, (*_NEUTRAL, *_IMPERSONAL, "server "), _CODES, _ENDINGS),
     (None, _NEUTRAL, ("## @ #.##", "meet @ noon.Then"), _ENDINGS),
 )
 
@@ -50,15 +54,16 @@ def made_up_examples(spark: SparkSession, rows: int = 6000) -> DataFrame:
     """Sentences as ``text``, each with the ``spans`` of personal data in it: one, or none for a look-alike."""
 
     def pick(options: Column, purpose: str) -> Column:
-        return options[F.pmod(F.xxhash64("id", F.lit(purpose)), F.size(options)).cast("int")]
+        return options[F.pmod(F.xxhash64("id", F.lit(purpose)), F.size(options)).cast("int")].alias(purpose)
 
     def random_digit(character: Column, place: Column) -> Column:
         return F.when(character == "#", F.pmod(F.xxhash64("id", place), F.lit(10)).cast("string")).otherwise(character)
 
-    fields = "kind: string, before: array<string>, value: array<string>, after: array<string>"
-    listed = json.dumps([dict(zip(("kind", "before", "value", "after"), template)) for template in TEMPLATES])
-    chosen = spark.range(rows).select("id", pick(F.from_json(F.lit(listed), f"array<struct<{fields}>>"), "kind").alias("own"))
-    parts = chosen.select("id", "own.kind", *(pick(F.col(f"own.{part}"), part).alias(part) for part in ("before", "value", "after")))
+    names = ("before", "value", "after")
+    schema = "array<struct<kind: string, before: array<string>, value: array<string>, after: array<string>>>"
+    templates = F.from_json(F.lit(json.dumps([dict(zip(("kind", *names), own)) for own in TEMPLATES])), schema)
+    chosen = spark.range(rows).select("id", pick(templates, "template"))
+    parts = chosen.select("id", "template.kind", *(pick(F.col("template")[name], name) for name in names))
     value = F.array_join(F.transform(F.split("value", ""), random_digit), "")
     start = F.length("before")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))

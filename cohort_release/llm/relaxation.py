@@ -19,15 +19,18 @@ _MEMO_SLOTS = 2**20 - 3
 
 
 class BestScore:
-    """Unigram models: the path with the highest sum of scores. Of equal ones, that with the longer last piece."""
+    """Unigram models: the path with the highest sum of scores. Of equal ones, that with the longer last piece.
+
+    Sums are in double precision. The ``sentencepiece`` package rounds them to single, and may then miss the best.
+    """
 
     def __init__(self, pieces: Mapping[int, str], scores: Sequence[float], unknown: int):
         self.pieces = pieces
-        self._scores = np.array(scores, np.float32)
+        self._scores = np.array(scores)
         self._scores[unknown] = self._scores[list(pieces)].min() - UNKNOWN_PENALTY
 
     def relax(self, lattice: Lattice) -> np.ndarray:
-        best, arriving = np.zeros(lattice.places, np.float32), np.zeros(lattice.places, np.int64)
+        best, arriving = np.zeros(lattice.places), np.zeros(lattice.places, np.int64)
         for level in lattice.levels():
             end, offers = lattice.end[level], best[lattice.source[level]] + self._scores[lattice.piece[level]]
             firsts = run_starts(end)
@@ -114,6 +117,7 @@ class MergeOrder:
             joined = (across > in_left) & (across >= in_right)
             apart[live[joined]] = False
             going = ~joined & (np.maximum(in_left, in_right) > _NEVER)
-            left_step, right_step = (left_step + (in_left >= in_right))[going], (right_step + (in_left < in_right))[going]
+            left_first = in_left >= in_right
+            left_step, right_step = (left_step + left_first)[going], (right_step + ~left_first)[going]
             live, left, right = live[going], left[going], right[going]
         return apart

@@ -62,7 +62,7 @@ BASE_RULES = (
 # Published formats of keys and tokens. Each begins with fixed text, which is fast to search for.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----[A-Za-z0-9+/=\s]++-----END \1-----"),
     Rule("web_token", r"eyJ(?<![\w-]...)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[0-9]{6,}-[A-Za-z0-9-]{10,}"),
@@ -105,7 +105,7 @@ class BlobLedger:
 
     def _update(self, versions: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
         """Scan what is unseen, and return each row's ``place`` and ``blob``."""
-        rows = versions.select(F.struct(*keys).alias("place"), _blob(F.col(text)).alias("blob"), F.col(text).alias("text"))
+        rows = versions.select(F.struct(*keys), _blob(F.col(text)), text).toDF("place", "blob", "text")
         addresses = stored(rows.drop("text"), "blobs")
 
         # One row of each blob gets the ticket to be scanned, so copies are dropped by a join on evenly spread keys.
@@ -139,8 +139,8 @@ class BlobLedger:
 
         def as_span(finding: Column) -> Column:
             rank = (F.array_position(self._versions, finding["rule"]) - 1).cast("int")
-            place = (finding["start"].alias("start"), finding["end"].alias("end"))
-            return F.struct(F.get(kinds, rank).alias("kind"), *place, rank.alias("rank"), F.get(bases, rank).alias("base"))
+            described = finding.withField("kind", F.get(kinds, rank)).withField("base", F.get(bases, rank))
+            return described.withField("rank", rank)
 
         entries = self.entries().where(F.size("findings") > 0)
         blobs = entries.groupBy("blob").agg(F.flatten(F.collect_list("findings")).alias("findings"))

@@ -12,11 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cohort_release.llm.arrays import Words, binary_array, bytes_of, chunks, offsets_of, strings_of, take_rows
-from cohort_release.llm.frames import map_texts, tokenizer_file, unused_name, with_fields
+from cohort_release.llm.frames import map_texts, tokenizer_file, with_fields
 from cohort_release.llm.lattice import Lattice, Vocabulary, lattices
 from cohort_release.llm.relaxation import BestScore, MergeOrder
 
@@ -76,17 +75,12 @@ def decode_ids(encoded: DataFrame, model: PieceModel, keep: Sequence[str] = ("do
 
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = pc.list_value_length(batch.columns[-1]).fill_null(0).to_numpy()
+            lengths = pc.list_value_length(batch[ids]).fill_null(0).to_numpy()
             for rows in chunks(lengths, DECODED_IDS_AT_ONCE):
-                *kept, lists = batch[rows].columns
-                yield pa.record_batch([*kept, decode(lists.flatten(), offsets_of(lengths[rows]))], schema.names)
+                texts = decode(batch[ids][rows].flatten(), offsets_of(lengths[rows]))
+                yield pa.record_batch([*batch[rows].columns[: len(keep)], texts], schema.names)
 
-    # If the ids are kept as well, they are sent to the task only once.
-    if keep and keep[-1] == ids:
-        return encoded.select(*keep).mapInArrow(
-            lambda batches: each_batch(batch.append_column("", batch.columns[-1]) for batch in batches), schema
-        )
-    return encoded.select(*keep, F.col(ids).alias(unused_name(encoded, "ids"))).mapInArrow(each_batch, schema)
+    return encoded.select(*dict.fromkeys([*keep, ids])).mapInArrow(each_batch, schema)
 
 
 class _Encoder:
@@ -145,7 +139,7 @@ class _Decoder:
         self._unknown, self._adds_space, self._removes_spaces = model.unknown, model.adds_space, model.removes_spaces
 
     def __call__(self, values: pa.Array, offsets: np.ndarray) -> pa.Array:
-        codecs.register_error("replace_each_byte", lambda error: ("�", error.start + 1))
+        codecs.register_error("replace_each_byte", lambda error: ("\ufffd", error.start + 1))
         ids = values.fill_null(self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._widths)), ids, self._unknown)
         data, id_offsets = take_rows(*self._surfaces, ids)

@@ -53,14 +53,14 @@ def find_near_copies(
     tiles = into_tiles(nodes.select("node", F.array(*keys).alias("keys")), index)
     edges = stored(tiles.groupBy(*TILE).applyInArrow(spanning_edges, "node long, root long"), "simhash-edges")
     labelled = nodes.join(label_components(nodes, edges), "node", "left")
-    labels = stored(labelled.select("node", F.coalesce("component_id", "least_key").alias("component_id")), "components")
-    return join_salted(prints, labels, "node").toDF(key, "fingerprint", "component_id")
+    labels = labelled.select("node", F.coalesce("component_id", "least_key").alias("component_id"))
+    return join_salted(prints, stored(labels, "components"), "node").toDF(key, "fingerprint", "component_id")
 
 
 def drop_near_copies(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Of each component, the row with the smallest key, unchanged. See ``keep_survivors`` for null and repeated keys."""
+    """The unchanged row with the smallest key of each component. See ``keep_survivors`` for odd keys."""
     components = find_near_copies(documents, shingle_words, max_distance, key, text)
     return keep_survivors(documents, components.select(key, (F.col(key) == F.col("component_id")).alias("kept")), key)
 

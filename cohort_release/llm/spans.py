@@ -4,6 +4,7 @@ A span is a struct with ``kind``, ``start`` and ``end``, in code points from 0 a
 No expression takes more than ``n log n`` steps for a text with ``n`` spans.
 """
 
+import codecs
 import operator
 from collections.abc import Callable, Sequence
 
@@ -24,7 +25,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(partial: Column, exponent: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), exponent)
-        return F.transform(partial, lambda own, place: combine(own, F.coalesce(F.get(partial, place - reach), F.lit(0))))
+        return F.transform(partial, lambda own, place: combine(own, F.zeroifnull(F.get(partial, place - reach))))
 
     return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own) + 1).cast("int")), own, widen))
 
@@ -41,7 +42,10 @@ def find_matches(text: Column, patterns: Sequence[str], applies: Sequence[Column
         values = values if applies is None else F.when(applies[number], values)
         found.append(F.struct(F.lit(number).alias("number"), F.lit(pattern).alias("pattern"), values.alias("values")))
 
-    def located(own: Column, gaps: Column) -> Column:
+    def located(own: Column) -> Column:
+        return let(F.split(text, own["pattern"]), lambda gaps: between(gaps, own))
+
+    def between(gaps: Column, own: Column) -> Column:
         values = own["values"]
         steps = F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value))
         return F.transform(
@@ -57,7 +61,7 @@ def find_matches(text: Column, patterns: Sequence[str], applies: Sequence[Column
         )
 
     matched = F.filter(F.array(*found), lambda own: F.size(own["values"]) > 0)
-    return F.flatten(F.transform(matched, lambda own: let(F.split(text, own["pattern"]), lambda gaps: located(own, gaps))))
+    return F.flatten(F.transform(matched, located))
 
 
 def choose(number: Column, options: Sequence[Column]) -> Column:
@@ -95,7 +99,8 @@ def redact(text: Column, spans: Column) -> Column:
     def rebuilt(own: Column, wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # With four bytes per code point a slice is found at once. The byte-order mark protects one in the text.
-            return F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), F.substr(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            points = F.substr(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), points), "UTF-32")
 
         def up_to_mark(span: Column, place: Column) -> Column:
             covered = F.coalesce(F.get(reach, place - 1), F.lit(0))
@@ -112,14 +117,19 @@ def redact(text: Column, spans: Column) -> Column:
     return let(spans, lambda own: F.when(F.size(own) > 0, marked_text(own)).otherwise(text))
 
 
+def as_text(span: Column) -> Column:
+    return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+
 def summary(spans: Column, kinds: Sequence[str]) -> list[Column]:
     """For reports: a count of the base spans of each kind, their ``base_sha256``, and all ``spans`` as text."""
 
     def listed(own: Column) -> Column:
-        return F.array_join(F.transform(own, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(F.transform(own, as_text), ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(spans, lambda span: span["base"] & (span["kind"] == kind))).cast("long").alias(f"n_{kind}")
+        own = F.filter(spans, lambda span: span["base"] & (span["kind"] == kind))
+        return F.size(own).cast("long").alias(f"n_{kind}")
 
     digest = F.sha2(listed(F.filter(spans, lambda span: span["base"])), 256)
     return [*map(count, kinds), digest.alias("base_sha256"), listed(spans).alias("spans")]

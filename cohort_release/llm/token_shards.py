@@ -68,7 +68,8 @@ class TokenShards:
         """Every document's key, its ``start`` in the stream and its ``ids``. A damaged shard fails the read."""
         key_type = self.index.schema["keys"].dataType.elementType.simpleString()
         read = partial(_read_documents, self._shards)
-        return self._spread(self.index).mapInArrow(read, f"key {key_type}, start long, ids binary").toDF(key, "start", "ids")
+        documents = self._spread(self.index).mapInArrow(read, f"key {key_type}, start long, ids binary")
+        return documents.withColumnRenamed("key", key)
 
     def window(self, start: int, stop: int) -> DataFrame:
         """The ``ids`` from ``start`` up to ``stop`` in the stream, a row per shard, without expanding any others."""

@@ -21,9 +21,9 @@ ODD_TEXTS = [
     "  two  spaces,\ttabs\r\nand\x0b\x0cmore \n\n ",
     " " * 53 + "x" + " " * 17,
     "it's they'll 'd don't\n's",
-    "naïve café   no-break  　 wide\x85 \x1c end",
+    "naïve café \u00a0 no-break\u2028 \u3000 wide\x85 \x1c end",
     "日本語のテキスト、한국어 и русский 😀😀 𝔘𝔫𝔦 \U000f0000",
-    "nul\0inside ﻿ � ▁marker",
+    "nul\0inside \ufeff \ufffd ▁marker",
     "<|endoftext|> <s> x<|endoftext|>y <0x41>",
     "12345 678.90 !!! ???",
     "a" * 700 + "=" * 333 + "ab" * 200,

@@ -50,7 +50,8 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark, detector):
     parts = [*"a_@.-+ ()😀\n", "0", "00", "12", "255", "256", "4111", "1111", "x@y.z", "1.2.", "+49 30 ", "0000 "]
     chance = random.Random(5)
     noise = ["".join(chance.choices(parts, k=chance.randint(1, 40))) for _ in range(3000)]
-    rows = [*enumerate([*ODD_TEXTS, *noise]), (None, "a@b.c_d@e.f"), (1, "000000000000001.2.3.4"), (1, "1.2.3.4.5.6.7.8")]
+    rows = [*enumerate([*ODD_TEXTS, *noise]), (None, "a@b.c_d@e.f")]
+    rows += [(1, "000000000000001.2.3.4"), (1, "1.2.3.4.5.6.7.8")]
     found = records(find_personal_data(corpus(spark, rows), detector))
     expected = [(key, base_spans(text)) for key, text in rows]
     assert {kind for _, spans in expected for kind, *_ in spans} == set(BASE)
@@ -71,7 +72,7 @@ def test_context_decides_what_is_added_and_redacted(spark, detector):
         "kim [at] mail [dot] example [dot] org": "[EMAIL]",
         "from 2001:db8::8a2e:370:7334 at 12:30:45": "from [IP] at 12:30:45",
         "at 221 Made Up Street, first floor": "at [ADDRESS], first floor",
-        "﻿a@b.co﻿ 10.0.0.1x@b.co!": "﻿[EMAIL]﻿ [EMAIL]!",
+        "\ufeffa@b.co\ufeff 10.0.0.1x@b.co!": "\ufeff[EMAIL]\ufeff [EMAIL]!",
         "In 1999, 12 500 people and 3.5 % more": None,
         "": None,
         None: None,

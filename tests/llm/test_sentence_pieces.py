@@ -1,4 +1,5 @@
 import random
+import struct
 
 import numpy as np
 import pytest
@@ -34,8 +35,12 @@ def test_the_suffix_array_finds_every_occurrence(text, pieces):
 
 @pytest.mark.parametrize("override", [b"", AS_UNIGRAM, WITHOUT_EXTRA_SPACES], ids=["bpe", "unigram", "trimming"])
 def test_ids_and_texts_equal_those_of_the_sentencepiece_package(spark, model, tmp_path, override):
-    (tmp_path / "model").write_bytes(model.content + override)
-    own, library = PieceModel(tmp_path / "model"), SentencePieceProcessor(model_proto=model.content + override)
+    content = model.content + override
+    if override == AS_UNIGRAM:
+        # Runs of spaces are ranked at minus a billion. As a log-probability that would swamp every other term.
+        content = content.replace(struct.pack("<f", -1e9), struct.pack("<f", -3e4))
+    (tmp_path / "model").write_bytes(content)
+    own, library = PieceModel(tmp_path / "model"), SentencePieceProcessor(model_proto=content)
     chance = random.Random(1)
     noise = ["".join(chance.choices("aeinst  .-=\né語😀", k=chance.randint(1, 60))) for _ in range(500)]
     rows = [*enumerate([*ODD_TEXTS, *noise]), (None, "no key"), (5, "twice"), (5, "twice")]

@@ -15,7 +15,7 @@ from cohort_release.llm.token_shards import write_token_shards
 from tests.llm.support import ODD_TEXTS, corpus, packed_ids, prose, token_ids
 from tests.support.tables import assert_same_rows, tuples
 
-FRAGMENTS = st.sampled_from([*" \n\t\r\x0b\x1f\x85    　'sat1.éà語", "<|endoftext|>", "  "])
+FRAGMENTS = st.sampled_from([*" \n\t\r\x0b\x1f\x85\u00a0\u1680\u2003\u205f\u3000'sat1.éà語", "<|endoftext|>", "  "])
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,8 @@ def test_encoding_word_by_word_changes_no_id(tokenizer, texts):
 
 
 def test_other_tokenizers_get_whole_texts():
-    ids, _ = TextTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).encode(pa.array(ODD_TEXTS), 7)
+    other = TextTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids, _ = other.encode(pa.array(ODD_TEXTS), 7)
     assert ids.tolist() == [own for text in ODD_TEXTS for own in [*token_ids(text, "word_bpe_49k.json"), 7]]
 
 
@@ -58,7 +59,7 @@ def test_odd_documents_come_back_in_order(spark, tmp_path, any_split):
     shards = write_token_shards(corpus(spark, rows[::-1]), str(tmp_path / "a b"), TextTokenizer(), 2, shard_tokens=50)
     ids = [[*token_ids(text), 2] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
-    assert_same_rows(shards.documents(), [(key, start, packed_ids(own)) for (key, _), start, own in zip(rows, starts, ids)])
+    assert_same_rows(shards.documents(), zip((key for key, _ in rows), starts, map(packed_ids, ids)))
 
     stream = [one for own in ids for one in own]
     start, stop = len(ids[1]) - 20, len(stream) - 3
@@ -72,7 +73,7 @@ def test_nothing_is_overwritten_and_damage_is_noticed(spark, tmp_path):
         write_token_shards(corpus(spark, []), str(tmp_path), TextTokenizer(), 2)
     # Deliberately corrupted for the test.
     (file,) = (tmp_path / "shards").iterdir()
-    file.write_bytes(file.read_bytes()[:-2] + b"\0\0")
+    file.write_bytes(file.read_bytes()[:-2] + b"\1\0")
     with pytest.raises(Exception, match="is damaged"):
         shards.documents().collect()
 
