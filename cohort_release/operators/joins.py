@@ -2,7 +2,7 @@
 
 One account or organization can hold a third of the log, while registries, rosters and exclusion lists
 grow with it. So neither a blind broadcast nor a plain shuffle join is safe. Here a table is broadcast
-only after a check of its size. A larger one is shuffled, behind a Bloom filter and with hot keys salted.
+only after a check of its size. A larger one is shuffled, with hot keys salted.
 
 All joins are inner, left, semi or anti joins. The columns of the rows come first and keep their order.
 """
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from cohort_release.operators.bloom import drop_unmatched
 from cohort_release.session import checkpoint
 
 # The largest table that is broadcast.
@@ -52,24 +51,14 @@ class Lookup:
         self._null_safe = null_safe
         self._table = table
         self.is_small = _is_tiny(table) and _spark_would_broadcast(table)
-        if not self.is_small:
-            self._table_rows, size = _measure(table)
-            if size <= BROADCAST_BYTES:
-                self.is_small, self._table = True, F.broadcast(table)
+        if not self.is_small and _measured_bytes(table) <= BROADCAST_BYTES:
+            self.is_small, self._table = True, F.broadcast(table)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", counts: DataFrame | None = None) -> DataFrame:
+        """For ``counts``, see ``join_salted``."""
         if self.is_small:
             return _join(rows, self._table, self.on, how, self._null_safe)
-        narrowed = self.narrow(rows) if how in ("inner", "left_semi") else rows
-        return join_salted(narrowed, self._table, self.on, how, self._null_safe, probed=rows)
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """Drop, without a shuffle, rows that have no partner. Some or even all of them may stay."""
-        if self.is_small:
-            return self.join(rows, "left_semi")
-        if rows.isStreaming or _fits_one_task(rows):
-            return rows
-        return drop_unmatched(rows, self._table, self._table_rows, _key_hash(rows, self._table, self.on))
+        return join_salted(rows, self._table, self.on, how, self._null_safe, counts)
 
 
 class LookupChain:
@@ -85,18 +74,20 @@ class LookupChain:
         self._lookups = lookups
         self._keys = sorted({key for lookup in lookups for key in lookup.on})
         self._counts = (rows.withColumn("count", F.lit(1)) if counts is None else counts).select(*self._keys, "count")
+        self._counted_all = counts is None
         self._combinations = None
         if not all(lookup.is_small for lookup in lookups):
-            combinations = checkpoint(self._counts.groupBy(*self._keys).agg(F.sum("count").alias("count")))
-            self._combinations = checkpoint(self._join_in_turn(combinations))
+            self._all_combinations = checkpoint(self._counts.groupBy(*self._keys).agg(F.sum("count").alias("count")))
+            self._combinations = checkpoint(self._join_in_turn(self._all_combinations))
 
     def rows(self, where: Column | None = None) -> DataFrame:
         """The joined rows, or those that meet a condition on the keys and the looked-up columns."""
         condition = F.lit(True) if where is None else where
         if self._combinations is None:
             return self._join_in_turn(self._rows).where(condition)
-        chosen = self._combinations.where(condition).drop("count")
-        return Lookup(chosen, self._keys, null_safe=True).join(self._rows)
+        chosen = Lookup(self._combinations.where(condition).drop("count"), self._keys, null_safe=True)
+        # Counts that were handed in may leave out rows without a partner, and so miss a hot key.
+        return chosen.join(self._rows, counts=self._all_combinations if self._counted_all else None)
 
     def counts(self) -> DataFrame:
         """The joined rows in short: their keys, the looked-up columns and the ``count``."""
@@ -114,8 +105,10 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner")
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare a later shuffle rows that match none of ``keys``. This only saves work and cannot stand in for a join."""
-    return rows if _fits_one_task(rows) else Lookup(keys, keys.columns).narrow(rows)
+    """Spare a later shuffle the rows that match none of ``keys``, if those can be broadcast. This is no join."""
+    if _fits_one_task(rows) or not (lookup := Lookup(keys, keys.columns)).is_small:
+        return rows
+    return lookup.join(rows, "left_semi")
 
 
 def join_salted(
@@ -124,11 +117,11 @@ def join_salted(
     on: Keys,
     how: str = "inner",
     null_safe: bool = False,
-    probed: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over several tasks; without any, a plain join.
 
-    Hot keys are looked for in ``probed`` instead, if that holds all of the rows and is cheaper to read.
+    ``counts``, with the keys and a ``count`` of the rows that have them, saves the pass that finds the hot keys.
     """
     keys = _names(on)
     if how in ("left_semi", "left_anti"):
@@ -139,7 +132,7 @@ def join_salted(
     key_hash = _key_hash(rows, table, keys)
     if rows.isStreaming:
         rows, table = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, table))
-    elif (hot_keys := _hot_keys(rows if probed is None else probed, key_hash)) is not None:
+    elif (hot_keys := _hot_keys(rows, key_hash, counts)) is not None:
         rows, table = (_with_salts(side, key_hash, hot_keys) for side in (rows, table))
     else:
         return _join(rows, _kept_from_broadcast(table), keys, how, null_safe)
@@ -180,14 +173,13 @@ def _fits_one_task(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= ONE_TASK_BYTES
 
 
-def _measure(table: DataFrame) -> tuple[int, int]:
-    """The table's rows, and about the bytes that it takes as a hash table, from a pass over its actual values."""
+def _measured_bytes(table: DataFrame) -> int:
+    """About the bytes that the table takes as a hash table, from a pass over its actual values."""
     size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns)).cast("long")
     for field in table.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    rows, total = table.agg(F.count("*"), F.sum(size)).first()
-    return rows, total or 0
+    return table.agg(F.sum(size)).first()[0] or 0
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
@@ -209,14 +201,15 @@ def _key_hash(rows: DataFrame, table: DataFrame, keys: list[str]) -> Column:
     return F.xxhash64(*map(widened, keys))
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, key_hash: Column, counts: DataFrame | None) -> DataFrame | None:
     """The hash of each hot key and the number of salts that it needs; ``None`` if there is no such key."""
     if _fits_one_task(rows):
         return None
-    probes_per_task = min(_PROBES, HOT_KEY_ROWS)
-    probes = rows.sample(probes_per_task / HOT_KEY_ROWS, seed=0)
-    salts = F.ceil(F.count("*") / probes_per_task).cast("int").alias("_salts")
-    hot = probes.groupBy(key_hash.alias("_hot_key")).agg(salts).where(F.col("_salts") > 1)
+    if counts is None:
+        share = min(_PROBES / HOT_KEY_ROWS, 1.0)
+        counts = rows.sample(share, seed=0).withColumn("count", F.lit(1 / share))
+    salts = F.ceil(F.sum("count") / HOT_KEY_ROWS).cast("int").alias("_salts")
+    hot = counts.groupBy(key_hash.alias("_hot_key")).agg(salts).where(F.col("_salts") > 1)
     hottest = checkpoint(hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
     return None if hottest.isEmpty() else hottest
 

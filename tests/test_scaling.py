@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.jobs import eligibility, strata
-from cohort_release.operators import bloom, joins
+from cohort_release.operators import joins
 from cohort_release.operators.components import connected_components
 from cohort_release.operators.deliveries import study_updates
 from cohort_release.operators.draw import draw_roster
@@ -72,18 +72,25 @@ def test_a_table_that_is_small_only_while_compressed_is_not_broadcast(spark, mon
     assert "Broadcast" not in plan_of(joined, capsys)
 
 
-def test_a_bloom_filter_keeps_every_row_with_a_partner_and_few_others(spark, as_if_huge):
-    table = spark.range(0, 200_000, 10).selectExpr("int(id) AS id")
-    kept = joins.narrow_to(spark.range(200_000), table)
-    assert kept.where("id % 10 = 0").count() == 20_000
-    assert kept.where("id % 10 != 0").count() < 0.03 * 180_000
+def test_rows_are_narrowed_only_by_keys_that_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ONE_TASK_BYTES", -1)
+    rows, keys = spark.range(100), spark.range(50, 150)
+    assert_same_rows(joins.narrow_to(rows, keys), [(n,) for n in range(50, 100)])
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    assert joins.narrow_to(rows, keys) is rows
 
 
-def test_a_table_too_large_for_a_bloom_filter_is_joined_without_one(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(bloom, "MAX_WORDS", 2)
-    rows, table = spark.range(100), spark.range(50, 150)
-    assert joins.narrow_to(rows, table) is rows
-    assert_same_rows(joins.join_lookup(rows, table, "id"), [(n,) for n in range(50, 100)])
+def test_the_log_is_read_three_times_to_split_it_by_a_large_registry(spark, odd, as_if_huge, no_help_from_spark):
+    tables, rows_read = Tables(spark, odd.folder), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    log = tables.read("care_events")
+    split = Pseudonymized(log.mapInArrow(counted, log.schema), tables.read("id_registry"))
+    assert len(tuples(split.releasable())) + len(tuples(split.held_back())) == log.count() == rows_read.value / 3
 
 
 def test_the_log_is_shuffled_once_for_both_ids_of_a_large_registry(spark, odd, as_if_huge, no_help_from_spark, capsys):
