@@ -19,12 +19,13 @@ class MissingColumnsError(ReleaseError):
 
 
 class InvalidCellError(ReleaseError):
-    """A strict read met a cell that breaks the input rules."""
+    """A strict read met a cell that breaks the input rules. ``place`` says where to find it."""
 
-    def __init__(self, column: str, reason: str):
+    def __init__(self, column: str, reason: str, place: str = ""):
         self.column = column
         self.reason = reason
-        super().__init__(f"column {column} holds an invalid cell ({reason})")
+        self.place = place
+        super().__init__(f"column {column} holds an invalid cell ({reason}){place and f' in {place}'}")
 
 
 class MalformedFileError(ReleaseError):
@@ -36,7 +37,7 @@ class DamagedRegistryError(ReleaseError):
 
 
 class ArgumentsChangedError(ReleaseError):
-    """A run was restarted in its folder with other arguments than it began with."""
+    """A run was restarted in its folder with other arguments or input than it began with."""
 
 
 class AuditError(ReleaseError):
@@ -45,3 +46,7 @@ class AuditError(ReleaseError):
     def __init__(self, findings: Mapping[str, int]):
         self.findings = dict(findings)
         super().__init__("; ".join(f"{check}: {count}" for check, count in sorted(self.findings.items())))
+
+
+class NotConvergedWarning(RuntimeWarning):
+    """A fit reached its limit of iterations while it was still changing."""

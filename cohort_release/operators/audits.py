@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.errors import AuditError
+from cohort_release.functions.hashing import checksum
 from cohort_release.model import CARE_LOG, EventLayout
 from cohort_release.operators.joins import join_lookup, narrow_to
 from cohort_release.session import checkpoint, side_by_side
@@ -22,6 +23,12 @@ def require_clean(audits: Mapping[str, DataFrame]) -> None:
         raise AuditError({name: audits[name].count() for name, is_clean in zip(audits, passed) if not is_clean})
 
 
+def have_same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Compares checksums, so nothing is shuffled."""
+    first, second = side_by_side(one.sparkSession, [rows.agg(checksum(rows)).first for rows in (one, other)])
+    return first[0] == second[0]
+
+
 def audit_budget(budgets: DataFrame, quotas: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
     """Releases whose ``expected_samples`` do not add up to their ``number_of_samples``."""
     allocated = quotas.groupBy(*by).agg(F.sum("expected_samples").alias("allocated"), F.count("*").alias("strata"))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_release.model import REGISTRY_COLUMNS
+from cohort_release.model import REGISTRY_COLUMNS, REGISTRY_KEYS
 from cohort_release.operators.audits import require_distinct_new_tokens
-from cohort_release.operators.pseudonyms import extend_registry, new_entries
+from cohort_release.operators.joins import narrow_to
+from cohort_release.operators.pseudonyms import extend_registry, mint_pseudonyms
 from cohort_release.operators.registry_files import unregistered_entries
 from cohort_release.session import checkpoint
 from cohort_release.sources.store import BatchStore
@@ -20,22 +21,27 @@ class StoredRegistry:
     """
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame | None = None):
-        self._store = BatchStore(spark, folder)
+        self._store = BatchStore(spark, folder, compacted=["entries"])
         if initial is not None and self._store.is_empty():
             self._insert(initial.select(*REGISTRY_COLUMNS), is_new=False)
 
     def read(self) -> DataFrame:
         return self._store.read("entries")
 
-    def register(self, ids: DataFrame) -> bool:
-        """Give random tokens to those of the distinct ids that have none. Return whether there were any."""
-        known = self.read()
+    def register(self, ids: DataFrame) -> DataFrame:
+        """Give random tokens to those of the distinct ids that have none. Return the saved entries of them all.
+
+        The registry is scanned once to find them, and once more only if there are new tokens to audit. While the
+        ids are few, it is never shuffled.
+        """
+        registry, ids = self.read().select(*REGISTRY_COLUMNS), ids.select(*REGISTRY_KEYS)
+        known = checkpoint(ids.join(narrow_to(registry, ids), list(REGISTRY_KEYS), "left"))
         # The checkpoint fixes the random tokens, so the ones that are audited are the ones that are saved.
-        additions = checkpoint(new_entries(known, ids))
-        if additions.isEmpty():
-            return False
-        require_distinct_new_tokens(extend_registry(known, additions))
-        return self._insert(additions, is_new=True)
+        additions = checkpoint(mint_pseudonyms(known.where(F.col("token").isNull())))
+        if not additions.isEmpty():
+            require_distinct_new_tokens(extend_registry(registry, additions))
+            self._insert(additions, is_new=True)
+        return known.where(F.col("token").isNotNull()).unionByName(additions)
 
     def merge(self, entries: DataFrame) -> bool:
         """Take over, from entries with a ``run_id``, the ids that are missing. Return whether there were any."""

@@ -1,13 +1,14 @@
 """The Spark session, the shared folder for intermediate results, and concurrent actions."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,13 +39,18 @@ def session_builder(app_name: str = "cohort-release") -> SparkSession.Builder:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster shares. Only a local session may fall back on a temporary one."""
+    """The folder that the cluster shares.
+
+    A local session that names none gets a temporary one. It holds original ids, so it goes when Python ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="cohort-release-")
+        temporary = tempfile.TemporaryDirectory(prefix="cohort-release-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -61,6 +67,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``rows``, and take aggregates over all of them as they pass, which spares a job for each."""
+    observation = Observation()
+    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    return checkpoint(observed), observation.get
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: compact, read column by column, and of a size that Spark knows."""
     path = output_folder(rows.sparkSession, None, label)

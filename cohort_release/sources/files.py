@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +48,8 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._handle)
 
-    def size(self) -> int:
-        """The bytes of this file, or of all files below this folder."""
-        return self._file_system.getContentSummary(self._handle).getLength()
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._handle)
 
     def require(self) -> Location:
         if not self.exists():
@@ -62,6 +63,20 @@ class Location:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._handle))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def hidden_paths(self) -> Iterator[str]:
+        """What Spark's readers pass over below this folder, relative to it: names that begin with ``_`` or ``.``."""
+        pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path.rstrip("/"))
+        for depth in count(1):
+            if not self._matches(f"{pattern}/*"):
+                return
+            for status in self._matches(f"{pattern}/[_.]*"):
+                yield "/".join(status.getPath().toString().split("/")[-depth:])
+            pattern += "/[^_.]*"
+
+    def _matches(self, pattern: str) -> Sequence:
+        """The result stays in the JVM, except for the entries that are looked at."""
+        return self._file_system.globStatus(Location(self.spark, pattern)._handle) or ()
+
     def read_json(self) -> Any:
         """Read a small document, such as settings or a manifest."""
         stream = self._file_system.open(self.require()._handle)
@@ -94,7 +109,7 @@ class Location:
         try:
             yield content
             if not parent.exists():
-                self._file_system.mkdirs(parent._handle)
+                parent.make_folder()
             if self.exists():
                 raise FileExistsError(self.path)
             if not self._file_system.rename(content._handle, self._handle):
@@ -103,12 +118,20 @@ class Location:
         finally:
             self._file_system.delete(draft._handle, True)
 
-    def discard(self) -> None:
-        """Remove what this very object created through ``staged``. Anything else is refused."""
-        if not self._is_own:
+    def discard(self, entry: str | None = None) -> None:
+        """Remove what this very object created through ``staged``, or one entry of it. Anything else is refused."""
+        if not self._is_own or entry not in (None, *self.names()):
             raise PermissionError(f"{self.path} was not made by this run")
-        self._file_system.delete(self._handle, True)
-        self._is_own = False
+        self._file_system.delete((self if entry is None else self / entry)._handle, True)
+        self._is_own = entry is not None
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file behind a scan, also of those without a byte. The listing stays in the JVM."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    uris = getattr(java, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, getattr(java, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
 
 
 def gathered(rows: DataFrame) -> DataFrame:

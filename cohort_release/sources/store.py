@@ -1,7 +1,8 @@
 """Parquet tables that change by whole, named batches, so that jobs can be stopped and run again."""
 
 import re
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,63 +11,117 @@ from pyspark.sql.types import StructType
 from cohort_release.session import side_by_side
 from cohort_release.sources.files import Location
 
+# Compaction merges this many parts of one size into one of the next.
+MERGE_PARTS = 8
+
 
 class BatchStore:
-    """A folder of ``<number>-<batch name>/<table>`` folders, for one writer at a time.
+    """A folder of ``<batch number>/<table>`` folders, for one writer at a time.
+
+    A batch appears through a single rename with all its tables, or not at all, and a batch name is stored only
+    once. Together that turns retries and replays into exactly-once writes. Neither a commit nor the search for
+    a name lists the batches, so they cost the same however old the store is.
 
-    A batch appears through a single rename with all its tables, or not at all, and a batch name is
-    stored only once. Together that turns retries and replays into exactly-once writes.
+    Tables that are read again for every batch should be ``compacted``. Every 8th batch then also holds the last
+    8 merged, every 64th the last 64, and so on: a million batches are read from at most 45 folders. The merged
+    copy is part of its batch, so a stop during compaction loses nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compacted: Collection[str] = ()):
         self.spark = spark
         self.root = Location(spark, path)
+        self._compacted = compacted
         self._written: list[Location] = []
         self._schemas: dict[str, StructType] = {}
+        self._last_known = 0
+
+    def batches(self) -> range:
+        """The numbers of the stored batches. They have no gaps, so the last is found by doubling and halving."""
 
-    def batches(self) -> list[str]:
-        """The folder names of the stored batches, oldest first."""
-        return self.root.names()
+        def is_absent(number: int) -> bool:
+            return not self.batch(number).exists()
+
+        reach = 1
+        while not is_absent(self._last_known + reach):
+            reach *= 2
+        self._last_known += bisect_left(range(self._last_known + 1, self._last_known + reach), True, key=is_absent)
+        return range(1, self._last_known + 1)
+
+    def batch(self, number: int) -> Location:
+        return self.root / f"{number:08d}"
 
     def is_empty(self) -> bool:
         return not self.batches()
 
     def commit(self, name: str | None = None, **tables: DataFrame) -> bool:
         """Store the tables as the next batch. Do nothing and return false if the name is taken."""
-        if name is not None and not re.fullmatch(r"[\w.-]+", name):
+        if name is not None and not re.fullmatch(r"\w[\w.-]*", name):
             raise ValueError(f"a batch name may hold only letters, digits, dots, hyphens and underscores: {name}")
-        stored = [folder.partition("-") for folder in self.batches()]
-        if any(stored_name == name for _, _, stored_name in stored):
+        if name is not None and self._holds(name):
             return False
-        number = max((int(stored_number) for stored_number, _, _ in stored), default=0) + 1
-        batch = self.root / (f"{number:08d}-{name}" if name else f"{number:08d}")
+        number = len(self.batches()) + 1
+        batch = self.batch(number)
+        self._schemas |= {table: rows.schema for table, rows in tables.items()}
         with batch.staged() as draft:
-            writes = [partial(rows.write.parquet, f"{draft.path}/{table}") for table, rows in tables.items()]
-            side_by_side(self.spark, writes)
+            side_by_side(self.spark, [partial(self._write, draft, number, *table) for table in tables.items()])
+            if name is not None:
+                (draft / "_name.json").write_json(name)
+                if not (claim := self.root / f"_names/{name}/{number}").exists():
+                    claim.make_folder()
         self._written.append(batch)
-        self._schemas |= {table: rows.schema for table, rows in tables.items()}
+        self._last_known = number
         return True
 
     def discard_own_earlier_batches(self) -> None:
-        """Remove the batches that this very object wrote before its last one, and never any other."""
+        """Remove the batches that this very object wrote before its last one. No other can read the store then."""
         while len(self._written) > 1:
             self._written.pop(0).discard()
 
     def read(self, table: str) -> DataFrame:
         """The rows that all batches together hold for the table."""
-        return self.read_parts([f"{batch}/{table}" for batch in self.batches()])
+        last = len(self.batches())
+        if table in self._compacted or last < MERGE_PARTS:
+            return self.read_parts(table, self._parts(table, 0, last))
+        return self.read_parts(table, [f"{self.root.path}/[0-9]*/{table}"])
 
     def latest(self, table: str) -> DataFrame:
         """The table as the last batch holds it, for stores in which each batch is a whole version."""
-        return self.read_parts([f"{batch}/{table}" for batch in self.batches()[-1:]])
+        return self.read_parts(table, [(self.batch(number) / table).path for number in self.batches()[-1:]])
 
-    def read_parts(self, parts: Sequence[str]) -> DataFrame:
-        """Read several ``<batch>/<table>`` folders with equal columns as one table."""
-        if not parts:
+    def read_parts(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """Read several folders that have the columns of the table as one."""
+        if not paths:
             raise FileNotFoundError(f"nothing is stored in {self.root.path} yet")
-        schema = self._schemas.get(parts[-1].partition("/")[2])
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*(f"{self.root.path}/{part}" for part in parts))
+        reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read
+        return reader.parquet(*paths)
+
+    def _holds(self, name: str) -> bool:
+        """A name claims a number just before its batch appears. After a stop between the two, the claim is void."""
+        marks = (self.batch(int(number)) / "_name.json" for number in (self.root / f"_names/{name}").names())
+        return any(mark.exists() and mark.read_json() == name for mark in marks)
+
+    def _write(self, draft: Location, number: int, table: str, rows: DataFrame) -> None:
+        rows.write.parquet((draft / table).path)
+        if table in self._compacted and (span := _merged_span(number)) > 1:
+            parts = [*self._parts(table, number - span, number - 1), (draft / table).path]
+            self.read_parts(table, parts).hint("rebalance").write.parquet((draft / f"{table}-merged").path)
+
+    def _parts(self, table: str, after: int, last: int) -> list[str]:
+        """The fewest folders that hold the table's rows from the batches after one number and up to another."""
+        parts = []
+        while last > after:
+            span, merged = _merged_span(last), self.batch(last) / f"{table}-merged"
+            is_merged = span > 1 and merged.exists()
+            parts.append((merged if is_merged else self.batch(last) / table).path)
+            last -= span if is_merged else 1
+        return parts
+
+
+def _merged_span(number: int) -> int:
+    span = 1
+    while number % (span * MERGE_PARTS) == 0:
+        span *= MERGE_PARTS
+    return span
 
 
 class SummaryTable:
@@ -91,18 +146,19 @@ class SummaryTable:
             return self._store.commit(name, whole=changes)
         if len(parts) < self._rewrite_every:
             return self._store.commit(name, changes=changes)
-        return self._store.commit(name, whole=self._combine(self._store.read_parts(parts).unionByName(changes)))
+        before = self._store.read_parts("whole", parts)
+        return self._store.commit(name, whole=self._combine(before.unionByName(changes)))
 
     def read(self) -> DataFrame:
         parts = self._current_parts()
-        rows = self._store.read_parts(parts)
+        rows = self._store.read_parts("whole", parts)
         return self._combine(rows) if len(parts) > 1 else rows
 
     def _current_parts(self) -> list[str]:
         """The last whole version and the changes since."""
         parts = []
-        for batch in reversed(self._store.batches()):
-            if (self._store.root / f"{batch}/whole").exists():
-                return [f"{batch}/whole", *parts]
-            parts.append(f"{batch}/changes")
+        for batch in map(self._store.batch, reversed(self._store.batches())):
+            if (batch / "whole").exists():
+                return [(batch / "whole").path, *parts]
+            parts.append((batch / "changes").path)
         return parts

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohort_release.functions.ticks import bounds_as_times, in_own_period
-from cohort_release.model import CARE_LOG, ORGANIZATION, PROFESSIONAL, REGISTRY_COLUMNS, REGISTRY_KEYS, EventLayout
-from cohort_release.operators.joins import Lookup, LookupChain, join_lookup
+from cohort_release.model import CARE_LOG, ORGANIZATION, PROFESSIONAL, REGISTRY_KEYS, EventLayout
+from cohort_release.operators.joins import Lookup, LookupChain
 from cohort_release.operators.pseudonyms import Pseudonymized, entity_tokens, stack_ids
 from cohort_release.operators.selection import Units, unit_table
 from cohort_release.plans.registries import StoredRegistry
@@ -76,9 +76,8 @@ def register_and_pseudonymize(
         counts = checkpoint(rows.groupBy(*layout.entities).count())
         ids = stack_ids(counts, layout, keep=["count"]).groupBy(*REGISTRY_KEYS)
         ids = checkpoint(ids.agg(F.sum("count").alias("count")))
-        stored.register(ids)
         # The tokens of one micro-batch can often be broadcast even when the whole registry cannot.
-        used = checkpoint(join_lookup(stored.read().select(*REGISTRY_COLUMNS), ids, REGISTRY_KEYS))
+        used = checkpoint(stored.register(ids).join(ids, list(REGISTRY_KEYS)))
         feed.ledger.commit(batch, tokens=used)
         feed.append(batch, Pseudonymized(rows, used, layout, counts=counts).strictly())
 

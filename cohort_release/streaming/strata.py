@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cohort_release.functions.hashing import draw_key
 from cohort_release.model import CARE_LOG, EventLayout
 from cohort_release.operators.histories import all_present
-from cohort_release.session import checkpoint
-from cohort_release.sources.store import SummaryTable
+from cohort_release.session import checkpoint_with_totals
+from cohort_release.sources.store import BatchStore, SummaryTable
 from cohort_release.streaming.runner import start
 
 # Micro-batches store only their changes; one in this many rewrites the table, to keep reading cheap.
@@ -22,24 +22,34 @@ class StratumStats:
         self._folder = folder
         self._layout = layout
         self._table = SummaryTable(spark, f"{folder}/private/strata", self._combine, REWRITE_EVERY)
+        self._counted = BatchStore(spark, f"{folder}/private/counted", compacted=["histories"])
 
     def follow(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Update the table from a stream of the events that are to count.
 
-        One streaming aggregation holds state per stratum, for its running event count, and per history,
-        to tell when it is new: then its first and last micro-batch are the same. Unlike dropping
-        duplicates, an aggregation combines rows before the shuffle, which a hot account requires.
+        One streaming aggregation holds a running count per stratum and per history. Unlike dropping duplicates,
+        it combines rows before the shuffle, which a hot account requires. A history can be new only if all its
+        rows came with the time of this micro-batch. Two micro-batches may share a time, so it counts only if no
+        other has stored it under that time; the times in the files' statistics spare reading any others.
         """
-        layout = self._layout
-        timed = events.where(all_present(layout.history_keys)).withColumn("_batch_time", F.current_timestamp())
-        totals = timed.groupingSets([layout.strata, layout.history_keys], *layout.history_keys).agg(
-            F.count("*").alias("event_count"), (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
+        layout, keys = self._layout, list(self._layout.history_keys)
+        timed = events.where(all_present(keys)).withColumn("arrival", F.unix_micros(F.current_timestamp()))
+        totals = timed.groupingSets([layout.strata, keys], *keys).agg(
+            F.count("*").alias("event_count"),
+            F.when(F.min("arrival") == F.max("arrival"), F.min("arrival")).alias("arrival"),
         )
 
         def save(changed: DataFrame, batch: str) -> None:
-            new_history = (F.col("is_new") & F.col(layout.unit).isNotNull()).cast("long")
             # Spark commits its state only if the batch is computed, also when a replay has nothing to store.
-            self._table.merge(batch, checkpoint(self._combine(changed.withColumn("bucket_size", new_history))))
+            changed, this = checkpoint_with_totals(changed, time=F.max("arrival"))
+            new = changed.where(all_present([layout.unit, "arrival"])).select(*keys, "arrival")
+            if not self._counted.is_empty():
+                elsewhere = (F.col("arrival") == this["time"]) & (F.col("batch") != batch)
+                new = new.join(self._counted.read("histories").where(elsewhere), keys, "left_anti")
+            self._counted.commit(batch, histories=new.withColumn("batch", F.lit(batch)))
+            sizes = new.withColumn("bucket_size", F.lit(1))
+            counts = changed.where(F.col(layout.unit).isNull()).withColumn("bucket_size", F.lit(0))
+            self._table.merge(batch, self._combine(counts.unionByName(sizes, allowMissingColumns=True)))
 
         return start(totals, self._folder, save, every, output_mode="update")
 
