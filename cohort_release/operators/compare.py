@@ -6,7 +6,7 @@ different lengths, so a histogram stays small even for the whole log or a huge e
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_release.model import EVENT_TYPES, HISTORY_KEYS, PERIOD_KEYS
@@ -47,12 +47,36 @@ def compare_mean_history(original: DataFrame, sampled: DataFrame, extracts: Data
 def compare_history_percentiles(original: DataFrame, sampled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per decile, the length in two tables of histories and the absolute ``difference``, to 6 decimals."""
     both = length_deciles(sampled, by).withColumn("original", length_deciles(original).scalar())
-    position = F.col("position")
-    full_data, sample = F.get("original", position), F.get("deciles", position)
-    values = {"full_data": full_data, "sampled": sample, "difference": F.abs(sample - full_data)}
-    return both.select("*", F.posexplode(F.lit(list(DECILES))).alias("position", "percentile")).select(
-        *by, "percentile", *(F.round(value, 6).alias(name) for name, value in values.items())
+    return both.select(*by, F.inline(_side_by_side(F.col("original"), F.col("deciles"))))
+
+
+def comparison_report(original: DataFrame, sampled: DataFrame) -> dict:
+    """Both comparisons above for one extract, as a document, from a single pass over each table of histories."""
+    sides = original.select("history_length", F.lit(1).alias("original"), F.lit(0).alias("sampled"))
+    histogram = sides.union(sampled.select("history_length", F.lit(0), F.lit(1))).groupBy("history_length")
+    histogram = histogram.agg(F.sum("original").alias("original"), F.sum("sampled").alias("sampled"))
+    counts, fractions = (F.col("original"), F.col("sampled")), [decile / 100 for decile in DECILES]
+    original_mean, sampled_mean = (F.sum(F.col("history_length") * own) / F.nullifzero(F.sum(own)) for own in counts)
+    report = histogram.agg(
+        original_mean.alias("original_mean"),
+        sampled_mean.alias("sampled_mean"),
+        (sampled_mean - original_mean).alias("difference"),
+        F.array(*(F.percentile("history_length", fractions, own) for own in counts)).alias("deciles"),
     )
+    deciles = _side_by_side(F.col("deciles")[0], F.col("deciles")[1])
+    return report.withColumn("deciles", deciles).first().asDict(recursive=True)
+
+
+def _side_by_side(original: Column, sampled: Column) -> Column:
+    """From two arrays of deciles, one with a struct per ``percentile``."""
+
+    def compared(percentile: Column, position: Column) -> Column:
+        full_data, sample = F.get(original, position), F.get(sampled, position)
+        values = {"full_data": full_data, "sampled": sample, "difference": F.abs(sample - full_data)}
+        rounded = (F.round(value, 6).alias(name) for name, value in values.items())
+        return F.struct(percentile.alias("percentile"), *rounded)
+
+    return F.transform(F.lit(list(DECILES)), compared)
 
 
 def compare_event_mix(events: DataFrame, deliveries: DataFrame, runs: DataFrame) -> DataFrame:
@@ -80,7 +104,7 @@ def compare_within_period(events: DataFrame, deliveries: DataFrame, runs: DataFr
     periods = runs.select("run_id", *PERIOD_KEYS)
     timeline = Timeline(periods)
     spells = timeline.spells(events.where(all_present(HISTORY_KEYS)), HISTORY_KEYS)
-    population = length_histogram(timeline.by_period(spells), PERIOD_KEYS)
+    population = timeline.length_histograms(spells)
     sample = length_histogram(history_length(deliveries, by=["run_id"]), ["run_id"]).join(periods, "run_id")
     population, sample = checkpoint_all(population, sample)
 

@@ -5,8 +5,11 @@ per tick are bounded by the calendar, at two rows a day, and may be collected or
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +19,11 @@ from cohort_release.model import PERIOD_KEYS
 from cohort_release.operators.joins import Lookup, join_lookup
 from cohort_release.session import checkpoint
 
+# A task looks up this many lengths at a time.
+CELLS_AT_ONCE = 2**21
+
+_PERIOD_SCHEMA = "start_period date, end_period date"
+
 
 class Timeline:
     """Time cut at the bounds of some periods, so that each period is a run of whole *segments*.
@@ -32,7 +40,7 @@ class Timeline:
     def spells(self, events: DataFrame, keys: Sequence[str], time: str = "ts") -> DataFrame:
         """One row per value of ``keys`` with the array ``spells``, for ``rows_in_period``.
 
-        A spell is a segment in which the key has events: the earliest ``tick`` and the number of ``rows``.
+        A spell is a ``segment`` in which the key has events: its number, the earliest ``tick`` and its ``rows``.
         """
         span = [midnight_of(F.lit(cut)) for cut in (self._cuts[0], self._cuts[-1])]
         ticks = events.where(F.col(time).between(*span)).select(*keys, tick(F.col(time)).alias("tick"))
@@ -41,11 +49,14 @@ class Timeline:
             .groupBy(*keys, "segment")
             .agg(F.min("tick").alias("tick"), F.count("*").alias("rows"))
             .groupBy(*keys)
-            .agg(F.collect_list(F.struct("tick", "rows")).alias("spells"))
+            .agg(F.collect_list(F.struct("segment", "tick", "rows")).alias("spells"))
         )
 
     def by_period(self, spells: DataFrame) -> DataFrame:
-        """Replace ``spells`` with one row per distinct period that holds any, with its ``history_length``."""
+        """Replace ``spells`` with one row per distinct period that holds any, with its ``history_length``.
+
+        This is for a handful of periods. The methods below serve thousands, as they form no such pairs.
+        """
         start, end = (F.col(bound) for bound in PERIOD_KEYS)
         # A row meets only the periods that end in or after its first segment, and begin before its last one ends.
         ends = self._with_segment(self._periods.distinct(), midnight_tick(end))
@@ -60,6 +71,81 @@ class Timeline:
             .drop("segment", "spells")
         )
 
+    def length_histograms(self, spells: DataFrame) -> DataFrame:
+        """Per distinct period and ``history_length`` above 0, the number of ``histories``.
+
+        A task turns a block of histories into running totals by segment. Their lengths in a period are then the
+        difference of two columns, and leave the task only as counts.
+        """
+        first, last, days = self._spans
+        segments, at_once = len(self._cuts) + 1, CELLS_AT_ONCE
+        block = max(at_once // max(segments, len(first)), 1)
+        names = [*PERIOD_KEYS, "history_length", "histories"]
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), block):
+                    own = batch["spells"][start : start + block]
+                    flat, history = own.flatten(), np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+                    totals = np.zeros((segments, len(own)), np.int64)
+                    totals[flat.field("segment").to_numpy(), history] = flat.field("rows").to_numpy()
+                    np.cumsum(totals, axis=0, out=totals)
+                    lengths = np.sort(totals[last] - totals[first - 1], axis=1)
+                    begins = np.flatnonzero(np.diff(lengths, axis=1, prepend=-1))
+                    histories = np.diff(begins, append=lengths.size)
+                    yield pa.record_batch([*days.take(begins // len(own)), lengths.ravel()[begins], histories], names)
+
+        counts = spells.select("spells").mapInArrow(count, f"{_PERIOD_SCHEMA}, history_length long, histories long")
+        return counts.where("history_length > 0").groupBy(names[:-1]).agg(F.sum("histories").alias("histories"))
+
+    def returns(self, spells: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The ``count`` of spells per value of ``by``, ``segment``, and the ``previous`` segment of the same row.
+
+        Of a row's spells in a period, exactly one follows a spell before the period, or none at all. So summing
+        such counts gives the rows that are active in it. The calendar bounds the result for each value of ``by``.
+        """
+        ordered = spells.select(*by, F.sort_array("spells.segment").alias("segment"))
+        previous = F.slice(F.array_prepend("segment", 0), 1, F.size("segment")).alias("previous")
+        steps = ordered.select(*by, F.inline(F.arrays_zip(previous, "segment")))
+        return steps.groupBy(steps.columns).count()
+
+    def count_active(self, returns: DataFrame, wanted: DataFrame) -> DataFrame:
+        """For each row of ``wanted``, a period and a group of ``returns``, the ``count`` of those active in it."""
+        start, end = (midnight_tick(F.col(bound)) for bound in PERIOD_KEYS)
+        spans = self._with_segment(wanted, start).withColumnRenamed("segment", "first")
+        spans = checkpoint(self._with_segment(spans, end).withColumnRenamed("segment", "last"))
+        met = join_lookup(returns, spans, [column for column in wanted.columns if column not in PERIOD_KEYS])
+        entering = (F.col("previous") < F.col("first")) & F.col("segment").between(F.col("first"), F.col("last"))
+        return met.where(entering).groupBy(wanted.columns).agg(F.sum("count").alias("count"))
+
+    def count_all_active(self, returns: DataFrame) -> DataFrame:
+        """Per distinct period, the ``count`` of all that are active in it. Periods that start alike share one sum."""
+        first, last, days = self._spans
+        segments, names = len(self._cuts) + 1, [*PERIOD_KEYS, "count"]
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            active = np.zeros(len(first), np.int64)
+            starts, bounds = np.unique(first, return_index=True)
+            for batch in batches:
+                previous, segment, spells = (column.to_numpy() for column in batch.sort_by("previous").columns)
+                entering, admitted = np.zeros(segments, np.int64), 0
+                for until, periods in zip(np.searchsorted(previous, starts), map(slice, bounds, [*bounds[1:], None])):
+                    np.add.at(entering, segment[admitted:until], spells[admitted:until])
+                    so_far, admitted = np.cumsum(entering), until
+                    active[periods] += so_far[last[periods]] - so_far[first[periods] - 1]
+            yield pa.record_batch([*days, active], names)
+
+        counts = returns.select("previous", "segment", "count").mapInArrow(count, f"{_PERIOD_SCHEMA}, count long")
+        return counts.where("count > 0").groupBy(*PERIOD_KEYS).agg(F.sum("count").alias("count"))
+
+    @cached_property
+    def _spans(self) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+        """The first and last segment of each distinct period, in order, and its dates; bounded by the calendar."""
+        bounds = self._periods.distinct().toArrow().sort_by("start_period")
+        days = pa.record_batch([column.combine_chunks() for column in bounds.columns], list(PERIOD_KEYS))
+        first, last = (np.searchsorted(self._cuts, 2 * own.cast(pa.int32()).to_numpy(), "right") for own in days)
+        return first, last, days
+
     def _with_segment(self, rows: DataFrame, position: Column) -> DataFrame:
         """Add the number of the ``segment`` that holds the tick ``position``, found by binary search."""
         search = Bucketizer(splits=[-math.inf, *self._cuts, math.inf], inputCol="_position", outputCol="_found")

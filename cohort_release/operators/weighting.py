@@ -1,13 +1,15 @@
 """Weights and models with which researchers can undo the bias of the allocation."""
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohort_release.errors import NotConvergedWarning
 from cohort_release.model import HISTORY_KEYS, PERIOD_KEYS, STRATUM_KEYS
 from cohort_release.operators.histories import all_present, stratum_stats
 from cohort_release.operators.joins import join_lookup, join_salted
@@ -40,11 +42,11 @@ def post_stratified_means(events: DataFrame, runs: DataFrame, rosters: DataFrame
         .agg(F.count_if(length > 0).alias("drawn"), F.sum(length).alias("rows"))
         .where(F.col("drawn") > 0)
     )
-    # Strata that no run drew from matter only as a total, so they are pooled before the shuffle.
-    drawn_strata = rosters.select(*STRATUM_KEYS).distinct().withColumn("has_draws", F.lit(True))
-    pooled_keys = [F.when(F.col("has_draws"), F.col(key)).alias(key) for key in STRATUM_KEYS]
-    pooled = join_lookup(spells, drawn_strata, STRATUM_KEYS, "left").select(*pooled_keys, "spells")
-    sampled, sizes = checkpoint_all(sampled, timeline.by_period(pooled).groupBy(*period_stratum).count())
+    sampled, returns = checkpoint_all(sampled, timeline.returns(spells, STRATUM_KEYS))
+    sizes, totals = checkpoint_all(
+        timeline.count_active(returns, sampled.select(period_stratum).distinct()),
+        timeline.count_all_active(returns).withColumnRenamed("count", "population"),
+    )
 
     estimates = (
         join_lookup(sampled, sizes, period_stratum)
@@ -56,7 +58,6 @@ def post_stratified_means(events: DataFrame, runs: DataFrame, rosters: DataFrame
             F.sum("count").alias("covered"),
         )
     )
-    totals = sizes.groupBy(*PERIOD_KEYS).agg(F.sum("count").alias("population"))
     return (
         join_lookup(periods, totals, PERIOD_KEYS, "left")
         .join(estimates, "run_id", "left")
@@ -148,5 +149,13 @@ def fit_propensity(histories: DataFrame) -> PropensityModel:
         F.col("drawn").cast("double").alias("label"),
         "count",
     )
-    fitted = LogisticRegression(weightCol="count", regParam=0.0, tol=1e-12, maxIter=200).fit(training)
+    fitted = fit_logistic(LogisticRegression(weightCol="count", regParam=0.0, tol=1e-12, maxIter=200), training)
     return PropensityModel(fitted.intercept, *fitted.coefficients.toArray().tolist())
+
+
+def fit_logistic(estimator: LogisticRegression, training: DataFrame) -> LogisticRegressionModel:
+    """Fit, and warn if the optimizer stopped only because it ran out of iterations."""
+    fitted, limit = estimator.fit(training), estimator.getMaxIter()
+    if fitted.summary.totalIterations >= limit:
+        warnings.warn(f"a logistic model still changed after {limit} iterations", NotConvergedWarning, stacklevel=2)
+    return fitted
