@@ -35,6 +35,17 @@ def split_records(text: Column) -> Column:
     return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 0)).otherwise(lines)
 
 
+def split_with_line_ends(text: Column) -> Column:
+    """The records of ``split_records``, each as a struct of the ``lead`` of line ends before it and the ``record``."""
+    pattern = F.lit(rf"\G((?:\A\x{{FEFF}})?+(?:\r?\n)*+)(?!\z)({_CELL}(?:,{_CELL})*+)")
+    leads, records = (F.regexp_extract_all(text, pattern, group) for group in (1, 2))
+    return F.arrays_zip(leads.alias("lead"), records.alias("record"))
+
+
+def count_line_feeds(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+
+
 def split_cells(record: Column) -> Column:
     """The cells of one record, with their quoting undone."""
     cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)

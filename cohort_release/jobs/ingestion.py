@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from cohort_release.model import EVENT_COLUMNS
 from cohort_release.operators import exports, validation
-from cohort_release.plans.ingest import load_exports, load_raw_events
+from cohort_release.plans.ingest import event_store, load_exports, load_raw_events
 from cohort_release.session import checkpoint, output_folder
 from cohort_release.sources.files import write_table
-from cohort_release.sources.store import BatchStore
 from cohort_release.sources.tables import Tables
+from cohort_release.sources.whole_files import read_whole_files
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each CSV export into the typed event table, whole or not at all; return every file's outcome."""
-    store = BatchStore(spark, output_folder(spark, output_dir, "export-ingest"))
+    store = event_store(spark, output_folder(spark, output_dir, "export-ingest"))
     load_exports(Tables(spark, data_dir).read("export_files"), store)
     written = store.read("events").groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
     return store.read("files").select("file_id", "status").join(written, "file_id", "left").fillna(0)
@@ -22,7 +22,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def ingest_raw_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the raw rows and quarantine those with an invalid cohort or time; return the typed table."""
-    store = BatchStore(spark, output_folder(spark, output_dir, "raw-ingest"))
+    store = event_store(spark, output_folder(spark, output_dir, "raw-ingest"))
     load_raw_events(Tables(spark, data_dir).read_as_stored("raw_events"), store)
     return store.read("events").select("batch_id", "line_no", *EVENT_COLUMNS)
 
@@ -42,6 +42,17 @@ def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.check_headers(Tables(spark, data_dir).read("export_files"))
 
 
+def locate_export_faults(
+    spark: SparkSession, data_dir: str, exports_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Give the file, line, record and column of every fault in the exports, without showing any cell's text.
+
+    They are read from ``exports_dir`` if that is given, and else from their table. In strict mode a fault fails.
+    """
+    files = read_whole_files(spark, exports_dir) if exports_dir else Tables(spark, data_dir).read("export_files")
+    return exports.locate_faults(files, strict)
+
+
 def validate_event_cells(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Report every cohort and timestamp cell that breaks the input rules; in strict mode, fail on any."""
     raw = Tables(spark, data_dir).read_as_stored("raw_events")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohort_release.errors import AuditError
 from cohort_release.model import CARE_LOG, Budget, EventLayout
 from cohort_release.operators.ordering import running_totals
-from cohort_release.session import checkpoint
+from cohort_release.session import checkpoint, checkpoint_with_totals
 
 # Every funded stratum takes at least one draw. Up to this many draws, the leading strata are
 # therefore found by a top-k selection instead of by ordering all of them.
@@ -44,8 +44,7 @@ def proportional_quota(strata: DataFrame, draws: int, population: int) -> DataFr
 
 def rank_strata(strata: DataFrame, budget: Budget, layout: EventLayout = CARE_LOG) -> DataFrame:
     """Every stratum with its ``quota``, its ``priority`` from 1, and the ``cumulative_quota`` so far."""
-    strata = checkpoint(strata)
-    population = population_size(strata)
+    strata, population = _with_population(strata)
     quotas = proportional_quota(strata, number_of_draws(budget, population), population)
     return running_totals(quotas, _funding_order(layout), _ranks())
 
@@ -69,12 +68,11 @@ def allocate_budget(strata: DataFrame, budget: Budget, layout: EventLayout = CAR
 
     The result is checkpointed. Fails on a negative budget, or if the grants do not add up.
     """
-    strata = checkpoint(strata)
-    population = population_size(strata)
+    strata, population = _with_population(strata)
     draws = number_of_draws(budget, population)
-    allocation = checkpoint(grant_quotas(strata, draws, population, layout))
-    granted = allocation.agg(F.sum("expected_samples")).first()[0] or 0
-    if granted != draws:
+    grants = grant_quotas(strata, draws, population, layout)
+    allocation, totals = checkpoint_with_totals(grants, granted=F.sum("expected_samples"))
+    if (granted := totals["granted"] or 0) != draws:
         raise AuditError({"draws by which the grants miss the budget": abs(granted - draws)})
     return allocation
 
@@ -86,8 +84,7 @@ def allocate_evenly(strata: DataFrame, budget: Budget, seed: int, layout: EventL
     stratum is granted the marks that fall in it: its exact share on average, and always that share
     rounded up or down. ``design_weight`` is the number of histories that each draw stands for.
     """
-    strata = checkpoint(strata)
-    population = population_size(strata)
+    strata, population = _with_population(strata)
     draws = number_of_draws(budget, population)
     start = int(hashlib.sha256(f"start|{seed}".encode()).hexdigest()[:15], 16) % max(population, 1)
 
@@ -101,6 +98,11 @@ def allocate_evenly(strata: DataFrame, budget: Budget, seed: int, layout: EventL
     return checkpoint(funded.withColumn("design_weight", F.lit(population / max(draws, 1))))
 
 
+def _with_population(strata: DataFrame) -> tuple[DataFrame, int]:
+    strata, totals = checkpoint_with_totals(strata, population=F.sum("bucket_size"))
+    return strata, totals["population"] or 0
+
+
 def _funding_order(layout: EventLayout) -> list[Column]:
     return [F.desc("quota"), F.desc("avg_history_length"), F.desc("bucket_size"), *map(F.asc, layout.strata)]
 

@@ -3,17 +3,24 @@
 Every file has a header of its own, and is accepted or rejected as a whole.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from cohort_release.errors import InvalidCellError, MalformedFileError, ReleaseError
 from cohort_release.functions.cells import as_text
-from cohort_release.functions.csv_text import first_line, has_unclosed_quote, split_cells, split_records
+from cohort_release.functions.csv_text import (
+    count_line_feeds,
+    first_line,
+    has_unclosed_quote,
+    split_cells,
+    split_records,
+    split_with_line_ends,
+)
 from cohort_release.model import EVENT_COLUMNS
 from cohort_release.operators.joins import join_lookup
-from cohort_release.operators.validation import first_failing_column
+from cohort_release.operators.validation import cell_faults, first_failing_column
+from cohort_release.session import checkpoint
 
-# More distinct extra column names than this make no usable table; they point to files without a header.
-MAX_EXTRA_COLUMNS = 1000
 # This many successive records of a file go to one task. Ordinary files thus stay whole, and compress well.
 RECORDS_TOGETHER = 5000
 
@@ -71,22 +78,74 @@ def bind_cells(records: DataFrame) -> DataFrame:
     """Replace the text ``record`` and its ``header`` with cells by name.
 
     These are the five required columns as text and the map ``extras`` of all others. ``header_ok`` says
-    that no required name is missing, and ``record_ok`` that all quotes close and no cell is surplus.
+    that no required name is missing. ``record_fault`` is ``unclosed_quote``, ``surplus_cells`` or null.
     """
 
     def cell_at(position: Column) -> Column:
         return as_text(F.get("cells", position))
 
     record, required = F.col("record"), F.col("header.required")
+    has_surplus = F.size("cells") > F.col("header.width")
     return records.withColumn("cells", split_cells(record)).select(
         *(column for column in records.columns if column not in ("record", "header")),
         *(cell_at(required[index]).alias(name) for index, name in enumerate(EVENT_COLUMNS)),
         F.transform_values("header.extras", lambda _, position: cell_at(position)).alias("extras"),
         (F.array_min(required) >= 0).alias("header_ok"),
-        ((F.size("cells") <= F.col("header.width")) & ~has_unclosed_quote(record)).alias("record_ok"),
+        F.when(has_unclosed_quote(record), "unclosed_quote").when(has_surplus, "surplus_cells").alias("record_fault"),
     )
 
 
+def record_faults(check_cells: Column) -> Column:
+    """For a row of ``bind_cells``, an array of ``column_name`` and ``reason``: the record's fault, or its cells'."""
+    broken = F.col("record_fault")
+    return F.when(broken.isNotNull(), F.array(_fault(F.lit(""), broken))).when(check_cells, cell_faults())
+
+
+def fault_error(fault: Row, place: str) -> ReleaseError:
+    """What a strict read raises for a fault."""
+    if fault.reason in ("format", "impossible"):
+        return InvalidCellError(fault.column_name, fault.reason, place)
+    return MalformedFileError(f"{fault.reason.replace('_', ' ')} {fault.column_name}".rstrip() + f" in {place}")
+
+
+def locate_faults(files: DataFrame, strict: bool = False) -> DataFrame:
+    """Every fault of every export, with its ``record_no``, ``line_no``, ``column_name`` and ``reason``, but no text.
+
+    The header is record 0. A file that is ``empty``, or whose header has an ``unclosed_quote`` or a
+    ``missing_column``, is not examined further. In strict mode the first fault is an error.
+    """
+    split = files.select("file_id", "file_name", split_with_line_ends(F.col("file_text")).alias("parts"))
+    numbered = with_header(split, F.get("parts", 0)["record"]).select(
+        "file_id", "file_name", "header", F.posexplode_outer("parts").alias("record_no", "part")
+    )
+    is_header, is_empty = F.col("record_no") == 0, F.col("record_no").isNull()
+    absent = F.filter(_required_names(), lambda _, position: F.col("header.required")[position] < 0)
+    records = numbered.where(is_header | is_empty | (F.array_min("header.required") >= 0)).select(
+        "file_id", "file_name", "record_no", "header", "part.*", F.when(is_header, absent).alias("absent")
+    )
+    records = records.repartition("file_id", F.floor(F.col("record_no") / RECORDS_TOGETHER))
+
+    # A record normally adds one line. Only those that do not, and the faulty ones, are needed to count lines.
+    extra_lines = count_line_feeds(F.col("lead")) + F.col("inner_lines") - (~is_header).cast("int")
+    missing = F.transform("absent", lambda name: _fault(name, F.lit("missing_column")))
+    faults = F.when(is_empty, F.array(_fault(F.lit(""), F.lit("empty"))))
+    faults = faults.otherwise(F.coalesce(record_faults(check_cells=~is_header), missing))
+    judged = bind_cells(records.withColumn("inner_lines", count_line_feeds(F.col("record"))))
+    # Behind an explode, the cells are split once; otherwise Spark would copy that into each part of the filter.
+    outcome = F.inline(F.array(F.struct(extra_lines.alias("extra_lines"), faults.alias("faults"))))
+    notable = judged.select("file_id", "file_name", "record_no", "inner_lines", outcome)
+    notable = notable.where((F.col("extra_lines") != 0) | (F.size("faults") > 0)).fillna(0)
+
+    extra_so_far = F.sum("extra_lines").over(Window.partitionBy("file_id").orderBy("record_no"))
+    line_no = 1 + F.col("record_no") + extra_so_far - F.col("inner_lines")
+    located = notable.withColumn("line_no", line_no).select(
+        "file_id", "file_name", F.col("record_no").cast("long"), "line_no", F.inline("faults")
+    )
+    if strict and (first := (located := checkpoint(located)).orderBy(located.columns[1:]).first()):
+        raise fault_error(first, f"{first.file_name}, line {first.line_no}")
+    return located
+
+
 def file_faults(files: DataFrame, records: DataFrame, check_cells: bool) -> DataFrame:
     """``files`` without their text, and with the first ``fault`` that applies, or null.
 
@@ -94,7 +153,7 @@ def file_faults(files: DataFrame, records: DataFrame, check_cells: bool) -> Data
     name is missing), ``bad_record`` (an unclosed quote or a surplus cell) and, with ``check_cells``,
     ``bad_cell`` (an invalid cohort or timestamp).
     """
-    fault = F.when(~F.bool_and("header_ok"), "bad_header").when(~F.bool_and("record_ok"), "bad_record")
+    fault = F.when(~F.bool_and("header_ok"), "bad_header").when(F.count("record_fault") > 0, "bad_record")
     if check_cells:
         fault = fault.when(F.bool_or((F.col("record_no") > 0) & first_failing_column().isNotNull()), "bad_cell")
     found = records.groupBy("file_id").agg(F.max("record_no").alias("records"), fault.alias("fault"))
@@ -107,7 +166,7 @@ def file_faults(files: DataFrame, records: DataFrame, check_cells: bool) -> Data
 
 def records_except(records: DataFrame, rejected_files: DataFrame) -> DataFrame:
     """The data records from ``split_exports`` that belong to none of the rejected files."""
-    data = records.where(F.col("record_no") > 0).drop("header_ok", "record_ok")
+    data = records.where(F.col("record_no") > 0).drop("header_ok", "record_fault")
     return join_lookup(data, rejected_files.select("file_id"), "file_id", "left_anti")
 
 
@@ -118,9 +177,7 @@ def widen_extras(events: DataFrame, headers: DataFrame | None = None) -> DataFra
     The output of ``with_header``, if it is at hand, saves the pass over the events that finds the names.
     """
     maps = events if headers is None else headers.select("header.extras")
-    found = maps.select(F.explode(F.map_keys("extras"))).distinct().take(MAX_EXTRA_COLUMNS + 1)
-    if len(found) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"the exports have more than {MAX_EXTRA_COLUMNS} different extra columns")
+    found = maps.select(F.explode(F.map_keys("extras"))).distinct().collect()
     kept = [column for column in events.columns if column != "extras"]
     taken = {"", *(column.lower() for column in kept)}
     extras = []
@@ -133,5 +190,9 @@ def widen_extras(events: DataFrame, headers: DataFrame | None = None) -> DataFra
     return events.select(*kept, *extras)
 
 
+def _fault(column: Column, reason: Column) -> Column:
+    return F.struct(column.alias("column_name"), reason.alias("reason"))
+
+
 def _required_names() -> Column:
     return F.lit(list(EVENT_COLUMNS))

@@ -15,6 +15,8 @@ Units = DataFrame | Iterable[str]
 
 def unit_table(spark: SparkSession, units: Units | None, layout: EventLayout = CARE_LOG) -> DataFrame:
     """The non-null ids of ``units`` as text, in a table with the unit column only."""
+    if isinstance(units, str):
+        raise TypeError("give a list of ids: a single text would be taken for one id per character")
     if not isinstance(units, DataFrame):
         ids, schema = [(unit,) for unit in units or ()], f"{layout.unit} string"
         units = spark.createDataFrame(ids, schema) if ids else empty_table(spark, schema)

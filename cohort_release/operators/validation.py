@@ -29,10 +29,19 @@ def first_failing_column() -> Column:
     return F.coalesce(*_failing_names())
 
 
+def cell_faults() -> Column:
+    """An array with the ``column_name`` and ``reason`` of each of the row's invalid cells."""
+    judged = [
+        F.struct(F.lit(column).alias("column_name"), fault(F.col(column)).alias("reason"))
+        for column, fault in _RULES.items()
+    ]
+    return F.filter(F.array(*judged), lambda cell: cell["reason"].isNotNull())
+
+
 def validate_events(raw: DataFrame, place: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """One row per invalid cell: the ``place`` columns, ``column_name``, ``cell_text`` and ``reason``.
 
-    In strict mode any invalid cell is an error that names its column.
+    In strict mode any invalid cell is an error that names its column and its place.
     """
     require_event_columns(raw)
     cells = [
@@ -45,7 +54,8 @@ def validate_events(raw: DataFrame, place: Sequence[str] = (), strict: bool = Fa
     ]
     violations = raw.select(*place, F.inline(F.array(*cells))).where(F.col("reason").isNotNull())
     if strict and (violation := violations.first()):
-        raise InvalidCellError(violation.column_name, violation.reason)
+        where = ", ".join(f"{column} {violation[column]}" for column in place)
+        raise InvalidCellError(violation.column_name, violation.reason, where)
     return violations
 
 

@@ -4,18 +4,18 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohort_release.errors import DamagedRegistryError, MissingColumnsError
+from cohort_release.errors import ArgumentsChangedError, DamagedRegistryError, MissingColumnsError
 from cohort_release.model import CARE_LOG, REGISTRY_COLUMNS
+from cohort_release.operators.audits import have_same_rows
 from cohort_release.operators.exports import widen_extras
-from cohort_release.operators.validation import validate_events, with_event_types
-from cohort_release.plans.ingest import load_exports
+from cohort_release.operators.validation import with_event_types
+from cohort_release.plans.ingest import event_store, export_content, load_exports
 from cohort_release.plans.release import Release
 from cohort_release.plans.wave import Wave
 from cohort_release.sources.csv_files import read_csv, scan_events_csv
 from cohort_release.sources.files import Location
 from cohort_release.sources.registry_json import read_id_registry
 from cohort_release.sources.settings import read_settings
-from cohort_release.sources.store import BatchStore
 from cohort_release.sources.whole_files import read_whole_files
 
 logger = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def extract_from_files(
     other folder and ``csv`` for any other file.
 
     * ``csv``: one log of any size, read strictly, so that one invalid cell fails the run;
-    * ``exports``: many CSV files, each accepted or rejected alone; see ``private/ingest`` for the outcome;
+    * ``exports``: all files below a folder, each accepted or rejected alone, as ``private/ingest`` records;
     * ``parquet``: typed events, or exports that are stored as rows with a ``file_text``.
 
     The options are those of ``Wave``, but the release is CSV with a comparison unless they say otherwise.
@@ -47,8 +47,11 @@ def extract_from_files(
     source = Location(spark, input_path).require()
     settings = read_settings(spark, settings_file)
     registry = _read_registry(Location(spark, registry_file).require()) if registry_file else None
-    events = _read_events(source, input_format or _guess_format(source), folder)
-    options = {"file_format": "csv", "compare": True, "cumulative": cumulative, **options}
+    input_format = input_format or _guess_format(source)
+    input_name = f"{source.uri.rstrip('/')} ({input_format})"
+    Release(spark, folder).refuse_other_arguments({"input": input_name})
+    events = _read_events(source, input_format, folder)
+    options = {"file_format": "csv", "compare": True, "cumulative": cumulative, "input_name": input_name, **options}
     return Wave(events, settings, folder, registry=registry, registry_name=registry_file, **options).run()
 
 
@@ -84,11 +87,9 @@ def _read_registry(source: Location) -> DataFrame:
 def _read_events(source: Location, input_format: str, folder: str) -> DataFrame:
     spark = source.spark
     if input_format == "csv":
-        raw = scan_events_csv(spark, source.path)
-        validate_events(raw, strict=True)
-        return with_event_types(raw)
+        return with_event_types(scan_events_csv(spark, source.path, strict=True))
     if input_format == "exports":
-        return _ingest(read_whole_files(spark, source.path), folder)
+        return _ingest(read_whole_files(spark, source.path, with_hidden=True), folder)
     if input_format == "parquet":
         table = spark.read.parquet(source.path)
         return _ingest(table, folder) if "file_text" in table.columns else table
@@ -96,8 +97,12 @@ def _read_events(source: Location, input_format: str, folder: str) -> DataFrame:
 
 
 def _ingest(files: DataFrame, folder: str) -> DataFrame:
-    store = BatchStore(files.sparkSession, f"{folder}/private/ingest")
-    load_exports(files, store)
+    """Load the exports, unless a run in this folder did. Then they must be the same ones."""
+    store = event_store(files.sparkSession, f"{folder}/private/ingest")
+    if store.is_empty():
+        load_exports(files, store)
+    elif not have_same_rows(files.select(export_content()), store.read("files").select("content")):
+        raise ArgumentsChangedError(f"the run in {folder} began with other exports")
     rejected = dict(store.read("files").where("status != 'loaded'").groupBy("status").count().collect())
     if rejected:
         logger.warning("Rejected files by reason: %s. They are quarantined in %s.", rejected, store.root.path)

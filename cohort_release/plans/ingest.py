@@ -5,7 +5,7 @@
 * ``files`` or ``batches``: a ledger of what was offered, by which a second offer is recognized.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_release.operators.exports import file_faults, records_except, split_exports
@@ -16,31 +16,51 @@ from cohort_release.sources.files import gathered
 from cohort_release.sources.store import BatchStore
 
 
+def event_store(spark: SparkSession, folder: str) -> BatchStore:
+    """A store for loads. Each load reads the ledger, so that is kept compact."""
+    return BatchStore(spark, folder, compacted=["files", "batches"])
+
+
 def load_raw_events(raw: DataFrame, store: BatchStore) -> None:
-    """Type the valid rows and quarantine the others. A ``batch_id`` that was loaded before is skipped."""
+    """Type the valid rows and quarantine the others. A row whose batch and line were loaded before is skipped.
+
+    So a batch may come in parts. The stored rows are looked at only if the ledger knows one of the batches.
+    """
     require_event_columns(raw)
-    batches = raw.select("batch_id").distinct()
     if not store.is_empty():
-        batches = checkpoint(batches.join(store.read("batches"), "batch_id", "left_anti"))
-        if batches.isEmpty():
+        revisited = checkpoint(raw.select("batch_id").intersect(store.read("batches")))
+        if not revisited.isEmpty():
+            place = ["batch_id", "line_no"]
+            loaded = store.read("events").select(place).union(store.read("quarantine").select(place))
+            loaded = checkpoint(join_lookup(loaded, revisited, "batch_id", "left_semi"))
+            raw = checkpoint(join_lookup(raw, loaded, place, "left_anti"))
+        if raw.isEmpty():
             return
-        raw = join_lookup(raw, batches, "batch_id", "left_semi")
+    batches = raw.select("batch_id").distinct()
     store.commit(events=type_events(raw), quarantine=gathered(invalid_rows(raw)), batches=batches)
 
 
+def export_content() -> Column:
+    """What the ledger knows an export by: a digest of its name and its text."""
+    return F.sha2(F.concat_ws("|", F.sha2("file_name", 256), F.sha2("file_text", 256)), 256).alias("content")
+
+
 def load_exports(files: DataFrame, store: BatchStore) -> None:
     """Load each CSV export whole or not at all.
 
-    The ledger gives each file its ``rows_loaded`` and a ``status``: ``empty``, ``repeat`` (the same name
-    and text came earlier, in this load or any before), another fault of ``file_faults``, or ``loaded``.
-    A file that the ledger already holds, with the same id, name and text, is skipped altogether.
+    The ledger gives each file its ``rows_loaded`` and a ``status``: ``hidden`` (see ``read_whole_files``),
+    ``empty``, ``repeat`` (the same name and text came earlier, in this load or any before), another fault of
+    ``file_faults``, or ``loaded``. A file that the ledger holds with the same id, name and text is skipped.
     """
-    content = F.sha2(F.concat_ws("|", F.sha2("file_name", 256), F.sha2("file_text", 256)), 256)
-    files = files.select("file_id", "file_name", "received_at", "file_text", content.alias("content"))
+    hidden = F.col("hidden") if "hidden" in files.columns else F.lit(False).alias("hidden")
+    files = files.select("file_id", "file_name", "received_at", "file_text", export_content(), hidden)
     arrivals = files.drop("file_text")
     earlier = arrivals.limit(0)
     if not store.is_empty():
-        earlier = store.read("files")
+        # The one scan of the ledger, which is not shuffled while the arrivals are few.
+        arrivals = checkpoint(arrivals)
+        known = store.read("files").select("file_id", "content")
+        earlier = checkpoint(join_lookup(known, arrivals.select("content"), "content", "left_semi"))
         arrivals = checkpoint(arrivals.join(earlier, ["file_id", "content"], "left_anti"))
         if arrivals.isEmpty():
             return
@@ -51,7 +71,7 @@ def load_exports(files: DataFrame, store: BatchStore) -> None:
     rejected = ledger.where(F.col("status") != "loaded").select("file_id", "status")
     store.commit(
         events=with_event_types(records_except(records, rejected)),
-        quarantine=gathered(join_lookup(files.drop("content"), rejected, "file_id")),
+        quarantine=gathered(join_lookup(files.drop("content", "hidden"), rejected, "file_id")),
         files=ledger,
     )
 
@@ -65,7 +85,8 @@ def _ledger(inspected: DataFrame, earlier: DataFrame) -> DataFrame:
         .select("file_id", F.lit(True).alias("is_original"))
     )
     status = (
-        F.when(F.col("fault") == "empty", "empty")
+        F.when(F.col("hidden"), "hidden")
+        .when(F.col("fault") == "empty", "empty")
         .when(F.col("is_original").isNull(), "repeat")
         .otherwise(F.coalesce("fault", F.lit("loaded")))
     )
@@ -73,5 +94,5 @@ def _ledger(inspected: DataFrame, earlier: DataFrame) -> DataFrame:
         inspected.join(originals, "file_id", "left")
         .withColumn("status", status)
         .withColumn("rows_loaded", F.when(F.col("status") == "loaded", F.col("records")).otherwise(0))
-        .drop("records", "fault", "is_original")
+        .drop("records", "fault", "hidden", "is_original")
     )

@@ -1,6 +1,6 @@
 """The saved outputs of one wave::
 
-    private/arguments.json    what was asked for, with the seed and the resolved period; written first
+    private/arguments.json    what was asked for, with the seed and what identifies the input; written first
     private/exclusions/       the excluded ids
     private/roster/           the draws, with original ids
     private/ledger/           the number of released rows per stratum and unit, with original ids
@@ -9,7 +9,7 @@
     private/roster_csv/       the drawn ids as a one-column CSV (CSV releases)
     private/registry_json/    the registry as JSON documents (CSV releases)
     shared/dataset/           the pseudonymized events
-    shared/manifest.json      their format, columns and period
+    shared/manifest.json      their format, columns, period and checksum
 
 Only ``shared`` may be handed out. It appears last and in one step, and so marks the wave as finished.
 """
@@ -19,6 +19,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohort_release.errors import ArgumentsChangedError
 from cohort_release.model import CARE_LOG, REGISTRY_SCHEMA, EventLayout
 from cohort_release.operators.joins import join_lookup, join_salted
 from cohort_release.operators.pseudonyms import entity_tokens
@@ -43,6 +44,12 @@ class Release:
     def arguments(self) -> dict:
         return (self.private / "arguments.json").read_json()
 
+    def refuse_other_arguments(self, arguments: dict) -> None:
+        """Fail if a run began in this folder with other values for any of these."""
+        saved = self.arguments if (self.private / "arguments.json").exists() else arguments
+        if changed := [name for name, value in arguments.items() if saved.get(name) != value]:
+            raise ArgumentsChangedError(f"the run in {self.private.parent.path} began with other values for {changed}")
+
     @property
     def manifest(self) -> dict:
         return (self.shared / "manifest.json").read_json()

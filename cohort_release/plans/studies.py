@@ -1,7 +1,7 @@
 """Run a whole plan of studies, each a sequence of waves that share one growing registry."""
 
 from functools import partial, reduce
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby, islice
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row
@@ -14,8 +14,8 @@ from cohort_release.plans.release import Release
 from cohort_release.plans.wave import Wave
 from cohort_release.session import checkpoint, side_by_side
 
-# A plan is settings written by people, and each of its rows becomes a sequence of Spark jobs.
-MAX_PLANNED_WAVES = 10_000
+# A plan of any length is worked through this many studies at a time.
+STUDIES_AT_ONCE = 64
 # Small waves share one pass over the log, as long as together they release at most this share of it.
 SHORTLIST_SHARE = 0.1
 
@@ -28,12 +28,9 @@ def run_studies(
     The plan has the columns ``study``, ``wave``, ``number_of_samples``, ``start_period`` and
     ``end_period``; a budget below 1 draws nobody. Studies are independent and run side by side. Within a
     study the waves are drawn in order, each from the saved registry of the one before, so nobody is drawn
-    twice. One pass over the log counts the histories for all waves, and one more serves all small ones.
+    twice. One pass over the log counts the histories for all waves, and one more serves many small ones.
     """
     spark = events.sparkSession
-    planned = plan.orderBy("study", "wave").take(MAX_PLANNED_WAVES + 1)
-    if len(planned) > MAX_PLANNED_WAVES:
-        raise ValueError(f"a plan may hold at most {MAX_PLANNED_WAVES} waves; run it in parts, study by study")
     spells = checkpoint(Timeline(plan).spells(events, CARE_LOG.activity_keys))
 
     def prepare_study(rows: list[Row]) -> list[Wave]:
@@ -54,18 +51,21 @@ def run_studies(
             waves.append(wave)
         return waves
 
-    studies = [list(rows) for _, rows in groupby(planned, key=lambda row: row.study)]
-    prepared = side_by_side(spark, [partial(prepare_study, rows) for rows in studies])
-    waves = [wave for study in prepared for wave in study]
-    unfinished = [wave for wave in waves if not wave.release.is_finished]
-    shortlists = _shortlists(events, unfinished)
-    side_by_side(spark, [partial(wave.run, shortlists.get(wave.folder)) for wave in unfinished])
-    return {(row.study, row.wave): wave.release for row, wave in zip(planned, waves)}
+    releases = {}
+    planned = plan.orderBy("study", "wave").toLocalIterator()
+    remaining = (list(rows) for _, rows in groupby(planned, key=lambda row: row.study))
+    while studies := list(islice(remaining, STUDIES_AT_ONCE)):
+        waves = list(chain(*side_by_side(spark, [partial(prepare_study, rows) for rows in studies])))
+        shortlists = _shortlists(events, waves)
+        side_by_side(spark, [partial(wave.run, shortlists.get(wave.folder)) for wave in waves])
+        releases |= {(row.study, row.wave): wave.release for row, wave in zip(chain(*studies), waves)}
+    return releases
 
 
 def _activity(spells: DataFrame, period: Period) -> DataFrame:
     start, end = (F.lit(day.isoformat()).cast("date") for day in (period.start, period.end))
-    return spells.select(*CARE_LOG.activity_keys, rows_in_period(start, end).alias("period_rows"))
+    counted = spells.select(*CARE_LOG.activity_keys, rows_in_period(start, end).alias("period_rows"))
+    return counted.where(F.col("period_rows") > 0)
 
 
 def _shortlists(events: DataFrame, waves: list[Wave]) -> dict[str, DataFrame]:

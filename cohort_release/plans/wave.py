@@ -4,17 +4,18 @@ The log is read twice. The first pass counts rows per history, and everything up
 decided from those counts. The second pass streams the chosen rows into the dataset.
 
 Each step saves its result before the next one uses it, and is skipped if that result exists. So a wave
-that stopped goes on with the same draw and tokens, and one that finished changes nothing.
+that stopped goes on with the same draw and tokens, and one that finished changes nothing. Either is refused
+if the input is not the one that it began with: each pass takes a checksum of what it reads as it goes.
 """
 
 from dataclasses import KW_ONLY, asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohort_release.errors import ArgumentsChangedError, MissingColumnsError
-from cohort_release.functions.hashing import keyed_token
+from cohort_release.functions.hashing import checksum, keyed_token
 from cohort_release.model import CARE_LOG, REGISTRY_COLUMNS, REGISTRY_KEYS, REGISTRY_SCHEMA, EventLayout, WaveSettings
 from cohort_release.operators.allocation import allocate_budget
 from cohort_release.operators.audits import (
@@ -25,7 +26,7 @@ from cohort_release.operators.audits import (
     require_clean,
     require_distinct_new_tokens,
 )
-from cohort_release.operators.compare import compare_history_percentiles, compare_mean_history
+from cohort_release.operators.compare import comparison_report
 from cohort_release.operators.draw import draw_stratified, fresh_seed
 from cohort_release.operators.histories import activity_histories, count_activity, stratum_stats
 from cohort_release.operators.joins import join_lookup
@@ -40,7 +41,7 @@ from cohort_release.operators.selection import (
     unit_table,
 )
 from cohort_release.plans.release import Release, write_released
-from cohort_release.session import checkpoint, empty_table, side_by_side
+from cohort_release.session import checkpoint, checkpoint_with_totals, empty_table, side_by_side
 from cohort_release.sources.csv_files import write_roster
 from cohort_release.sources.files import Location, gathered, write_table
 from cohort_release.sources.registry_json import write_id_registry
@@ -55,6 +56,7 @@ SMALL_DATASET_ROWS = 1_000_000
 class Wave:
     """An extraction from ``events`` into ``folder``; see ``Release`` for what it saves.
 
+    input_name:    where the events came from. A restart must name the same.
     exclusions:    units that are neither drawn nor released.
     registry:      the tokens of earlier waves. Its units are not drawn again, and its tokens are kept.
     registry_name: where that registry came from, for the record.
@@ -70,6 +72,7 @@ class Wave:
     settings: WaveSettings
     folder: str
     _: KW_ONLY
+    input_name: str | None = None
     exclusions: Units | None = None
     registry: DataFrame | None = None
     registry_name: str | None = None
@@ -92,6 +95,7 @@ class Wave:
         self._excluded = unit_table(self._spark, self.exclusions, self.layout)
         self._known = empty_table(self._spark, REGISTRY_SCHEMA) if self.registry is None else self.registry
         self._is_prepared = False
+        self._rows_due = None
         self.release = Release(self._spark, self.folder, self.layout)
 
     def __repr__(self) -> str:
@@ -122,9 +126,12 @@ class Wave:
         """
         if not self._is_prepared:
             self.prepare()
+        events = self._events if shortlist is None else shortlist
         if not self.release.is_finished:
             with self.release.shared.staged(drafts=self.release.private) as draft:
-                self._write_shared(self._events if shortlist is None else shortlist, draft)
+                self._write_shared(events, draft)
+        elif _checksum(self._as_shared(self._pseudonymized(events))) != self.release.manifest.get("checksum"):
+            raise ArgumentsChangedError(f"the run in {self.folder} released other rows than this input has")
         return self.release
 
     def _settle_arguments(self) -> None:
@@ -136,6 +143,8 @@ class Wave:
             "file_format": self.file_format,
             "compare": self.compare,
             "layout": {**asdict(self.layout), "strata": list(self.layout.strata)},
+            "input": self.input_name,
+            "input_schema": self.events.schema.simpleString(),
             "input_registry": self.registry_name,
             **self._checksums(),
         }
@@ -145,20 +154,19 @@ class Wave:
         if not file.exists():
             file.write_json({"seed": fresh_seed(), **arguments})
             return
-        saved = file.read_json()
-        changed = [name for name, value in arguments.items() if saved.get(name) != value]
-        if not changed and self._has_other_secret():
-            changed = ["secret"]
-        if changed:
-            raise ArgumentsChangedError(f"the run in {self.folder} began with other values for {changed}")
+        self.release.refuse_other_arguments(arguments)
+        if self._has_other_secret():
+            raise ArgumentsChangedError(f"the run in {self.folder} began with another secret")
 
     def _checksums(self) -> dict[str, str | None]:
-        """What identifies the exclusions and the input registry, in whatever order their rows come."""
-        tables = {
-            "exclusions_checksum": None if self.exclusions is None else self._excluded,
-            "registry_checksum": None if self.registry is None else self.registry.select(*REGISTRY_COLUMNS),
+        """What identifies the log's counts, the exclusions and the input registry."""
+        known = None if self.registry is None else self.registry.select(*REGISTRY_COLUMNS)
+        tasks = {
+            "activity_checksum": self._first_pass,
+            "exclusions_checksum": partial(_checksum, None if self.exclusions is None else self._excluded),
+            "registry_checksum": partial(_checksum, known),
         }
-        return dict(zip(tables, side_by_side(self._spark, [partial(_checksum, rows) for rows in tables.values()])))
+        return dict(zip(tasks, side_by_side(self._spark, tasks.values())))
 
     def _has_other_secret(self) -> bool:
         """The secret is not saved, but the tokens made from it are."""
@@ -167,12 +175,13 @@ class Wave:
         expected = keyed_token(self.secret, F.col("entity"), F.col("original_id"))
         return not self.release.registry.where(F.col("is_new") & (F.col("token") != expected)).isEmpty()
 
-    def _first_pass(self) -> DataFrame:
-        """The log's row counts, made once and only if a step needs them."""
-        if self.activity is None:
-            counts = count_activity(self._events, self.settings.period, self.layout, whole_log=self.compare)
-            self.activity = checkpoint(counts)
-        return self.activity
+    def _first_pass(self) -> str:
+        """Count the log's rows, unless that is done, and return the checksum of the counts."""
+        if self.activity is not None:
+            return _checksum(self.activity)
+        counts = count_activity(self._events, self.settings.period, self.layout, whole_log=self.compare)
+        self.activity, totals = checkpoint_with_totals(counts, checksum=checksum(counts))
+        return totals["checksum"]
 
     def _save_exclusions(self, path: str) -> None:
         write_table(self._excluded, path)
@@ -180,7 +189,7 @@ class Wave:
     def _save_roster(self, path: str) -> None:
         layout = self.layout
         ineligible = self._excluded.unionByName(registered_units(self._known, layout))
-        histories = activity_histories(self._first_pass(), "period_rows", layout)
+        histories = activity_histories(self.activity, "period_rows", layout)
         if self.exclusions is not None or self.registry is not None:
             histories = checkpoint(exclude_units(histories, ineligible, layout))
         allocation = allocate_budget(stratum_stats(histories, layout), self.settings.number_of_samples, layout)
@@ -201,8 +210,10 @@ class Wave:
 
     def _save_ledger(self, path: str) -> None:
         units = release_roster(self.release.roster, self._known, self._excluded, self.cumulative, self.layout)
-        active = self._first_pass().where(F.col("period_rows") > 0).drop("all_rows")
-        self.release.ledger = write_table(select_unit_events(active, units, self.layout), path)
+        active = self.activity.where(F.col("period_rows") > 0).drop("all_rows")
+        ledger, totals = select_unit_events(active, units, self.layout), Observation()
+        self.release.ledger = write_table(ledger.observe(totals, F.sum("period_rows").alias("rows")), path)
+        self._rows_due = totals.get["rows"] or 0
 
     def _save_registry(self, path: str) -> None:
         released_ids = stack_ids(self.release.ledger, self.layout).distinct()
@@ -212,44 +223,53 @@ class Wave:
     def _save_registry_json(self, path: str) -> None:
         write_id_registry(self.release.registry, path)
 
+    def _input_histories(self) -> DataFrame:
+        return activity_histories(self.activity, "all_rows", self.layout)
+
     def _save_comparison(self, path: str) -> None:
-        whole = activity_histories(self._first_pass(), "all_rows", self.layout)
         extract = activity_histories(self.release.ledger, "period_rows", self.layout)
-        comparisons = compare_mean_history(whole, extract), compare_history_percentiles(whole, extract)
-        (means,), deciles = side_by_side(self._spark, [rows.collect for rows in comparisons])
-        document = {**means.asDict(), "deciles": [row.asDict() for row in sorted(deciles)]}
-        Location(self._spark, path).write_json(document)
+        Location(self._spark, path).write_json(comparison_report(self._input_histories(), extract))
 
-    def _write_shared(self, events: DataFrame, draft: Location) -> None:
-        """The second pass. What it wrote must be, token by token, what the ledger says is due."""
-        layout, period = self.layout, self.settings.period
-        due = self.release.ledger.withColumnRenamed("period_rows", "count")
+    def _due(self) -> DataFrame:
+        return self.release.ledger.withColumnRenamed("period_rows", "count")
+
+    def _pseudonymized(self, events: DataFrame) -> Pseudonymized:
         # With only the released ids in its registry, one join both selects a unit's rows and renames it.
         tokens = self.release.registry
         if self.registry is not None:
-            tokens = checkpoint(join_lookup(tokens, stack_ids(due, layout), REGISTRY_KEYS, "left_semi"))
-        in_period = filter_period(events, period, layout)
-        released = Pseudonymized(in_period, tokens, layout, registered_only=True, counts=due)
-        dataset = released.strictly()
-        if self.release.rows_due() <= SMALL_DATASET_ROWS:
+            tokens = checkpoint(join_lookup(tokens, stack_ids(self._due(), self.layout), REGISTRY_KEYS, "left_semi"))
+        in_period = filter_period(events, self.settings.period, self.layout)
+        return Pseudonymized(in_period, tokens, self.layout, registered_only=True, counts=self._due())
+
+    def _as_shared(self, released: Pseudonymized) -> DataFrame:
+        return released.strictly()
+
+    def _as_audited(self, saved: DataFrame) -> DataFrame:
+        return saved
+
+    def _write_shared(self, events: DataFrame, draft: Location) -> None:
+        """The second pass. What it wrote must be, token by token, what the ledger says is due."""
+        layout, period, released = self.layout, self.settings.period, self._pseudonymized(events)
+        dataset, totals = self._as_shared(released), Observation()
+        if (self.release.rows_due() if self._rows_due is None else self._rows_due) <= SMALL_DATASET_ROWS:
             dataset = gathered(dataset)
-        saved = write_released(dataset, f"{draft.path}/dataset", self.file_format)
+        dataset = dataset.observe(totals, checksum(dataset).alias("checksum"))
+        saved = self._as_audited(write_released(dataset, f"{draft.path}/dataset", self.file_format))
 
         written = checkpoint(saved.groupBy(*layout.entities).count())
         require_clean(
             {
-                "original ids left in the dataset": leaked_ids(written, due, layout),
+                "original ids left in the dataset": leaked_ids(written, self._due(), layout),
                 "tokens with rows lost or doubled": audit_row_counts(released.token_counts(), written, layout.entities),
             }
         )
         bounds = {"start_period": period.start.isoformat(), "end_period": period.end.isoformat()}
-        (draft / "manifest.json").write_json({"format": self.file_format, "columns": events.columns, **bounds})
+        manifest = {"format": self.file_format, "columns": dataset.columns, **bounds, **totals.get}
+        (draft / "manifest.json").write_json(manifest)
 
 
 def _checksum(rows: DataFrame | None) -> str | None:
-    if rows is None:
-        return None
-    return str(rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))).first()[0] or 0)
+    return None if rows is None else rows.agg(checksum(rows)).first()[0]
 
 
 def extract_wave(events: DataFrame, settings: WaveSettings, folder: str, **options) -> Release:

@@ -1,19 +1,16 @@
 """CSV files: the event log coming in, datasets and rosters going out."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cohort_release.errors import MalformedFileError
-from cohort_release.functions.csv_text import has_unclosed_quote, split_cells
+from cohort_release.errors import MissingColumnsError
+from cohort_release.functions.csv_text import split_cells
 from cohort_release.model import CARE_LOG, EVENT_COLUMNS, EventLayout
-from cohort_release.operators.exports import bind_cells, split_exports, widen_extras, with_header
+from cohort_release.operators.exports import bind_cells, fault_error, record_faults, widen_extras, with_header
 from cohort_release.operators.joins import join_lookup
-from cohort_release.operators.validation import require_event_columns
-from cohort_release.session import checkpoint
-from cohort_release.sources.csv_records import read_lines, read_records
+from cohort_release.session import checkpoint, stored
+from cohort_release.sources.csv_records import join_records, read_lines
 from cohort_release.sources.files import Location
-from cohort_release.sources.whole_files import read_whole_files
 
 # RFC 4180 with a header: a quote is escaped by doubling it, and spaces belong to the cell.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -25,8 +22,6 @@ SHARED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 INPUT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 # Most readers give a file whose cells may span lines to a single task, so no file may grow without bound.
 RECORDS_PER_FILE = 2_000_000
-# Up to this size, a log is cheapest to read as whole files.
-SMALL_LOG_BYTES = 64 * 1024**2
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -35,59 +30,35 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, mode="FAILFAST", **_READING)
 
 
-def scan_events_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
-    """Read a CSV log of any size, one file or a folder of files with equal headers, with every cell as text.
+def scan_events_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Read a CSV log of any size, plain or compressed, with every cell as text.
 
-    Extra columns are kept and missing cells are empty. A missing path, a missing required column, an
-    unclosed quote or a record with surplus cells fails the read.
+    The log is one file, or all files below a folder, each bound by its own header. Extra columns are kept and
+    missing cells are empty. A missing path, a missing required column, an unclosed quote or surplus cells fail the
+    read, and in ``strict`` mode so does an invalid cohort or time. The error names the file and the line.
 
-    ``multi_line`` says whether quoted cells may hold line breaks, which makes reading several times as
-    costly. Left out, a small uncompressed log is read whole, where it makes no difference; any other is probed.
+    Every log goes through the same parser, which runs once: the cells are stored for whatever reads them next.
     """
-    table = read_csv(spark, path)
-    require_event_columns(table)
-    if multi_line is None:
-        is_plain_text = all(name.endswith(".csv") for name in table.inputFiles())
-        if is_plain_text and Location(spark, path).size() <= SMALL_LOG_BYTES:
-            return _scan_whole_files(spark, path)
-        multi_line = not read_lines(spark, path).where(_is_no_record(F.col("line"), table.schema)).isEmpty()
-    return _scan_records(spark, path) if multi_line else _scan_lines(spark, path, table.schema)
-
-
-def _is_no_record(line: Column, schema: StructType) -> Column:
-    return has_unclosed_quote(line) | (F.size(split_cells(line)) > len(schema))
-
-
-def _checked_data(rows: DataFrame, is_data: Column, path: str) -> DataFrame:
-    """The cells of the data records in the output of ``bind_cells``. Fails unless all records are sound."""
-    rows = checkpoint(rows)
-    if not rows.where(~F.col("header_ok") | ~F.col("record_ok")).isEmpty():
-        raise MalformedFileError(f"a file in {path} lacks a required column, or has an unclosed quote or surplus cells")
-    return rows.where(is_data).select(*EVENT_COLUMNS, "extras")
-
-
-def _scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    rows = split_exports(read_whole_files(spark, path))
-    return widen_extras(_checked_data(rows, F.col("record_no") > 0, path))
-
-
-def _scan_records(spark: SparkSession, path: str) -> DataFrame:
-    records = read_records(spark, path)
+    Location(spark, path).require()
+    lines = read_lines(spark, path)
+    records = join_records(lines)
     first_records = records.groupBy("file").agg(F.min(F.struct("block", "place", "record")).alias("first"))
-    headers = with_header(first_records, F.col("first.record"))
-    headers = checkpoint(headers.select("file", "header", F.col("first.place").alias("header_place")))
-    rows = bind_cells(join_lookup(records, headers, "file").drop("file", "block"))
-    return widen_extras(_checked_data(rows, F.col("place") != F.col("header_place"), path), headers)
-
-
-def _scan_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Spark keeps the line of a record with too few or too many cells; only the latter is an error."""
-    reader = spark.read.options(columnNameOfCorruptRecord="_odd_line", columnPruning=False, **_READING)
-    rows, line = reader.csv(path, StructType(list(schema)).add("_odd_line", "string")), F.col("_odd_line")
-    refusal = F.raise_error("a CSV line has surplus cells or an unclosed quote; do cells hold line breaks?")
-    # Spark evaluates only the columns that a row needs, so each of them carries the check.
-    if_broken = F.when(line.isNotNull() & _is_no_record(line, schema), refusal)
-    return rows.withColumns({column: if_broken.otherwise(F.col(column)) for column in EVENT_COLUMNS}).drop("_odd_line")
+    headers = checkpoint(with_header(first_records, F.col("first.record")))
+    worst = headers.orderBy(F.array_min("header.required"), "file").select(split_cells(F.col("first.record"))).first()
+    if missing := set(EVENT_COLUMNS) - (names := set(worst[0] if worst else ())):
+        raise MissingColumnsError(missing, names - set(EVENT_COLUMNS))
+
+    headed = join_lookup(records, headers.select("file", "header", F.col("first.place").alias("header_place")), "file")
+    rows, is_data = stored(bind_cells(headed), "csv-cells"), F.col("place") != F.col("header_place")
+    faults = rows.select("file", "block", "place", F.inline(record_faults(is_data & F.lit(strict))))
+    if fault := faults.orderBy(faults.columns).first():
+        raise fault_error(fault, f"{fault.file}, line {_line_number(lines, fault)}")
+    return widen_extras(rows.where(is_data).select(*EVENT_COLUMNS, "extras"), headers)
+
+
+def _line_number(lines: DataFrame, record: Row) -> int:
+    earlier = (F.col("block") < record.block) | (F.col("block") == record.block) & (F.col("place") < record.place)
+    return lines.where((F.col("file") == record.file) & earlier).count() + 1
 
 
 def write_dataset(rows: DataFrame, path: str, time_format: str = SHARED_TIME_FORMAT) -> None:

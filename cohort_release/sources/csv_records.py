@@ -9,10 +9,9 @@ then chained to tell which case is the true one.
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cohort_release.errors import MalformedFileError
 from cohort_release.functions.csv_text import has_unclosed_quote
 from cohort_release.operators.joins import join_lookup
-from cohort_release.session import checkpoint
+from cohort_release.session import checkpoint, stored
 
 _BLOCK = ("file", "block")
 
@@ -20,35 +19,37 @@ _BLOCK = ("file", "block")
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` up to a line feed, with its ``file``, its ``block``, and a ``place`` that orders the block.
 
-    Where Spark cuts the blocks depends on the number of executors, so two reads need not agree on them.
+    Where Spark cuts the blocks depends on the number of executors, so the lines are stored as they were read.
     """
-    return spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
+        has_unclosed_quote(F.col("value")).alias("opens_quote"),
     )
+    return stored(lines, "csv-lines")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def join_records(lines: DataFrame) -> DataFrame:
     """Each ``record`` that is not empty, with the ``file``, ``block`` and ``place`` of its first line.
 
-    Fails if a file ends inside a quoted cell.
+    After an unclosed quote, the record is just its first line, which leaves a quote open too. If no line does,
+    the lines are the records, and nothing is shuffled.
     """
-    lines = checkpoint(_trace_both_cases(read_lines(spark, path)))
-    blocks = checkpoint(_chain_blocks(lines.where("ends_block")))
-    if not blocks.where("ends_file AND ends_inside").isEmpty():
-        raise MalformedFileError(f"a file in {path} has an unclosed quote")
+    records = lines if lines.where("opens_quote").isEmpty() else _across_lines(lines)
+    line = F.col("line")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return records.select(*_BLOCK, "place", without_return.alias("record")).where(F.col("record") != "")
 
+
+def _across_lines(lines: DataFrame) -> DataFrame:
+    lines = checkpoint(_trace_both_cases(lines))
+    blocks = checkpoint(_chain_blocks(lines.where("ends_block")))
     true_case = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    lines = join_lookup(lines, blocks.select(*_BLOCK, "starts_inside"), _BLOCK)
-    lines = lines.select(*_BLOCK, "place", "line", true_case.alias("state"))
+    lines = join_lookup(lines, blocks, _BLOCK).select(*_BLOCK, "place", "line", true_case.alias("state"))
     is_part = F.col("state.starts_inside") | F.col("state.ends_inside")
-    records = lines.where(~is_part).drop("state").unionByName(_join_up(lines.where(is_part)))
-
-    line = F.col("line")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.withColumn("record", without_return).drop("line").where(F.col("record") != "")
+    return lines.where(~is_part).drop("state").unionByName(_join_up(lines.where(is_part)))
 
 
 def _in_block() -> WindowSpec:
@@ -76,7 +77,7 @@ def _trace_both_cases(lines: DataFrame) -> DataFrame:
     """Add each line's state, ``starts_inside`` and ``ends_inside``, for either way in which its block can start."""
     line, cases = F.col("line"), {"if_outside": False, "if_inside": True}
     outcomes = {
-        "from_outside": has_unclosed_quote(line),
+        "from_outside": F.col("opens_quote"),
         "from_inside": ~line.contains('"') | has_unclosed_quote(F.concat(F.lit('"'), line)),
     }
     ends = {case: _ends_inside(*map(F.col, outcomes), _in_block(), start) for case, start in cases.items()}
@@ -90,24 +91,30 @@ def _trace_both_cases(lines: DataFrame) -> DataFrame:
 
 
 def _chain_blocks(last_lines: DataFrame) -> DataFrame:
-    """Per block, whether it truly ``starts_inside`` and ``ends_inside`` a quoted cell, and ``ends_file``."""
+    """Per block, whether it truly ``starts_inside`` a quoted cell."""
     ends_inside = _ends_inside(F.col("if_outside.ends_inside"), F.col("if_inside.ends_inside"), _in_file(), False)
-    return (
-        last_lines.select(*_BLOCK, ends_inside.alias("ends_inside"))
-        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(_in_file()))
-        .withColumn("ends_file", F.lead("block").over(_in_file()).isNull())
-    )
+    ends = last_lines.select(*_BLOCK, ends_inside.alias("ends_inside"))
+    return ends.select(*_BLOCK, F.lag("ends_inside", default=False).over(_in_file()).alias("starts_inside"))
 
 
 def _join_up(parts: DataFrame) -> DataFrame:
-    """One row for the lines of each record that has several. Those that open a block continue an earlier one."""
-    own_start = F.when(~F.col("state.starts_inside"), F.struct("block", "place"))
+    """One row for the lines of each record that has several. Those that open a block continue an earlier one.
+
+    A record that starts after the last one of its file has ended never ends. Its further lines, which may be most
+    of the file, are not gathered.
+    """
+    position = F.struct("block", "place")
+    own_start, own_end = (F.when(~F.col(f"state.{edge}_inside"), position) for edge in ("starts", "ends"))
     parts = checkpoint(parts.withColumn("start", F.last(own_start, ignorenulls=True).over(_in_block())))
-    earlier_blocks = _in_file().rowsBetween(Window.unboundedPreceding, -1)
-    last_starts = parts.groupBy(*_BLOCK).agg(F.max("start").alias("last_start"))
-    carried = last_starts.select(*_BLOCK, F.max("last_start").over(earlier_blocks).alias("carried"))
+    lasts = parts.groupBy(*_BLOCK).agg(F.max("start").alias("start"), F.max(own_end).alias("end"))
+    carried = lasts.select(
+        *_BLOCK,
+        F.max("start").over(_in_file().rowsBetween(Window.unboundedPreceding, -1)).alias("carried"),
+        F.max("end").over(Window.partitionBy("file")).alias("last_end"),
+    )
     return checkpoint(
         join_lookup(parts, checkpoint(carried), _BLOCK)
+        .where((position <= F.col("last_end")) | ~F.col("state.starts_inside"))
         .groupBy("file", F.coalesce("start", "carried").alias("start"))
         .agg(F.sort_array(F.collect_list(F.struct("block", "place", "line"))).alias("parts"))
         .select("file", "start.*", F.array_join("parts.line", "\n").alias("line"))

@@ -1,29 +1,39 @@
 """Files as rows, for formats that are accepted or rejected file by file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_release.sources.files import Location
+from cohort_release.session import checkpoint
+from cohort_release.sources.files import Location, listed_files
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at ``path``: ``file_id``, ``file_name``, ``received_at`` and ``file_text``.
+def read_whole_files(spark: SparkSession, path: str, with_hidden: bool = False) -> DataFrame:
+    """One row per file at or below ``path``: ``file_id``, ``file_name``, ``received_at``, ``file_text``, ``hidden``.
 
-    The time is that of the last modification, and the id is derived from it and the name. Spark's sources
-    skip files of zero bytes, which must be reported all the same, so they are added from the listing
-    with a null text and time.
+    The name is the path below the folder, the time is that of the last modification, and the id is derived from
+    both. Spark's sources skip files of zero bytes, which must be reported all the same, so they are added with a
+    null text and time. So are, on request, the ``hidden`` files and folders, which Spark refuses to read.
     """
-    Location(spark, path).require()
-    files = spark.read.format("binaryFile").load(path)
+    source = Location(spark, path).require()
+    root = _decoded(F.lit((source if source.is_folder() else source.parent).uri.rstrip("/")))
+
+    def below_root(full_path: Column) -> Column:
+        local, top = (F.regexp_replace(own, "^[^/]*(//[^/]*)?", "") for own in (full_path, root))
+        return F.substr(local, F.length(top) + 2).alias("file_name")
+
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     found = files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+        below_root(F.col("path")),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.col("content").cast("string").alias("file_text"),
     )
-    listing = files.inputFiles()
-    if files.count() < len(listing):
-        encoded_name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
-        listed = spark.createDataFrame([(uri,) for uri in listing], "uri string")
-        skipped = listed.select(F.url_decode(encoded_name).alias("file_name")).subtract(found.select("file_name"))
-        found = found.unionByName(skipped, allowMissingColumns=True)
+    empty = listed_files(files).select(below_root(_decoded(F.col("uri")))).subtract(found.select("file_name"))
+    found = found.unionByName(checkpoint(empty), allowMissingColumns=True).withColumn("hidden", F.lit(False))
+    if with_hidden and (names := list(source.hidden_paths())):
+        hidden = spark.range(1).select(F.explode(F.lit(names)).alias("file_name"), F.lit(True).alias("hidden"))
+        found = found.unionByName(hidden, allowMissingColumns=True)
     return found.select(F.xxhash64("file_name", "received_at").alias("file_id"), "*")
+
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohort_release.operators.validation import invalid_rows, require_event_columns, type_events
-from cohort_release.plans.ingest import load_exports
+from cohort_release.plans import ingest
 from cohort_release.sources.files import gathered
 from cohort_release.sources.store import BatchStore
 from cohort_release.streaming.runner import start
@@ -12,13 +12,13 @@ from cohort_release.streaming.runner import start
 
 def event_store(spark: SparkSession, folder: str) -> BatchStore:
     """Where the streams of this module keep their ``events`` and ``quarantine``."""
-    return BatchStore(spark, f"{folder}/private/ingest")
+    return ingest.event_store(spark, f"{folder}/private/ingest")
 
 
 def load_arriving_exports(files: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Load each sound file once. The stored ledger recognizes a copy however much later it comes."""
     store = event_store(files.sparkSession, folder)
-    return start(files, folder, lambda arrived, _: load_exports(arrived, store), every)
+    return start(files, folder, lambda arrived, _: ingest.load_exports(arrived, store), every)
 
 
 def validate_arriving_rows(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

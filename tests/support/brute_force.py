@@ -56,12 +56,17 @@ def seeded_draw(events: Iterable, budget: int, seed: int = 42) -> list[tuple]:
     return drawn
 
 
-def csv_records(text: str | None) -> tuple[list[list[str]], bool]:
-    """The records of a file, read character by character, and whether all its quotes close."""
+def csv_records(text: str | None, lines: list[int] | None = None) -> tuple[list[list[str]], bool]:
+    """The records of a file, read character by character, and whether all its quotes close.
+
+    The line on which each starts is appended to ``lines``.
+    """
     text = (text or "").removeprefix("\N{BOM}")
     found, cells, position, start, cell_start, quoted = [], [""], 0, 0, 0, False
     while position < len(text):
         character, step = text[position], 1
+        if lines is not None and position == start and not text.startswith(("\n", "\r\n"), position):
+            lines.append(1 + text.count("\n", 0, position))
         if quoted and text.startswith('""', position):
             cells[-1], step = cells[-1] + '"', 2
         elif character == '"' and (quoted or position == cell_start):
@@ -99,6 +104,29 @@ def read_export(text: str | None) -> tuple[str | None, list[dict]]:
     return None, [{name: [*cells, *[""] * len(names)][names.index(name)] for name in names} for cells in data]
 
 
+def faults(text: str | None) -> list[tuple]:
+    """The record, line, column and reason of each fault of an export."""
+    found, closed = csv_records(text, lines := [])
+    if not found:
+        return [(0, 1, "", "empty")]
+    names, located = found[0], []
+    for number, (cells, line) in enumerate(zip(found, lines)):
+        row = {name: [*cells, *[""] * len(names)][names.index(name)] for name in names}
+        if not closed and number == len(found) - 1:
+            located.append((number, line, "", "unclosed_quote"))
+        elif missing := set(EVENT_COLUMNS) - set(names):
+            return [(0, line, name, "missing_column") for name in missing]
+        elif len(cells) > len(names):
+            located.append((number, line, "", "surplus_cells"))
+        elif number:
+            if not re.match(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", row["professional_cohort"]):
+                located.append((number, line, "professional_cohort", "format"))
+            if not valid_time(row["ts"]):
+                has_shape = re.sub("[0-9]", "0", row["ts"]) == "0000-00-00T00:00:00"
+                located.append((number, line, "ts", "impossible" if has_shape else "format"))
+    return located
+
+
 def load_exports(files: Iterable) -> tuple[list[tuple], list[SimpleNamespace]]:
     """The ledger of (file_id, status, rows_loaded), and the loaded events."""
     ledger, events, seen = [], [], set()

@@ -8,17 +8,17 @@ from datetime import datetime
 from itertools import product
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cohort_release.errors import InvalidCellError, MalformedFileError, MissingColumnsError
 from cohort_release.functions import csv_text
 from cohort_release.jobs import ingestion
 from cohort_release.model import EVENT_COLUMNS
-from cohort_release.operators.validation import type_events, validate_events
+from cohort_release.operators.exports import locate_faults
+from cohort_release.operators.validation import validate_events
 from cohort_release.plans.ingest import load_exports, load_raw_events
 from cohort_release.sources.csv_files import scan_events_csv
-from cohort_release.sources.csv_records import read_records
+from cohort_release.sources.csv_records import join_records, read_lines
 from cohort_release.sources.store import BatchStore
 from cohort_release.sources.tables import SCHEMAS, Tables
 from tests.support import brute_force
@@ -57,20 +57,83 @@ def test_very_long_cells_and_records_are_split_whole(spark):
     }
 
 
-@pytest.mark.parametrize("multi_line", [False, True])
-def test_a_csv_log_may_have_short_records_but_no_broken_ones(spark, tmp_path, multi_line):
-    def scan(name: str, *lines: str) -> list[tuple]:
-        (tmp_path / name).write_bytes("\r\n".join(["\N{BOM}note," + ",".join(EVENT_COLUMNS), *lines]).encode())
-        events = type_events(scan_events_csv(spark, f"{tmp_path}/{name}", multi_line))
-        return tuples(events.select("note", *EVENT_COLUMNS))
+HEADER = ",".join(EVENT_COLUMNS)
+CELLS = (" org", "007", "2020-01-01", "2023-01-05T09:45:43")
+SHORT = ",".join(CELLS)
 
-    short = " org,007,2020-01-01,2023-01-05T09:45:43"
-    typed = (" org", "007", "2020-01-01", datetime(2023, 1, 5, 9, 45, 43))
-    sound = scan("sound.csv", f'"a,""b",{short},x', "", f"c,{short}")
-    assert_same_rows(sound, [('a,"b', *typed, "x"), ("c", *typed, "")])
-    for name, line in {"surplus.csv": f"a,{short},x,y", "unclosed.csv": f'"a,{short},x'}.items():
-        with pytest.raises(MalformedFileError if multi_line else PySparkException):
-            scan(name, line)
+
+@pytest.mark.parametrize("further", ["plain", "two\nlines"])
+@pytest.mark.parametrize(("suffix", "pack"), [("csv", bytes), ("csv.gz", gzip.compress)])
+def test_a_log_gives_the_same_cells_however_it_is_read(spark, tmp_path, any_size, further, suffix, pack):
+    files = {
+        "one": f'\N{BOM}note,{HEADER},Note,note\r\n"a,""b",{SHORT},"a\rb",N,x\r\n\r\nc,{SHORT}\r\n,,,,,\r\n   \r\n',
+        "below/two": f'event_type,{HEADER.removesuffix(",event_type")}\n"{further}",{SHORT}',
+    }
+    (tmp_path / "below").mkdir()
+    for name, text in files.items():
+        (tmp_path / f"{name}.{suffix}").write_bytes(pack(text.encode()))
+    log = scan_events_csv(spark, str(tmp_path))
+    assert log.columns == [*EVENT_COLUMNS, "Note", "note_"]
+    filled = [(*CELLS, "a\rb", "N", 'a,"b'), (*CELLS, "", "", "c"), (*CELLS, further, None, None)]
+    assert_same_rows(log, [*filled, ("",) * 7, ("",) * 6 + ("   ",)])
+
+
+@pytest.mark.parametrize(
+    ("line", "error", "complaint"),
+    [
+        (f"{SHORT},x,y", MalformedFileError, "surplus cells"),
+        (f'{SHORT},"x', MalformedFileError, "unclosed quote"),
+        (SHORT.replace("01-05", "02-30"), InvalidCellError, r"column ts holds an invalid cell \(impossible\)"),
+        ("   ", InvalidCellError, r"column professional_cohort holds an invalid cell \(format\)"),
+    ],
+)
+def test_a_strict_read_names_the_file_and_line_of_a_fault(spark, tmp_path, tiny_blocks, line, error, complaint):
+    (tmp_path / "log.csv").write_text("\n".join([HEADER, "", f'{SHORT},"two', 'lines"', line, SHORT, SHORT]))
+    with pytest.raises(error, match=f"^{complaint} in file:.*/log.csv, line 5$"):
+        scan_events_csv(spark, f"{tmp_path}/log.csv", strict=True)
+
+
+def test_any_number_of_extra_columns_is_kept(spark, tmp_path):
+    extras = [f"extra_{n:04}" for n in range(1100)]
+    (tmp_path / "log.csv").write_text(f"{HEADER},{','.join(extras)}\n{SHORT},x,{','.join(extras)}")
+    assert tuples(scan_events_csv(spark, f"{tmp_path}/log.csv")) == [(*CELLS, "x", *extras)]
+
+
+def test_faults_of_exports_are_located(spark):
+    texts = [
+        None,
+        "\N{BOM}\r\n\n",
+        f'\n"{HEADER}\n{SHORT}',
+        f"\N{BOM}\n\norganization_id,professional_id,professional_cohort,TS\n{SHORT},surplus",
+        f'{HEADER}\r\n{SHORT},"a\r\nb"\r\n\r\no,p,20,2023-02-30T09:45:43,"\n"\n{SHORT},x,y\n{SHORT}\no,"p\n\nq',
+        f"{HEADER}\n{SHORT}\n\n",
+    ]
+    files = frame(spark, SCHEMAS["export_files"], [(n, f"{n}.csv", datetime.min, text) for n, text in enumerate(texts)])
+    assert_same_rows(
+        locate_faults(files).drop("file_name"),
+        [
+            (0, 0, 1, "", "empty"),
+            (1, 0, 1, "", "empty"),
+            (2, 0, 2, "", "unclosed_quote"),
+            (3, 0, 3, "ts", "missing_column"),
+            (3, 0, 3, "event_type", "missing_column"),
+            (4, 2, 5, "professional_cohort", "format"),
+            (4, 2, 5, "ts", "impossible"),
+            (4, 3, 7, "", "surplus_cells"),
+            (4, 5, 9, "", "unclosed_quote"),
+        ],
+    )
+    with pytest.raises(InvalidCellError, match=r"professional_cohort .* \(format\) in 4.csv, line 5$"):
+        locate_faults(files.where("file_id > 3"), strict=True)
+
+
+@pytest.mark.parametrize("tables", ["odd", "medium"])
+def test_faults_are_located_as_by_brute_force(spark, request, tables):
+    platform = request.getfixturevalue(tables)
+    files = platform.rows("export_files")
+    expected = [(file.file_id, file.file_name, *own) for file in files for own in brute_force.faults(file.file_text)]
+    assert expected
+    assert_same_rows(ingestion.locate_export_faults(spark, platform.folder), expected)
 
 
 @pytest.fixture
@@ -92,7 +155,7 @@ def test_records_are_joined_up_across_blocks(spark, tmp_path, tiny_blocks):
         if closed:
             expected[f"{len(expected)}.csv"] = found
             (tmp_path / f"{len(expected) - 1}.csv").write_bytes(text.encode())
-    read = read_records(spark, str(tmp_path)).withColumn("record", csv_text.split_cells(F.col("record")))
+    read = join_records(read_lines(spark, str(tmp_path))).withColumn("record", csv_text.split_cells(F.col("record")))
     rows = sorted(records(read), key=lambda row: (row.block, row.place))
     assert len({row.block for row in rows}) > 5
     assert {name: [row.record for row in rows if row.file.endswith(f"/{name}")] for name in expected} == expected
@@ -169,7 +232,7 @@ def test_a_file_sent_again_in_a_later_load_is_a_repeat(spark, tmp_path):
 
 def test_raw_rows_end_up_loaded_or_quarantined_exactly_once(spark, odd, tmp_path):
     raw, store = Tables(spark, odd.folder).read("raw_events"), BatchStore(spark, str(tmp_path))
-    for load in (raw.where("batch_id < 50"), raw, raw):
+    for load in (raw.where("batch_id < 50 AND line_no % 2 = 1"), raw, raw):
         load_raw_events(load, store)
     assert len(store.batches()) == 2
     quarantine, place = store.read("quarantine"), ["batch_id", "line_no"]

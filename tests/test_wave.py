@@ -19,6 +19,7 @@ from cohort_release import (
 from cohort_release.errors import ArgumentsChangedError, AuditError, MissingColumnsError
 from cohort_release.model import REGISTRY_SCHEMA
 from cohort_release.operators import pseudonyms
+from cohort_release.plans import studies
 from cohort_release.plans import wave as wave_module
 from cohort_release.sources.tables import SCHEMAS
 from tests.support.tables import NOON, assert_same_rows, events_of, frame, records, snapshot
@@ -87,6 +88,14 @@ def test_a_planned_wave_may_span_the_whole_calendar(spark, events, tmp_path):
     assert size(run_studies(events, plan, str(tmp_path))["study", 1]) == (5, 5, 27)
 
 
+def test_a_plan_is_worked_through_in_parts(spark, events, tmp_path, monkeypatch):
+    monkeypatch.setattr(studies, "STUDIES_AT_ONCE", 1)
+    period = (date(2023, 1, 1), date(2024, 1, 1))
+    plan = frame(spark, SCHEMAS["wave_settings"], [("b", 1, 2, *period), ("a", 1, 5, *period)])
+    releases = run_studies(events, plan, str(tmp_path))
+    assert {key: release.roster.count() for key, release in releases.items()} == {("a", 1): 5, ("b", 1): 2}
+
+
 def test_any_columns_can_play_the_roles(spark, tmp_path):
     schema = "buyer bigint, shop int, tier string, at timestamp_ntz, clerk string"
     sales = frame(spark, schema, [(n % 6, n % 2, "gold", NOON, f"clerk-{n % 5}") for n in range(30)])
@@ -132,9 +141,9 @@ def test_a_restart_with_other_arguments_is_refused(events, first, tmp_path):
     assert not (tmp_path / "shared").exists()
 
 
-def assert_refused(wave: Wave, finding: str, folder) -> None:
+def assert_refused(wave: Wave, finding: str, folder, shortlist=None) -> None:
     with pytest.raises(AuditError, match=finding) as failure:
-        wave.run()
+        wave.run(shortlist)
     assert "p0" not in str(failure.value)
     assert not (folder / "shared").exists() and not list(folder.rglob("_draft*"))
 
@@ -163,8 +172,25 @@ def test_drawing_an_excluded_professional_stops_the_release(events, tmp_path, mo
 
 
 def test_a_log_that_changes_between_the_passes_stops_the_release(events, tmp_path):
-    Wave(events, WaveSettings(5), str(tmp_path)).prepare()
-    assert_refused(Wave(events.union(events), WaveSettings(5), str(tmp_path)), "lost or doubled", tmp_path)
+    wave = Wave(events, WaveSettings(5), str(tmp_path))
+    assert_refused(wave, "lost or doubled", tmp_path, shortlist=events.union(events))
+
+
+def test_another_log_is_refused_by_a_stopped_and_by_a_finished_wave(events, tmp_path):
+    def wave(log, name="log"):
+        return Wave(log, WaveSettings(5), str(tmp_path), input_name=name)
+
+    log = events.withColumn("note", F.lit("one"))
+    others = [wave(log.union(log)), wave(log.replace("p01", "p11")), wave(events), wave(log, name="other")]
+    for advance in (Wave.prepare, Wave.run):
+        advance(wave(log))
+        before = snapshot(tmp_path)
+        for other in others:
+            with pytest.raises(ArgumentsChangedError):
+                other.run()
+        assert snapshot(tmp_path) == before
+    with pytest.raises(ArgumentsChangedError, match="other rows"):
+        wave(log.replace("one", "two")).run()
 
 
 def test_unusable_arguments_fail_at_once(events, tmp_path):
@@ -172,6 +198,8 @@ def test_unusable_arguments_fail_at_once(events, tmp_path):
         WaveSettings(-1)
     with pytest.raises(ValueError, match="pseudonymized"):
         EventLayout(unit="someone")
+    with pytest.raises(TypeError, match="list of ids"):
+        Wave(events, WaveSettings(1), str(tmp_path), exclusions="p01")
     with pytest.raises(MissingColumnsError):
         Wave(events.drop("ts"), WaveSettings(1), str(tmp_path))
     assert SECRET not in repr(Wave(events, WaveSettings(1), str(tmp_path), secret=SECRET))
