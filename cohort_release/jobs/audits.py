@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohort_release.model import STRATUM_KEYS
-from cohort_release.operators import audits, deliveries, exposure
+from cohort_release.operators import audits, exposure, reconciliation
 from cohort_release.operators.free_text import free_text_leaks
 from cohort_release.operators.pseudonyms import distinct_ids
 from cohort_release.operators.registry_files import parse_registry_files, registry_entries, token_stability
@@ -60,7 +60,7 @@ def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every delivered dataset holds its professionals' complete events and nothing else."""
     names = ("past_runs", "past_rosters", "care_events", "id_registry", "delivered_events")
     runs, rosters, events, registry, delivered = map(Tables(spark, data_dir).read, names)
-    return deliveries.reconcile_deliveries(runs, rosters, events, registry, delivered)
+    return reconciliation.reconcile_deliveries(runs, rosters, events, registry, delivered)
 
 
 def small_stratum_exposure(spark: SparkSession, data_dir: str, safe_size: int = 5) -> DataFrame:

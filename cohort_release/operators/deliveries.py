@@ -1,4 +1,4 @@
-"""Datasets that were handed to researchers: check them against the log, extend them, cut them back."""
+"""Datasets that were handed to researchers: make them again, extend them, cut them back."""
 
 from datetime import date
 
@@ -7,110 +7,30 @@ from pyspark.sql import functions as F
 
 from cohort_release.functions.ticks import bounds_as_times, in_own_period, tick
 from cohort_release.model import PERIOD_KEYS, PROFESSIONAL
-from cohort_release.operators.joins import Lookup, join_lookup, join_salted, narrow_to
+from cohort_release.operators.joins import Lookup, join_lookup
 from cohort_release.operators.pseudonyms import entity_tokens
-from cohort_release.operators.runs import latest_runs, run_members
+from cohort_release.operators.runs import latest_runs
 from cohort_release.operators.selection import exclude_units, unit_table
-from cohort_release.session import checkpoint, checkpoint_all
+from cohort_release.session import checkpoint
 
-# What a delivered row and a logged one must share to pair. The time leads, as it makes sorting cheapest.
-_CONTENT = ("ts", "token", "labels")
 
-
-def reconcile_deliveries(
-    runs: DataFrame, rosters: DataFrame, events: DataFrame, registry: DataFrame, deliveries: DataFrame
-) -> DataFrame:
-    """Per run, the rows that it should have delivered against those that it did.
-
-    Rows pair one to one on token, cohort, time and type. ``missing_rows`` and ``surplus_rows`` count
-    the unpaired ones, and ``outside_period`` the delivered rows without a time in the period.
-
-    The log is never repeated for each run of a member: expected rows are summed from daily counts, and
-    pairs are looked up from the delivered side.
-    """
-    views = runs.select("run_id", *bounds_as_times(), "run_date")
-    view_of_run = Lookup(views, "run_id")
-    contents = deliveries.groupBy("run_id", "ts", F.col("professional_id").alias("token"), _labels())
-    members, delivered = checkpoint_all(
-        view_of_run.join(run_members(runs, rosters).select("run_id", "professional_id")),
-        contents.agg(F.count("*").alias("delivered")),
-    )
-    member_views = checkpoint(members.drop("run_id").distinct())
-    logged = _events_in_any_view(events, member_views, registry)
-
-    delivered, is_inside = view_of_run.join(delivered), in_own_period(F.col("ts"))
-    totals = delivered.groupBy("run_id").agg(
-        F.sum("delivered").alias("delivered_rows"),
-        F.sum(F.when(~is_inside, F.col("delivered"))).alias("outside_period"),
-    )
-    return (
-        views.join(_expected_rows(members, member_views, logged), "run_id", "left")
-        .join(totals, "run_id", "left")
-        .join(_paired_rows(members, logged, delivered.where(is_inside)), "run_id", "left")
-        .fillna(0)
-        .select(
-            "run_id",
-            "expected_rows",
-            "delivered_rows",
-            (F.col("expected_rows") - F.col("paired")).alias("missing_rows"),
-            (F.col("delivered_rows") - F.col("paired")).alias("surplus_rows"),
-            "outside_period",
-        )
-    )
-
-
-def _labels() -> Column:
-    """Unlike a join on the two columns, equality of their struct lets null match null."""
-    return F.struct("professional_cohort", "event_type").alias("labels")
-
-
-def _in_view() -> Column:
+def in_view() -> Column:
     """A run's view of a member's events: those of its period that were loaded by its date."""
     return in_own_period(F.col("ts")) & (F.col("loaded_on") <= F.col("run_date"))
 
 
-def _events_in_any_view(events: DataFrame, member_views: DataFrame, registry: DataFrame) -> DataFrame:
-    """The members' events within the widest bounds of their runs, with their ``token`` or null."""
-    widest = member_views.groupBy("professional_id").agg(
-        F.min("start_period").alias("start_period"),
-        F.max("end_period").alias("end_period"),
-        F.max("run_date").alias("run_date"),
-    )
-    tokens = entity_tokens(registry, PROFESSIONAL).toDF("professional_id", "token")
-    bounds = Lookup(checkpoint(widest.join(tokens, "professional_id", "left")), "professional_id")
-    logged = bounds.join(events).where(_in_view()).select("professional_id", "ts", "token", _labels(), "loaded_on")
-    # The rows are read several times. Scanning the log again is cheaper than storing them; shuffling it is not.
-    return logged if bounds.is_small else checkpoint(logged)
-
-
-def _expected_rows(members: DataFrame, member_views: DataFrame, logged: DataFrame) -> DataFrame:
-    daily = logged.groupBy("professional_id", tick(F.col("ts")).alias("tick"), "loaded_on").agg(
-        F.min("ts").alias("ts"), F.count("*").alias("count")
-    )
-    visible = checkpoint(
-        join_lookup(daily, member_views, "professional_id")
-        .where(_in_view())
-        .groupBy(*member_views.columns)
-        .agg(F.sum("count").alias("visible"))
-    )
-    per_member = join_lookup(members, visible, member_views.columns)
-    return per_member.groupBy("run_id").agg(F.sum("visible").alias("expected_rows"))
-
-
-def _paired_rows(members: DataFrame, logged: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Copies are counted on both sides before they meet, so a row that is repeated often multiplies nothing."""
-    sources = narrow_to(logged, delivered.select(*_CONTENT)).groupBy(*logged.columns).count()
-    matches = join_salted(delivered, sources, _CONTENT).where(F.col("loaded_on") <= F.col("run_date"))
-    # Several members can share a token, and a token's owner need not be a member of the run.
-    membership = ["run_id", "professional_id"]
-    matches = checkpoint(matches.select(*membership, *_CONTENT, "delivered", "count"))
-    return (
-        join_lookup(matches, members.select(*membership), membership, "left_semi")
-        .groupBy(*_CONTENT, "run_id", "delivered")
-        .agg(F.least(F.sum("count"), "delivered").alias("paired"))
-        .groupBy("run_id")
-        .agg(F.sum("paired").alias("paired"))
-    )
+def widest_view() -> list[Column]:
+    """Aggregates: the bounds of a view that takes in those of all rows."""
+    folds = {"start_period": F.min, "end_period": F.max, "run_date": F.max}
+    return [fold(bound).alias(bound) for bound, fold in folds.items()]
+
+
+def events_of_runs(events: DataFrame, runs: DataFrame, members: DataFrame) -> DataFrame:
+    """For each ``run_id`` and ``professional_id`` of ``members``, the events in that run's view."""
+    views = runs.select("run_id", *bounds_as_times(), "run_date")
+    subscriptions = checkpoint(join_lookup(members.select("run_id", "professional_id"), views, "run_id"))
+    bounds = subscriptions.groupBy("professional_id").agg(*widest_view())
+    return _distribute(events, subscriptions, bounds, in_view(), F.col("run_id"))
 
 
 def study_updates(
@@ -120,9 +40,6 @@ def study_updates(
 
     Adds ``study_id`` and ``reason``: ``newer`` than that release's period, up to the midnight of
     ``until``, or inside the period but loaded ``late``. Excluded professionals are left out.
-
-    A busy professional can be in many studies. So their studies are compared with the days on which they
-    have events, not with the events, and an event is repeated only for the studies that are due to get it.
     """
     drawn = join_lookup(rosters.select("run_id", "professional_id"), runs.select("run_id", "study_id"), "run_id")
     members = exclude_units(drawn.select("study_id", "professional_id").distinct(), exclusions)
@@ -131,18 +48,24 @@ def study_updates(
 
     earliest = [F.min(bound).alias(bound) for bound in (*PERIOD_KEYS, "run_date")]
     current = events.where(F.col("ts") <= F.lit(until).cast("timestamp_ntz"))
-    candidates = checkpoint(
-        join_lookup(current, subscriptions.groupBy("professional_id").agg(*earliest), "professional_id")
-        .where(_update_reason().isNotNull())
-        .select(*events.columns, tick(F.col("ts")).alias("tick"))
-    )
+    bounds, reason = subscriptions.groupBy("professional_id").agg(*earliest), _update_reason()
+    return _distribute(current, subscriptions, bounds, reason.isNotNull(), F.col("study_id"), reason.alias("reason"))
+
+
+def _distribute(
+    events: DataFrame, subscriptions: DataFrame, bounds: DataFrame, is_due: Column, *labels: Column
+) -> DataFrame:
+    """Each event once for every subscription to its professional for which it ``is_due``, after that one's labels.
+
+    ``bounds`` has a row per professional for which every event is due that is for any of their subscriptions. A
+    busy professional can have many. So those are compared with the days that have events, not with the events.
+    """
+    candidates = join_lookup(events, bounds, "professional_id").where(is_due)
+    candidates = checkpoint(candidates.select(*events.columns, tick(F.col("ts")).alias("tick")))
     day = ["professional_id", "tick", "loaded_on"]
-    due = checkpoint(
-        join_lookup(candidates.groupBy(*day).agg(F.min("ts").alias("ts")), subscriptions, "professional_id")
-        .select(*day, "study_id", _update_reason().alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
-    return Lookup(due, day, null_safe=True).join(candidates).select("study_id", "reason", *events.columns)
+    days = candidates.groupBy(*day).agg(F.min("ts").alias("ts"))
+    due = checkpoint(join_lookup(days, subscriptions, "professional_id").where(is_due).select(*day, *labels))
+    return Lookup(due, day, null_safe=True).join(candidates).select(*due.columns[len(day) :], *events.columns)
 
 
 def _update_reason() -> Column:

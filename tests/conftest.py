@@ -3,16 +3,25 @@ import os
 import pytest
 
 from cohort_release import session_builder
-from cohort_release.operators import allocation, draw, joins
+from cohort_release.operators import allocation, draw, joins, reconciliation, timeline
 from cohort_release.plans import wave
-from cohort_release.sources import csv_files
 from tests.support.odd_tables import write_odd_tables
 from tests.support.tables import Platform
 
 
+def provided(name: str) -> Platform:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Platform(os.path.join(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     builder = session_builder("tests").master("local[*]").config("spark.sql.shuffle.partitions", "8")
+    builder = builder.config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+    # Thousands of tiny jobs end before the optimizing compiler could pay for itself.
+    builder = builder.config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    builder = builder.config("spark.driver.memory", "3g")
     # A zone with daylight saving shows up any step that mistakes a clock time for an instant.
     builder = builder.config("spark.sql.session.timeZone", "Europe/Amsterdam")
     session = builder.config("spark.ui.showConsoleProgress", "false").getOrCreate()
@@ -23,12 +32,12 @@ def spark():
 @pytest.fixture(scope="session")
 def small() -> Platform:
     """The smallest of the provided data sets."""
-    return Platform(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return provided("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> Platform:
-    return Platform(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return provided("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +55,8 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(draw, "SLICE_ROWS", 3)
     monkeypatch.setattr(allocation, "TOP_K_DRAWS", 0)
     monkeypatch.setattr(wave, "SMALL_DATASET_ROWS", -1)
-    monkeypatch.setattr(csv_files, "SMALL_LOG_BYTES", -1)
+    monkeypatch.setattr(reconciliation, "FEW_PERIODS", 0)
+    monkeypatch.setattr(timeline, "CELLS_AT_ONCE", 200)
 
 
 @pytest.fixture(params=["as_is", "as_if_huge"])
