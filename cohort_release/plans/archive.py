@@ -1,14 +1,20 @@
-"""The stored copy of all deliveries, from which professionals can be withdrawn."""
+"""The stored copy of all deliveries, from which professionals can be withdrawn::
+
+    <version>/key_block=<n>/   the rows of a block of consecutive runs, if this version wrote them
+    <version>/_blocks.json     the columns, and for every block that has rows the version that holds them
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohort_release.operators.deliveries import withdrawn_ids
 from cohort_release.operators.joins import Lookup
 from cohort_release.session import checkpoint
-from cohort_release.sources.store import BatchStore
+from cohort_release.sources.files import Location
+from cohort_release.sources.keyed import BLOCK, block_of, write_keyed
 
 logger = logging.getLogger(__name__)
 
@@ -17,22 +23,29 @@ class DeliveryArchive:
     """Deliveries in a folder, begun as a copy of ``initial`` unless the folder already holds them."""
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame | None = None):
-        self._store = BatchStore(spark, folder)
-        if initial is not None and self._store.is_empty():
-            self._store.commit(deliveries=initial)
+        self._root = Location(spark, folder)
+        self._own_versions: dict[str, Location] = {}
+        if initial is not None and not self._root.names():
+            self._commit(initial, unchanged={})
 
     def read(self) -> DataFrame:
-        return self._store.latest("deliveries")
+        return self._read(self._contents()["blocks"])
+
+    def superseded_blocks(self) -> list[str]:
+        """Folders that are no longer read but still hold withdrawn rows.
 
-    def superseded_versions(self) -> list[str]:
-        """Folders that are no longer read but still hold withdrawn rows. Erasing them is up to the owner."""
-        return [f"{self._store.root.path}/{batch}" for batch in self._store.batches()[:-1]]
+        The library removes only what it wrote in the same run. Erasing these, which earlier runs wrote, is up to
+        the archive's owner, and leaves the archive whole.
+        """
+        current = self._contents()["blocks"]
+        stored = ((version, block) for version in self._root.names() for block in (self._root / version).names())
+        return [f"{self._root.path}/{version}/{block}" for version, block in stored if current.get(block) != version]
 
     def withdraw(self, exclusions: DataFrame, registry: DataFrame) -> DataFrame:
-        """Replace the archive with a version that has no row of an excluded professional.
+        """Rewrite the blocks that have rows of an excluded professional, without those rows.
 
         Returns the account per run. The registry keeps its entries, so that these professionals are not
-        drawn again. If there is nothing to delete, nothing is written.
+        drawn again. If there is nothing to delete, nothing is written. See also ``superseded_blocks``.
         """
         ids = checkpoint(withdrawn_ids(exclusions, registry).withColumn("gone", F.lit(True)))
         withdrawn, before = Lookup(ids, "professional_id"), self.read()
@@ -45,14 +58,35 @@ class DeliveryArchive:
                 F.count("gone").alias("professionals_removed"),
             )
         )
-        if not account.where(F.col("rows_removed") > 0).isEmpty():
-            self._store.commit(deliveries=withdrawn.join(before, "left_anti"))
-            self._store.discard_own_earlier_batches()
-        if leftovers := self.superseded_versions():
-            logger.warning("Withdrawn rows remain in versions from earlier runs; erase these: %s", leftovers)
+        affected = account.where(F.col("rows_removed") > 0).select(block_of("run_id")).distinct()
+        if names := [f"{BLOCK}={number}" for (number,) in affected.collect()]:
+            unchanged = self._contents()["blocks"]
+            touched = {name: unchanged.pop(name) for name in names}
+            self._commit(withdrawn.join(self._read(touched), "left_anti"), unchanged)
+            for block, version in touched.items():
+                if version in self._own_versions:
+                    self._own_versions[version].discard(block)
+        if leftovers := self.superseded_blocks():
+            logger.warning("Withdrawn rows remain in blocks from earlier runs; erase these: %s", leftovers)
         after = self.read().groupBy("run_id").agg(F.count("*").alias("rows_after"))
         return checkpoint(
             account.join(after, "run_id", "left")
             .fillna(0, ["rows_after"])
             .select("run_id", "rows_before", "rows_removed", "rows_after", "professionals_removed")
         )
+
+    def _contents(self) -> dict:
+        return (self._root / f"{max(self._root.names(), default='00000001')}/_blocks.json").read_json()
+
+    def _read(self, blocks: dict[str, str]) -> DataFrame:
+        reader = self._root.spark.read.schema(StructType.fromJson(self._contents()["schema"]))
+        return reader.parquet(*(f"{self._root.path}/{version}/{block}" for block, version in blocks.items()))
+
+    def _commit(self, rows: DataFrame, unchanged: dict[str, str]) -> None:
+        version = f"{int(max(self._root.names(), default=0)) + 1:08d}"
+        with (folder := self._root / version).staged() as draft:
+            write_keyed(rows, draft.path, "run_id")
+            # Without rows, the one block that is written just carries the columns, and must not replace a real one.
+            blocks = dict.fromkeys(draft.names(), version) | unchanged
+            (draft / "_blocks.json").write_json({"schema": rows.schema.jsonValue(), "blocks": blocks})
+        self._own_versions[version] = folder

@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_release.operators.audits import audit_budget, audit_draw_counts, audit_id_leaks, require_clean
+from cohort_release.errors import ArgumentsChangedError
+from cohort_release.operators.audits import audit_budget, audit_draw_counts, audit_id_leaks, have_same_rows
 from cohort_release.operators.joins import Lookup
 from cohort_release.operators.runs import ineligible_draws
 from cohort_release.sources.files import Location, write_table
-from cohort_release.sources.keyed import write_keyed
+from cohort_release.sources.keyed import BLOCK, write_keyed
 
 
 @dataclass(frozen=True)
@@ -54,17 +55,23 @@ def judge_runs(past: PastRuns, exclusions: DataFrame, events: DataFrame) -> Data
 
 
 def publish_sound_runs(past: PastRuns, exclusions: DataFrame, events: DataFrame, folder: str) -> DataFrame:
-    """Publish, or finish a stopped publication; return the verdicts with the rows written for each run."""
+    """Publish, or finish a stopped publication; return the verdicts with the rows written for each run.
+
+    A folder holds one publication. If it was begun or finished with other runs, verdicts, rosters or datasets,
+    it is refused.
+    """
     spark = events.sparkSession
     private, shared = Location(spark, f"{folder}/private"), Location(spark, f"{folder}/shared")
     if (private / "verdicts").exists():
         verdicts = spark.read.parquet(f"{private.path}/verdicts")
-        if not shared.exists():
-            changed = verdicts.subtract(judge_runs(past, exclusions, events))
-            require_clean({"runs whose verdict changed since the publication began": changed})
+        if not have_same_rows(verdicts, judge_runs(past, exclusions, events)):
+            raise ArgumentsChangedError(f"the publication in {folder} began with other runs or verdicts")
     else:
         verdicts = write_table(judge_runs(past, exclusions, events), f"{private.path}/verdicts")
     sound = Lookup(verdicts.where("published").select("run_id"), "run_id")
+    for saved, rows in ((private / "rosters", past.rosters), (shared / "datasets", past.deliveries)):
+        if saved.exists() and not have_same_rows(spark.read.parquet(saved.path).drop(BLOCK), sound.join(rows)):
+            raise ArgumentsChangedError(f"{saved.path} was published from other rows")
 
     if not (private / "rosters").exists():
         write_keyed(sound.join(past.rosters), f"{private.path}/rosters", "run_id")

@@ -4,31 +4,35 @@ A folder per key would mean millions of tiny files. Consecutive keys share a fol
 sorted within its files, so a fetch prunes first by folder and then by row group.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_release.sources.files import Location
 
 KEYS_PER_BLOCK = 1024
-_BLOCK = "key_block"
+BLOCK = "key_block"
+
+
+def block_of(key: str) -> Column:
+    return F.shiftright(F.col(key).cast("long"), KEYS_PER_BLOCK.bit_length() - 1).alias(BLOCK)
 
 
 def write_keyed(rows: DataFrame, path: str, key: str) -> DataFrame:
     """Save a new table that is laid out by the whole-number column ``key``; return it as read back."""
     spark = rows.sparkSession
-    blocked = rows.withColumn(_BLOCK, F.shiftright(F.col(key).cast("long"), KEYS_PER_BLOCK.bit_length() - 1))
+    blocked = rows.select("*", block_of(key))
     with Location(spark, path).staged() as draft:
         # Rebalancing gathers each block, but splits one that is too large for a task.
-        blocked.hint("rebalance", _BLOCK).sortWithinPartitions(_BLOCK, key).write.parquet(
-            draft.path, partitionBy=_BLOCK
+        blocked.hint("rebalance", BLOCK).sortWithinPartitions(BLOCK, key).write.parquet(
+            draft.path, partitionBy=BLOCK
         )
         if not draft.names():
             # Without rows Spark writes no file, and so no schema for readers.
-            rows.limit(0).write.parquet(f"{draft.path}/{_BLOCK}=0")
-    return spark.read.schema(blocked.schema).parquet(path).drop(_BLOCK)
+            rows.limit(0).write.parquet(f"{draft.path}/{BLOCK}=0")
+    return spark.read.schema(blocked.schema).parquet(path).drop(BLOCK)
 
 
 def fetch_keyed(spark: SparkSession, path: str, key: str, value: int) -> DataFrame:
     """The rows of a table saved by ``write_keyed`` that have this key."""
-    wanted = (F.col(_BLOCK) == value // KEYS_PER_BLOCK) & (F.col(key) == value)
-    return spark.read.parquet(path).where(wanted).drop(_BLOCK)
+    wanted = (F.col(BLOCK) == value // KEYS_PER_BLOCK) & (F.col(key) == value)
+    return spark.read.parquet(path).where(wanted).drop(BLOCK)

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from fractions import Fraction
 from itertools import product
@@ -12,11 +13,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cohort_release import Period, WaveSettings
+from cohort_release.errors import ArgumentsChangedError
 from cohort_release.jobs import delivery
+from cohort_release.model import REGISTRY_SCHEMA
 from cohort_release.operators.validation import type_events
 from cohort_release.plans import publish
 from cohort_release.plans.archive import DeliveryArchive
 from cohort_release.plans.history_table import HistoryTable
+from cohort_release.sources import store as store_module
 from cohort_release.sources.csv_files import (
     INPUT_TIME_FORMAT,
     read_dataset,
@@ -56,7 +60,7 @@ def test_a_roster_keeps_empty_and_padded_ids(spark, tmp_path):
 def test_a_dataset_can_be_written_so_that_it_is_valid_input(spark, tmp_path):
     events = events_of(spark, {("org", "007", "2020-01-01"): 2}).withColumn("event_type", F.lit("two\nlines"))
     write_dataset(events, f"{tmp_path}/log", INPUT_TIME_FORMAT)
-    assert_same_rows(type_events(scan_events_csv(spark, f"{tmp_path}/log", multi_line=True)), tuples(events))
+    assert_same_rows(type_events(scan_events_csv(spark, f"{tmp_path}/log")), tuples(events))
 
 
 @pytest.mark.parametrize("budget", [300, Fraction(1, 10), Fraction(1)])
@@ -85,6 +89,23 @@ def test_a_failed_batch_leaves_the_store_as_it_was(spark, tmp_path):
     assert store.commit("second", left=rows, right=rows) and store.read("left").count() == 6
 
 
+def test_a_long_lived_store_is_read_from_few_folders_and_survives_a_stop_in_compaction(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(store_module, "MERGE_PARTS", 3)
+    for number in range(1, 31):
+        store, rows = BatchStore(spark, str(tmp_path), compacted=["ids"]), spark.range(number, number + 1, 1, 1)
+        if number == 27:
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                patch.setattr(Location, "write_json", stop)
+                store.commit(f"load-{number}", ids=rows)
+        assert store.commit(f"load-{number}", ids=rows) and not store.commit("load-1", ids=rows)
+        assert len({file.rpartition("/")[0] for file in store.read("ids").inputFiles()}) <= 6
+    for reader in (store, BatchStore(spark, str(tmp_path))):
+        assert_same_rows(reader.read("ids"), [(number,) for number in range(1, 31)])
+
+
 def test_a_path_that_this_run_did_not_make_is_never_removed(spark, tmp_path):
     with pytest.raises(PermissionError):
         Location(spark, str(tmp_path)).discard()
@@ -137,6 +158,20 @@ def test_an_interrupted_publication_shares_nothing_and_can_be_finished(spark, od
     assert {saved["run_id"]: saved["run_date"] for saved in map(json.loads, lines)} == days
 
 
+def test_a_folder_refuses_a_second_publication_of_other_runs_or_rows(spark, odd, tmp_path):
+    def publish_again(runs: publish.PastRuns) -> int:
+        exclusions, events = tables.read("exclusions"), tables.read("care_events")
+        return publish.publish_sound_runs(runs, exclusions, events, str(tmp_path)).count()
+
+    tables = Tables(spark, odd.folder)
+    past = publish.PastRuns(*map(tables.read, ("past_runs", "past_quotas", "past_rosters", "delivered_events")))
+    assert publish_again(past) == publish_again(past) == past.runs.count()
+    further_runs = past.runs.union(past.runs.withColumn("run_id", F.col("run_id") + 10**9))
+    for change in ({"runs": further_runs}, {"deliveries": past.deliveries.withColumn("detail", F.lit("edited"))}):
+        with pytest.raises(ArgumentsChangedError):
+            publish_again(replace(past, **change))
+
+
 def test_updates_can_be_fetched_by_study_and_held_back_rows_stay_private(spark, odd, tmp_path):
     updates = tuples(delivery.deliver_study_updates(spark, odd.folder, str(tmp_path)))
     one_study = fetch_keyed(spark, f"{tmp_path}/shared/updates", "study_id", 1)
@@ -156,11 +191,16 @@ def test_withdrawn_rows_are_gone_from_disk_and_a_second_run_deletes_nothing(spar
     assert not any(run.rows_removed for run in again) and snapshot(tmp_path) == before
 
 
-def test_a_version_from_an_earlier_run_is_reported_for_erasure_but_not_removed(spark, odd, tmp_path, caplog):
-    tables = Tables(spark, odd.folder)
-    DeliveryArchive(spark, str(tmp_path), initial=tables.read("delivered_events"))
+def test_only_touched_blocks_are_rewritten_and_those_of_an_earlier_run_are_reported(spark, tmp_path, caplog):
+    rows = [(1, "stays"), (2000, "stays"), (2000, "goes"), (4000, "goes")]
+    DeliveryArchive(spark, str(tmp_path), initial=frame(spark, "run_id bigint, professional_id string", rows))
     earlier = snapshot(tmp_path)
-    archive = DeliveryArchive(spark, str(tmp_path))
-    archive.withdraw(tables.read("exclusions"), tables.read("id_registry"))
-    (leftover,) = archive.superseded_versions()
-    assert leftover in caplog.text and earlier.items() < snapshot(tmp_path).items()
+    archive, nobody = DeliveryArchive(spark, str(tmp_path)), frame(spark, REGISTRY_SCHEMA, [])
+    archive.withdraw(frame(spark, "professional_id string", [("goes",)]), nobody)
+    assert_same_rows(archive.read(), rows[:2])
+    assert [block.name for block in (tmp_path / "00000002").glob("key_block=*")] == ["key_block=1"]
+    assert archive.superseded_blocks() == [f"{tmp_path}/00000001/key_block={number}" for number in (1, 3)]
+    assert str(archive.superseded_blocks()) in caplog.text and earlier.items() < snapshot(tmp_path).items()
+
+    archive.withdraw(frame(spark, "professional_id string", [("stays",)]), nobody)
+    assert tuples(archive.read()) == []
