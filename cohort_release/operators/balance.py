@@ -5,6 +5,7 @@ equally likely to be drawn.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -90,9 +91,7 @@ class _Target:
         return F.aggregate(F.transform(known, gap), F.lit(0.0), lambda total, one: total + one * one)
 
 
-def draw_balanced(
-    histories: DataFrame, budget: Budget, seed: int, max_passes: int = 5, tolerance: float = 1e-4
-) -> DataFrame:
+def draw_balanced(histories: DataFrame, budget: Budget, seed: int, tolerance: float = 1e-4) -> DataFrame:
     """A stratified draw, improved by swaps until it matches the log in history deciles and event mix.
 
     ``histories`` needs the column ``type_counts``, aggregated by ``event_type_counts``.
@@ -103,7 +102,8 @@ def draw_balanced(
     the imbalance are applied. It stops at ``tolerance``, or when nothing helps.
 
     Returns one row per slot, with the pass in which its member joined (0 for the initial draw) and the
-    whole roster's imbalance before and after.
+    whole roster's imbalance before and after. The grants may rule out a match, so ``balanced`` says whether the
+    tolerance was met, and ``stopped_by`` is ``tolerance`` or ``no_helpful_swap``.
     """
     histories = _with_tallies(checkpoint(histories))
     target = _Target(_Target.shares_of(_total(histories)))
@@ -113,7 +113,7 @@ def draw_balanced(
     roster = checkpoint(draws.select(*_SLOT, _member(0).alias("member")))
     tally = first_tally = _total(roster.select("member.tally"))
 
-    for number in range(1, max_passes + 1):
+    for number in count(1):
         if target.imbalance(tally) <= tolerance:
             break
         swaps = checkpoint(_propose_swaps(pools, roster, target, tally, seed, number))
@@ -125,8 +125,14 @@ def draw_balanced(
 
     roster = roster.select(*_SLOT, "member.*").drop("tally")
     require_clean({"strata that miss their grant": audit_draw_counts(allocation, roster)})
-    imbalances = {"imbalance_before": first_tally, "imbalance_after": tally}
-    return roster.withColumns({name: F.lit(float(target.imbalance(counts))) for name, counts in imbalances.items()})
+    before, after = (float(target.imbalance(counts)) for counts in (first_tally, tally))
+    outcome = {
+        "imbalance_before": before,
+        "imbalance_after": after,
+        "balanced": after <= tolerance,
+        "stopped_by": "tolerance" if after <= tolerance else "no_helpful_swap",
+    }
+    return roster.withColumns({name: F.lit(value) for name, value in outcome.items()})
 
 
 def _with_tallies(histories: DataFrame) -> DataFrame:

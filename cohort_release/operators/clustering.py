@@ -5,11 +5,13 @@ Starting from bands of total activity makes the result repeatable whatever the p
 worse than those bands, the obvious strata that it is meant to improve on.
 """
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohort_release.errors import NotConvergedWarning
 from cohort_release.model import EVENT_TYPES
 from cohort_release.operators.histories import event_type_counts
 from cohort_release.session import checkpoint
@@ -68,4 +70,6 @@ def fit_activity_groups(
             break
         earlier, earlier_group = centres, group
         centres = [means.get(position, centre) for position, centre in enumerate(centres)]
+    else:
+        warnings.warn(f"groups still moved after {max_iterations} iterations", NotConvergedWarning, stacklevel=2)
     return earlier

@@ -52,23 +52,23 @@ def _rewrites(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """For each distinct ``text`` that leaks, the ``rewritten`` one and the number of ``masked`` words."""
     text = F.col("text")
     # Words travel with a digest of their text, which may be long.
-    texts = checkpoint(texts.select(text, F.sha2(text, 256).alias("digest"), folded_words(text).alias("words")))
-    words = texts.select("digest", F.explode(F.array_distinct("words")).alias("word"))
-    leaking = join_lookup(words, _leaking_words(texts, ids).select("word"), "word", "left_semi")
-    leaks = leaking.groupBy("digest").agg(F.collect_list("word").alias("leaks"))
+    pieces = words_and_gaps(fold_case(text)).alias("words")
+    texts = checkpoint(texts.select(text, F.sha2(text, 256).alias("digest"), pieces))
+    words = texts.select("digest", F.posexplode("words").alias("place", "word"))
+    known = _leaking_words(texts, ids).select("word").where(F.size(folded_words(F.col("word"))) > 0)
+    leaking = join_lookup(words, known, "word", "left_semi")
+    leaks = leaking.groupBy("digest").agg(F.sort_array(F.collect_list("place")).alias("places"))
 
-    def is_leak(piece: Column) -> Column:
-        return F.array_contains("leaks", fold_case(piece))
+    def stretch_before(place: Column, number: Column) -> Column:
+        start = F.coalesce(F.get("places", number - 1) + 1, F.lit(0))
+        own = F.transform(F.sequence(start, place - 1), lambda position: F.col("pieces")[position])
+        return F.when(start < place, F.array_join(own, "")).otherwise("")
 
-    masked_pieces = F.transform("pieces", lambda piece: F.when(is_leak(piece), MASK).otherwise(piece))
+    stretches = F.transform(F.array_append("places", F.size("pieces")), stretch_before)
     return checkpoint(
         texts.join(leaks, "digest")
         .withColumn("pieces", words_and_gaps(text))
-        .select(
-            text,
-            F.array_join(masked_pieces, "").alias("rewritten"),
-            F.size(F.filter("pieces", is_leak)).cast("long").alias("masked"),
-        )
+        .select(text, F.array_join(stretches, MASK).alias("rewritten"), F.size("places").cast("long").alias("masked"))
     )
 
 

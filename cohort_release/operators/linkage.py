@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cohort_release.model import PROFESSIONAL
 from cohort_release.operators.histories import all_present
 from cohort_release.operators.joins import join_lookup
+from cohort_release.operators.weighting import fit_logistic
 from cohort_release.session import checkpoint
 
 RESOLUTIONS = ("week", "month", "quarter", "year")
@@ -131,5 +132,5 @@ def _score(proposals: DataFrame) -> DataFrame:
     if right in (0, size):
         # With a single outcome there is nothing to separate; Laplace's rule gives the belief.
         return examples.withColumn("match_probability", F.lit((right + 1) / (size + 2)))
-    model = LogisticRegression(regParam=1 / size, maxIter=30, tol=1e-4).fit(training)
+    model = fit_logistic(LogisticRegression(regParam=1 / size, maxIter=30, tol=1e-4), training)
     return model.transform(examples).withColumn("match_probability", vector_to_array(F.col("probability"))[1])

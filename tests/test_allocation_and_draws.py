@@ -168,3 +168,5 @@ def test_a_balanced_draw_keeps_the_grants_and_is_closer_to_the_log(spark, odd):
     after = imbalance((row.organization_id, row.professional_id, row.professional_cohort) for row in roster)
     assert (roster[0].imbalance_before, roster[0].imbalance_after) == pytest.approx((before, after))
     assert after < before / 5
+    outcome = (True, "tolerance") if after <= 1e-4 else (False, "no_helpful_swap")
+    assert (roster[0].balanced, roster[0].stopped_by) == outcome
