@@ -18,7 +18,14 @@ from cohort_release.sources.files import write_table
 from cohort_release.sources.settings import read_settings
 
 # The options of the command "run", each with the job parameters that it can fill.
-_JOB_OPTIONS = {"output": ["output_dir"], "settings": ["settings", "period"], "seed": ["seed"]}
+_JOB_OPTIONS = {
+    "output": ["output_dir"],
+    "settings": ["settings", "period"],
+    "seed": ["seed"],
+    "secret_file": ["secret"],
+    "exports": ["exports_dir"],
+    "strict": ["strict"],
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -55,6 +62,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="the folder for what the job saves, if it saves anything")
     run.add_argument("--settings", help="a wave's JSON settings, to replace the job's default budget or period")
     run.add_argument("--seed", type=int, help="the seed of the job's draw")
+    run.add_argument("--secret-file", type=Path, help="the file with the secret, for jobs that derive tokens from one")
+    run.add_argument("--exports", help="a folder of CSV exports to examine instead of their table")
+    run.add_argument("--strict", action="store_true", default=None, help="fail on the first fault in the input")
     run.add_argument("--result", help="save the job's result as a Parquet table instead of showing its first rows")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
@@ -65,6 +75,10 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
 
+def _secret(arguments: argparse.Namespace) -> str | None:
+    return arguments.secret_file.read_text().strip() if arguments.secret_file else None
+
+
 def _extract(arguments: argparse.Namespace) -> None:
     spark = _session()
     release = extract_from_files(
@@ -77,7 +91,7 @@ def _extract(arguments: argparse.Namespace) -> None:
         input_format=arguments.input_format,
         exclusions=read_exclusions(spark, arguments.exclusions) if arguments.exclusions else None,
         seed=arguments.seed,
-        secret=arguments.secret_file.read_text().strip() if arguments.secret_file else None,
+        secret=_secret(arguments),
         file_format=arguments.output_format,
     )
     _print_comparison(release.comparison)
@@ -98,9 +112,12 @@ def _run(arguments: argparse.Namespace) -> None:
     parameters = inspect.signature(job).parameters
     for option, names in _JOB_OPTIONS.items():
         if getattr(arguments, option) is not None and not any(name in parameters for name in names):
-            raise ValueError(f"{arguments.job} has no use for --{option}")
+            raise ValueError(f"{arguments.job} has no use for --{option.replace('_', '-')}")
+    if "secret" in parameters and arguments.secret_file is None:
+        raise ValueError(f"{arguments.job} needs --secret-file")
     spark = _session()
-    given = {"output_dir": arguments.output, "seed": arguments.seed}
+    given = {"output_dir": arguments.output, "exports_dir": arguments.exports}
+    given |= {"seed": arguments.seed, "secret": _secret(arguments), "strict": arguments.strict}
     if arguments.settings:
         settings = read_settings(spark, arguments.settings)
         given |= {"settings": settings, "period": settings.period}

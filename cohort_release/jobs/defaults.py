@@ -14,6 +14,3 @@ LARGE_WAVE = WaveSettings(Fraction(1, 10), STUDY_PERIOD)
 AS_OF = date(2024, 7, 1)
 # The published seed with which auditors recompute draws.
 AUDIT_SEED = 42
-# Public, and so no protection at all: it serves the jobs that show keyed tokens agreeing across systems.
-# A real release passes its own secret to ``extract_wave`` or ``mint_keyed_pseudonyms``.
-DEMONSTRATION_SECRET = "test-secret"

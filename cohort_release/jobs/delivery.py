@@ -12,6 +12,7 @@ from cohort_release.operators.free_text import mask_ids
 from cohort_release.operators.pseudonyms import Pseudonymized, distinct_ids
 from cohort_release.plans.archive import DeliveryArchive
 from cohort_release.plans.publish import PastRuns, publish_sound_runs
+from cohort_release.plans.reissue import rebuild_releases, rotate_tokens
 from cohort_release.session import checkpoint, output_folder
 from cohort_release.sources.csv_files import read_dataset, write_dataset
 from cohort_release.sources.files import gathered, write_table
@@ -79,3 +80,15 @@ def withdraw_excluded_professionals(spark: SparkSession, data_dir: str, output_d
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "delivery-archive")
     archive = DeliveryArchive(spark, folder, initial=tables.read("delivered_events"))
     return archive.withdraw(tables.read("exclusions"), tables.read("id_registry"))
+
+
+def rebuild_past_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild every past run's dataset from the log and its saved roster and registry; return all their rows."""
+    names = ("care_events", "past_runs", "past_rosters", "registry_files", "exclusions")
+    return rebuild_releases(*map(Tables(spark, data_dir).read, names), output_folder(spark, output_dir, "rebuilt"))
+
+
+def rotate_study_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Reissue all deliveries under fresh random tokens per study; return each old token with its new one."""
+    deliveries, runs, registry = map(Tables(spark, data_dir).read, ("delivered_events", "past_runs", "id_registry"))
+    return rotate_tokens(deliveries, runs, registry, output_folder(spark, output_dir, "rotated"))

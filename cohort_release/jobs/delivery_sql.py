@@ -42,11 +42,17 @@ by_year AS (
     FROM by_month WHERE crowd < 5),
 by_organization AS (
     SELECT * REPLACE (count(DISTINCT professional_id) OVER (PARTITION BY organization_id) AS crowd)
-    FROM by_year WHERE crowd < 5)
-SELECT {STRATUM}, 'month' AS "show", crowd FROM by_month WHERE crowd >= 5
-UNION SELECT {STRATUM}, 'year', crowd FROM by_year WHERE crowd >= 5
-UNION SELECT {STRATUM}, 'organization', crowd FROM by_organization WHERE crowd >= 5
-UNION SELECT {STRATUM}, 'nothing', count(DISTINCT professional_id) OVER () FROM by_organization WHERE crowd < 5
+    FROM by_year WHERE crowd < 5),
+settled AS (
+    SELECT {STRATUM}, 'month' AS "show", crowd FROM by_month WHERE crowd >= 5
+    UNION SELECT {STRATUM}, 'year', crowd FROM by_year WHERE crowd >= 5
+    UNION SELECT {STRATUM}, 'organization', crowd FROM by_organization WHERE crowd >= 5
+    UNION SELECT {STRATUM}, 'nothing', count(DISTINCT professional_id) OVER () FROM by_organization WHERE crowd < 5)
+SELECT *, if("show" = 'nothing', '*', organization_id) AS organization_label,
+    CASE "show" WHEN 'month' THEN professional_cohort WHEN 'year' THEN left(professional_cohort, 4) ELSE '*' END
+        AS cohort_label,
+    crowd >= 5 AS hidden
+FROM settled
 """
 
 PUBLISH_AUDITED_RELEASES_SQL = f"""

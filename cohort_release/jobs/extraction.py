@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_release.jobs.defaults import AS_OF, AUDIT_SEED, DEMONSTRATION_SECRET, FIRST_WAVE, LARGE_WAVE, NEXT_WAVE
+from cohort_release.jobs.defaults import AS_OF, AUDIT_SEED, FIRST_WAVE, LARGE_WAVE, NEXT_WAVE
 from cohort_release.model import EVERYONE, HISTORY_KEYS, PROFESSIONAL, STRATUM_KEYS, Period, WaveSettings
 from cohort_release.operators.histories import all_present
 from cohort_release.operators.selection import mark_drawn
 from cohort_release.plans import wave
 from cohort_release.plans.from_files import extract_from_files
+from cohort_release.plans.generalized import GeneralizedWave
 from cohort_release.plans.release import Release
 from cohort_release.plans.studies import run_studies
 from cohort_release.session import checkpoint, empty_table, output_folder
@@ -108,10 +109,27 @@ def extract_repeatable(
     output_dir: str | None = None,
     settings: WaveSettings = LARGE_WAVE,
     seed: int = AUDIT_SEED,
+    *,
+    secret: str,
 ) -> DataFrame:
-    """Show that a seed and a secret, here the public one, rebuild an extract row for row; return its rows."""
+    """Make an extract that whoever holds the seed and the secret can rebuild row for row; return its rows."""
     events, folder = Tables(spark, data_dir).read("care_events"), output_folder(spark, output_dir, "repeatable")
-    return wave.extract_wave(events, settings, folder, seed=seed, secret=DEMONSTRATION_SECRET).dataset
+    return wave.extract_wave(events, settings, folder, seed=seed, secret=secret).dataset
+
+
+def extract_generalized_wave(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: WaveSettings = FIRST_WAVE,
+    seed: int = AUDIT_SEED,
+    *,
+    secret: str,
+) -> DataFrame:
+    """Draw from coarsened strata and release only their labels, so that none singles anyone out; return the rows."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "generalized-wave")
+    options = {"exclusions": tables.read("exclusions"), "seed": seed, "secret": secret, "compare": True}
+    return GeneralizedWave(tables.read("care_events"), settings, folder, **options).run().dataset
 
 
 def extract_resume_after_stop(

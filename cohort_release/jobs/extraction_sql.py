@@ -1,6 +1,6 @@
 """DuckDB SQL for the extractions whose draw is fixed by a seed or covers everyone."""
 
-from cohort_release.jobs.defaults import DEMONSTRATION_SECRET
+from cohort_release.jobs.delivery_sql import GENERALIZE_SMALL_STRATA_SQL
 from cohort_release.jobs.sql_parts import (
     A_TENTH,
     CURRENT_EVENTS,
@@ -8,6 +8,7 @@ from cohort_release.jobs.sql_parts import (
     HISTORY,
     IS_EXCLUDED,
     IS_REGISTERED,
+    STRATUM,
     STUDY_EVENTS,
     draws,
     keyed_token,
@@ -30,11 +31,22 @@ GROUP BY professional_id HAVING bool_or({HAS_HISTORY})
 
 EXTRACT_REPEATABLE_SQL = f"""
 SELECT * REPLACE (
-    {keyed_token(DEMONSTRATION_SECRET, "'organization'", "organization_id")} AS organization_id,
-    {keyed_token(DEMONSTRATION_SECRET, "'professional'", "professional_id")} AS professional_id)
+    {keyed_token("'organization'", "organization_id")} AS organization_id,
+    {keyed_token("'professional'", "professional_id")} AS professional_id)
 FROM {STUDY_EVENTS} SEMI JOIN {draws(STUDY_EVENTS, A_TENTH)} USING (professional_id)
 """
 
+EXTRACT_GENERALIZED_WAVE_SQL = f"""
+WITH used AS (
+    SELECT event.* REPLACE (organization_label AS organization_id, cohort_label AS professional_cohort)
+    FROM {STUDY_EVENTS} event JOIN ({GENERALIZE_SMALL_STRATA_SQL}) USING ({STRATUM})
+    WHERE hidden AND professional_id IS NOT NULL AND NOT {IS_EXCLUDED})
+SELECT * REPLACE (
+    if(organization_id = '*', '*', {keyed_token("'organization'", "organization_id")}) AS organization_id,
+    {keyed_token("'professional'", "professional_id")} AS professional_id)
+FROM used SEMI JOIN {draws("used", 300)} USING (professional_id)
+"""
+
 EXTRACT_RESUME_AFTER_STOP_SQL = f"""
 WITH eligible AS (SELECT * FROM {STUDY_EVENTS} WHERE NOT {IS_EXCLUDED} AND NOT {IS_REGISTERED})
 SELECT professional_id, count(*) AS released_events, true AS token_kept

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_release.jobs.defaults import DEMONSTRATION_SECRET, STUDY_PERIOD
+from cohort_release.jobs.defaults import STUDY_PERIOD
 from cohort_release.model import REGISTRY_COLUMNS, REGISTRY_KEYS, Period
 from cohort_release.operators import pseudonyms, registry_files, repairs
 from cohort_release.operators.audits import require_clean
@@ -69,10 +69,10 @@ def mint_missing_tokens(spark: SparkSession, data_dir: str, output_dir: str | No
     return compared.select(*REGISTRY_KEYS, "is_new", "old_token", "token")
 
 
-def mint_keyed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive every logged id's token from a secret, here the public one, as another system could too."""
+def mint_keyed_tokens(spark: SparkSession, data_dir: str, *, secret: str) -> DataFrame:
+    """Derive every logged id's token from a secret, as any other system that holds it could too."""
     ids = pseudonyms.distinct_ids(Tables(spark, data_dir).read("care_events"))
-    tokens = checkpoint(pseudonyms.mint_keyed_pseudonyms(ids, DEMONSTRATION_SECRET))
+    tokens = checkpoint(pseudonyms.mint_keyed_pseudonyms(ids, secret))
     require_clean({"tokens shared by several ids": tokens.groupBy("token").count().where("count > 1")})
     return tokens
 

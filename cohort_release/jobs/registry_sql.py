@@ -1,6 +1,5 @@
 """DuckDB SQL for the registry jobs that parse no JSON and mint no random token."""
 
-from cohort_release.jobs.defaults import DEMONSTRATION_SECRET
 from cohort_release.jobs.sql_parts import IS_ROSTERED, STUDY_EVENTS, folded, keyed_token, stacked_ids
 
 WRITE_REGISTRY_JSON_SQL = """
@@ -20,7 +19,7 @@ GROUP BY ALL
 """
 
 MINT_KEYED_TOKENS_SQL = f"""
-SELECT *, {keyed_token(DEMONSTRATION_SECRET, "entity", "original_id")} AS token
+SELECT *, {keyed_token("entity", "original_id")} AS token
 FROM (SELECT DISTINCT entity, original_id FROM {stacked_ids("care_events")})
 """
 

@@ -1,5 +1,8 @@
 """Pieces of DuckDB SQL that the ``*_sql`` modules share. They spell the rules out, with no eye to scale."""
 
+# Made up. The SQL states keyed tokens for this secret; no job uses it unless its caller passes it.
+EXAMPLE_SECRET = "test-secret"
+
 STRATUM = "organization_id, professional_cohort"
 HISTORY = "organization_id, professional_id, professional_cohort"
 HAS_HISTORY = "organization_id IS NOT NULL AND professional_id IS NOT NULL AND professional_cohort IS NOT NULL"
@@ -59,8 +62,8 @@ def draws(events: str, budget: str | int, seed: int = 42) -> str:
         QUALIFY slot <= expected_samples)"""
 
 
-def keyed_token(secret: str, entity: str, original_id: str) -> str:
-    digest = f"sha256('token|{secret}|' || {entity} || '|' || {original_id})"
+def keyed_token(entity: str, original_id: str) -> str:
+    digest = f"sha256('token|{EXAMPLE_SECRET}|' || {entity} || '|' || {original_id})"
     return (
         f"{digest}[1:8] || '-' || {digest}[9:12] || '-4' || {digest}[14:16]"
         f" || '-8' || {digest}[18:20] || '-' || {digest}[21:32]"

@@ -12,6 +12,9 @@ from cohort_release.operators.histories import all_present
 from cohort_release.operators.joins import Lookup, join_lookup, join_salted, narrow_to
 from cohort_release.session import checkpoint, checkpoint_all
 
+# The label of an organization or cohort that a release does not show.
+WITHHELD = "*"
+
 # The time leads, as it makes sorting cheapest.
 _MOMENT = ("ts", "professional_cohort", "event_type")
 # The labels that a release can show for a stratum, from fine to coarse, each with the columns it reveals.
@@ -41,7 +44,8 @@ def generalize_strata(events: DataFrame, safe_size: int = 5) -> DataFrame:
 
     That is its ``month``, else its cohort's ``year``, else only its ``organization``, else ``nothing``.
     ``crowd`` counts the professionals who then look alike. Only strata that need a coarser label count
-    towards it, since the others can be told apart by their finer one.
+    towards it, since the others can be told apart by their finer one. ``organization_label`` and ``cohort_label``
+    are what is shown, with ``*`` for what is not. ``hidden`` is false if even showing nothing leaves too few.
     """
     year = cohort_year(F.col("professional_cohort"))
     pending = checkpoint(events.where(all_present(HISTORY_KEYS)).select(*HISTORY_KEYS, year.alias("year")).distinct())
@@ -51,8 +55,15 @@ def generalize_strata(events: DataFrame, safe_size: int = 5) -> DataFrame:
         safe = Lookup(checkpoint(pending.groupBy(*label).agg(crowd).where(F.col("crowd") >= safe_size)), label)
         settled.append(safe.join(pending).select(*STRATUM_KEYS, F.lit(show).alias("show"), "crowd"))
         pending = checkpoint(safe.join(pending, "left_anti"))
-    hidden = pending.select(*STRATUM_KEYS, F.lit("nothing"), pending.agg(crowd).scalar())
-    return reduce(DataFrame.union, [*settled, hidden]).distinct()
+    rest = pending.select(*STRATUM_KEYS, F.lit("nothing"), pending.agg(crowd).scalar())
+    shown = F.col("show")
+    cohort_label = F.when(shown == "month", F.col("professional_cohort")).when(shown == "year", year)
+    labels = {
+        "organization_label": F.when(shown != "nothing", F.col("organization_id")).otherwise(WITHHELD),
+        "cohort_label": cohort_label.otherwise(WITHHELD),
+        "hidden": F.col("crowd") >= safe_size,
+    }
+    return reduce(DataFrame.union, [*settled, rest]).distinct().withColumns(labels)
 
 
 def timestamp_linkage_risk(deliveries: DataFrame, events: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ from cohort_release.session import checkpoint
 _PASTED_WHITE_SPACE = " \t\r\n"
 
 
-def entity_tokens(registry: DataFrame, entity: str) -> DataFrame:
+def entity_tokens(registry: DataFrame, entity: str, by: Sequence[str] = ()) -> DataFrame:
     """The ``original_id`` and ``token`` of one entity's entries."""
-    return registry.where(F.col("entity") == entity).select("original_id", "token")
+    return registry.where(F.col("entity") == entity).select(*by, "original_id", "token")
 
 
 def stack_ids(rows: DataFrame, layout: EventLayout = CARE_LOG, keep: Sequence[str] = ()) -> DataFrame:
@@ -83,7 +83,8 @@ class Pseudonymized:
 
     Each id is replaced once, even if its token is another original id. Null ids, all other columns and
     repeated rows stay as they are. With ``registered_only``, only the rows of registered units are taken.
-    ``counts`` are the events counted by their id columns, or more finely, if that is at hand.
+    ``counts`` are the events counted by their id columns, or more finely, if that is at hand. ``by`` names
+    columns of both tables, such as a run or a study, each value of which has a registry of its own.
     """
 
     def __init__(
@@ -93,13 +94,14 @@ class Pseudonymized:
         layout: EventLayout = CARE_LOG,
         registered_only: bool = False,
         counts: DataFrame | None = None,
+        by: Sequence[str] = (),
     ):
         self._token_columns = {column: f"_token_{position}" for position, column in enumerate(layout.entities)}
         lookups = {}
         # The unit comes first, since its join may be the one that selects rows.
         for column in dict.fromkeys([layout.unit, *layout.entities]):
-            tokens = entity_tokens(registry, layout.entities[column]).toDF(column, self._token_columns[column])
-            lookups[Lookup(tokens, column)] = "inner" if registered_only and column == layout.unit else "left"
+            tokens = entity_tokens(registry, layout.entities[column], by).toDF(*by, column, self._token_columns[column])
+            lookups[Lookup(tokens, [*by, column])] = "inner" if registered_only and column == layout.unit else "left"
         self._chain = LookupChain(events, lookups, counts)
 
     def releasable(self) -> DataFrame:

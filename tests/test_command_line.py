@@ -11,7 +11,7 @@ from cohort_release.jobs.catalog import JOBS
 from cohort_release.model import HISTORY_KEYS
 from cohort_release.sources.store import BatchStore
 from tests.support import brute_force
-from tests.support.tables import assert_same_rows, records
+from tests.support.tables import assert_same_rows, records, snapshot
 
 HEADER = "organization_id,professional_id,professional_cohort,ts,event_type,note\n"
 LINES = [f'org,00{n % 6},2020-01-01,2023-01-05T09:45:{n:02},message_sent,"note, {n}"\n' for n in range(18)]
@@ -36,6 +36,8 @@ def test_two_waves_from_one_csv_log(spark, tmp_path, extract, capsys):
     assert "percentile 90" in capsys.readouterr().out
     first = Release(spark, f"{tmp_path}/one")
     assert [(row.ts[:11], row.note[:6]) for row in records(first.dataset)] == [("2023-01-05 ", "note, ")] * 6
+    (tmp_path / "other.csv").write_text(HEADER + "".join(LINES))
+    assert extract("other.csv", "one") == 1 and "ArgumentsChangedError" in capsys.readouterr().err
 
     (tmp_path / "excluded.csv").write_text(f"professional_id\n{first.roster.first().professional_id}\n")
     options = ["--registry", first.registry_json_path, "--cumulative", "--exclusions", f"{tmp_path}/excluded.csv"]
@@ -49,15 +51,25 @@ def test_a_folder_of_exports_is_accepted_file_by_file(spark, tmp_path, extract):
         "sound é+.csv": HEADER + "".join(LINES),
         "no bytes+%.csv": "",
         "misspelt.csv": HEADER.replace("ts", "time"),
+        "2024-02/sound é+.csv": HEADER + "".join(LINES),
+        "_aside.csv": HEADER,
+        "2024-02/.draft.csv": HEADER,
     }
-    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports/2024-02").mkdir(parents=True)
     for name, text in files.items():
         (tmp_path / "exports" / name).write_text(text)
     assert extract("exports", "out", "--output-format", "parquet") == 0
     ledger = BatchStore(spark, f"{tmp_path}/out/private/ingest").read("files")
-    assert_same_rows(ledger.select("file_name", "status"), zip(files, ["loaded", "empty", "bad_header"]))
+    statuses = ["loaded", "empty", "bad_header", "loaded", "hidden", "hidden"]
+    assert_same_rows(ledger.select("file_name", "status"), zip(files, statuses))
     assert Release(spark, f"{tmp_path}/out").dataset.columns == HEADER.strip().split(",")
 
+    before = snapshot(tmp_path / "out")
+    assert extract("exports", "out", "--output-format", "parquet") == 0
+    (tmp_path / "exports/later.csv").write_text(HEADER + LINES[0])
+    assert extract("exports", "out", "--output-format", "parquet") == 1
+    assert snapshot(tmp_path / "out") == before
+
 
 @pytest.mark.parametrize(
     ("text", "complaint"),
@@ -93,6 +105,15 @@ def test_jobs_can_be_listed_and_run(spark, odd, tmp_path, capsys):
     assert main(["run", "audit_budgets", odd.folder, "--output", str(tmp_path)]) == 1
 
 
+def test_keyed_tokens_need_the_callers_secret(spark, odd, tmp_path, capsys):
+    assert main(["run", "mint_keyed_tokens", odd.folder]) == 1 and "--secret-file" in capsys.readouterr().err
+    (tmp_path / "secret").write_text("made up for the test\n")
+    options = ["--secret-file", f"{tmp_path}/secret", "--result", f"{tmp_path}/tokens"]
+    assert main(["run", "mint_keyed_tokens", odd.folder, *options]) == 0
+    expected = JOBS["mint_keyed_tokens"](spark, odd.folder, secret="made up for the test")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/tokens"), expected.collect())
+
+
 def test_a_job_takes_its_budget_period_and_seed_from_the_command_line(spark, odd, tmp_path):
     settings = {"number_of_samples": 7, "start_period": "2023-01-01", "end_period": "2023-07-01"}
     (tmp_path / "settings.json").write_text(json.dumps(settings))

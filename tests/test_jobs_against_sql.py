@@ -1,5 +1,7 @@
 """Every job that has a restatement in SQL returns the same rows as that SQL does in DuckDB."""
 
+import inspect
+
 import pytest
 
 from cohort_release.jobs import (
@@ -15,6 +17,7 @@ from cohort_release.jobs import (
     streams_sql,
 )
 from cohort_release.jobs.catalog import JOBS
+from cohort_release.jobs.sql_parts import EXAMPLE_SECRET
 from cohort_release.sources.tables import SCHEMAS
 from tests.support.tables import Platform
 
@@ -22,6 +25,7 @@ SQL = {
     "extract_two_waves": extraction_sql.EXTRACT_TWO_WAVES_SQL,
     "extract_everyone": extraction_sql.EXTRACT_EVERYONE_SQL,
     "extract_repeatable": extraction_sql.EXTRACT_REPEATABLE_SQL,
+    "extract_generalized_wave": extraction_sql.EXTRACT_GENERALIZED_WAVE_SQL,
     "extract_resume_after_stop": extraction_sql.EXTRACT_RESUME_AFTER_STOP_SQL,
     "ingest_raw_events": ingestion_sql.INGEST_RAW_EVENTS_SQL,
     "validate_event_cells": ingestion_sql.VALIDATE_EVENT_CELLS_SQL,
@@ -80,15 +84,20 @@ SQL = {
 }
 
 
+def run(name: str, spark, platform: Platform):
+    options = {"secret": EXAMPLE_SECRET} if "secret" in inspect.signature(JOBS[name]).parameters else {}
+    return JOBS[name](spark, platform.folder, **options)
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_on_provided_tables(spark, small, name):
-    small.assert_matches_sql(JOBS[name](spark, small.folder), SQL[name])
+    small.assert_matches_sql(run(name, spark, small), SQL[name])
 
 
 @pytest.mark.parametrize("name", SQL)
 def test_on_odd_tables_by_the_routes_for_huge_data(spark, odd, as_if_huge, name):
     assert odd.sql(SQL[name]).num_rows > 0
-    odd.assert_matches_sql(JOBS[name](spark, odd.folder), SQL[name])
+    odd.assert_matches_sql(run(name, spark, odd), SQL[name])
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +110,7 @@ def empty(tmp_path_factory) -> Platform:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty, name):
-    result = JOBS[name](spark, empty.folder)
+    result = run(name, spark, empty)
     if name in SQL:
         empty.assert_matches_sql(result, SQL[name])
     else:

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from cohort_release.errors import DamagedRegistryError
 from cohort_release.jobs import audits, delivery, registry
-from cohort_release.jobs.defaults import DEMONSTRATION_SECRET
+from cohort_release.jobs.sql_parts import EXAMPLE_SECRET
 from cohort_release.model import REGISTRY_SCHEMA
 from cohort_release.operators.pseudonyms import mint_keyed_pseudonyms, pseudonymize_events
 from cohort_release.sources.registry_json import read_id_registry, write_id_registry
@@ -104,7 +104,7 @@ def test_missing_tokens_are_random_distinct_and_minted_once(spark, odd, tmp_path
 
 def test_keyed_tokens_depend_on_secret_entity_and_id(spark):
     ids = frame(spark, "entity string, original_id string", [("professional", "pro-0"), ("organization", "pro-0")])
-    tokens = dict(tuples(mint_keyed_pseudonyms(ids, DEMONSTRATION_SECRET).drop("original_id")))
+    tokens = dict(tuples(mint_keyed_pseudonyms(ids, EXAMPLE_SECRET).drop("original_id")))
     assert tokens["professional"] == "108ce72f-d1e8-43c7-866b-1cd01bd7fda2" != tokens["organization"]
     assert not set(tokens.values()) & {row.token for row in records(mint_keyed_pseudonyms(ids, "another"))}
     with pytest.raises(ValueError, match="secret"):
