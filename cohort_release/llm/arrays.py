@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 # A task works on about this much text at a time. A longer document is never cut.
 BATCH_BYTES = 16 * 1024**2
 
+Ragged = tuple[np.ndarray, np.ndarray]
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -39,21 +41,21 @@ def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         yield slice(start, stop)
 
 
-def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterable[pa.RecordBatch], scale: int = 1) -> Iterator[pa.RecordBatch]:
     """Slice batches whose last column is text, so that memory follows bytes rather than rows."""
     for batch in batches:
         sizes = pc.binary_length(batch.columns[-1]).fill_null(0).to_numpy()
-        yield from (batch[rows] for rows in chunks(sizes, BATCH_BYTES))
+        yield from (batch[rows] for rows in chunks(sizes, scale * BATCH_BYTES))
 
 
-def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def bytes_of(texts: pa.Array) -> Ragged:
     """Text or binary values as a ragged array of bytes. A null is empty."""
     _, offsets, data = (texts := texts.cast(pa.large_binary()).fill_null(b"")).buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def code_points_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def code_points_of(texts: pa.Array) -> Ragged:
     """Texts without nulls as a ragged array of code points."""
     data, _ = bytes_of(texts)
     points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
@@ -72,7 +74,7 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def take_rows(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def take_rows(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> Ragged:
     """The ragged array of the given rows, which may repeat."""
     data, byte_offsets = bytes_of(binary_array(values, offsets).take(rows))
     return data.view(values.dtype), byte_offsets // values.itemsize
@@ -93,7 +95,7 @@ class Words:
         self._occurrences = words.indices.to_numpy()
         self._text_offsets = np.searchsorted(bounds, offsets)
 
-    def concatenate(self, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def concatenate(self, values: np.ndarray, offsets: np.ndarray) -> Ragged:
         """From a ragged array with a row per distinct word, the one with a row per text."""
         values, offsets = take_rows(values, offsets, self._occurrences)
         return values, offsets[self._text_offsets]

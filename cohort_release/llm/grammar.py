@@ -16,6 +16,8 @@ import struct
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from cohort_release.llm.arrays import offsets_of, run_starts
 
@@ -29,7 +31,8 @@ _HEADER = "<6sH4Q"
 _MAGIC = b"RPAIR1"
 # Symbols take two bytes as long as that leaves room for this many rules.
 _FEWEST_RULES = 8192
-_SLOT_BITS = 20
+_SLOT_BITS = 19
+_PAIRS_IN_CACHE = 2**15
 
 
 @dataclass(frozen=True)
@@ -49,19 +52,27 @@ class Grammar:
         symbol_of = np.zeros(terminals.max(initial=0) + 1, symbol)
         symbol_of[terminals] = np.arange(len(terminals))
         sequence, rules, lengths = symbol_of[ids], np.empty((0, 2), symbol), np.ones(len(terminals), "<u4")
+        watched = None
         while len(sequence) > MIN_PAIR_COUNT:
             # A view with overlapping items reads every two neighbours as one integer.
-            pairs = np.ndarray(len(sequence) - 1, f"<u{2 * symbol.itemsize}", sequence, strides=sequence.strides).copy()
-            chosen = _frequent(pairs, np.iinfo(symbol).max - len(lengths))
+            pairs = np.ndarray(len(sequence) - 1, f"<u{2 * symbol.itemsize}", sequence, strides=sequence.strides)
+            pairs = pairs.copy() if watched is None else pairs[watched]
+            chosen, are_all = _frequent(pairs, np.iinfo(symbol).max - len(lengths))
             if not len(chosen):
                 break
-            places, ranks = _without_overlaps(*_occurrences(pairs, chosen))
+            places, ranks = _occurrences(pairs, chosen)
+            places, ranks = _without_overlaps(places if watched is None else watched[places], ranks)
             used = np.bincount(ranks, minlength=len(chosen)) > 0
             sequence[places] = (len(lengths) + np.cumsum(used) - 1)[ranks]
             sequence = np.delete(sequence, places + 1)
             new_rules = chosen[used].view(symbol).reshape(-1, 2)
             rules = np.concatenate([rules, new_rules])
             lengths = np.concatenate([lengths, lengths[new_rules].sum(axis=1, dtype=np.uint32)])
+            if are_all:
+                # No pair of old symbols is frequent any more, or ever will be. Only those with a new one can be.
+                moved = places - np.arange(len(places))
+                watched = np.column_stack([moved - 1, moved]).ravel().clip(0, len(sequence) - 2)
+                watched = watched[run_starts(watched)]
         marks = offsets_of(lengths[sequence])[:-1:MARK_EVERY]
         return Grammar(len(ids), terminals.astype("<u4"), lengths, marks.astype("<u4"), rules, sequence)
 
@@ -104,29 +115,30 @@ class Grammar:
         return Grammar(size, *arrays[:3], arrays[3].reshape(-1, 2), arrays[4])
 
 
-def _frequent(pairs: np.ndarray, most: int) -> np.ndarray:
-    """The pairs to replace in this pass, most frequent first."""
-    ordered = np.sort(pairs)
-    firsts = run_starts(ordered)
-    counts = np.diff(firsts, append=len(ordered))
-    frequent = np.flatnonzero(counts >= max(MIN_PAIR_COUNT, counts.max() * PASS_SHARE))
-    return ordered[firsts[frequent[np.argsort(-counts[frequent], kind="stable")[:most]]]]
+def _frequent(pairs: np.ndarray, most: int) -> tuple[np.ndarray, bool]:
+    """The pairs to replace in this pass, most frequent first, and whether they are all that deserve a rule."""
+    ordered, reach = np.sort(pairs), MIN_PAIR_COUNT - 1
+    repeated = ordered[reach:][ordered[reach:] == ordered[:-reach]]
+    firsts = run_starts(repeated)
+    counts = np.diff(firsts, append=len(repeated)) + reach
+    leading = np.flatnonzero(counts >= counts.max(initial=0) * PASS_SHARE)
+    chosen = leading[np.argsort(-counts[leading], kind="stable")[:most]]
+    return repeated[firsts[chosen]], len(chosen) == len(counts)
 
 
 def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the chosen pairs, and their ranks. Of pairs that hash alike, the rarer waits for the next pass."""
+    """The places of the chosen pairs, and their ranks. A table of their hashes rules out most places cheaply."""
 
     def slots(values: np.ndarray) -> np.ndarray:
         bits = 8 * values.itemsize
         return values * values.dtype.type(0x9E3779B97F4A7C15 >> 64 - bits) >> bits - _SLOT_BITS
 
-    taken, winners = np.unique(slots(chosen), return_index=True)
-    is_taken, rank_in = np.zeros(2**_SLOT_BITS, bool), np.zeros(2**_SLOT_BITS, np.int32)
-    is_taken[taken], rank_in[taken] = True, winners
-    places = np.flatnonzero(is_taken.take(slots(pairs)))
-    ranks = rank_in.take(slots(found := pairs[places]))
-    real = chosen.take(ranks) == found
-    return places[real], ranks[real]
+    is_taken = np.zeros(2**_SLOT_BITS, bool)
+    is_taken[slots(chosen)] = True
+    blocks = np.array_split(pairs, len(pairs) // _PAIRS_IN_CACHE + 1)
+    places = np.flatnonzero(np.concatenate([is_taken.take(slots(block)) for block in blocks]))
+    ranks = pc.index_in(pairs.take(places), pa.array(chosen)).fill_null(-1).to_numpy()
+    return places[ranks >= 0], ranks[ranks >= 0]
 
 
 def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.llm.arrays import binary_array, offsets_of, ranges, text_batches
 from cohort_release.llm.frames import unused_name, with_fields
-from cohort_release.llm.token_ids import TextTokenizer
+from cohort_release.llm.token_ids import BATCH_SCALE, TextTokenizer
 from cohort_release.session import stored
 
 # A tier holds the lengths between the capacity divided by one of these and by the next.
@@ -58,7 +58,7 @@ def cut_documents(
     schema = with_fields(documents, keep, "piece int, start long, length long, ids binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, BATCH_SCALE):
             ids, offsets = tokenizer.encode(batch.columns[-1], end_id)
             counts = -(-np.diff(offsets) // capacity)
             row, piece = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)

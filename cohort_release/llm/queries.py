@@ -48,7 +48,7 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of each document goes in the training sequences, with a checksum of its ids."""
-    pieces = cut_documents(documents, TextTokenizer(), SEQUENCE_TOKENS, PACKING_END_ID)
+    pieces = cut_documents(documents, TextTokenizer(documents.sparkSession), SEQUENCE_TOKENS, PACKING_END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -101,9 +101,9 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_shard_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as compressed shards of token ids, and describe each as read back from the files."""
     folder = output_folder(spark, output, "tokens")
-    read_back = write_token_shards(read_documents(spark, data_dir), folder, TextTokenizer(), SHARD_END_ID).documents()
+    shards = write_token_shards(read_documents(spark, data_dir), folder, TextTokenizer(spark), SHARD_END_ID)
     n_tokens = F.shiftright(F.length("ids"), 2).cast("long")
-    return read_back.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return shards.documents().select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def _held_out() -> Column:

@@ -1,19 +1,30 @@
-"""Token ids of whole texts by the ``tokenizers`` library, with each distinct word of a batch encoded once."""
+"""Token ids of whole texts by the ``tokenizers`` library, which is asked about each distinct word only once."""
 
 import json
 import os
-from functools import cached_property
-from itertools import chain
+import re
+from array import array
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cohort_release.llm.arrays import Words, binary_array, bytes_of, chunks, offsets_of, strings_of
+from cohort_release.llm.arrays import Ragged, Words, binary_array, bytes_of, chunks, offsets_of, strings_of, take_rows
 from cohort_release.llm.frames import tokenizer_file
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-
+# Words repeat more in a larger batch, so the tokenizer gets this many times the usual amount of text.
+BATCH_SCALE = 2
+# A worker remembers the ids of the first words that it meets, up to this size. The frequent ones are among them.
+KNOWN_WORD_BYTES = 24 * 1024**2
+
+_PLAIN_WORD = r"^ ?[^\P{L}\x{10000}-\x{10FFFF}]+$"
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others as characters from U+0100 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_BYTE_CHARACTERS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 _WORDS_PER_CALL = 512
 _BYTES_PER_CALL = 256 * 1024
 # In UTF-8, the second-last byte of every white-space character beyond ASCII is one of these.
@@ -21,32 +32,40 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 
 class TextTokenizer:
-    """A tokenizer file, applied without special tokens, truncation or padding. A null text counts as empty."""
+    """A tokenizer file, applied without special tokens, truncation or padding. A null text counts as empty.
 
-    def __init__(self, path: str | None = None):
-        self._definition = tokenizer_file(path, DEFAULT_TOKENIZER).decode()
-        self._by_word = _encodes_words_alone(json.loads(self._definition))
+    It is broadcast. A broadcast value lives as long as a Python worker does, so the tasks that one runs in turn
+    share the loaded tokenizer and the words that it has met. No id depends on that.
+    """
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        definition = tokenizer_file(path, DEFAULT_TOKENIZER).decode()
+        self._by_word = _encodes_words_alone(json.loads(definition))
+        self._per_worker = spark.sparkContext.broadcast({"definition": definition})
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ragged array of each text's ids followed by ``end_id``, as little-endian 32-bit integers."""
+    def encode(self, texts: pa.Array, end_id: int) -> Ragged:
+        """Each text's ids followed by ``end_id``, as little-endian 32-bit integers."""
+        if "encoder" not in (state := self._per_worker.value):
+            state["encoder"] = _Encoder(state["definition"])
         if self._by_word:
             data, offsets = bytes_of(texts)
             words = Words(data, offsets, _word_starts(data))
-            ids, offsets = words.concatenate(*self._encode_words(words.distinct))
+            ids, offsets = words.concatenate(*state["encoder"].encode_words(words.distinct))
         else:
-            ids, offsets = self._encode_each(texts)
+            ids, offsets = state["encoder"].encode_texts(texts)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+
+class _Encoder:
+    def __init__(self, definition: str):
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), (np.empty(0, "<u4"), offsets_of([]))
+
+    def encode_texts(self, texts: pa.Array) -> Ragged:
         ids, counts = [np.empty(0, "<u4")], []
         for run in chunks(np.diff(bytes_of(texts)[1]), _BYTES_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(strings_of(texts[run]), add_special_tokens=False)
@@ -54,12 +73,39 @@ class TextTokenizer:
             counts += map(len, encodings)
         return np.concatenate(ids), offsets_of(counts)
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: pa.Array) -> Ragged:
+        """Distinct words, of which only those not met before are encoded."""
+        words = _well_formed(words)
+        wanted = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+
+        new = np.flatnonzero(rows < 0)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        rows[np.concatenate([new[is_plain], new[~is_plain]])] = len(self._known_words) + np.arange(len(new))
+        ids, offsets = zip(self._known_ids, self._encode_plain(plain), self._encode_joined(others))
+        all_ids = np.concatenate(ids), offsets_of(np.concatenate([np.diff(own) for own in offsets]))
+        if self._known_words.nbytes + plain.nbytes + others.nbytes <= KNOWN_WORD_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, plain, others]), all_ids
+        return take_rows(*all_ids, rows)
+
+    def _encode_plain(self, words: pa.Array) -> Ragged:
+        """The tokenizer would not split these any further, so they go straight to its model."""
+        data, offsets = bytes_of(words)
+        spelled, tokenize = _BYTE_CHARACTERS.take(data).tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        ids, ends = array("I"), array("q", [0])
+        for start, stop in pairwise(offsets.tolist()):
+            ids.fromlist([token.id for token in tokenize(spelled[start:stop])])
+            ends.append(len(ids))
+        return np.array(ids, "<u4"), np.array(ends)
+
+    def _encode_joined(self, words: pa.Array) -> Ragged:
         """Words go to the library joined into long texts, and their ids are told apart by the bytes they cover."""
-        data, offsets = bytes_of(_well_formed(words))
+        data, offsets = bytes_of(words)
         begins_text = ~np.append(_word_starts(data), False)[offsets]
         begins_text[::_WORDS_PER_CALL] = True
-        ids, _ = self._encode_each(binary_array(data, offsets[begins_text]))
+        ids, _ = self.encode_texts(binary_array(data, offsets[begins_text]))
         used = np.flatnonzero(widths := np.bincount(ids))
         widths[used] = [len(self._tokenizer.id_to_token(number)) for number in used.tolist()]
         return ids, np.searchsorted(offsets_of(widths[ids]), offsets)
@@ -76,18 +122,19 @@ def _encodes_words_alone(definition: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and all(
-            all("!" <= character <= "~" for character in token["content"]) and not token["lstrip"] | token["rstrip"]
+            re.fullmatch(r"<[\w|/]+>", token["content"]) and not token["lstrip"] | token["rstrip"]
             for token in definition["added_tokens"]
         )
     )
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks spaces and line feeds that certainly follow a character other than white space."""
+    """Marks spaces and line feeds that certainly follow no white space, and stops and commas after a to z."""
     starts = (data == ord(" ")) | (data == ord("\n"))
     starts[1:] &= data[:-1] > ord(" ")
     for byte in _WIDE_SPACE_BYTES:
         starts[2:] &= data[:-2] != byte
+    starts[1:] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     return starts
 
 

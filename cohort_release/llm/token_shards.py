@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.llm.arrays import binary_array, chunks, offsets_of, text_batches
 from cohort_release.llm.grammar import Grammar
-from cohort_release.llm.token_ids import TextTokenizer
+from cohort_release.llm.token_ids import BATCH_SCALE, TextTokenizer
 from cohort_release.operators.ordering import running_totals
 from cohort_release.session import stored
 from cohort_release.sources.files import Location, write_table
@@ -92,7 +92,7 @@ def _write_shards(
 ) -> Iterator[pa.RecordBatch]:
     files, folder = FileSystem.from_uri(uri)
     files.create_dir(folder)
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, BATCH_SCALE):
         ids, offsets = tokenizer.encode(batch["text"], end_id)
         lengths = np.diff(offsets)
         for rows in chunks(lengths, shard_tokens):

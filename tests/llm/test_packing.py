@@ -54,12 +54,12 @@ def test_as_few_sequences_as_best_fit_in_one_process(spark, any_split, hot_lengt
 def test_pieces_that_fit_nowhere_get_no_place(spark):
     packed = pack_pieces(frame(spark, "length bigint", [(None,), (0,), (11,), (-1,)]), 10)
     assert_same_rows(packed, [(length, None, None) for length in (None, 0, 11, -1)])
-    assert tuples(pack_pieces(cut_documents(corpus(spark, []), TextTokenizer(), 10, 0), 10)) == []
+    assert tuples(pack_pieces(cut_documents(corpus(spark, []), TextTokenizer(spark), 10, 0), 10)) == []
 
 
 def test_odd_documents_are_cut_packed_and_assembled(spark):
     rows = [*enumerate(ODD_TEXTS), (None, prose(1, 3000)), (40, " a" * 31), (41, " a" * 32), (41, " a" * 32)]
-    packed = pack_pieces(cut_documents(corpus(spark, rows), TextTokenizer(), 32, 0), 32)
+    packed = pack_pieces(cut_documents(corpus(spark, rows), TextTokenizer(spark), 32, 0), 32)
     assert_same_rows(packed.drop("sequence_id", "offset"), [piece for row in rows for piece in pieces_of(*row, 32)])
     sequences = gapless_sequences(records(packed), 32).items()
     expected = [(key, b"".join(row.ids for row in own), [row.length for row in own]) for key, own in sequences]

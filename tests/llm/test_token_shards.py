@@ -15,12 +15,12 @@ from cohort_release.llm.token_shards import write_token_shards
 from tests.llm.support import ODD_TEXTS, corpus, packed_ids, prose, token_ids
 from tests.support.tables import assert_same_rows, tuples
 
-FRAGMENTS = st.sampled_from([*" \n\t\r\x0b\x1f\x85\u00a0\u1680\u2003\u205f\u3000'sat1.éà語", "<|endoftext|>", "  "])
+FRAGMENTS = st.sampled_from([*" \n\t\r\x0b\x1f\x85\u00a0\u1680\u2003\u205f\u3000'sat1.,éà語", "<|endoftext|>", "  "])
 
 
 @pytest.fixture(scope="module")
-def tokenizer():
-    return TextTokenizer()
+def tokenizer(spark):
+    return TextTokenizer(spark)
 
 
 @settings(deadline=None, max_examples=300)
@@ -30,8 +30,8 @@ def test_encoding_word_by_word_changes_no_id(tokenizer, texts):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [[*token_ids(text), 7] for text in texts]
 
 
-def test_other_tokenizers_get_whole_texts():
-    other = TextTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+def test_other_tokenizers_get_whole_texts(spark):
+    other = TextTokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     ids, _ = other.encode(pa.array(ODD_TEXTS), 7)
     assert ids.tolist() == [own for text in ODD_TEXTS for own in [*token_ids(text, "word_bpe_49k.json"), 7]]
 
@@ -54,9 +54,9 @@ def test_rules_nest_and_large_alphabets_get_wider_symbols():
     assert wide.sequence.itemsize == 4 and len(wide.sequence) < 70_100 and (wide.expand() == ids).all()
 
 
-def test_odd_documents_come_back_in_order(spark, tmp_path, any_split):
+def test_odd_documents_come_back_in_order(spark, tokenizer, tmp_path, any_split):
     rows = [(None, "first"), (-3, prose(1, 4000)), *enumerate(ODD_TEXTS), (99, "twice"), (99, "twice")]
-    shards = write_token_shards(corpus(spark, rows[::-1]), str(tmp_path / "a b"), TextTokenizer(), 2, shard_tokens=50)
+    shards = write_token_shards(corpus(spark, rows[::-1]), str(tmp_path / "a b"), tokenizer, 2, shard_tokens=50)
     ids = [[*token_ids(text), 2] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
     assert_same_rows(shards.documents(), zip((key for key, _ in rows), starts, map(packed_ids, ids)))
@@ -68,9 +68,9 @@ def test_odd_documents_come_back_in_order(spark, tmp_path, any_split):
 
 
 def test_nothing_is_overwritten_and_damage_is_noticed(spark, tmp_path):
-    shards = write_token_shards(corpus(spark, [(1, "text")]), str(tmp_path), TextTokenizer(), 2)
+    shards = write_token_shards(corpus(spark, [(1, "text")]), str(tmp_path), TextTokenizer(spark), 2)
     with pytest.raises(FileExistsError):
-        write_token_shards(corpus(spark, []), str(tmp_path), TextTokenizer(), 2)
+        write_token_shards(corpus(spark, []), str(tmp_path), TextTokenizer(spark), 2)
     # Deliberately corrupted for the test.
     (file,) = (tmp_path / "shards").iterdir()
     file.write_bytes(file.read_bytes()[:-2] + b"\1\0")
@@ -79,7 +79,7 @@ def test_nothing_is_overwritten_and_damage_is_noticed(spark, tmp_path):
 
 
 def test_an_empty_table_gives_an_empty_stream(spark, tmp_path):
-    assert tuples(write_token_shards(corpus(spark, []), str(tmp_path), TextTokenizer(), 2).documents()) == []
+    assert tuples(write_token_shards(corpus(spark, []), str(tmp_path), TextTokenizer(spark), 2).documents()) == []
 
 
 def test_provided_documents_come_back_from_smaller_files(spark, medium, tmp_path):
