@@ -68,13 +68,20 @@ def allocate_budget(strata: DataFrame, budget: Budget, layout: EventLayout = CAR
 
     The result is checkpointed. Fails on a negative budget, or if the grants do not add up.
     """
+    return allocate_with_extremes(strata, budget, layout)[0]
+
+
+def allocate_with_extremes(strata: DataFrame, budget: Budget, layout: EventLayout) -> tuple[DataFrame, tuple[int, int]]:
+    """The same, with the largest funded stratum and the largest grant, which a draw would have to look up."""
     strata, population = _with_population(strata)
     draws = number_of_draws(budget, population)
     grants = grant_quotas(strata, draws, population, layout)
-    allocation, totals = checkpoint_with_totals(grants, granted=F.sum("expected_samples"))
+    allocation, totals = checkpoint_with_totals(
+        grants, granted=F.sum("expected_samples"), pool=F.max("bucket_size"), grant=F.max("expected_samples")
+    )
     if (granted := totals["granted"] or 0) != draws:
         raise AuditError({"draws by which the grants miss the budget": abs(granted - draws)})
-    return allocation
+    return allocation, (totals["pool"], totals["grant"])
 
 
 def allocate_evenly(strata: DataFrame, budget: Budget, seed: int, layout: EventLayout = CARE_LOG) -> DataFrame:

@@ -44,22 +44,31 @@ def draw_audited(
 
 
 def draw_stratified(
-    histories: DataFrame, allocation: DataFrame, seed: int | None = None, layout: EventLayout = CARE_LOG
+    histories: DataFrame,
+    allocation: DataFrame,
+    seed: int | None = None,
+    layout: EventLayout = CARE_LOG,
+    extremes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Draw exactly ``expected_samples`` histories from each stratum of the allocation.
 
     Adds the stratum's ``bucket_size`` and ``expected_samples``, and ``slot``, the position in its draw
     from 1. A unit with histories in two strata can be drawn in both.
+    The ``extremes`` from ``allocate_with_extremes`` save a pass over the allocation.
     """
-    return draw_per_seed(histories, allocation, [fresh_seed() if seed is None else seed], layout).drop("seed")
+    return draw_per_seed(histories, allocation, [fresh_seed() if seed is None else seed], layout, extremes).drop("seed")
 
 
 def draw_per_seed(
-    histories: DataFrame, allocation: DataFrame, seeds: Sequence[int], layout: EventLayout = CARE_LOG
+    histories: DataFrame,
+    allocation: DataFrame,
+    seeds: Sequence[int],
+    layout: EventLayout = CARE_LOG,
+    extremes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Several independent stratified draws in one pass, told apart by the column ``seed``."""
     grants = allocation.select(*layout.strata, "bucket_size", "expected_samples")
-    largest_pool, largest_grant = grants.agg(F.max("bucket_size"), F.max("expected_samples")).first()
+    largest_pool, largest_grant = extremes or grants.agg(F.max("bucket_size"), F.max("expected_samples")).first()
     pools = join_lookup(histories, grants, layout.strata).withColumn("seed", F.explode(F.lit(list(seeds))))
     return _smallest_keys(pools, ["seed", *layout.strata], largest_pool or 0, largest_grant or 0, layout)
 

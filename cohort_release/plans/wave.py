@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohort_release.errors import ArgumentsChangedError, MissingColumnsError
 from cohort_release.functions.hashing import checksum, keyed_token
 from cohort_release.model import CARE_LOG, REGISTRY_COLUMNS, REGISTRY_KEYS, REGISTRY_SCHEMA, EventLayout, WaveSettings
-from cohort_release.operators.allocation import allocate_budget
+from cohort_release.operators.allocation import allocate_with_extremes
 from cohort_release.operators.audits import (
     audit_draw_counts,
     audit_row_counts,
@@ -192,7 +192,8 @@ class Wave:
         histories = activity_histories(self.activity, "period_rows", layout)
         if self.exclusions is not None or self.registry is not None:
             histories = checkpoint(exclude_units(histories, ineligible, layout))
-        allocation = allocate_budget(stratum_stats(histories, layout), self.settings.number_of_samples, layout)
+        strata = stratum_stats(histories, layout)
+        allocation, extremes = allocate_with_extremes(strata, self.settings.number_of_samples, layout)
 
         def audit(roster: DataFrame) -> None:
             require_clean(
@@ -202,7 +203,7 @@ class Wave:
                 }
             )
 
-        draws = draw_stratified(histories, allocation, self.release.arguments["seed"], layout)
+        draws = draw_stratified(histories, allocation, self.release.arguments["seed"], layout, extremes)
         self.release.roster = write_table(draws, path, audit)
 
     def _save_roster_csv(self, path: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_release.model import REGISTRY_SCHEMA, Period
+from cohort_release.sources.files import Location
 
 _HISTORY = "organization_id string, professional_id string, professional_cohort string"
 _EVENT = f"{_HISTORY}, ts timestamp_ntz, event_type string, detail string"
@@ -28,6 +29,8 @@ SCHEMAS = {
 
 # A stream that starts on a backlog works through it in micro-batches of about this size.
 MICRO_BATCH_BYTES = 256 * 1024**3
+# A Parquet file of up to this size usually has a single row group, which only one task can read.
+ROW_GROUP_BYTES = 128 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,12 @@ class Tables:
         """With the columns that the files really have, for input that is yet to be validated."""
         return self.spark.read.parquet(self.path(name))
 
+    def read_spread(self, name: str) -> DataFrame:
+        """The same for work that is heavy on every row: one small file is dealt out to all cores first."""
+        rows, source = self.read_as_stored(name), Location(self.spark, self.path(name))
+        is_one_task = not source.is_folder() and source.size() <= ROW_GROUP_BYTES
+        return rows.repartition(self.spark.sparkContext.defaultParallelism) if is_one_task else rows
+
     def stream(self, name: str) -> DataFrame:
         """The table's present and future files as a stream, with the columns that they have now."""
         reader = self.spark.readStream.schema(self.read_as_stored(name).schema)
