@@ -28,7 +28,7 @@ MIN_COSINE = 0.9
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read_as_stored("documents")
+    return Tables(spark, data_dir).read_spread("documents")
 
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
