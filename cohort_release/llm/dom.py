@@ -26,6 +26,8 @@ FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Tags and such words that say it holds the article.
+ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 # Deeper elements count as their ancestor, and further children are folded by tag. No text is lost either way.
 MAX_DEPTH = 64
@@ -61,6 +63,10 @@ class Node:
     def holds(self, tag: str) -> bool:
         return any(node.tag == tag for node in self.walk())
 
+    @property
+    def is_named_article(self) -> bool:
+        return not ARTICLE_WORDS.isdisjoint([self.tag, *self.words])
+
 
 def parse(html: str) -> Node:
     """The page's tree, without what a reader cannot see and without what its markup declares to be furniture."""
@@ -79,11 +85,15 @@ def _drop_furniture(node: Node, page_chars: int, in_article: bool) -> None:
         if not signs or child.holds("main"):
             return False
         # A headline may have a header of its own, and a page may lie wholly in a form or in class="has-sidebar".
-        return not (child.holds("h1") and (in_article and signs == {"header"} or 2 * child.chars() > page_chars))
+        is_own_header = signs == {"header"} and (in_article or child.is_named_article)
+        wraps_page = 2 * child.chars() > page_chars
+        if child.holds("h1"):
+            return not (is_own_header or wraps_page or child.holds("article"))
+        return not (signs == {"form"} and wraps_page and any(own.is_named_article for own in child.walk()))
 
     node.children = [child for child in node.children if not is_furniture(child)]
     for child in node.children:
-        _drop_furniture(child, page_chars, in_article or child.tag in ("article", "main"))
+        _drop_furniture(child, page_chars, in_article or child.is_named_article)
 
 
 @dataclass
@@ -117,8 +127,9 @@ class _TreeBuilder(HTMLParser):
         if tag in BLOCKS:
             self._end_implied(tag)
         parent, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-        words = _WORD.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role"))) if attrs else ()
-        words = frozenset(map(str.lower, words))
+        # The id of a heading spells its text, and a class within code names its syntax.
+        telling = () if self._open_tags["pre"] else ("class",) if tag in HEADINGS else ("class", "id", "role")
+        words = frozenset(word.lower() for name in telling for word in _WORD.findall(attributes.get(name, "")))
         hidden = tag in UNSEEN or "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))
         block = len(self._open) if tag in BLOCKS or tag in UNSEEN else parent.block
         opened = _Open(tag, parent.node, parent.depth, block)

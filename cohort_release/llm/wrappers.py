@@ -18,10 +18,14 @@ from cohort_release.llm.dom import HEADINGS, PROSE, Node
 CONSTANT_SHARE = 0.8
 # Plain paragraphs and headings can agree by chance, so for them it takes this many pages instead of two.
 PROSE_WITNESSES = 6
+# Any other slot just rotates a stock of adverts or tips if this share of its texts are on several pages.
+ROTATING_SHARE = 0.7
 # A container holds the article if it has this share of the varying text around it.
 DOMINANT_SHARE = 0.6
-# A container that has the headline as well as paragraphs weighs this many times its text.
-HEADLINE_BONUS = 4
+# A container that has the headline and paragraphs, or else a telling name, weighs this many times its text.
+LIKELY_BONUS = 4
+# Slots are minor if together they have less than this share of the varying text around them.
+MINOR_SHARE = 0.2
 # Lists of records, such as comments and teasers, weigh this much beside running text.
 RECORD_WEIGHT = 0.1
 # A slot is a menu if this share of its text is in links.
@@ -30,7 +34,7 @@ MENU_SHARE = 0.8
 
 @dataclass(eq=False)
 class Slot:
-    """A place in the site's layout, with what the ``pages`` that have text there put in it."""
+    """A place in the layout, which ``visits`` pages have, with what the ``pages`` with text there put in it."""
 
     tag: str
     words: frozenset[str]
@@ -39,12 +43,18 @@ class Slot:
     pages: int = 0
     chars: int = 0
     link_chars: int = 0
+    visits: int = 0
     lists_records: bool = False
+    rotates: bool = False
     weight: float = 0.0
 
+    @property
+    def is_plain_prose(self) -> bool:
+        return self.tag in PROSE and not self.words
+
     def is_constant(self, text: str) -> bool:
-        witnesses = PROSE_WITNESSES if self.tag in PROSE and not self.words else 2
-        return self.texts[text] >= max(witnesses, CONSTANT_SHARE * self.pages)
+        witnesses = PROSE_WITNESSES if self.is_plain_prose else 2
+        return self.rotates or self.texts[text] >= max(witnesses, CONSTANT_SHARE * self.pages)
 
     @property
     def is_menu(self) -> bool:
@@ -65,7 +75,7 @@ class Wrapper:
         for page in pages:
             self._merge(self._root, page, _match(self._root, page)[1])
             # Copies of a page are one witness, or its article would look constant.
-            content = tuple(text for node in page.walk() for _, text in node.blocks)
+            content = tuple((self._slot_of[node], text) for node in page.walk() for _, text in node.blocks)
             if content not in seen:
                 seen.add(content)
                 self._count(page)
@@ -97,6 +107,7 @@ class Wrapper:
     def _count(self, page: Node) -> None:
         for node in page.walk():
             slot = self._slot_of[node]
+            slot.visits += 1
             # An article's own sections repeat too, but under headings of the second level.
             if node.repeated and len(node.children) > 1 and node.tag in ("article", "div", "li"):
                 slot.lists_records |= not node.holds("h2")
@@ -107,6 +118,9 @@ class Wrapper:
                 slot.link_chars += node.link_chars
 
     def _weigh(self, slot: Slot) -> float:
+        if slot.pages >= PROSE_WITNESSES and not (slot.is_plain_prose or slot.tag in HEADINGS):
+            recurring = sum(pages for pages in slot.texts.values() if pages > 1)
+            slot.rotates = recurring >= ROTATING_SHARE * slot.texts.total()
         own = sum(len(text) for text in slot.texts if not (slot.is_menu or slot.is_constant(text)))
         slot.weight = (own + sum(map(self._weigh, slot.children))) * (RECORD_WEIGHT if slot.lists_records else 1)
         return slot.weight
@@ -124,13 +138,17 @@ class Wrapper:
     def _article(self, node: Node) -> list[tuple[int, str]]:
         """Descend while one container holds the article, and then take everything from its headline to its end."""
         weights = {child: self._slot_of[child].weight for child in node.children if self._content(child)}
-        if not weights:
-            return self._own_content(node)
+        # A page that fills only the minor slots which most pages have beside their article has none.
+        slot, total = self._slot_of[node], sum(weights.values())
+        are_usual = all(2 * self._slot_of[child].visits > slot.visits for child in weights)
         headed = [child for child in weights if self._has_headline(child)]
+        if not weights or are_usual and not headed and total < MINOR_SHARE * sum(own.weight for own in slot.children):
+            return self._own_content(node)
         declared = [child for child in weights if child.holds("main") or child in headed and child.holds("article")]
         whole = [child for child in headed if child.holds("p")]
-        body = max(declared or weights, key=lambda child: weights[child] * (HEADLINE_BONUS if child in whole else 1))
-        dominant = weights[body] >= DOMINANT_SHARE * sum(weights.values())
+        likely = whole or [child for child in weights if child.is_named_article and not child.repeated]
+        body = max(declared or weights, key=lambda child: weights[child] * (LIKELY_BONUS if child in likely else 1))
+        dominant = body in likely or weights[body] >= DOMINANT_SHARE * total
 
         has_running_text = bool(self._own_content(node)) or any(child.tag == "p" for child in weights)
         is_container = not (body.tag in PROSE or body.repeated or has_running_text)

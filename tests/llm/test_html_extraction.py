@@ -27,6 +27,7 @@ LAYOUTS = {
     "table": "<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{teaser}</table><div>{notice}</div>",
     "rows": "<table><tr><td>Site<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{teaser}<tr><td>{notice}</table>",
     "flat": "<ul>{menu}</ul><h1>{title}</h1>{body}<div>{teaser}</div><div>{notice}</div>",
+    "untitled": "<form><div id=content><h2 id=social-news>{title}</h2>{body}</div><div><p>{teaser}</div></form>",
     "nested": "<div>{menu}</div><article><h1>{title}</h1>{body}<div class=xe>{comments}</div></article>{notice}",
 }
 
@@ -57,13 +58,17 @@ def test_the_template_is_learned_from_the_site(layout, count):
     assert extracted(pages) == list(articles)
 
 
-@pytest.mark.parametrize("layout", ["semantic", "named"])
+@pytest.mark.parametrize("layout", ["semantic", "named", "untitled"])
 @pytest.mark.parametrize("copies", [1, 9])
 def test_a_page_without_different_neighbours_goes_by_its_markup(layout, copies):
     markup, article = page(layout, 6)
     assert extracted([markup] * copies) == [article] * copies
 
 
+def test_one_text_in_two_layouts_is_found_in_both():
+    assert extracted(["<div><p>same</div>", "<section><p>same</section>"]) == ["same", "same"]
+
+
 def test_versions_of_one_article_are_not_template():
     shared = [prose(n, 40) for n in range(5)]
     articles = [["Title", *shared, f"edit {n}"] for n in range(12)]
@@ -77,6 +82,15 @@ def test_a_paragraph_on_every_page_goes_but_a_common_one_stays():
     assert extracted(pages) == ["\n".join(own) for own in articles]
 
 
+def test_rotating_adverts_go_and_a_page_without_an_article_is_empty():
+    articles = [[prose(n, 4), prose(n + 50, 40), prose(n + 100, 40)] for n in range(20)]
+    pages = [
+        f"<div class=xa><h1>{title}</h1><p>{first}<div class=xb>Buy {n % 7}!</div><p>{second}</div><div>Tip {n}</div>"
+        for n, (title, first, second) in enumerate(articles)
+    ]
+    assert extracted([*pages, "<div>Another tip</div>"]) == [*map("\n".join, articles), ""]
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
@@ -84,11 +98,12 @@ def test_a_paragraph_on_every_page_goes_but_a_common_one_stays():
         ('<script>"</p>x"</script><style>p{}</style><!-- no --><p><b>one<br><p>two</b></p></div></i>', "one\ntwo"),
         ("<article><h1>t</h1><p>a<ul><li>b<li>c</ul>d<h2>e</h2><p>f</article>", "t\na\nb\nc\nd\ne\nf"),
         ("<p>a<span hidden>x</span> <a href=/>link</a> in a sentence<button>y</button>", "a link in a sentence"),
+        ("<pre>a = 1 <span class=comment># one</span></pre>", "a = 1 # one"),
         ("<![if gone]><![weird[ x ]]>plain < text", "plain < text"),
         ("<div>" * 5000 + "deep", "deep"),
         ("".join(f"<div>{n}</div>" for n in range(5000)), "\n".join(map(str, range(5000)))),
     ],
-    ids=["references", "broken", "order", "inline", "declarations", "deep", "wide"],
+    ids=["references", "broken", "order", "inline", "code", "declarations", "deep", "wide"],
 )
 def test_markup_is_read_forgivingly(markup, text):
     assert extracted([markup]) == [text]
