@@ -16,8 +16,6 @@ from cohort_release.llm.arrays import Ragged, Words, binary_array, bytes_of, chu
 from cohort_release.llm.frames import tokenizer_file
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Words repeat more in a larger batch, so the tokenizer gets this many times the usual amount of text.
-BATCH_SCALE = 2
 # A worker remembers the ids of the first words that it meets, up to this size. The frequent ones are among them.
 KNOWN_WORD_BYTES = 24 * 1024**2
 
