@@ -82,18 +82,21 @@ class Timeline:
         block = max(at_once // max(segments, len(first)), 1)
         names = [*PERIOD_KEYS, "history_length", "histories"]
 
+        def count_block(own: pa.Array) -> pa.RecordBatch:
+            flat, history = own.flatten(), np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+            totals = np.zeros((segments, len(own)), np.int64)
+            totals[flat.field("segment").to_numpy(), history] = flat.field("rows").to_numpy()
+            np.cumsum(totals, axis=0, out=totals)
+            lengths = np.sort(totals[last] - totals[first - 1], axis=1)
+            begins = np.flatnonzero(np.diff(lengths, axis=1, prepend=-1))
+            histories = np.diff(begins, append=lengths.size)
+            return pa.record_batch([*days.take(begins // len(own)), lengths.ravel()[begins], histories], names)
+
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for start in range(0, len(batch), block):
-                    own = batch["spells"][start : start + block]
-                    flat, history = own.flatten(), np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
-                    totals = np.zeros((segments, len(own)), np.int64)
-                    totals[flat.field("segment").to_numpy(), history] = flat.field("rows").to_numpy()
-                    np.cumsum(totals, axis=0, out=totals)
-                    lengths = np.sort(totals[last] - totals[first - 1], axis=1)
-                    begins = np.flatnonzero(np.diff(lengths, axis=1, prepend=-1))
-                    histories = np.diff(begins, append=lengths.size)
-                    yield pa.record_batch([*days.take(begins // len(own)), lengths.ravel()[begins], histories], names)
+                blocks = [count_block(batch["spells"][start : start + block]) for start in range(0, len(batch), block)]
+                grouped = pa.Table.from_batches(blocks).group_by(names[:-1], use_threads=False)
+                yield from grouped.aggregate([("histories", "sum")]).rename_columns(names).to_batches()
 
         counts = spells.select("spells").mapInArrow(count, f"{_PERIOD_SCHEMA}, history_length long, histories long")
         return counts.where("history_length > 0").groupBy(names[:-1]).agg(F.sum("histories").alias("histories"))
