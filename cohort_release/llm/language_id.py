@@ -129,9 +129,11 @@ def keep_identified(
 
 
 def _sample(examples: DataFrame, per_language: int) -> DataFrame:
-    """Spark applies the limit on the rank in every input partition first, so no language is gathered whole."""
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("key"), "key"))
-    ranked = examples.select("key", "language").dropna().withColumn("rank", rank)
+    """The smallest hashes of each language. Its count tells how small they are, so that few rows need ranking."""
+    keys, draw = examples.select("key", "language").dropna(), F.shiftrightunsigned(F.xxhash64("key"), 11) / 2**53
+    counted = join_lookup(keys, checkpoint(keys.groupBy("language").count()), "language")
+    contenders = counted.where(draw * F.col("count") < 2 * per_language + 100).drop("count").distinct()
+    ranked = contenders.withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy(draw, "key")))
     chosen = checkpoint(ranked.where(F.col("rank") <= per_language).drop("rank"))
     return join_lookup(examples, chosen, ["key", "language"], "left_semi")
 
