@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task works on about this much text at a time. A longer document is never cut.
-BATCH_BYTES = 16 * 1024**2
+BATCH_BYTES = 8 * 1024**2
 
 Ragged = tuple[np.ndarray, np.ndarray]
 

@@ -11,7 +11,7 @@ from cohort_release.llm.packing import cut_documents, pack_pieces
 from cohort_release.llm.pii import find_personal_data, fit_detector
 from cohort_release.llm.pii_examples import made_up_examples
 from cohort_release.llm.secret_scans import BASE_RULES, BlobLedger
-from cohort_release.llm.sentence_pieces import PieceModel, decode_ids, encode_texts
+from cohort_release.llm.sentence_pieces import PieceModel, encode_and_decode
 from cohort_release.llm.simhash import find_near_copies
 from cohort_release.llm.spans import summary
 from cohort_release.llm.token_ids import TextTokenizer
@@ -33,11 +33,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = PieceModel()
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    documents = read_documents(spark, data_dir).select("doc_id", digest.alias("original"), "text")
-    decoded = decode_ids(encode_texts(documents, model, ["doc_id", "original"]), model, ["doc_id", "original", "ids"])
-    return decoded.withColumn("decoded_sha256", digest).select(
+    documents = read_documents(spark, data_dir).withColumn("original", F.sha2(F.coalesce("text", F.lit("")), 256))
+    coded = encode_and_decode(documents, PieceModel(), ["doc_id", "original"])
+    return coded.withColumn("decoded_sha256", F.sha2("decoded", 256)).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -74,15 +74,24 @@ def decode_ids(encoded: DataFrame, model: PieceModel, keep: Sequence[str] = ("do
     schema, decode = with_fields(encoded, keep, "text string"), _Decoder(model)
 
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch[ids]).fill_null(0).to_numpy()
-            for rows in chunks(lengths, DECODED_IDS_AT_ONCE):
-                texts = decode(batch[ids][rows].flatten(), offsets_of(lengths[rows]))
-                yield pa.record_batch([*batch[rows].columns[: len(keep)], texts], schema.names)
+        return (pa.record_batch([*batch.columns[: len(keep)], decode(batch[ids])], schema.names) for batch in batches)
 
     return encoded.select(*dict.fromkeys([*keep, ids])).mapInArrow(each_batch, schema)
 
 
+def encode_and_decode(
+    documents: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",), text: str = "text"
+) -> DataFrame:
+    """Both of the above in one pass: the ``ids``, and the text ``decoded`` from them, which shows what they lose."""
+    encode, decode = _Encoder(model), _Decoder(model)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        (ids,) = encode(texts)
+        return [ids, decode(ids)]
+
+    return map_texts(documents, keep, text, both, "ids array<int>, decoded string")
+
+
 class _Encoder:
     def __init__(self, model: PieceModel):
         self._normalizer = SentencePieceProcessor(model_proto=model.content)
@@ -138,8 +147,13 @@ class _Decoder:
         self._opens_word = np.array([name.startswith(SPACE) for name in model.names])
         self._unknown, self._adds_space, self._removes_spaces = model.unknown, model.adds_space, model.removes_spaces
 
-    def __call__(self, values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    def __call__(self, lists: pa.Array) -> pa.Array:
         codecs.register_error("replace_each_byte", lambda error: ("\ufffd", error.start + 1))
+        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+        runs = chunks(lengths, DECODED_IDS_AT_ONCE)
+        return pa.concat_arrays([self._texts(lists[rows].flatten(), offsets_of(lengths[rows])) for rows in runs])
+
+    def _texts(self, values: pa.Array, offsets: np.ndarray) -> pa.Array:
         ids = values.fill_null(self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._widths)), ids, self._unknown)
         data, id_offsets = take_rows(*self._surfaces, ids)
