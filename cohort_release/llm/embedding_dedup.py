@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohort_release.llm.components import Forest, label_components
 from cohort_release.llm.hamming import TILE, MultiIndex, into_tiles
 from cohort_release.llm.quantizer import RADIUS, Quantizer, fit_quantizer, unit_vectors
-from cohort_release.operators.joins import join_salted
+from cohort_release.operators.joins import join_lookup, join_salted
 from cohort_release.session import empty_table, stored
 
 _LINKS = "node long, root long, links long"
@@ -47,9 +47,7 @@ def find_similar_vectors(
     usable = F.when(finite & F.exists(given, lambda value: value != 0), given)
     rows = embeddings.select(F.col(key).alias("key"), usable.alias("vector"))
     rows = rows.withColumn("content", F.unhex(F.sha2(F.col("vector").cast("string"), 256)))
-    rows = stored(rows, "vectors")
-    valid = rows.where(F.col("content").isNotNull())
-    folded = valid.groupBy("content").agg(
+    folded = rows.groupBy("content").agg(
         F.min("key").alias("least_key"), F.count("*").alias("weight"), F.first("vector").alias("vector")
     )
     nodes = stored(folded.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
@@ -67,8 +65,9 @@ def find_similar_vectors(
         (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
         F.coalesce("component_id", "least_key").alias("component_id"),
     )
-    linked = join_salted(valid.select("key", "content"), stored(labels, "components"), "content").drop("content")
-    alone = rows.where(F.col("content").isNull()).select("key", F.lit(0), "key")
+    contents = stored(rows.drop("vector"), "vector-digests")
+    linked = join_salted(contents, stored(labels, "components"), "content").drop("content")
+    alone = contents.where(F.col("content").isNull()).select("key", F.lit(0), "key")
     result = linked.union(alone).withColumn("kept", F.col("key").eqNullSafe(F.col("component_id")))
     return result.withColumnRenamed("key", key)
 
@@ -108,8 +107,9 @@ def _links(nodes: DataFrame, count: int, quantizer: Quantizer, threshold: float)
 
     codes = stored(nodes.select("node", "vector").mapInArrow(encode, "node long, keys array<long>"), "codes")
     tiles = into_tiles(codes, index)
-    candidates = tiles.groupBy(*TILE).applyInArrow(shortlist, tiles.schema)
-    return candidates.join(nodes.select("node", "weight", "vector"), "node").groupBy(*TILE).applyInArrow(rerank, _LINKS)
+    candidates = stored(tiles.groupBy(*TILE).applyInArrow(shortlist, tiles.schema), "candidates")
+    with_vectors = join_lookup(nodes.select("node", "weight", "vector"), candidates, "node")
+    return with_vectors.groupBy(*TILE).applyInArrow(rerank, _LINKS)
 
 
 def _cosines(units: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
