@@ -62,10 +62,9 @@ def find_exact_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
     keys = f"keys array<{texts.schema['key'].dataType.simpleString()}>"
     classes = stored(texts.mapInArrow(exchange.sort_out, f"{keys}, digest binary, suspect binary"), "suspects")
     classes = classes.withColumns({"keep_id": F.array_max("keys"), "group_size": F.size("keys").cast("long")})
-    suspects = classes.where(F.col("suspect").isNotNull())
-    groups = suspects.groupBy("suspect").agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-    verified = join_salted(suspects.drop("keep_id", "group_size"), stored(groups, "copies"), "suspect")
-    members = classes.where(F.col("suspect").isNull()).unionByName(verified).withColumn("key", F.explode("keys"))
+    unique = classes.where(F.col("suspect").isNull()).drop("suspect")
+    verified = _verified(classes.where(F.col("suspect").isNotNull()))
+    members = unique.unionByName(verified).withColumn("key", F.explode("keys"))
     return members.select(
         F.col("key").alias(key),
         "keep_id",
@@ -80,6 +79,20 @@ def drop_exact_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
     return keep_survivors(documents, find_exact_copies(documents, key, text).select(key, "kept"), key)
 
 
+def _verified(suspects: DataFrame) -> DataFrame:
+    """The suspects without their texts, and with the ``keep_id`` and ``group_size`` of all that have the same bytes.
+
+    Texts are shuffled once, to be compared. The verdicts find their way back by digest, unless the comparison has
+    shown that two different texts share one.
+    """
+    totals = F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
+    groups, address = suspects.groupBy("digest", "suspect").agg(*totals), ["digest"]
+    verdicts = stored(groups.drop("suspect"), "copies")
+    if not verdicts.groupBy("digest").count().where("count > 1").isEmpty():
+        verdicts, address = stored(groups, "copies"), ["digest", "suspect"]
+    return join_salted(suspects.select("keys", *address), verdicts, address).drop("suspect")
+
+
 @dataclass(frozen=True)
 class _Exchange:
     """A partition's side of the protocol."""
@@ -121,8 +134,7 @@ class _Exchange:
             fingerprints = self._fingerprints(texts)
             unique = cleared[np.searchsorted(cleared, fingerprints)] == fingerprints
             suspects = pa.array(texts, pa.binary(), mask=unique)
-            digests = [hashlib.sha256(text).digest() for text in texts]
-            yield pa.record_batch([keys, digests, suspects], ["keys", "digest", "suspect"])
+            yield pa.record_batch([keys, list(map(_digest, texts)), suspects], ["keys", "digest", "suspect"])
 
     def _cleared(self) -> np.ndarray:
         """This partition's fingerprints that no other row has, sorted, and then one that is larger than any."""
@@ -154,5 +166,9 @@ def _reply(messages: pa.Table) -> pa.Table:
     return pa.table([messages["sender"], messages["owner"], bitmaps], ["sender", "owner", "payload"])
 
 
+def _digest(text: bytes) -> bytes:
+    return hashlib.sha256(text).digest()
+
+
 def _normalized(texts: pa.Array) -> pa.Array:
     return pc.ascii_lower(texts.fill_null("")).cast(pa.large_binary())

@@ -54,6 +54,13 @@ def test_only_suspects_carry_their_text(spark, monkeypatch):
     assert {row.suspect for row in tables["suspects"].collect()} == {None, b"copy"}
 
 
+def test_bytes_decide_even_if_digests_collide(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_digest", lambda text: b"\x00")
+    found = find_exact_copies(corpus(spark, enumerate(["a", "b", "A", "B", "c"])))
+    verdicts = [(0, 2, 2, False), (1, 3, 2, False), (2, 2, 2, True), (3, 3, 2, True), (4, 4, 1, True)]
+    assert_same_rows(found, [(*verdict, "00") for verdict in verdicts])
+
+
 def test_dropping_keeps_the_largest_key_and_all_columns(spark):
     documents = corpus(spark, [(1, "a"), (2, "A"), (3, None), (4, ""), (5, "b"), (None, "c")])
     assert_same_rows(drop_exact_copies(documents), tuples(documents.where("doc_id IS NULL OR doc_id IN (2, 4, 5)")))
