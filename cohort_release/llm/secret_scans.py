@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.llm.frames import unused_name
 from cohort_release.llm.spans import choose, find_matches, redact, settle
-from cohort_release.operators.joins import join_lookup, join_salted
+from cohort_release.operators.joins import Lookup, join_salted
 from cohort_release.session import empty_table, stored
 from cohort_release.sources.store import BatchStore
 
@@ -97,29 +97,45 @@ class BlobLedger:
 
     def redact(self, versions: DataFrame, keys: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
         """Bring the ledger up to date, and return all rows with their secrets replaced by marks. A null stays null."""
-        self._update(versions, keys, text)
+        addresses = self._update(versions, keys, text)
         blob, spans = unused_name(versions, "blob"), unused_name(versions, "spans")
         addressed = versions.withColumn(blob, _blob(F.col(text)))
-        found = join_lookup(addressed, self._findings().toDF(blob, spans), blob, "left")
+        counts = addresses.select(F.col("blob").alias(blob), F.lit(1).alias("count"))
+        found = Lookup(self._findings().toDF(blob, spans), blob).join(addressed, "left", counts)
         return found.withColumn(text, redact(F.col(text), F.col(spans))).drop(blob, spans)
 
     def _update(self, versions: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
         """Scan what is unseen, and return each row's ``place`` and ``blob``."""
         rows = versions.select(F.struct(*keys), _blob(F.col(text)), text).toDF("place", "blob", "text")
         addresses = stored(rows.drop("text"), "blobs")
-
-        # One row of each blob gets the ticket to be scanned, so copies are dropped by a join on evenly spread keys.
-        ticket = F.xxhash64("blob", "place").alias("ticket")
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
-        blobs = addresses.groupBy("blob").agg(F.min(ticket).alias("ticket")).join(seen, "blob", "left")
-        unseen = F.array_except(self._versions, F.coalesce("seen", F.array())).alias("rules")
-        pending = stored(blobs.select("blob", "ticket", unseen).where(F.size("rules") > 0), "unseen-blobs")
-        if not pending.isEmpty():
-            due = rows.select("blob", ticket, "text").join(pending, ["ticket", "blob"])
+        blobs = addresses.groupBy("blob").agg(F.min(_ticket()).alias("ticket"), F.count("*").alias("copies"))
+        blobs = stored(blobs.join(seen, "blob", "left"), "distinct-blobs")
+        if not blobs.where(F.size(self._unseen()) > 0).isEmpty():
+            due = self._due(rows, addresses, blobs).select("blob", "text", self._unseen().alias("rules"))
             scans = due.select("blob", "rules", self._matches(F.col("text"), F.col("rules")).alias("findings"))
             self._store.commit(scans=scans.distinct())
         return addresses
 
+    def _unseen(self) -> Column:
+        return F.array_except(self._versions, F.coalesce("seen", F.array()))
+
+    def _due(self, rows: DataFrame, addresses: DataFrame, blobs: DataFrame) -> DataFrame:
+        """One row of each blob that some rule has yet to scan, with the rules that have ``seen`` it.
+
+        Either of two lists tells which rows those are: the blobs that are copied or known, which are few in a first
+        run, or the blobs that are due, which are few in a later one. Texts are shuffled only if both are too long
+        to broadcast, and then by ticket, which spreads even the copies of one blob evenly.
+        """
+        is_due, needed = F.size(self._unseen()) > 0, ("blob", "ticket", "seen")
+        exceptions = Lookup(blobs.where((F.col("copies") > 1) | F.col("seen").isNotNull()).select(*needed), "blob")
+        if exceptions.is_small:
+            holds_ticket = F.col("ticket").isNull() | (F.col("ticket") == _ticket())
+            return exceptions.join(rows, "left").where(holds_ticket & is_due)
+        counts = addresses.withColumns({"ticket": _ticket(), "count": F.lit(1)})
+        pending = Lookup(blobs.where(is_due).select(*needed), ["ticket", "blob"])
+        return pending.join(rows.withColumn("ticket", _ticket()), counts=counts)
+
     def _matches(self, text: Column, due: Column) -> Column:
         applies = [F.array_contains(due, F.lit(rule.version).cast("long")) for rule in self._rules]
         accepted = F.filter(
@@ -150,3 +166,8 @@ class BlobLedger:
 
 def _blob(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
+def _ticket() -> Column:
+    """Of the rows that share a blob, the one with the lowest ticket is scanned."""
+    return F.xxhash64("blob", "place")
