@@ -22,13 +22,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import xxhash
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.llm import golomb
 from cohort_release.llm.arrays import offsets_of, run_starts, text_batches
+from cohort_release.llm.frames import open_folder
 from cohort_release.llm.survivors import keep_survivors
 from cohort_release.operators.joins import join_salted
 from cohort_release.session import output_folder, stored
@@ -146,7 +147,7 @@ class _Exchange:
         return np.concatenate([*cleared, [2**self.bits]])
 
     def _fetch(self, box: str) -> dict[int, bytes]:
-        files, folder = FileSystem.from_uri(self.uri)
+        files, folder = open_folder(self.uri)
         own = FileSelector(f"{folder}/{box}/sender={TaskContext.get().partitionId()}", allow_not_found=True)
         payloads = {}
         for file in files.get_file_info(own):

@@ -1,9 +1,11 @@
 """Small DataFrame helpers that the corpus operators share."""
 
 import os
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +21,11 @@ def tokenizer_file(path: str | None, default_name: str) -> bytes:
         return file.read()
 
 
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """For use inside a task: the file system and the path of a folder that is named as Spark names it."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A column name that clashes with none of the table's."""
     taken = {column.lower() for column in rows.columns}

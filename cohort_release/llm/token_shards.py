@@ -14,11 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.llm.arrays import binary_array, chunks, offsets_of, text_batches
+from cohort_release.llm.frames import open_folder
 from cohort_release.llm.grammar import Grammar
 from cohort_release.llm.token_ids import TextTokenizer
 from cohort_release.operators.ordering import running_totals
@@ -90,7 +90,7 @@ def _file_name(content: bytes) -> str:
 def _write_shards(
     uri: str, tokenizer: TextTokenizer, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = open_folder(uri)
     files.create_dir(folder)
     for batch in text_batches(batches):
         ids, offsets = tokenizer.encode(batch["text"], end_id)
@@ -107,7 +107,7 @@ def _write_shards(
 
 
 def _load(uri: str, name: str) -> Grammar:
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = open_folder(uri)
     with files.open_input_stream(f"{folder}/{name}") as stream:
         content = stream.read()
     if _file_name(content) != name:
