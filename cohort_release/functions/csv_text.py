@@ -25,6 +25,11 @@ def first_line(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(_LINE))
 
 
+def first_record(text: Column) -> Column:
+    """The first of ``split_records``, without a look at the others; null if there is none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
+
+
 def split_records(text: Column) -> Column:
     """All records, the header included. After an unclosed quote, the rest of the text is one record.
 

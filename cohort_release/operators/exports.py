@@ -11,6 +11,7 @@ from cohort_release.functions.cells import as_text
 from cohort_release.functions.csv_text import (
     count_line_feeds,
     first_line,
+    first_record,
     has_unclosed_quote,
     split_cells,
     split_records,
@@ -42,11 +43,17 @@ def check_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def split_exports(files: DataFrame) -> DataFrame:
+def header_fault(text: Column) -> Column:
+    """The fault that an export's first record is enough to show: ``empty``, ``bad_header`` or null."""
+    missing = F.array_size(F.array_except(_required_names(), split_cells(first_record(text))))
+    return F.when(first_record(text).isNull(), "empty").when(missing > 0, "bad_header")
+
+
+def split_exports(files: DataFrame, spread: bool = True) -> DataFrame:
     """One row per record of every file: ``file_id``, ``record_no`` and the columns of ``bind_cells``.
 
-    The header is record 0, and a file without one has no rows. Records are shuffled before they are
-    split into cells, so that the work on a very large file is shared by all tasks.
+    The header is record 0, and a file without one has no rows. With ``spread``, records are shuffled
+    before they are split into cells, so that the work on a very large file is shared by all tasks.
     """
     split = files.select("file_id", split_records(F.col("file_text")).alias("records"))
     # Ahead of a plain explode Spark would add a test for empty arrays, and split every text again for it.
@@ -56,10 +63,12 @@ def split_exports(files: DataFrame) -> DataFrame:
         .where(F.col("record_no").isNotNull())
         .withColumn("record_no", F.col("record_no").cast("long"))
     )
-    return bind_cells(records.repartition("file_id", F.floor(F.col("record_no") / RECORDS_TOGETHER)))
+    if spread:
+        records = records.repartition("file_id", F.floor(F.col("record_no") / RECORDS_TOGETHER))
+    return bind_cells(records)
 
 
-def with_header(files: DataFrame, first_record: Column) -> DataFrame:
+def with_header(files: DataFrame, header_record: Column) -> DataFrame:
     """Add ``header``, for ``bind_cells``: the number of names, and where each first occurs or else -1."""
 
     def position_of(name: Column) -> Column:
@@ -71,7 +80,7 @@ def with_header(files: DataFrame, first_record: Column) -> DataFrame:
         F.transform(_required_names(), position_of).alias("required"),
         F.map_from_arrays(extra_names, F.transform(extra_names, position_of)).alias("extras"),
     )
-    return files.withColumn("names", split_cells(first_record)).withColumn("header", header).drop("names")
+    return files.withColumn("names", split_cells(header_record)).withColumn("header", header).drop("names")
 
 
 def bind_cells(records: DataFrame) -> DataFrame:

@@ -8,13 +8,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_release.operators.exports import file_faults, records_except, split_exports
+from cohort_release.operators.exports import file_faults, header_fault, records_except, split_exports
 from cohort_release.operators.joins import join_lookup
 from cohort_release.operators.validation import invalid_rows, require_event_columns, type_events, with_event_types
-from cohort_release.session import checkpoint
+from cohort_release.session import checkpoint, checkpoint_with_totals, stored
 from cohort_release.sources.files import gathered
 from cohort_release.sources.store import BatchStore
 
+# The records of an export above this size are dealt out to several tasks. Other exports are parsed where they are read.
+LARGE_EXPORT_BYTES = 16 * 1024**2
+# A load of up to this size may be read by a single task, so all its records are dealt out.
+SMALL_LOAD_BYTES = 512 * 1024**2
+
 
 def event_store(spark: SparkSession, folder: str) -> BatchStore:
     """A store for loads. Each load reads the ledger, so that is kept compact."""
@@ -51,14 +56,17 @@ def load_exports(files: DataFrame, store: BatchStore) -> None:
     The ledger gives each file its ``rows_loaded`` and a ``status``: ``hidden`` (see ``read_whole_files``),
     ``empty``, ``repeat`` (the same name and text came earlier, in this load or any before), another fault of
     ``file_faults``, or ``loaded``. A file that the ledger holds with the same id, name and text is skipped.
+
+    Whatever a file's name, digest and header decide is settled first. Only the remaining files are parsed.
     """
-    hidden = F.col("hidden") if "hidden" in files.columns else F.lit(False).alias("hidden")
-    files = files.select("file_id", "file_name", "received_at", "file_text", export_content(), hidden)
-    arrivals = files.drop("file_text")
-    earlier = arrivals.limit(0)
+    text, hidden = F.col("file_text"), F.col("hidden") if "hidden" in files.columns else F.lit(False)
+    fault, size = F.when(hidden, "hidden").otherwise(header_fault(text)), F.octet_length(text)
+    described = ("file_id", "file_name", "received_at")
+    arrivals = files.select(*described, export_content(), fault.alias("fault"), size.alias("bytes"))
+    arrivals, sizes = checkpoint_with_totals(arrivals, total=F.sum("bytes"), largest=F.max("bytes"))
+    files, earlier = files.select(*described, text), arrivals.limit(0)
     if not store.is_empty():
         # The one scan of the ledger, which is not shuffled while the arrivals are few.
-        arrivals = checkpoint(arrivals)
         known = store.read("files").select("file_id", "content")
         earlier = checkpoint(join_lookup(known, arrivals.select("content"), "content", "left_semi"))
         arrivals = checkpoint(arrivals.join(earlier, ["file_id", "content"], "left_anti"))
@@ -66,33 +74,47 @@ def load_exports(files: DataFrame, store: BatchStore) -> None:
             return
         files = join_lookup(files, arrivals.select("file_id"), "file_id", "left_semi")
 
-    records = checkpoint(split_exports(files))
-    ledger = checkpoint(_ledger(checkpoint(file_faults(arrivals, records, check_cells=True)), earlier))
+    settled = stored(_settled(arrivals, earlier), "arrivals")
+    unsettled = join_lookup(files, settled.where(F.col("status").isNotNull()).select("file_id"), "file_id", "left_anti")
+    records = checkpoint(_records(unsettled, sizes["total"] or 0, sizes["largest"] or 0))
+    ledger = stored(_ledger(file_faults(settled, records, check_cells=True)), "export-ledger")
     rejected = ledger.where(F.col("status") != "loaded").select("file_id", "status")
     store.commit(
         events=with_event_types(records_except(records, rejected)),
-        quarantine=gathered(join_lookup(files.drop("content", "hidden"), rejected, "file_id")),
+        quarantine=gathered(join_lookup(files, rejected, "file_id")),
         files=ledger,
     )
 
 
-def _ledger(inspected: DataFrame, earlier: DataFrame) -> DataFrame:
-    """An aggregate finds the first of each group of copies, so a file sent very often burdens no task."""
+def _settled(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each file with its ``status``, which is null if that depends on its records.
+
+    An aggregate finds the first of each group of copies, so a file sent very often burdens no task.
+    """
     originals = (
-        inspected.groupBy("content")
+        arrivals.groupBy("content")
         .agg(F.min(F.struct("received_at", "file_id"))["file_id"].alias("file_id"))
         .join(earlier.select("content").distinct(), "content", "left_anti")
         .select("file_id", F.lit(True).alias("is_original"))
     )
-    status = (
-        F.when(F.col("hidden"), "hidden")
-        .when(F.col("fault") == "empty", "empty")
-        .when(F.col("is_original").isNull(), "repeat")
-        .otherwise(F.coalesce("fault", F.lit("loaded")))
-    )
+    fault = F.col("fault")
+    status = F.when(fault.isin("hidden", "empty") | F.col("is_original"), fault).otherwise("repeat")
+    marked = arrivals.join(originals, "file_id", "left")
+    return marked.withColumn("status", status).drop("fault", "bytes", "is_original")
+
+
+def _records(files: DataFrame, total_bytes: int, largest_bytes: int) -> DataFrame:
+    if total_bytes <= SMALL_LOAD_BYTES:
+        return split_exports(files)
+    if largest_bytes <= LARGE_EXPORT_BYTES:
+        return split_exports(files, spread=False)
+    is_large = F.octet_length("file_text") > LARGE_EXPORT_BYTES
+    return split_exports(files.where(is_large)).union(split_exports(files.where(~is_large), spread=False))
+
+
+def _ledger(inspected: DataFrame) -> DataFrame:
     return (
-        inspected.join(originals, "file_id", "left")
-        .withColumn("status", status)
+        inspected.withColumn("status", F.coalesce("status", "fault", F.lit("loaded")))
         .withColumn("rows_loaded", F.when(F.col("status") == "loaded", F.col("records")).otherwise(0))
-        .drop("records", "fault", "hidden", "is_original")
+        .drop("records", "fault")
     )

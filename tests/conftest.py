@@ -4,7 +4,7 @@ import pytest
 
 from cohort_release import session_builder
 from cohort_release.operators import allocation, draw, joins, reconciliation, timeline
-from cohort_release.plans import wave
+from cohort_release.plans import ingest, wave
 from tests.support.odd_tables import write_odd_tables
 from tests.support.tables import Platform
 
@@ -55,6 +55,8 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(draw, "SLICE_ROWS", 3)
     monkeypatch.setattr(allocation, "TOP_K_DRAWS", 0)
     monkeypatch.setattr(wave, "SMALL_DATASET_ROWS", -1)
+    monkeypatch.setattr(ingest, "SMALL_LOAD_BYTES", -1)
+    monkeypatch.setattr(ingest, "LARGE_EXPORT_BYTES", 150)
     monkeypatch.setattr(reconciliation, "FEW_PERIODS", 0)
     monkeypatch.setattr(timeline, "CELLS_AT_ONCE", 200)
 

@@ -16,6 +16,7 @@ from cohort_release.jobs import ingestion
 from cohort_release.model import EVENT_COLUMNS
 from cohort_release.operators.exports import locate_faults
 from cohort_release.operators.validation import validate_events
+from cohort_release.plans import ingest
 from cohort_release.plans.ingest import load_exports, load_raw_events
 from cohort_release.sources.csv_files import scan_events_csv
 from cohort_release.sources.csv_records import join_records, read_lines
@@ -48,6 +49,12 @@ def test_every_short_text_is_split_as_by_brute_force(spark):
     assert split_with_spark(spark, texts) == {text: brute_force.csv_records(text) for text in texts}
 
 
+def test_the_first_record_is_found_without_the_others(spark):
+    texts = [("".join(letters),) for size in range(6) for letters in product('a,"\r\n\N{BOM}', repeat=size)]
+    table, text = frame(spark, "text string", [*texts, (None,)]), F.col("text")
+    assert tuples(table.where(~csv_text.first_record(text).eqNullSafe(F.get(csv_text.split_records(text), 0)))) == []
+
+
 def test_very_long_cells_and_records_are_split_whole(spark):
     quotes, wide = '"' + '""x\n' * 200_000, "a\rb," * 100_000
     assert split_with_spark(spark, [quotes + '"', quotes, wide + '""']) == {
@@ -230,6 +237,24 @@ def test_a_file_sent_again_in_a_later_load_is_a_repeat(spark, tmp_path):
     assert_same_rows(store.read("events").select("professional_id"), [("007",), ("008",)])
 
 
+def test_only_undecided_exports_are_parsed_and_ordinary_ones_are_not_shuffled(spark, tmp_path, monkeypatch):
+    parsed, split = [], ingest.split_exports
+
+    def watched(files, spread=True):
+        parsed.extend((row.file_id, spread) for row in records(files))
+        return split(files, spread)
+
+    monkeypatch.setattr(ingest, "split_exports", watched)
+    monkeypatch.setattr(ingest, "SMALL_LOAD_BYTES", -1)
+    sound = ",".join(EVENT_COLUMNS) + "\no,p,2020-01-01,2021-01-01T00:00:00,sent\n"
+    files = [(n, "a.csv", datetime(2024, 1, 1), text) for n, text in enumerate([sound, sound, "a,b\n1,2", "\n", None])]
+    store = BatchStore(spark, str(tmp_path))
+    load_exports(frame(spark, SCHEMAS["export_files"], files), store)
+    assert parsed == [(0, False)] and store.read("events").count() == 1
+    statuses = ["loaded", "repeat", "bad_header", "empty", "empty"]
+    assert_same_rows(store.read("files").select("file_id", "status"), enumerate(statuses))
+
+
 def test_raw_rows_end_up_loaded_or_quarantined_exactly_once(spark, odd, tmp_path):
     raw, store = Tables(spark, odd.folder).read("raw_events"), BatchStore(spark, str(tmp_path))
     for load in (raw.where("batch_id < 50 AND line_no % 2 = 1"), raw, raw):
