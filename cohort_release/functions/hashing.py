@@ -28,15 +28,23 @@ def quick_fraction(seed: int, column: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(str(seed)), column), 11) / 2**53
 
 
-def checksum(rows: DataFrame) -> Column:
-    """An aggregate that identifies the table's rows, in whatever order they come."""
+def row_digest(rows: DataFrame) -> Column:
+    """A hash of all cells of a row."""
     cells = [rows[f"`{name.replace('`', '``')}`"] for name in rows.columns]
     hashable = [cell.cast("string") if "map<" in kind else cell for cell, (_, kind) in zip(cells, rows.dtypes)]
     # The hash passes over nulls, so their places are hashed as well.
-    digest = F.xxhash64(*hashable, *(cell.isNull() for cell in cells))
+    return F.xxhash64(*hashable, *(cell.isNull() for cell in cells))
+
+
+def sum_of_digests(digest: Column) -> Column:
     return F.coalesce(F.sum(digest.cast("decimal(28, 0)")), F.lit(0)).cast("string")
 
 
+def checksum(rows: DataFrame) -> Column:
+    """An aggregate that identifies the table's rows, in whatever order they come."""
+    return sum_of_digests(row_digest(rows))
+
+
 def keyed_token(secret: str, entity: Column, original_id: Column) -> Column:
     """The SHA-256 of ``token|secret|entity|id`` in the shape of a version-4 UUID.
 

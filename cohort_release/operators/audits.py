@@ -3,30 +3,40 @@
 ``by`` names the columns that tell releases apart when many are audited at once.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.errors import AuditError
-from cohort_release.functions.hashing import checksum
+from cohort_release.functions.hashing import row_digest, sum_of_digests
 from cohort_release.model import CARE_LOG, EventLayout
 from cohort_release.operators.joins import join_lookup, narrow_to
-from cohort_release.session import checkpoint, side_by_side
+from cohort_release.session import checkpoint, totals_of
 
 
 def require_clean(audits: Mapping[str, DataFrame]) -> None:
-    """Run the named audits and fail if any finds a row. Only counts are reported."""
-    spark = next(iter(audits.values())).sparkSession
-    passed = side_by_side(spark, [rows.isEmpty for rows in audits.values()])
-    if not all(passed):
-        raise AuditError({name: audits[name].count() for name, is_clean in zip(audits, passed) if not is_clean})
+    """Run the named audits as one query, and fail if any finds a row. Only counts are reported."""
+    findings = _numbered(rows.select() for rows in audits.values())
+    counts = totals_of(findings, *(F.count_if(F.col("table") == number) for number in range(len(audits))))
+    if any(counts):
+        raise AuditError({name: count for name, count in zip(audits, counts) if count})
+
+
+def checksums(*tables: DataFrame) -> list[str]:
+    """The ``checksum`` of each table, all from one job."""
+    if not tables:
+        return []
+    digests = _numbered(rows.select(row_digest(rows).alias("digest")) for rows in tables)
+    own_digests = (F.when(F.col("table") == number, F.col("digest")) for number in range(len(tables)))
+    return totals_of(digests, *map(sum_of_digests, own_digests))
 
 
 def have_same_rows(one: DataFrame, other: DataFrame) -> bool:
     """Compares checksums, so nothing is shuffled."""
-    first, second = side_by_side(one.sparkSession, [rows.agg(checksum(rows)).first for rows in (one, other)])
-    return first[0] == second[0]
+    first, second = checksums(one, other)
+    return first == second
 
 
 def audit_budget(budgets: DataFrame, quotas: DataFrame, by: Sequence[str] = ("run_id",)) -> DataFrame:
@@ -60,8 +70,8 @@ def audit_draw_counts(
 
 
 def audit_wave_overlap(draws: DataFrame, ineligible: DataFrame, layout: EventLayout = CARE_LOG) -> DataFrame:
-    """The units that were drawn although they were excluded or had been drawn before."""
-    return join_lookup(ineligible.select(layout.unit), draws.select(layout.unit), layout.unit, "left_semi").distinct()
+    """The entries of ``ineligible``, the excluded and those drawn before, whose unit was drawn nonetheless."""
+    return join_lookup(ineligible.select(layout.unit), draws.select(layout.unit), layout.unit, "left_semi")
 
 
 def audit_row_counts(due: DataFrame, saved: DataFrame, keys: Collection[str]) -> DataFrame:
@@ -132,3 +142,8 @@ def audit_id_leaks(
 def _id_cells(rows: DataFrame, layout: EventLayout, keep: Sequence[str] = ()) -> DataFrame:
     cells = rows.unpivot(list(keep), list(layout.entities), "column_name", "leaked_id")
     return cells.where(F.col("leaked_id").isNotNull())
+
+
+def _numbered(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, each with the number of its ``table``."""
+    return reduce(DataFrame.union, (rows.withColumn("table", F.lit(number)) for number, rows in enumerate(tables)))

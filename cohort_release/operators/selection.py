@@ -60,15 +60,21 @@ def ineligible_units(exclusions: Units, registry: DataFrame, layout: EventLayout
     )
 
 
-def release_roster(
+def released_units(
     draws: DataFrame, registry: DataFrame, exclusions: Units, cumulative: bool, layout: EventLayout = CARE_LOG
 ) -> DataFrame:
-    """The distinct units that a wave releases.
+    """The units that a wave releases, some perhaps twice, which is all that selecting their rows needs.
 
     These are its own draws and, in cumulative mode, the registered units that are not excluded by now.
     """
     units = draws.select(layout.unit)
     if cumulative:
-        excluded = unit_table(draws.sparkSession, exclusions, layout).distinct()
-        units = units.unionByName(registered_units(registry, layout).join(excluded, layout.unit, "left_anti"))
-    return units.distinct()
+        units = units.unionByName(exclude_units(registered_units(registry, layout), exclusions, layout))
+    return units
+
+
+def release_roster(
+    draws: DataFrame, registry: DataFrame, exclusions: Units, cumulative: bool, layout: EventLayout = CARE_LOG
+) -> DataFrame:
+    """Each of the ``released_units`` once."""
+    return released_units(draws, registry, exclusions, cumulative, layout).distinct()

@@ -22,6 +22,7 @@ from cohort_release.operators.audits import (
     audit_draw_counts,
     audit_row_counts,
     audit_wave_overlap,
+    checksums,
     leaked_ids,
     require_clean,
     require_distinct_new_tokens,
@@ -36,7 +37,7 @@ from cohort_release.operators.selection import (
     exclude_units,
     filter_period,
     registered_units,
-    release_roster,
+    released_units,
     select_unit_events,
     unit_table,
 )
@@ -130,7 +131,7 @@ class Wave:
         if not self.release.is_finished:
             with self.release.shared.staged(drafts=self.release.private) as draft:
                 self._write_shared(events, draft)
-        elif _checksum(self._as_shared(self._pseudonymized(events))) != self.release.manifest.get("checksum"):
+        elif checksums(self._as_shared(self._pseudonymized(events))) != [self.release.manifest.get("checksum")]:
             raise ArgumentsChangedError(f"the run in {self.folder} released other rows than this input has")
         return self.release
 
@@ -160,13 +161,13 @@ class Wave:
 
     def _checksums(self) -> dict[str, str | None]:
         """What identifies the log's counts, the exclusions and the input registry."""
-        known = None if self.registry is None else self.registry.select(*REGISTRY_COLUMNS)
-        tasks = {
-            "activity_checksum": self._first_pass,
-            "exclusions_checksum": partial(_checksum, None if self.exclusions is None else self._excluded),
-            "registry_checksum": partial(_checksum, known),
+        tables = {
+            "exclusions_checksum": None if self.exclusions is None else self._excluded,
+            "registry_checksum": None if self.registry is None else self.registry.select(*REGISTRY_COLUMNS),
         }
-        return dict(zip(tasks, side_by_side(self._spark, tasks.values())))
+        given = {name: rows for name, rows in tables.items() if rows is not None}
+        activity, others = side_by_side(self._spark, [self._first_pass, partial(checksums, *given.values())])
+        return {"activity_checksum": activity, **dict.fromkeys(tables), **dict(zip(given, others))}
 
     def _has_other_secret(self) -> bool:
         """The secret is not saved, but the tokens made from it are."""
@@ -178,7 +179,7 @@ class Wave:
     def _first_pass(self) -> str:
         """Count the log's rows, unless that is done, and return the checksum of the counts."""
         if self.activity is not None:
-            return _checksum(self.activity)
+            return checksums(self.activity)[0]
         counts = count_activity(self._events, self.settings.period, self.layout, whole_log=self.compare)
         self.activity, totals = checkpoint_with_totals(counts, checksum=checksum(counts))
         return totals["checksum"]
@@ -210,7 +211,7 @@ class Wave:
         write_roster(self.release.roster, path, self.layout)
 
     def _save_ledger(self, path: str) -> None:
-        units = release_roster(self.release.roster, self._known, self._excluded, self.cumulative, self.layout)
+        units = released_units(self.release.roster, self._known, self._excluded, self.cumulative, self.layout)
         active = self.activity.where(F.col("period_rows") > 0).drop("all_rows")
         ledger, totals = select_unit_events(active, units, self.layout), Observation()
         self.release.ledger = write_table(ledger.observe(totals, F.sum("period_rows").alias("rows")), path)
@@ -252,12 +253,15 @@ class Wave:
         """The second pass. What it wrote must be, token by token, what the ledger says is due."""
         layout, period, released = self.layout, self.settings.period, self._pseudonymized(events)
         dataset, totals = self._as_shared(released), Observation()
-        if (self.release.rows_due() if self._rows_due is None else self._rows_due) <= SMALL_DATASET_ROWS:
+        is_small = (self.release.rows_due() if self._rows_due is None else self._rows_due) <= SMALL_DATASET_ROWS
+        if is_small:
             dataset = gathered(dataset)
         dataset = dataset.observe(totals, checksum(dataset).alias("checksum"))
         saved = self._as_audited(write_released(dataset, f"{draft.path}/dataset", self.file_format))
 
-        written = checkpoint(saved.groupBy(*layout.entities).count())
+        # Both audits can read a small dataset for themselves. A large one is read once, and they share its counts.
+        ids = saved.select(*layout.entities)
+        written = ids.withColumn("count", F.lit(1)) if is_small else checkpoint(ids.groupBy(*layout.entities).count())
         require_clean(
             {
                 "original ids left in the dataset": leaked_ids(written, self._due(), layout),
@@ -269,10 +273,6 @@ class Wave:
         (draft / "manifest.json").write_json(manifest)
 
 
-def _checksum(rows: DataFrame | None) -> str | None:
-    return None if rows is None else rows.agg(checksum(rows)).first()[0]
-
-
 def extract_wave(events: DataFrame, settings: WaveSettings, folder: str, **options) -> Release:
     """Run a study's first wave. The options are those of ``Wave``."""
     return Wave(events, settings, folder, **options).run()

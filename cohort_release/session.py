@@ -74,6 +74,15 @@ def checkpoint_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame
     return checkpoint(observed), observation.get
 
 
+def totals_of(rows: DataFrame, *totals: Column) -> list[Any]:
+    """Aggregates over all rows. Tasks report their shares directly, which takes one job and no shuffle."""
+    observation = Observation()
+    observed = rows.observe(observation, *(total.alias(f"total_{place}") for place, total in enumerate(totals)))
+    observed.write.format("noop").mode("append").save()
+    found = observation.get
+    return [found[f"total_{place}"] for place in range(len(totals))]
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: compact, read column by column, and of a size that Spark knows."""
     path = output_folder(rows.sparkSession, None, label)

@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohort_release.errors import AuditError
+from cohort_release.functions.hashing import checksum
 from cohort_release.jobs import eligibility, strata
 from cohort_release.operators import joins
+from cohort_release.operators.audits import checksums, require_clean
 from cohort_release.operators.components import connected_components
 from cohort_release.operators.deliveries import study_updates
 from cohort_release.operators.draw import draw_roster
@@ -17,7 +20,7 @@ from cohort_release.operators.histories import history_length
 from cohort_release.operators.ordering import running_totals
 from cohort_release.operators.pseudonyms import Pseudonymized
 from cohort_release.operators.timeline import Timeline
-from cohort_release.session import checkpoint
+from cohort_release.session import checkpoint, empty_table
 from cohort_release.sources.tables import Tables
 from tests.support.tables import assert_same_rows, events_of, frame, tuples
 
@@ -165,3 +168,19 @@ def test_the_number_of_spark_jobs_does_not_grow_with_the_strata(spark, no_help_f
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"draw-{strata_count}"))
 
     assert jobs_for(200) <= jobs_for(2) + 1
+
+
+def test_audits_that_run_together_are_told_apart(spark):
+    repeats = spark.range(100, numPartitions=5).groupBy(F.col("id") % 97).count()
+    clean = {"triples": repeats.where("count > 2"), "nothing": empty_table(spark, "id long")}
+    require_clean(clean)
+    require_clean({"nothing": clean["nothing"]})
+    with pytest.raises(AuditError) as failure:
+        require_clean({**clean, "pairs": repeats.where("count > 1")})
+    assert str(failure.value) == str(AuditError({"pairs": 3}))
+
+
+def test_checksums_taken_together_equal_those_taken_alone(spark):
+    tables = [spark.range(9), empty_table(spark, "id long"), frame(spark, "table string, digest int", [(None, 1)])]
+    assert checksums(*tables) == [rows.agg(checksum(rows)).first()[0] for rows in tables]
+    assert checksums(tables[1]) == ["0"]
