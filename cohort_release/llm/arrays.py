@@ -3,6 +3,8 @@
 A ragged array is held as flat ``values`` and ``offsets``: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -43,9 +45,18 @@ def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slice batches whose last column is text, so that memory follows bytes rather than rows."""
+    _return_freed_memory()
     for batch in batches:
         sizes = pc.binary_length(batch.columns[-1]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in chunks(sizes, BATCH_BYTES))
+    _return_freed_memory()
+
+
+def _return_freed_memory() -> None:
+    """A worker outlives its tasks, and its allocators would otherwise each keep the most that any task needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def bytes_of(texts: pa.Array) -> Ragged:

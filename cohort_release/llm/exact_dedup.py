@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cohort_release.llm import golomb
 from cohort_release.llm.arrays import offsets_of, run_starts, text_batches
-from cohort_release.llm.frames import open_folder
+from cohort_release.llm.frames import in_small_batches, open_folder
 from cohort_release.llm.survivors import keep_survivors
 from cohort_release.operators.joins import join_salted
 from cohort_release.session import output_folder, stored
@@ -48,7 +48,7 @@ def find_exact_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
     the largest key stays, a null being the smallest. Repeated rows all count, and share their result.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    texts = in_small_batches(documents).select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = texts.count()
     post = Location(spark, output_folder(spark, None, "fingerprints"))
     owners = max(spark.sparkContext.defaultParallelism, math.ceil(rows / OWNER_ROWS))

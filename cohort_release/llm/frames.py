@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from cohort_release.llm.arrays import text_batches
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 * 1024**2
+
 
 def tokenizer_file(path: str | None, default_name: str) -> bytes:
     """The content of a vocabulary file: the given one, or else the named one in the folder ``TOKENIZER_DIR``."""
@@ -39,6 +42,17 @@ def with_fields(rows: DataFrame, kept: Sequence[str], added: str) -> StructType:
     return StructType([*rows.select(*kept).schema.toNullable(), *StructType.fromDDL(added)])
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, which the session from now on hands to Python a few megabytes at a time.
+
+    Spark's default is many times that, and each task holds it in several buffers outside the heap. A size that the
+    session already names is left alone.
+    """
+    if rows.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return rows
+
+
 def map_texts(
     rows: DataFrame, kept: Sequence[str], text: str, compute: Callable[[pa.Array], Sequence[pa.Array]], added: str
 ) -> DataFrame:
@@ -49,4 +63,5 @@ def map_texts(
         for batch in text_batches(batches):
             yield pa.record_batch([*batch.columns[:-1], *compute(batch.columns[-1])], schema.names)
 
-    return rows.select(*kept, F.col(text).alias(unused_name(rows, "text"))).mapInArrow(each_batch, schema)
+    texts = rows.select(*kept, F.col(text).alias(unused_name(rows, "text")))
+    return in_small_batches(texts).mapInArrow(each_batch, schema)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohort_release.llm.arrays import Words, bytes_of, run_starts, strings_of, text_batches
-from cohort_release.llm.frames import map_texts
+from cohort_release.llm.frames import in_small_batches, map_texts
 from cohort_release.llm.lattice import Lattice, Vocabulary, lattices
 from cohort_release.llm.sentence_pieces import SPACE, PieceModel
 from cohort_release.operators.joins import join_lookup
@@ -125,7 +125,7 @@ def keep_identified(
             yield batch.filter(pc.and_(pc.is_in(predicted, wanted), pc.greater_equal(scores, min_score)))
 
     text_last = documents.to(StructType(sorted(documents.schema, key=lambda field: field.name == text)))
-    return text_last.mapInArrow(kept_rows, text_last.schema).to(documents.schema)
+    return in_small_batches(text_last).mapInArrow(kept_rows, text_last.schema).to(documents.schema)
 
 
 def _sample(examples: DataFrame, per_language: int) -> DataFrame:

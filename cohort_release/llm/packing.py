@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.llm.arrays import binary_array, offsets_of, ranges, text_batches
-from cohort_release.llm.frames import unused_name, with_fields
+from cohort_release.llm.frames import in_small_batches, unused_name, with_fields
 from cohort_release.llm.token_ids import TextTokenizer
 from cohort_release.session import stored
 
@@ -68,7 +68,8 @@ def cut_documents(
             kept = [column.take(row) for column in batch.columns[:-1]]
             yield pa.record_batch([*kept, piece.astype(np.int32), end - length, length, own_ids], schema.names)
 
-    return documents.select(*keep, F.col(text).alias(unused_name(documents, "text"))).mapInArrow(cut, schema)
+    texts = documents.select(*keep, F.col(text).alias(unused_name(documents, "text")))
+    return in_small_batches(texts).mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:

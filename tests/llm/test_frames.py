@@ -14,3 +14,12 @@ def test_tasks_understand_the_schemes_that_spark_uses(monkeypatch, given, opened
 
 def test_a_local_folder_may_have_spaces_in_its_name(tmp_path):
     assert frames.open_folder(f"file:{tmp_path}/two%20words")[1] == f"{tmp_path}/two words"
+
+
+def test_batches_are_made_small_unless_the_session_names_a_size(spark):
+    spark.conf.set(frames.ARROW_BATCH_SETTING, 12345)
+    frames.in_small_batches(spark.range(1))
+    assert spark.conf.get(frames.ARROW_BATCH_SETTING) == "12345"
+    spark.conf.unset(frames.ARROW_BATCH_SETTING)
+    frames.in_small_batches(spark.range(1))
+    assert spark.conf.get(frames.ARROW_BATCH_SETTING) == str(frames.ARROW_BATCH_BYTES)
