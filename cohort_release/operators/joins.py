@@ -130,16 +130,25 @@ def join_salted(
         # The same on distinct keys, but Spark would move a semi join ahead of the filters that are joins too.
         how = "inner"
     key_hash = _key_hash(rows, table, keys)
+    hot_key, salts, salt = (_unused(name, rows, table) for name in ("_hot_key", "_salts", "_salt"))
     if rows.isStreaming:
-        rows, table = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, table))
+        rows, table = (side.withColumn(salts, F.lit(STREAM_SALTS)) for side in (rows, table))
     elif (hot_keys := _hot_keys(rows, key_hash, counts)) is not None:
-        rows, table = (_with_salts(side, key_hash, hot_keys) for side in (rows, table))
+        rows, table = (_with_salts(side, key_hash, hot_keys.toDF(hot_key, salts)) for side in (rows, table))
     else:
         return _join(rows, _kept_from_broadcast(table), keys, how, null_safe)
     # The input partition also spreads identical rows, and unlike a random salt it survives a retry.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-    return _join(salted, _kept_from_broadcast(copies), [*keys, "_salt"], how, null_safe).drop("_salt")
+    salted = rows.withColumn(salt, F.spark_partition_id() % F.col(salts)).drop(salts)
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salts) - 1))).drop(salts)
+    return _join(salted, _kept_from_broadcast(copies), [*keys, salt], how, null_safe).drop(salt)
+
+
+def _unused(name: str, *sides: DataFrame) -> str:
+    """A name for a working column that replaces none of the caller's."""
+    taken = {column.lower() for side in sides for column in side.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def _names(on: Keys) -> list[str]:
@@ -183,7 +192,7 @@ def _measured_bytes(table: DataFrame) -> int:
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
-    hidden = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
+    hidden = {key: _unused(f"_lookup_key_{position}", rows, table) for position, key in enumerate(keys)}
     pairs = [(F.col(key), F.col(name)) for key, name in hidden.items()]
     matches = [own.eqNullSafe(other) if null_safe else own == other for own, other in pairs]
     return rows.join(table.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
@@ -215,5 +224,6 @@ def _hot_keys(rows: DataFrame, key_hash: Column, counts: DataFrame | None) -> Da
 
 
 def _with_salts(rows: DataFrame, key_hash: Column, hot_keys: DataFrame) -> DataFrame:
-    marked = rows.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
-    return marked.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot_key")
+    hot_key, salts = hot_keys.columns
+    marked = rows.join(F.broadcast(hot_keys), key_hash == F.col(hot_key), "left")
+    return marked.withColumn(salts, F.coalesce(salts, F.lit(1))).drop(hot_key)
