@@ -80,7 +80,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places of personal data in each document."""
-    found = find_personal_data(read_documents(spark, data_dir), fit_detector(made_up_examples(spark)))
+    documents = Tables(spark, data_dir).read_as_stored("documents")
+    found = find_personal_data(documents, fit_detector(made_up_examples(spark)))
     return found.select("doc_id", *summary(F.col("spans"), ("email", "ip", "card", "phone")))
 
 
