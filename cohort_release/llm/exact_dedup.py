@@ -76,8 +76,8 @@ def find_exact_copies(documents: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def drop_exact_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows, unchanged, that ``find_exact_copies`` keeps. See ``keep_survivors`` for null and repeated keys."""
-    return keep_survivors(documents, find_exact_copies(documents, key, text).select(key, "kept"), key)
+    """Of each group of equal texts, one unchanged row with the largest key. See ``keep_survivors`` for odd keys."""
+    return keep_survivors(documents, lambda texts: find_exact_copies(texts, "key"), key, text)
 
 
 def _verified(suspects: DataFrame) -> DataFrame:

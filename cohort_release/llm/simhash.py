@@ -61,8 +61,12 @@ def drop_near_copies(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The unchanged row with the smallest key of each component. See ``keep_survivors`` for odd keys."""
-    components = find_near_copies(documents, shingle_words, max_distance, key, text)
-    return keep_survivors(documents, components.select(key, (F.col(key) == F.col("component_id")).alias("kept")), key)
+
+    def judge(texts: DataFrame) -> DataFrame:
+        components = find_near_copies(texts, shingle_words, max_distance, "key")
+        return components.withColumn("kept", F.col("key") == F.col("component_id"))
+
+    return keep_survivors(documents, judge, key, text, nulls_last=True)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> list[pa.Array]:

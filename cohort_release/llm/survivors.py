@@ -1,5 +1,7 @@
 """Applying a deduplication's verdicts to the documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,39 @@ from cohort_release.operators.joins import join_lookup
 from cohort_release.session import stored
 
 
-def keep_survivors(documents: DataFrame, verdicts: DataFrame, key: str) -> DataFrame:
-    """The documents, unchanged, whose key has a verdict that is ``kept``.
+def keep_survivors(
+    documents: DataFrame, judge: Callable[[DataFrame], DataFrame], key: str, text: str, nulls_last: bool = False
+) -> DataFrame:
+    """One unchanged row of each group of copies.
+
+    ``judge`` takes rows of ``key`` and ``text``, and returns each one's ``key`` and whether it is ``kept``. Only
+    the keys that go are joined, so while these are few enough to broadcast, no text is shuffled.
 
-    Only the keys that go are joined, so while these are few enough to broadcast, no text is shuffled. A key names
-    a document: rows that share one stay or go together, and rows without one cannot be told apart and all stay.
+    If some keys are null or repeated, rows are told apart by key and then by the SHA-256 of their text. A null key
+    sorts first, or last with ``nulls_last``. Of rows that agree in both, one stays, the same in every run.
     """
-    kept = unused_name(verdicts, "any_kept")
-    dropped = verdicts.groupBy(key).agg(F.bool_or("kept").alias(kept)).where(~F.col(kept)).select(key)
-    return join_lookup(documents, stored(dropped, "dropped"), key, "left_anti")
+    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    if texts.groupBy("key").count().where("key IS NULL OR count > 1").isEmpty():
+        dropped = judge(texts).where(~F.col("kept")).select(F.col("key").alias(key))
+        return join_lookup(documents, stored(dropped, "dropped"), key, "left_anti")
+
+    identity = F.struct(
+        (F.col(key).isNull() & F.lit(nulls_last)).alias("is_last"),
+        F.col(key).alias("key"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+    )
+    name = unused_name(documents, "identity")
+    verdicts = judge(documents.select(identity.alias("key"), F.col(text).alias("text")))
+    tally = verdicts.groupBy(F.col("key").alias(name), "kept").count()
+    exceptions = stored(tally.where("NOT kept OR count > 1"), "dropped-or-repeated")
+
+    named = documents.withColumn(name, identity)
+    single = join_lookup(named, exceptions.select(name), name, "left_anti")
+    repeated = join_lookup(named, exceptions.where("kept").select(name), name, "left_semi")
+    return single.unionByName(_one_row_each(repeated, name)).drop(name)
+
+
+def _one_row_each(rows: DataFrame, key: str) -> DataFrame:
+    """An aggregate rather than a window, so that each task passes on a much-repeated row only once."""
+    row = F.struct("*")
+    return rows.groupBy(key).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")).select("row.*")

@@ -12,7 +12,7 @@ from cohort_release.llm.queries import exact_copies
 from cohort_release.llm.queries_sql import EXACT_COPIES_SQL
 from cohort_release.session import stored
 from tests.llm.support import ODD_TEXTS, corpus, prose
-from tests.support.tables import assert_same_rows, tuples
+from tests.support.tables import assert_same_rows, frame, tuples
 
 
 def grouped_by_hand(rows):
@@ -67,5 +67,20 @@ def test_dropping_keeps_the_largest_key_and_all_columns(spark):
     assert tuples(drop_exact_copies(corpus(spark, []))) == []
 
 
+def test_one_copy_stays_when_keys_are_null_or_repeated(spark, any_split):
+    rows = [*[(1, "a")] * 40, (2, "b"), (2, "c"), (3, "B"), (None, "d"), (None, "d"), (None, "C"), (4, None), (4, None)]
+    documents = corpus(spark, rows).withColumns({"identity": F.lit(0), "row": F.lit(1)})
+    kept = drop_exact_copies(documents)
+    assert kept.dtypes == documents.dtypes
+    assert_same_rows(kept.select("doc_id", "text"), [(1, "a"), (2, "c"), (3, "B"), (None, "d"), (4, None)])
+
+
+def test_a_tie_between_rows_does_not_depend_on_their_order(spark):
+    rows = [(1, text, source) for text in ("a", "A") for source in ("x", "y", None)]
+    forwards, backwards = (frame(spark, "id bigint, body string, source string", own) for own in (rows, rows[::-1]))
+    [survivor] = tuples(drop_exact_copies(forwards, "id", "body"))
+    assert survivor in rows and tuples(drop_exact_copies(backwards, "id", "body")) == [survivor]
+
+
 def test_provided_documents_match_the_sql(spark, medium):
     medium.assert_matches_sql(exact_copies(spark, medium.folder), EXACT_COPIES_SQL)

@@ -72,6 +72,13 @@ def test_dropping_keeps_the_smallest_key_and_all_columns(spark):
     assert tuples(drop_near_copies(corpus(spark, []))) == []
 
 
+def test_one_near_copy_stays_when_keys_are_null_or_repeated(spark):
+    long, short, nameless = prose(1, 3000), prose(2, 50), prose(3, 50)
+    rows = [(2, long), (2, long), (3, edited(long, 0)), (3, short), (None, long), (None, nameless), (None, nameless)]
+    kept = drop_near_copies(corpus(spark, rows))
+    assert_same_rows(kept, tuples(corpus(spark, [(2, long), (3, short), (None, nameless)])))
+
+
 def test_provided_documents(spark, medium):
     expected = compared_by_hand([(row.doc_id, row.text) for row in medium.rows("documents")])
     as_text = [(key, f"{own % 2**64:016x}", component) for key, own, component in expected]
