@@ -29,9 +29,8 @@ FURNITURE_WORDS = frozenset(
 # Tags and such words that say it holds the article.
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
-# Deeper elements count as their ancestor, and further children are folded by tag. No text is lost either way.
+# Deeper elements count as their ancestor, which takes their text.
 MAX_DEPTH = 64
-MAX_CHILDREN = 32
 
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -115,6 +114,7 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("body", frozenset())
         self._open = [_Open("", self.root, 0, 0)]
         self._open_tags = Counter()
+        self._last_child: dict[tuple[Node, str, frozenset[str]], Node] = {}
         self._text: list[str] = []
         self._text_node = self.root
         self._position = 0
@@ -138,7 +138,7 @@ class _TreeBuilder(HTMLParser):
         elif tag in BLOCKS and parent.node:
             self.end_block()
             if parent.depth < MAX_DEPTH:
-                opened.node, opened.depth = _child(parent.node, tag, words), parent.depth + 1
+                opened.node, opened.depth = self._child(parent.node, tag, words), parent.depth + 1
         self._open.append(opened)
         self._open_tags[tag] += 1
 
@@ -175,16 +175,11 @@ class _TreeBuilder(HTMLParser):
             if closed.tag in BLOCKS and closed.node:
                 self.end_block()
 
-
-def _child(parent: Node, tag: str, words: frozenset[str]) -> Node:
-    """The node for a new element: that of an earlier like sibling, unless both are anonymous containers."""
-    crowded = len(parent.children) >= MAX_CHILDREN
-    if crowded or words or parent.repeated or tag in PROSE:
-        for sibling in reversed(parent.children):
-            if sibling.tag == tag and (
-                sibling.words == words or crowded and sibling.words & FURNITURE_WORDS == words & FURNITURE_WORDS
-            ):
-                sibling.repeated = True
-                return sibling
-    parent.children.append(Node(tag, words))
-    return parent.children[-1]
+    def _child(self, parent: Node, tag: str, words: frozenset[str]) -> Node:
+        """The node for a new element: that of an earlier like sibling, unless both are anonymous containers."""
+        if (words or parent.repeated or tag in PROSE) and (sibling := self._last_child.get((parent, tag, words))):
+            sibling.repeated = True
+            return sibling
+        child = self._last_child[parent, tag, words] = Node(tag, words)
+        parent.children.append(child)
+        return child

@@ -8,7 +8,7 @@ vary too, so the article is the part of the wrapper in which the varying text is
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -30,6 +30,8 @@ MINOR_SHARE = 0.2
 RECORD_WEIGHT = 0.1
 # A slot is a menu if this share of its text is in links.
 MENU_SHARE = 0.8
+# Siblings that make more pairs than this find their slots by name, which takes linear time.
+ALIGNED_PAIRS = 1024
 
 
 @dataclass(eq=False)
@@ -96,13 +98,17 @@ class Wrapper:
 
     def _merge(self, slot: Slot, node: Node, matched: dict) -> None:
         self._slot_of[node] = slot
-        place = 0
+        last, added_after = None, {}
         for child in node.children:
             own, below = matched.get(child) or (Slot(child.tag, child.words), {})
-            if child not in matched:
-                slot.children.insert(place, own)
-            place = slot.children.index(own) + 1
+            if child in matched:
+                last = own
+            else:
+                added_after.setdefault(last, []).append(own)
             self._merge(own, child, below)
+        if added_after:
+            rest = [own for old in slot.children for own in (old, *added_after.get(old, ()))]
+            slot.children = added_after.get(None, []) + rest
 
     def _count(self, page: Node) -> None:
         for node in page.walk():
@@ -142,11 +148,16 @@ class Wrapper:
         slot, total = self._slot_of[node], sum(weights.values())
         are_usual = all(2 * self._slot_of[child].visits > slot.visits for child in weights)
         headed = [child for child in weights if self._has_headline(child)]
-        if not weights or are_usual and not headed and total < MINOR_SHARE * sum(own.weight for own in slot.children):
+        # Only the heaviest unfilled slot counts: a page that lacks many light ones just has a shorter article.
+        unfilled = set(slot.children) - {self._slot_of[child] for child in weights}
+        lacking = max((own.weight for own in unfilled), default=0)
+        if not weights or are_usual and not headed and total < MINOR_SHARE * (total + lacking):
             return self._own_content(node)
         declared = [child for child in weights if child.holds("main") or child in headed and child.holds("article")]
         whole = [child for child in headed if child.holds("p")]
-        likely = whole or [child for child in weights if child.is_named_article and not child.repeated]
+        # One of many sections may have a telling name by chance.
+        sizable = [child for child in weights if LIKELY_BONUS * weights[child] >= DOMINANT_SHARE * total]
+        likely = whole or [child for child in sizable if child.is_named_article and not child.repeated]
         body = max(declared or weights, key=lambda child: weights[child] * (LIKELY_BONUS if child in likely else 1))
         dominant = body in likely or weights[body] >= DOMINANT_SHARE * total
 
@@ -173,7 +184,14 @@ def _match(slot: Slot, node: Node) -> tuple[int, dict]:
     """Simple tree matching: the largest mapping that keeps parents and the order of siblings, and its size.
 
     The mapping gives each matched child of the node its slot and the mapping below it. Equal names count double.
+    Long lists of siblings are paired by name instead, in whatever order they stand.
     """
+    is_wide = len(slot.children) * len(node.children) > ALIGNED_PAIRS
+    size, mapping = _pair_by_name(slot, node) if is_wide else _align(slot, node)
+    return size + 1 + (slot.words == node.words), mapping
+
+
+def _align(slot: Slot, node: Node) -> tuple[int, dict]:
     previous = [(0, None)] * (len(node.children) + 1)
     for own in slot.children:
         row = [(0, None)]
@@ -189,4 +207,27 @@ def _match(slot: Slot, node: Node) -> tuple[int, dict]:
     while chain:
         child, own, below, chain = chain
         mapping[child] = (own, below)
-    return size + 1 + (slot.words == node.words), mapping
+    return size, mapping
+
+
+def _pair_by_name(slot: Slot, node: Node) -> tuple[int, dict]:
+    """Give each child the first free slot with its name and like children, or else its name, or else a word of it."""
+    signatures = (
+        lambda item: [(item.tag, item.words, frozenset((own.tag, own.words) for own in item.children))],
+        lambda item: [(item.tag, item.words)],
+        lambda item: [(item.tag, word) for word in sorted(item.words)],
+    )
+    total, mapping, taken = 0, {}, set()
+    for signatures_of in signatures:
+        free = defaultdict(list)
+        for own in reversed(slot.children):
+            for signature in signatures_of(own):
+                free[signature].append(own)
+        for child in node.children:
+            for signature in signatures_of(child):
+                while child not in mapping and free[signature]:
+                    if (own := free[signature].pop()) not in taken:
+                        size, below = _match(own, child)
+                        total, mapping[child] = total + size, (own, below)
+                        taken.add(own)
+    return total, mapping

@@ -91,6 +91,33 @@ def test_rotating_adverts_go_and_a_page_without_an_article_is_empty():
     assert extracted([*pages, "<div>Another tip</div>"]) == [*map("\n".join, articles), ""]
 
 
+def worded(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number)) + "q"
+
+
+@pytest.mark.parametrize("count", [1, 8])
+@pytest.mark.parametrize("prefix", ["", "topic-"])
+def test_a_hundred_differently_named_sections_stay(count, prefix):
+    articles = [{prefix + worded(n): prose(n, 30) for n in range(100 * own, 100 * own + 100)} for own in range(count)]
+    articles[0]["post-install"] = prose(-2, 30)
+    pages = ["<main>" + "".join(f"<section id={name}><p>{own[name]}</section>" for name in own) for own in articles]
+    assert extracted(pages) == ["\n".join(own.values()) for own in articles]
+
+
+def test_comments_after_many_anonymous_paragraphs_go():
+    paragraphs = [prose(n, 30) for n in range(40)]
+    comments = "".join(f"<div class=xr><h4>{prose(n, 1)}</h4><p>{prose(n + 50, 20)}</div>" for n in range(3))
+    body = "".join(f"<div>{paragraph}</div>" for paragraph in paragraphs)
+    assert extracted([f"<main>{body}<div>{comments}</div></main>"]) == ["\n".join(paragraphs)]
+
+
+def test_wide_pages_of_any_length_are_aligned():
+    articles = [[f"Line {n} of {lines}." for n in range(lines)] for lines in (5000, 35, 4000, 3)]
+    notice = f"</div><div class=xn>{NOTICE}</div><div>"
+    pages = [f"<main><div>{'</div><div>'.join(own[:-1])}{notice}{own[-1]}</div></main>" for own in articles]
+    assert extracted(pages) == ["\n".join(own) for own in articles]
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
