@@ -9,7 +9,7 @@ vary too, so the article is the part of the wrapper in which the varying text is
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 from cohort_release.llm.dom import HEADINGS, PROSE, Node
@@ -20,6 +20,8 @@ CONSTANT_SHARE = 0.8
 PROSE_WITNESSES = 6
 # Any other slot just rotates a stock of adverts or tips if this share of its texts are on several pages.
 ROTATING_SHARE = 0.7
+# Pages are near copies, and count as one, if they have this share of their text in common beyond the template.
+NEAR_COPY_SHARE = 0.7
 # A container holds the article if it has this share of the varying text around it.
 DOMINANT_SHARE = 0.6
 # A container that has the headline and paragraphs, or else a telling name, weighs this many times its text.
@@ -36,7 +38,10 @@ ALIGNED_PAIRS = 1024
 
 @dataclass(eq=False)
 class Slot:
-    """A place in the layout, which ``visits`` pages have, with what the ``pages`` with text there put in it."""
+    """A place in the layout, which ``visits`` pages have, with what the ``pages`` with text there put in it.
+
+    On ``bodies`` of them it holds most of the text. Copies and near copies count as one page.
+    """
 
     tag: str
     words: frozenset[str]
@@ -46,6 +51,7 @@ class Slot:
     chars: int = 0
     link_chars: int = 0
     visits: int = 0
+    bodies: int = 0
     lists_records: bool = False
     rotates: bool = False
     weight: float = 0.0
@@ -56,7 +62,7 @@ class Slot:
 
     def is_constant(self, text: str) -> bool:
         witnesses = PROSE_WITNESSES if self.is_plain_prose else 2
-        return self.rotates or self.texts[text] >= max(witnesses, CONSTANT_SHARE * self.pages)
+        return self.texts[text] >= max(witnesses, CONSTANT_SHARE * self.pages)
 
     @property
     def is_menu(self) -> bool:
@@ -73,15 +79,24 @@ class Wrapper:
     def __init__(self, pages: Sequence[Node]):
         self._root = Slot("body", frozenset())
         self._slot_of: dict[Node, Slot] = {}
-        seen = set()
+        distinct = {}
         for page in pages:
             self._merge(self._root, page, _match(self._root, page)[1])
-            # Copies of a page are one witness, or its article would look constant.
-            content = tuple((self._slot_of[node], text) for node in page.walk() for _, text in node.blocks)
-            if content not in seen:
-                seen.add(content)
-                self._count(page)
-        self._weigh(self._root)
+            distinct[tuple((self._slot_of[node], text) for node in page.walk() for _, text in node.blocks)] = page
+        # Copies and near copies of a page are one witness, or its article would look like template.
+        witnesses = self._near_copies(list(distinct.values()))
+        for copies in witnesses:
+            self._count(copies)
+        body_of = {page: body for page in pages if (body := self._body(page))}
+        self._bodies = set(body_of.values())
+        for copies in witnesses:
+            for slot in {self._slot_of[body_of[page]] for page in copies if page in body_of}:
+                slot.bodies += 1
+        for slot in set(self._slot_of.values()):
+            if slot.pages >= PROSE_WITNESSES and not (slot.is_plain_prose or slot.tag in HEADINGS):
+                recurring = sum(pages for pages in slot.texts.values() if pages > 1)
+                slot.rotates = 2 * slot.bodies < slot.pages and recurring >= ROTATING_SHARE * slot.texts.total()
+        self._weigh(self._root, self._varying_sizes(witnesses))
 
     def extract(self, page: Node) -> str:
         """The article of one of the wrapper's pages.
@@ -89,9 +104,9 @@ class Wrapper:
         Where a site mostly serves versions of one article, that would pass for template. So a page is judged
         by itself if hardly anything in it varies.
         """
-        blocks = [(self._slot_of[node], text) for node in page.walk() for _, text in node.blocks]
-        constant = [len(text) for slot, text in blocks if slot.tag == "p" and not slot.words and slot.is_constant(text)]
-        varying = sum(len(text) for slot, text in blocks if not slot.is_constant(text))
+        blocks = [(node, len(text), self._is_template(node, text)) for node in page.walk() for _, text in node.blocks]
+        constant = [size for node, size, is_template in blocks if is_template and node.tag == "p" and not node.words]
+        varying = sum(size for _, size, is_template in blocks if not is_template)
         if blocks and not varying or sum(constant) > 4 * varying and not self._has_headline(page):
             return Wrapper([page]).extract(page)
         return "\n".join(text for _, text in sorted(self._article(page)))
@@ -110,30 +125,82 @@ class Wrapper:
             rest = [own for old in slot.children for own in (old, *added_after.get(old, ()))]
             slot.children = added_after.get(None, []) + rest
 
-    def _count(self, page: Node) -> None:
-        for node in page.walk():
+    def _near_copies(self, pages: Sequence[Node]) -> list[list[Node]]:
+        """Group the pages that share most of their text, leaving aside what a slot always says under any title."""
+        sizes, filled, found, titles = {}, Counter(), Counter(), defaultdict(set)
+        for page in pages:
+            nodes, title = list(text_nodes(page)), title_of(page) or page
+            sizes[page] = {
+                (self._slot_of[node], text): len(text) * rate for node, rate in nodes for _, text in node.blocks
+            }
+            filled.update(self._slot_of[own] for own, _ in nodes)
+            for block in sizes[page]:
+                found[block] += 1
+                titles[block].add(title)
+        template = {block for block, count in found.items() if count == filled[block[0]] and len(titles[block]) > 1}
+        total = {page: sum(size for block, size in sizes[page].items() if block not in template) for page in pages}
+        shared = {page: {block for block in sizes[page] if found[block] > 1} - template for page in pages}
+
+        def are_near(one: Node, other: Node) -> bool:
+            common = shared[one] & shared[other]
+            size = sum(sizes[one][block] for block in common) if common else 0
+            return size > NEAR_COPY_SHARE * total[one] and size > NEAR_COPY_SHARE * total[other]
+
+        groups = []
+        for page in filter(shared.get, pages):
+            near = [group for group in groups if any(are_near(page, other) for other in group)]
+            groups = [group for group in groups if group not in near]
+            groups.append([page, *(other for group in near for other in group)])
+        return groups + [[page] for page in pages if not shared[page]]
+
+    def _count(self, copies: Sequence[Node]) -> None:
+        texts = defaultdict(set)
+        for node in (node for page in copies for node in page.walk()):
             slot = self._slot_of[node]
-            slot.visits += 1
-            # An article's own sections repeat too, but under headings of the second level.
-            if node.repeated and len(node.children) > 1 and node.tag in ("article", "div", "li"):
-                slot.lists_records |= not node.holds("h2")
+            texts[slot].update(text for _, text in node.blocks)
+            slot.lists_records |= _lists_records(node)
             if node.blocks:
-                slot.pages += 1
-                slot.texts.update({text for _, text in node.blocks})
                 slot.chars += sum(len(text) for _, text in node.blocks)
                 slot.link_chars += node.link_chars
-
-    def _weigh(self, slot: Slot) -> float:
-        if slot.pages >= PROSE_WITNESSES and not (slot.is_plain_prose or slot.tag in HEADINGS):
-            recurring = sum(pages for pages in slot.texts.values() if pages > 1)
-            slot.rotates = recurring >= ROTATING_SHARE * slot.texts.total()
-        own = sum(len(text) for text in slot.texts if not (slot.is_menu or slot.is_constant(text)))
-        slot.weight = (own + sum(map(self._weigh, slot.children))) * (RECORD_WEIGHT if slot.lists_records else 1)
+        for slot, own in texts.items():
+            slot.visits += 1
+            slot.pages += bool(own)
+            slot.texts.update(own)
+
+    def _body(self, page: Node) -> Node | None:
+        """The node that holds most of the page's text that is not constant, if one does."""
+        sizes = {
+            node: rate * sum(len(text) for _, text in node.blocks if not self._slot_of[node].is_constant(text))
+            for node, rate in text_nodes(page)
+        }
+        total = sum(sizes.values())
+        return next((node for node, size in sizes.items() if 2 * size > total), None)
+
+    def _varying_sizes(self, witnesses: Sequence[Sequence[Node]]) -> dict[Slot, Counter]:
+        """The size of each slot's varying texts. Where near copies differ, their versions weigh as one together."""
+        sizes = defaultdict(Counter)
+        for copies in witnesses:
+            found = Counter()
+            for page in copies:
+                found.update({(self._slot_of[own], text) for own in page.walk() for _, text in self._own_content(own)})
+            for (slot, text), count in found.items():
+                sizes[slot][text] = max(sizes[slot][text], len(text) * count / len(copies))
+        return sizes
+
+    def _weigh(self, slot: Slot, sizes: dict[Slot, Counter]) -> float:
+        below = sum(self._weigh(child, sizes) for child in slot.children)
+        slot.weight = (sizes[slot].total() + below) * (RECORD_WEIGHT if slot.lists_records else 1)
         return slot.weight
 
-    def _own_content(self, node: Node) -> list[tuple[int, str]]:
+    def _is_template(self, node: Node, text: str) -> bool:
         slot = self._slot_of[node]
-        return [] if slot.is_menu else [block for block in node.blocks if not slot.is_constant(block[1])]
+        is_stock = slot.rotates and slot.texts[text] > 1
+        return slot.is_constant(text) or is_stock and node not in self._bodies
+
+    def _own_content(self, node: Node) -> list[tuple[int, str]]:
+        if not node.blocks or self._slot_of[node].is_menu:
+            return []
+        return [block for block in node.blocks if not self._is_template(node, block[1])]
 
     def _content(self, top: Node) -> list[tuple[int, str]]:
         return [block for node in top.walk() for block in self._own_content(node)]
@@ -180,6 +247,25 @@ class Wrapper:
         return [block for block in self._content(node) if first <= block[0] <= last]
 
 
+def text_nodes(node: Node, rate: float = 1.0) -> Iterator[tuple[Node, float]]:
+    """The nodes with text of their own, each with what a character of it weighs beside running text."""
+    rate *= RECORD_WEIGHT if _lists_records(node) else 1
+    if node.blocks:
+        is_menu = node.tag not in HEADINGS and node.link_chars >= MENU_SHARE * sum(len(text) for _, text in node.blocks)
+        yield node, 0.0 if is_menu else rate
+    for child in node.children:
+        yield from text_nodes(child, rate)
+
+
+def title_of(page: Node) -> str:
+    return "\n".join(text for node in page.walk() if node.tag in ("h1", "h2") for _, text in node.blocks)
+
+
+def _lists_records(node: Node) -> bool:
+    # An article's own sections repeat too, but under headings of the second level.
+    return node.repeated and len(node.children) > 1 and node.tag in ("article", "div", "li") and not node.holds("h2")
+
+
 def _match(slot: Slot, node: Node) -> tuple[int, dict]:
     """Simple tree matching: the largest mapping that keeps parents and the order of siblings, and its size.
 

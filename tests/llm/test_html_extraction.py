@@ -91,6 +91,39 @@ def test_rotating_adverts_go_and_a_page_without_an_article_is_empty():
     assert extracted([*pages, "<div>Another tip</div>"]) == [*map("\n".join, articles), ""]
 
 
+PARAGRAPHS = ["<p class=xp>{}</p>", "<div class=xp>{}</div>", "<div>{}</div>", "<p>{}</p>"]
+
+
+def story(number, paragraphs):
+    return [prose(number, 5), *(prose(1000 * (number + 1) + n, 30) for n in range(paragraphs))]
+
+
+def story_page(blocks, visit, paragraph=PARAGRAPHS[0]):
+    body = "".join(map(paragraph.format, blocks[1:]))
+    return f"<div class=xt>Visit {visit}</div><article><h1>{blocks[0]}</h1>{body}</article><div class=xn>{NOTICE}</div>"
+
+
+@pytest.mark.parametrize("paragraph", PARAGRAPHS)
+@pytest.mark.parametrize(("copied", "copies", "unique"), [(3, 2, 0), (1, 21, 43), (1, 58, 6), (1, 2, 0)])
+def test_near_copies_are_one_witness(paragraph, copied, copies, unique):
+    articles = [story(n, 50) for n in range(copied)] * copies + [story(10 + n, 10) for n in range(unique)]
+    pages = [story_page(own, visit, paragraph) for visit, own in enumerate(articles)]
+    assert extracted(pages) == ["\n".join(own) for own in articles]
+
+
+def test_the_slot_with_most_of_the_text_never_rotates():
+    articles = [[prose(n, 5), *(prose(100 + (n + step) % 12, 30) for step in (0, 1, 3))] for n in range(12)]
+    assert extracted(story_page(own, n) for n, own in enumerate(articles)) == ["\n".join(own) for own in articles]
+
+
+def test_a_text_seen_once_stays_in_a_rotating_slot():
+    boxes = ["A correction.", *(f"Buy {n % 3}!" for n in range(11))]
+    articles = [story(n, 2) for n in range(12)]
+    pages = [story_page(own, 0).replace("</h1>", f"</h1><div>{box}</div>") for own, box in zip(articles, boxes)]
+    articles[0].insert(1, boxes[0])
+    assert extracted(pages) == ["\n".join(own) for own in articles]
+
+
 def worded(number):
     return "".join(chr(ord("a") + int(digit)) for digit in str(number)) + "q"
 
