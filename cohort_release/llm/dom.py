@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -54,7 +54,8 @@ class Node:
         waiting = [self]
         while waiting:
             yield (node := waiting.pop())
-            waiting += reversed(node.children)
+            if node.children:
+                waiting += node.children[::-1]
 
     def chars(self) -> int:
         return sum(len(text) for node in self.walk() for _, text in node.blocks)
@@ -113,7 +114,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.root = Node("body", frozenset())
         self._open = [_Open("", self.root, 0, 0)]
-        self._open_tags = Counter()
+        self._open_tags = defaultdict(int)
         self._last_child: dict[tuple[Node, str, frozenset[str]], Node] = {}
         self._text: list[str] = []
         self._text_node = self.root
@@ -126,11 +127,14 @@ class _TreeBuilder(HTMLParser):
             return
         if tag in BLOCKS:
             self._end_implied(tag)
-        parent, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-        # The id of a heading spells its text, and a class within code names its syntax.
-        telling = () if self._open_tags["pre"] else ("class",) if tag in HEADINGS else ("class", "id", "role")
-        words = frozenset(word.lower() for name in telling for word in _WORD.findall(attributes.get(name, "")))
-        hidden = tag in UNSEEN or "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))
+        parent, words, hidden = self._open[-1], frozenset(), tag in UNSEEN
+        if attrs:
+            attributes = {name: value or "" for name, value in attrs}
+            # The id of a heading spells its text, and a class within code names its syntax.
+            telling = () if self._open_tags["pre"] else ("class",) if tag in HEADINGS else ("class", "id", "role")
+            if names := [attributes[name] for name in telling if name in attributes]:
+                words = frozenset(map(str.lower, _WORD.findall(" ".join(names))))
+            hidden = hidden or "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))
         block = len(self._open) if tag in BLOCKS or tag in UNSEEN else parent.block
         opened = _Open(tag, parent.node, parent.depth, block)
         if hidden or tag not in BLOCKS and words & FURNITURE_WORDS:

@@ -1,7 +1,8 @@
 """The main text of web pages, by wrappers that are induced from pages of the same host.
 
 Every page takes part in the induction of the wrapper that it is read with. Pages are shuffled once, compressed,
-into groups of one host and of bounded size; a large host is split into many, each of which learns for itself.
+into groups of one host and of bounded size; a large host is split into many, each of which induces its own wrapper
+and is told which of its texts are template on the host as a whole.
 """
 
 import pyarrow as pa
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from cohort_release.llm.dom import parse
 from cohort_release.llm.frames import map_texts, with_fields
+from cohort_release.llm.host_templates import describe_pages, template_texts
 from cohort_release.llm.wrappers import main_texts
-from cohort_release.operators.joins import join_lookup
+from cohort_release.operators.joins import Lookup, narrow_to
 from cohort_release.session import stored
 
 # A wrapper is induced from about this many pages, or from fewer if they are larger than this together.
@@ -34,12 +36,17 @@ def extract_main_texts(pages: DataFrame, key: str = "page_id", url: str = "url",
     load = F.greatest(F.count("*") / GROUP_PAGES, F.sum(F.octet_length("html")) / GROUP_BYTES)
     large_hosts = stored(rows.groupBy("host").agg(F.ceil(load).alias("groups")).where("groups > 1"), "large-hosts")
 
-    rows = rows.withColumn("draw", F.xxhash64("key", "url", "html"))
-    packed = map_texts(rows, ["key", "url", "host", "draw"], "html", _compress, "packed binary")
-    grouped = join_lookup(packed, large_hosts, "host", "left")
-    grouped = grouped.withColumn("group", F.pmod("draw", F.coalesce("groups", F.lit(1)))).drop("draw", "groups")
-    texts = grouped.groupBy("host", "group").applyInArrow(_extract, with_fields(rows, ["key", "url"], "text string"))
-    return texts.toDF(key, url, "text")
+    rows, splits = rows.withColumn("draw", F.xxhash64("key", "url", "html")), Lookup(large_hosts, "host")
+
+    def grouped(own: DataFrame, how: str) -> DataFrame:
+        group = F.pmod("draw", F.coalesce("groups", F.lit(1)))
+        return splits.join(own, how).withColumn("group", group).drop("draw", "groups")
+
+    split_pages = narrow_to(rows.where("host != ''"), large_hosts.select("host"))
+    template = template_texts(grouped(describe_pages(split_pages, ["host", "draw"]), "inner"))
+    packed = grouped(map_texts(rows, ["key", "url", "host", "draw"], "html", _compress, "packed binary"), "left")
+    groups = packed.groupBy("host", "group").cogroup(template.groupBy("host", "group"))
+    return groups.applyInArrow(_extract, with_fields(rows, ["key", "url"], "text string")).toDF(key, url, "text")
 
 
 def _compress(pages: pa.Array) -> list[pa.Array]:
@@ -47,9 +54,10 @@ def _compress(pages: pa.Array) -> list[pa.Array]:
     return [pa.array(map(zstandard.ZstdCompressor().compress, contents), pa.binary())]
 
 
-def _extract(group: pa.Table) -> pa.Table:
+def _extract(group: pa.Table, template: pa.Table) -> pa.Table:
+    known = dict(zip(template["text"].to_pylist(), template["is_constant"].to_pylist()))
     contents = map(zstandard.ZstdDecompressor().decompress, group["packed"].to_pylist())
     trees = [parse(content.decode(errors="replace")) for content in contents]
     sites = [trees] if group["host"][0].as_py() else [[tree] for tree in trees]
-    texts = pa.array([text for site in sites for text in main_texts(site)], pa.string())
+    texts = pa.array([text for site in sites for text in main_texts(site, known)], pa.string())
     return pa.table([group["key"], group["url"], texts], ["key", "url", "text"])

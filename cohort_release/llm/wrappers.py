@@ -9,9 +9,11 @@ vary too, so the article is the part of the wrapper in which the varying text is
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import xxhash
+
 from cohort_release.llm.dom import HEADINGS, PROSE, Node
 
 # A text is constant if this share of the different pages that fill its slot have it there.
@@ -60,6 +62,10 @@ class Slot:
     def is_plain_prose(self) -> bool:
         return self.tag in PROSE and not self.words
 
+    @property
+    def may_rotate(self) -> bool:
+        return not (self.is_plain_prose or self.tag in HEADINGS) and 2 * self.bodies < self.pages
+
     def is_constant(self, text: str) -> bool:
         witnesses = PROSE_WITNESSES if self.is_plain_prose else 2
         return self.texts[text] >= max(witnesses, CONSTANT_SHARE * self.pages)
@@ -69,14 +75,19 @@ class Slot:
         return self.tag not in HEADINGS and self.link_chars >= MENU_SHARE * self.chars
 
 
-def main_texts(pages: Sequence[Node]) -> list[str]:
-    """Induce one wrapper from pages of the same site, and return each page's article, a block per line."""
-    wrapper = Wrapper(pages)
+def main_texts(pages: Sequence[Node], template: Mapping[int, bool] | None = None) -> list[str]:
+    """Induce one wrapper from pages of the same site, and return each page's article, a block per line.
+
+    ``template`` adds what the whole site shows: for the digest of a text and its path, whether it is constant
+    rather than one of a rotating stock.
+    """
+    wrapper = Wrapper(pages, template)
     return [wrapper.extract(page) for page in pages]
 
 
 class Wrapper:
-    def __init__(self, pages: Sequence[Node]):
+    def __init__(self, pages: Sequence[Node], template: Mapping[int, bool] | None = None):
+        self._site_constants, self._site_stock = _located(template, pages)
         self._root = Slot("body", frozenset())
         self._slot_of: dict[Node, Slot] = {}
         distinct = {}
@@ -93,9 +104,9 @@ class Wrapper:
             for slot in {self._slot_of[body_of[page]] for page in copies if page in body_of}:
                 slot.bodies += 1
         for slot in set(self._slot_of.values()):
-            if slot.pages >= PROSE_WITNESSES and not (slot.is_plain_prose or slot.tag in HEADINGS):
+            if slot.pages >= PROSE_WITNESSES and slot.may_rotate:
                 recurring = sum(pages for pages in slot.texts.values() if pages > 1)
-                slot.rotates = 2 * slot.bodies < slot.pages and recurring >= ROTATING_SHARE * slot.texts.total()
+                slot.rotates = recurring >= ROTATING_SHARE * slot.texts.total()
         self._weigh(self._root, self._varying_sizes(witnesses))
 
     def extract(self, page: Node) -> str:
@@ -170,7 +181,7 @@ class Wrapper:
     def _body(self, page: Node) -> Node | None:
         """The node that holds most of the page's text that is not constant, if one does."""
         sizes = {
-            node: rate * sum(len(text) for _, text in node.blocks if not self._slot_of[node].is_constant(text))
+            node: rate * sum(len(text) for _, text in node.blocks if not self._is_constant(node, text))
             for node, rate in text_nodes(page)
         }
         total = sum(sizes.values())
@@ -192,10 +203,13 @@ class Wrapper:
         slot.weight = (sizes[slot].total() + below) * (RECORD_WEIGHT if slot.lists_records else 1)
         return slot.weight
 
+    def _is_constant(self, node: Node, text: str) -> bool:
+        return self._slot_of[node].is_constant(text) or (node, text) in self._site_constants
+
     def _is_template(self, node: Node, text: str) -> bool:
         slot = self._slot_of[node]
-        is_stock = slot.rotates and slot.texts[text] > 1
-        return slot.is_constant(text) or is_stock and node not in self._bodies
+        is_stock = slot.rotates and slot.texts[text] > 1 or (node, text) in self._site_stock and slot.may_rotate
+        return self._is_constant(node, text) or is_stock and node not in self._bodies
 
     def _own_content(self, node: Node) -> list[tuple[int, str]]:
         if not node.blocks or self._slot_of[node].is_menu:
@@ -261,6 +275,33 @@ def title_of(page: Node) -> str:
     return "\n".join(text for node in page.walk() if node.tag in ("h1", "h2") for _, text in node.blocks)
 
 
+def digest(text: str, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
+
+
+def paths_of(page: Node) -> dict[Node, int]:
+    """A digest of the way to each node: the names along it, and the places among siblings of the same name."""
+    paths = {page: 0}
+    for node in page.walk():
+        places = {}
+        for child in node.children:
+            name = " ".join([child.tag, *sorted(child.words)])
+            places[name] = places.get(name, 0) + 1
+            paths[child] = digest(f"{name} {places[name]}", paths[node])
+    return paths
+
+
+def _located(template: Mapping[int, bool] | None, pages: Sequence[Node]) -> tuple[set, set]:
+    """The pairs of node and text that the site's template names: the constant ones, and those of a stock."""
+    constants, stock = set(), set()
+    for page in pages if template else ():
+        for node, path in paths_of(page).items():
+            for _, text in node.blocks:
+                if (key := digest(text, path)) in template:
+                    (constants if template[key] else stock).add((node, text))
+    return constants, stock
+
+
 def _lists_records(node: Node) -> bool:
     # An article's own sections repeat too, but under headings of the second level.
     return node.repeated and len(node.children) > 1 and node.tag in ("article", "div", "li") and not node.holds("h2")

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from cohort_release.llm import html_extraction
 from cohort_release.llm.dom import parse
 from cohort_release.llm.html_extraction import extract_main_texts
 from cohort_release.llm.queries import page_articles
@@ -179,6 +180,27 @@ def test_hot_hosts_and_odd_rows(spark, any_split):
     assert tuples(extract_main_texts(frame(spark, PAGES, []))) == []
 
 
+def assert_host_gives(spark, pages, articles):
+    found = extract_main_texts(frame(spark, PAGES, [(n, "//one.example", own) for n, own in enumerate(pages)]))
+    assert_same_rows(found.drop("url"), list(enumerate(map("\n".join, articles))))
+
+
+def test_a_notice_goes_although_groups_hold_few_pages(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "GROUP_BYTES", 4000)
+    articles = [story(n, 3) for n in range(20)]
+    pages = [story_page([*own, "Subscribe!"], n, "<p>{}</p>") for n, own in enumerate(articles)]
+    assert_host_gives(spark, pages, articles)
+
+
+def test_a_large_stock_of_adverts_goes_and_near_copies_in_other_groups_stay(spark):
+    articles = [story(n, 3) for n in range(600)] * 2
+    pages = [
+        story_page(own, n, "<div>{}</div>").replace("</h1>", f"</h1><div class=xb>Buy {n % 199}!</div>")
+        for n, own in enumerate(articles)
+    ]
+    assert_host_gives(spark, pages, articles)
+
+
 def test_provided_pages(spark, medium):
     expected = []
     for row in medium.rows("pages"):
