@@ -1,30 +1,25 @@
-"""Best-fit packing of documents into training sequences, in bulk-synchronous steps.
+"""Best-fit packing of documents into training sequences, in one bulk step per length.
 
 Packing longest first, each piece into the tightest gap, wastes almost nothing and cuts only documents that
 exceed a sequence (Ding et al., "Fewer Truncations Improve Language Modeling", 2024). Here each step places
-one tier of lengths:
+all pieces of one length:
 
-1. The tier's pieces are divided into ranges of length, and the open gaps into ranges of size.
-2. Where ranges compete for the same gaps, rank decides: longer pieces are served first.
-3. A task per range sweeps its pieces in sorted order, each into its successor among the gaps. A piece without
-   one opens a sequence.
-4. The updated gaps are stored, and the next tier repeats this with them.
+1. The pieces find their successor among the open gaps. Those without one open sequences.
+2. Where pieces compete for the same gaps, rank decides: earlier pieces are served first.
+3. The gaps are updated, and the next length repeats this with all of them.
 
-Pieces are shuffled once. All that is ever collected is a count per length, at most ``capacity`` numbers.
+Pieces of one length are interchangeable, so the steps need only a count per length, at most ``capacity`` numbers,
+and nothing else is collected. Tasks then rank the pieces, which are shuffled once, and look up the place of each
+rank. The result is that of best-fit decreasing in one process, whatever the size of the input.
 """
 
-import math
 from bisect import bisect_left, insort
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_release.llm.arrays import binary_array, offsets_of, ranges, text_batches
@@ -32,14 +27,8 @@ from cohort_release.llm.frames import in_small_batches, unused_name, with_fields
 from cohort_release.llm.token_ids import TextTokenizer
 from cohort_release.session import stored
 
-# A tier holds the lengths between the capacity divided by one of these and by the next.
-TIER_DIVISORS = (2, 3, 4, 8, 16)
-# A task sweeps about this many pieces. A length with more is split among several.
+# Pieces are ranked, and their places looked up, in ranges of at most this many.
 RANGE_ROWS = 32_768
-# Gaps are dealt by hash, so a task may get fewer than it needs. It gets this share more of those that are left.
-RESERVE = 0.5
-
-_SWEPT = ("number", "size", "sequence_id", "offset", "piece")
 
 
 def cut_documents(
@@ -87,22 +76,25 @@ def pack_pieces(pieces: DataFrame, capacity: int, length: str = "length") -> Dat
     )
     waiting, size = stored(numbered, "pieces"), F.col("size")
     fits = F.coalesce(size.between(1, capacity), F.lit(False))
-    lengths = _counts(waiting.where(fits))
+    lengths = dict(waiting.where(fits).groupBy("size").count().collect())
 
-    # No two pieces above half the capacity share a sequence, so they need no matching.
-    openers = waiting.where(size.between(capacity // 2 + 1, capacity))
-    placed = [
-        openers.select("piece", F.col("number").alias("sequence_id"), F.lit(0).cast("long").alias("offset")),
-        waiting.where(~fits).select("piece", F.lit(None).alias("sequence_id"), F.lit(None).alias("offset")),
+    # Each fill is listed under every range of ranks that it touches, so that a common length meets few of its fills.
+    listed = [
+        {"range": own, **fill._asdict()}
+        for fill in _fills(lengths, capacity)
+        for own in range(fill.first_rank // RANGE_ROWS, fill.last_rank // RANGE_ROWS + 1)
     ]
-    gaps = openers.where(size < capacity).select("number", (capacity - size).alias("size"))
-    for longest, too_short in pairwise([*(capacity // divisor for divisor in TIER_DIVISORS), 0]):
-        tier = {own: count for own, count in lengths.items() if too_short < own <= longest}
-        if tier:
-            swept = stored(_step(waiting.where(size.between(too_short + 1, longest)), tier, gaps, capacity), "packed")
-            placed.append(swept.where(F.col("offset").isNotNull()).select("piece", "sequence_id", "offset"))
-            gaps = swept.where(F.col("offset").isNull()).select("number", "size")
-    return reduce(DataFrame.unionByName, placed).select("piece.*", "sequence_id", "offset")
+    schema = pa.schema((name, pa.int64()) for name in ("range", *_Fill._fields))
+    fills = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(listed, schema))
+    ranked = _ranked(waiting.where(fits)).withColumn("range", F.expr(f"rank DIV {RANGE_ROWS}"))
+    matched = ranked.join(F.broadcast(fills), ["size", "range"]).where("rank BETWEEN first_rank AND last_rank")
+    placed = matched.selectExpr(
+        "piece",
+        "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
+        "first_offset + (rank - first_rank) % per_sequence * size AS offset",
+    )
+    rows = placed.unionByName(waiting.where(~fits).select("piece"), allowMissingColumns=True)
+    return rows.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -113,112 +105,43 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
 
 
-@dataclass
-class _Band:
-    """Neighbouring lengths, swept by ``tasks`` tasks that are numbered from ``first_task``."""
-
-    lengths: dict[int, int]
-    first_task: int
-    pieces: int = 0
-
-    @property
-    def tasks(self) -> int:
-        return math.ceil(self.pieces / RANGE_ROWS)
-
+class _Fill(NamedTuple):
+    """Pieces of one size and of consecutive ranks, of which consecutive sequences take ``per_sequence`` each."""
 
-def _counts(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("size").count().collect())
+    size: int
+    first_rank: int
+    last_rank: int
+    first_sequence: int
+    per_sequence: int
+    first_offset: int
 
 
-def _bands(lengths: Mapping[int, int]) -> list[_Band]:
-    bands = [_Band({}, 0)]
+def _fills(lengths: Mapping[int, int], capacity: int) -> Iterator[_Fill]:
+    """Best-fit decreasing on a count per length. A gap stands for a run of sequences that have the same room."""
+    gaps, opened = [], 0
     for length, count in sorted(lengths.items(), reverse=True):
-        if bands[-1].pieces and bands[-1].pieces + count > RANGE_ROWS:
-            bands.append(_Band({}, bands[-1].first_task + bands[-1].tasks))
-        bands[-1].lengths[length] = count
-        bands[-1].pieces += count
-    return bands
-
-
-def _claims(bands: Sequence[_Band], gaps: Mapping[int, int]) -> Iterator[tuple[int, float, float, _Band]]:
-    """Which gaps each band may use: a size, and the interval of ranks, from 0 to 1, among the gaps of that size.
-
-    Longer pieces claim first, the tightest gaps that are still free, until these have room for all of them.
-    Only then does any band claim its reserve.
-    """
-    free, sizes = dict(gaps), sorted(gaps)
-    for share, band in product((1, RESERVE), bands):
-        free_before = {}
-        for length, count in band.lengths.items():
-            unserved = share * count
-            while unserved > 0 and (successor := bisect_left(sizes, length)) < len(sizes):
-                size = sizes[successor]
-                free_before.setdefault(size, free[size])
-                claimed = min(free[size], math.ceil(unserved / (size // length)))
-                unserved -= claimed * (size // length)
-                free[size] -= claimed
-                if not free[size]:
-                    del sizes[successor]
-        yield from ((size, free[size] / gaps[size], before / gaps[size], band) for size, before in free_before.items())
-
-
-def _step(pieces: DataFrame, lengths: Mapping[int, int], gaps: DataFrame, capacity: int) -> DataFrame:
-    """The tier's pieces with their places, and all gaps as they are afterwards; those have no ``offset``."""
-    bands = _bands(lengths)
-    piece_routes = [(length, 0.0, 1.0, band) for band in bands for length in band.lengths]
-    gaps = _routed(gaps, list(_claims(bands, _counts(gaps))))
-    unplaced = {name: F.lit(None).cast("long") for name in ("sequence_id", "offset")}
-    rows = _routed(pieces, piece_routes).unionByName(gaps.where("task IS NOT NULL"), allowMissingColumns=True)
-    rows = rows.withColumns(unplaced)
-
-    def sweep(own_range: pa.Table) -> pa.Table:
-        return _sweep(own_range, capacity)
-
-    swept = rows.groupBy("task").applyInArrow(sweep, rows.select(*_SWEPT).schema.toNullable())
-    return swept.unionByName(gaps.where("task IS NULL").drop("task"), allowMissingColumns=True)
-
-
-def _routed(rows: DataFrame, routes: Sequence[tuple[int, float, float, _Band]]) -> DataFrame:
-    """Add the ``task`` that sweeps each row, if any. There are at most three times ``capacity`` routes."""
-    names = ("route_size", "low", "high", "first_task", "tasks")
-    schema = pa.schema(zip(names, (pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64())))
-    table = [dict(zip(names, (size, low, high, band.first_task, band.tasks))) for size, low, high, band in routes]
-    table = rows.sparkSession.createDataFrame(pa.Table.from_pylist(table, schema))
-    rank = _scattered("rank") / 2**53
-    on_route = (F.col("size") == F.col("route_size")) & (F.col("low") <= rank) & (rank < F.col("high"))
-    task = F.col("first_task") + _scattered("task") % F.col("tasks")
-    return rows.join(F.broadcast(table), on_route, "left").withColumn("task", task).drop(*names)
-
-
-def _scattered(purpose: str) -> Column:
-    """An integer below 2^53 that is spread evenly over the rows, and the same whenever a task is retried."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), "number", "size"), 11)
-
-
-def _sweep(rows: pa.Table, capacity: int) -> pa.Table:
-    rows = rows.select(_SWEPT).sort_by([("size", "descending"), ("number", "ascending")])
-    pieces, gaps = rows.filter(pc.is_valid(rows["piece"])), rows.filter(pc.is_null(rows["piece"]))
-    sequences_by_gap = defaultdict(list)
-    for sequence, size in zip(gaps["number"].to_pylist(), gaps["size"].to_pylist()):
-        sequences_by_gap[size].append(sequence)
-    sizes = sorted(sequences_by_gap)
-
-    sequence_ids, offsets = [], []
-    for sequence, length in zip(pieces["number"].to_pylist(), pieces["size"].to_pylist()):
-        room, successor = capacity, bisect_left(sizes, length)
-        if successor < len(sizes):
-            room = sizes[successor]
-            sequence = sequences_by_gap[room].pop()
-            if not sequences_by_gap[room]:
-                del sizes[successor]
-        sequence_ids.append(sequence)
-        offsets.append(capacity - room)
-        if rest := room - length:
-            if not sequences_by_gap[rest]:
-                insort(sizes, rest)
-            sequences_by_gap[rest].append(sequence)
-
-    schema = pa.schema([field.with_nullable(True) for field in rows.schema])
-    placed = pa.table([pieces["number"], pieces["size"], sequence_ids, offsets, pieces["piece"]], schema=schema)
-    left = [{"number": sequence, "size": size} for size in sizes for sequence in sequences_by_gap[size]]
-    return pa.concat_tables([placed, pa.Table.from_pylist(left, schema)])
+        rank = 0
+        while left := count - rank:
+            if (successor := bisect_left(gaps, (length,))) < len(gaps):
+                room, first, sequences = gaps.pop(successor)
+            else:
+                room, first, sequences = capacity, opened, -(-left // (capacity // length))
+                opened += sequences
+            # The tightest gap stays the tightest until no further piece fits it.
+            each = min(room // length, left)
+            used = min(sequences, left // each)
+            yield _Fill(length, rank, rank + used * each - 1, first, each, capacity - room)
+            rank += used * each
+            if rest := room - each * length:
+                insort(gaps, (rest, first, used))
+            if used < sequences:
+                insort(gaps, (room, first + used, sequences - used))
+
+
+def _ranked(pieces: DataFrame) -> DataFrame:
+    """Add each piece's ``rank``, from 0, among those of its size, without gathering a size in one task."""
+    pieces = pieces.withColumn("block", F.expr(f"number DIV {RANGE_ROWS}"))
+    earlier = F.sum("count").over(Window.partitionBy("size").orderBy("block")) - F.col("count")
+    blocks = pieces.groupBy("size", "block").count().select("size", "block", earlier.alias("earlier"))
+    place = F.row_number().over(Window.partitionBy("size", "block").orderBy("number"))
+    return pieces.join(blocks.hint("merge"), ["size", "block"]).withColumn("rank", F.col("earlier") + place - 1)

@@ -51,6 +51,17 @@ def test_as_few_sequences_as_best_fit_in_one_process(spark, any_split, hot_lengt
     assert len(gapless_sequences(rows, 256)) <= 1.01 * best_fit_decreasing(lengths, 256)
 
 
+@pytest.mark.parametrize(
+    "lengths",
+    [[420] * 800 + [360] * 200, [*range(257, 513)] * 8, random.Random(5).choices(range(1, 2049), k=3000)],
+    ids=["two lengths", "close lengths", "all lengths"],
+)
+def test_many_tasks_need_no_more_sequences_than_one(spark, many_tasks, lengths):
+    rows = records(pack_pieces(frame(spark, "row bigint, length int", enumerate(lengths)), 2048))
+    assert sorted((row.row, row.length) for row in rows) == list(enumerate(lengths))
+    assert len(gapless_sequences(rows, 2048)) == best_fit_decreasing(lengths, 2048)
+
+
 def test_pieces_that_fit_nowhere_get_no_place(spark):
     packed = pack_pieces(frame(spark, "length bigint", [(None,), (0,), (11,), (-1,)]), 10)
     assert_same_rows(packed, [(length, None, None) for length in (None, 0, 11, -1)])
