@@ -94,12 +94,17 @@ def extract_everyone(
     """Pseudonymize the whole eligible log over the default period; describe each professional's saved rows."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "everyone")
     settings = WaveSettings(EVERYONE, Period(end=as_of))
-    release = wave.extract_wave(tables.read("care_events"), settings, folder, exclusions=tables.read("exclusions"))
+    span = [F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
+    release = wave.extract_wave(
+        tables.read("care_events"), settings, folder, exclusions=tables.read("exclusions"), also_tally=span
+    )
+    # The tally has one row per professional and organization.
     return release.summarize_units(
-        released_events=F.count("*"),
-        organizations=F.count_distinct("organization_id"),
-        first_ts=F.min("ts"),
-        last_ts=F.max("ts"),
+        release.tally,
+        released_events=F.sum("count"),
+        organizations=F.count("organization_id"),
+        first_ts=F.min("first_ts"),
+        last_ts=F.max("last_ts"),
     )
 
 

@@ -66,19 +66,28 @@ class LookupChain:
 
     If a lookup is large, all are joined to the distinct combinations of keys instead, which are far fewer
     than the rows, and the rows to that result. ``counts``, with the keys and a ``count`` of rows that
-    have them, saves the pass that finds these combinations.
+    have them, saves the pass that finds these combinations. It may leave out rows without a partner, and so
+    miss a hot key. ``all_counts``, the same for all rows, saves the pass that finds the hot keys.
     """
 
-    def __init__(self, rows: DataFrame, lookups: Mapping[Lookup, str], counts: DataFrame | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        lookups: Mapping[Lookup, str],
+        counts: DataFrame | None = None,
+        all_counts: DataFrame | None = None,
+    ):
         self._rows = rows
         self._lookups = lookups
         self._keys = sorted({key for lookup in lookups for key in lookup.on})
         self._counts = (rows.withColumn("count", F.lit(1)) if counts is None else counts).select(*self._keys, "count")
-        self._counted_all = counts is None
+        self._all_counts = all_counts
         self._combinations = None
         if not all(lookup.is_small for lookup in lookups):
-            self._all_combinations = checkpoint(self._counts.groupBy(*self._keys).agg(F.sum("count").alias("count")))
-            self._combinations = checkpoint(self._join_in_turn(self._all_combinations))
+            combinations = checkpoint(self._counts.groupBy(*self._keys).agg(F.sum("count").alias("count")))
+            self._combinations = checkpoint(self._join_in_turn(combinations))
+            if counts is None:
+                self._all_counts = combinations
 
     def rows(self, where: Column | None = None) -> DataFrame:
         """The joined rows, or those that meet a condition on the keys and the looked-up columns."""
@@ -86,8 +95,7 @@ class LookupChain:
         if self._combinations is None:
             return self._join_in_turn(self._rows).where(condition)
         chosen = Lookup(self._combinations.where(condition).drop("count"), self._keys, null_safe=True)
-        # Counts that were handed in may leave out rows without a partner, and so miss a hot key.
-        return chosen.join(self._rows, counts=self._all_combinations if self._counted_all else None)
+        return chosen.join(self._rows, counts=self._all_counts)
 
     def counts(self) -> DataFrame:
         """The joined rows in short: their keys, the looked-up columns and the ``count``."""

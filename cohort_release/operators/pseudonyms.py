@@ -85,6 +85,7 @@ class Pseudonymized:
     repeated rows stay as they are. With ``registered_only``, only the rows of registered units are taken.
     ``counts`` are the events counted by their id columns, or more finely, if that is at hand. ``by`` names
     columns of both tables, such as a run or a study, each value of which has a registry of its own.
+    ``all_counts`` are such counts that also cover the events which are not taken; see ``LookupChain``.
     """
 
     def __init__(
@@ -95,6 +96,7 @@ class Pseudonymized:
         registered_only: bool = False,
         counts: DataFrame | None = None,
         by: Sequence[str] = (),
+        all_counts: DataFrame | None = None,
     ):
         self._token_columns = {column: f"_token_{position}" for position, column in enumerate(layout.entities)}
         lookups = {}
@@ -102,7 +104,7 @@ class Pseudonymized:
         for column in dict.fromkeys([layout.unit, *layout.entities]):
             tokens = entity_tokens(registry, layout.entities[column], by).toDF(*by, column, self._token_columns[column])
             lookups[Lookup(tokens, [*by, column])] = "inner" if registered_only and column == layout.unit else "left"
-        self._chain = LookupChain(events, lookups, counts)
+        self._chain = LookupChain(events, lookups, counts, all_counts)
 
     def releasable(self) -> DataFrame:
         """The rows whose non-null ids all have tokens, under those tokens."""

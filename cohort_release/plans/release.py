@@ -14,6 +14,7 @@
 Only ``shared`` may be handed out. It appears last and in one step, and so marks the wave as finished.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +29,14 @@ from cohort_release.sources.files import Location, write_table
 
 
 class Release:
-    """Reads a wave's folder, finished or not."""
+    """Reads a wave's folder, finished or not. ``also_tally`` adds further aggregates to its ``tally``."""
 
-    def __init__(self, spark: SparkSession, folder: str, layout: EventLayout = CARE_LOG):
+    def __init__(
+        self, spark: SparkSession, folder: str, layout: EventLayout = CARE_LOG, also_tally: Sequence[Column] = ()
+    ):
         self.spark = spark
         self.layout = layout
+        self._also_tally = also_tally
         self.private = Location(spark, f"{folder}/private")
         self.shared = Location(spark, f"{folder}/shared")
 
@@ -86,21 +90,33 @@ class Release:
         path = f"{self.shared.path}/dataset"
         return read_dataset(self.spark, path) if self.manifest["format"] == "csv" else self.spark.read.parquet(path)
 
+    @cached_property
+    def tally(self) -> DataFrame:
+        """The ``tally_of`` the saved dataset. The wave that writes the dataset leaves here the one that it audited."""
+        return self.tally_of(self.dataset)
+
+    def tally_of(self, dataset: DataFrame) -> DataFrame:
+        """One row per combination of tokens, nulls included, with the ``count`` of the rows that have it."""
+        return dataset.groupBy(*self.layout.entities).agg(F.count("*").alias("count"), *self._also_tally)
+
     def rows_due(self) -> int:
         """The number of rows that the dataset has, or will have once the wave is finished."""
         return self.ledger.agg(F.sum("period_rows")).first()[0] or 0
 
-    def summarize_units(self, **aggregates: Column) -> DataFrame:
-        """Aggregate the saved dataset per token, and name each result by the original id of its unit."""
+    def summarize_units(self, rows: DataFrame | None = None, /, **aggregates: Column) -> DataFrame:
+        """Aggregate the saved dataset per token, and name each result by the original id of its unit.
+
+        Given as ``rows``, the ``tally`` is aggregated in its place, which saves a pass over the dataset.
+        """
         unit = self.layout.unit
-        summaries = self.dataset.groupBy(F.col(unit).alias("token"))
+        summaries = (self.dataset if rows is None else rows).groupBy(F.col(unit).alias("token"))
         summaries = summaries.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         tokens = entity_tokens(self.registry, self.layout.unit_entity)
         return tokens.join(summaries, "token").select(F.col("original_id").alias(unit), *aggregates)
 
     def draws_with_released_events(self) -> DataFrame:
         """The roster with ``released_events``: the saved rows under each drawn unit's saved token."""
-        counts = self.summarize_units(released_events=F.count("*"))
+        counts = self.summarize_units(self.tally, released_events=F.sum("count"))
         return join_salted(self.roster, counts, self.layout.unit, "left").fillna(0, ["released_events"])
 
     def with_kept_token(self, rows: DataFrame, column: str) -> DataFrame:

@@ -8,10 +8,11 @@ that stopped goes on with the same draw and tokens, and one that finished change
 if the input is not the one that it began with: each pass takes a checksum of what it reads as it goes.
 """
 
+from collections.abc import Sequence
 from dataclasses import KW_ONLY, asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohort_release.errors import ArgumentsChangedError, MissingColumnsError
@@ -67,6 +68,7 @@ class Wave:
     file_format:   of the dataset. ``csv`` also saves the roster as CSV and the registry as JSON.
     compare:       also save a comparison of history lengths, whole input against extract.
     activity:      the output of ``count_activity``, if it is at hand, which saves the first pass.
+    also_tally:    further aggregates for the release's ``tally``, taken as the audit reads the saved dataset.
     """
 
     events: DataFrame
@@ -84,6 +86,7 @@ class Wave:
     file_format: str = "parquet"
     compare: bool = False
     activity: DataFrame | None = None
+    also_tally: Sequence[Column] = ()
 
     def __post_init__(self) -> None:
         if self.file_format not in FILE_FORMATS:
@@ -97,7 +100,7 @@ class Wave:
         self._known = empty_table(self._spark, REGISTRY_SCHEMA) if self.registry is None else self.registry
         self._is_prepared = False
         self._rows_due = None
-        self.release = Release(self._spark, self.folder, self.layout)
+        self.release = Release(self._spark, self.folder, self.layout, self.also_tally)
 
     def __repr__(self) -> str:
         return f"Wave({self.settings}, {self.folder!r})"
@@ -241,7 +244,10 @@ class Wave:
         if self.registry is not None:
             tokens = checkpoint(join_lookup(tokens, stack_ids(self._due(), self.layout), REGISTRY_KEYS, "left_semi"))
         in_period = filter_period(events, self.settings.period, self.layout)
-        return Pseudonymized(in_period, tokens, self.layout, registered_only=True, counts=self._due())
+        logged = self.activity.withColumnRenamed("period_rows", "count")
+        return Pseudonymized(
+            in_period, tokens, self.layout, registered_only=True, counts=self._due(), all_counts=logged
+        )
 
     def _as_shared(self, released: Pseudonymized) -> DataFrame:
         return released.strictly()
@@ -253,15 +259,14 @@ class Wave:
         """The second pass. What it wrote must be, token by token, what the ledger says is due."""
         layout, period, released = self.layout, self.settings.period, self._pseudonymized(events)
         dataset, totals = self._as_shared(released), Observation()
-        is_small = (self.release.rows_due() if self._rows_due is None else self._rows_due) <= SMALL_DATASET_ROWS
-        if is_small:
+        if (self.release.rows_due() if self._rows_due is None else self._rows_due) <= SMALL_DATASET_ROWS:
             dataset = gathered(dataset)
         dataset = dataset.observe(totals, checksum(dataset).alias("checksum"))
-        saved = self._as_audited(write_released(dataset, f"{draft.path}/dataset", self.file_format))
+        saved = write_released(dataset, f"{draft.path}/dataset", self.file_format)
 
-        # Both audits can read a small dataset for themselves. A large one is read once, and they share its counts.
-        ids = saved.select(*layout.entities)
-        written = ids.withColumn("count", F.lit(1)) if is_small else checkpoint(ids.groupBy(*layout.entities).count())
+        # The dataset is read back once. Both audits, and any report on the release, share its tally.
+        tally = checkpoint(self.release.tally_of(saved))
+        written = self._as_audited(tally)
         require_clean(
             {
                 "original ids left in the dataset": leaked_ids(written, self._due(), layout),
@@ -271,6 +276,7 @@ class Wave:
         bounds = {"start_period": period.start.isoformat(), "end_period": period.end.isoformat()}
         manifest = {"format": self.file_format, "columns": dataset.columns, **bounds, **totals.get}
         (draft / "manifest.json").write_json(manifest)
+        self.release.tally = tally
 
 
 def extract_wave(events: DataFrame, settings: WaveSettings, folder: str, **options) -> Release:
