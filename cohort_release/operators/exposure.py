@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_release.functions.cells import cohort_year
@@ -15,8 +15,8 @@ from cohort_release.session import checkpoint, checkpoint_all
 # The label of an organization or cohort that a release does not show.
 WITHHELD = "*"
 
-# The time leads, as it makes sorting cheapest.
-_MOMENT = ("ts", "professional_cohort", "event_type")
+# The log is sorted by these before it is shuffled. With the cohort first, equal ids lie close and compress well.
+_MOMENT = ("professional_cohort", "ts", "event_type")
 # The labels that a release can show for a stratum, from fine to coarse, each with the columns it reveals.
 _LABELS = {"month": STRATUM_KEYS, "year": ("organization_id", "year"), "organization": ("organization_id",)}
 
@@ -74,7 +74,7 @@ def timestamp_linkage_risk(deliveries: DataFrame, events: DataFrame) -> DataFram
     """
     is_moment = all_present(_MOMENT)
     return (
-        moment_suspects(deliveries, events, by=["run_id"])
+        moment_suspects(deliveries, events, by=["run_id"], named=False)
         .groupBy("run_id", "professional_id")
         .agg(
             F.count_if(is_moment).alias("moments"),
@@ -86,20 +86,31 @@ def timestamp_linkage_risk(deliveries: DataFrame, events: DataFrame) -> DataFram
     )
 
 
-def moment_suspects(deliveries: DataFrame, events: DataFrame, by: Sequence[str]) -> DataFrame:
+def moment_suspects(deliveries: DataFrame, events: DataFrame, by: Sequence[str], named: bool = True) -> DataFrame:
     """The distinct *moments*, each a cohort, an exact time and an event type, of every delivered professional.
 
     ``matched`` is true if any logged professional has the moment, else null. If just one has, that is its
-    ``suspect``.
+    ``suspect``. Unless ``named``, it may be a digest that only tells suspects apart, which is less to shuffle.
     """
     professional = F.col("professional_id")
     delivered = checkpoint(deliveries.where(professional.isNotNull()).select(*by, professional, *_MOMENT).distinct())
     logged = events.where(all_present([*_MOMENT, "professional_id"])).select(*_MOMENT, professional)
+    candidates = narrow_to(logged, delivered.select(*_MOMENT))
+    # A log that was not narrowed is shuffled nearly row for row, and most of those bytes are its ids.
+    if not named and candidates is logged and _digests_differ(events, professional):
+        candidates = logged.withColumn("professional_id", _digest(professional))
     # Its least and greatest holder tell whether a moment is unique, however many holders there are.
     only_holder = F.when(F.min(professional) == F.max(professional), F.min(professional))
-    holders = (
-        narrow_to(logged, delivered.select(*_MOMENT))
-        .groupBy(*_MOMENT)
-        .agg(only_holder.alias("suspect"), F.lit(True).alias("matched"))
-    )
+    holders = candidates.groupBy(*_MOMENT).agg(only_holder.alias("suspect"), F.lit(True).alias("matched"))
     return join_salted(delivered, holders, _MOMENT, "left")
+
+
+def _digest(value: Column) -> Column:
+    """A 64-bit hash as bytes. These are grouped by a sort that a merge join reuses; numbers would take more memory."""
+    return F.unhex(F.hex(F.xxhash64(value)))
+
+
+def _digests_differ(rows: DataFrame, value: Column) -> bool:
+    """Whether every non-null value has a digest of its own. Only the distinct values are shuffled."""
+    values = rows.where(value.isNotNull()).select(value).distinct()
+    return values.groupBy(_digest(value)).count().where(F.col("count") > 1).isEmpty()
