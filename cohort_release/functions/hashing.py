extract_resume_after_stop: read the log once per restart

Symptom: extract_resume_after_stop scanned the log five times for its three starts.
Evidence: On a log of 4,060,000 rows it read 20,791,261. Each restart counted the log again, with a shuffle of 23 MB, only to compare a checksum of the counts.
Fix: A wave also saves a checksum that can be summed row by row. A restart with all private outputs saved takes it while it writes or verifies the dataset. If it differs, or the pass fails, the log is counted as before, and another log is refused before anything is shared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 422 -> 411 s, shuffle 0.74 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.58 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1238 -> 970 s, shuffle 5.98 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 25.01 -> 15.51 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 156 -> 156 MB; with hot keys, at 1 GB of input CPU 455 -> 404 s, shuffle 1.06 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.30 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -36,8 +36,10 @@ def row_digest(rows: DataFrame) -> Column:
     return F.xxhash64(*hashable, *(cell.isNull() for cell in cells))
 
 
-def sum_of_digests(digest: Column) -> Column:
-    return F.coalesce(F.sum(digest.cast("decimal(28, 0)")), F.lit(0)).cast("string")
+def sum_of_digests(digest: Column, repeats: Column | None = None) -> Column:
+    """With ``repeats``, each digest counts that many times, so counted rows give the same sum as the rows do."""
+    term = digest.cast("decimal(28, 0)")
+    return F.coalesce(F.sum(term if repeats is None else term * repeats), F.lit(0)).cast("string")
 
 
 def checksum(rows: DataFrame) -> Column:

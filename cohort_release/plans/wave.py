@@ -6,9 +6,11 @@ decided from those counts. The second pass streams the chosen rows into the data
 Each step saves its result before the next one uses it, and is skipped if that result exists. So a wave
 that stopped goes on with the same draw and tokens, and one that finished changes nothing. Either is refused
 if the input is not the one that it began with: each pass takes a checksum of what it reads as it goes.
+A restart that finds all private outputs saved needs no counts, and makes the second pass only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import KW_ONLY, asdict, dataclass
 from functools import partial
 
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohort_release.errors import ArgumentsChangedError, MissingColumnsError
-from cohort_release.functions.hashing import checksum, keyed_token
+from cohort_release.functions.hashing import checksum, keyed_token, row_digest, sum_of_digests
 from cohort_release.model import CARE_LOG, REGISTRY_COLUMNS, REGISTRY_KEYS, REGISTRY_SCHEMA, EventLayout, WaveSettings
 from cohort_release.operators.allocation import allocate_with_extremes
 from cohort_release.operators.audits import (
@@ -100,6 +102,7 @@ class Wave:
         self._known = empty_table(self._spark, REGISTRY_SCHEMA) if self.registry is None else self.registry
         self._is_prepared = False
         self._rows_due = None
+        self._log_checksum = None
         self.release = Release(self._spark, self.folder, self.layout, self.also_tally)
 
     def __repr__(self) -> str:
@@ -108,17 +111,7 @@ class Wave:
     def prepare(self) -> Release:
         """Save all private outputs, the extended registry among them, but share nothing yet."""
         self._settle_arguments()
-        is_csv = self.file_format == "csv"
-        # Each step: its output, how to save that, and whether it is wanted. Those of one stage are independent.
-        stages = [
-            [("roster", self._save_roster, True), ("exclusions", self._save_exclusions, self.exclusions is not None)],
-            [("ledger", self._save_ledger, True), ("roster_csv", self._save_roster_csv, is_csv)],
-            [("registry", self._save_registry, True), ("comparison.json", self._save_comparison, self.compare)],
-            [("registry_json", self._save_registry_json, is_csv)],
-        ]
-        folder, saved = self.release.private.path, self.release.private.names()
-        for steps in stages:
-            due = [partial(save, f"{folder}/{name}") for name, save, wanted in steps if wanted and name not in saved]
+        for due in self._stages_due():
             side_by_side(self._spark, due)
         self._is_prepared = True
         return self.release
@@ -128,17 +121,72 @@ class Wave:
 
         A ``shortlist`` that has all events of the released units is read instead of the whole log.
         """
-        if not self._is_prepared:
+        if shortlist is None and not self._needs_first_pass():
+            self._settle_arguments(first_pass=False)
+        elif not self._is_prepared:
             self.prepare()
         events = self._events if shortlist is None else shortlist
         if not self.release.is_finished:
-            with self.release.shared.staged(drafts=self.release.private) as draft:
-                self._write_shared(events, draft)
-        elif checksums(self._as_shared(self._pseudonymized(events))) != [self.release.manifest.get("checksum")]:
-            raise ArgumentsChangedError(f"the run in {self.folder} released other rows than this input has")
+            with self.release.shared.staged(drafts=self.release.private) as draft, self._same_log(events) as log:
+                self._write_shared(log, draft)
+            return self.release
+        with self._same_log(events) as log:
+            if checksums(self._as_shared(self._pseudonymized(log))) != [self.release.manifest.get("checksum")]:
+                raise ArgumentsChangedError(f"the run in {self.folder} released other rows than this input has")
         return self.release
 
-    def _settle_arguments(self) -> None:
+    def _stages_due(self) -> list[list[Callable[[], None]]]:
+        """Stage by stage, the steps whose private output is not saved yet."""
+        is_csv = self.file_format == "csv"
+        # Each step: its output, how to save that, and whether it is wanted. Those of one stage are independent.
+        stages = [
+            [("roster", self._save_roster, True), ("exclusions", self._save_exclusions, self.exclusions is not None)],
+            [("ledger", self._save_ledger, True), ("roster_csv", self._save_roster_csv, is_csv)],
+            [("registry", self._save_registry, True), ("comparison.json", self._save_comparison, self.compare)],
+            [("registry_json", self._save_registry_json, is_csv)],
+        ]
+        folder, saved = self.release.private.path, self.release.private.names()
+        return [
+            [partial(save, f"{folder}/{name}") for name, save, wanted in steps if wanted and name not in saved]
+            for steps in stages
+        ]
+
+    def _needs_first_pass(self) -> bool:
+        """Not if no step is left to use its counts, and the second pass can tell whether the log is the same."""
+        if self.activity is not None or any(self._stages_due()) or "arguments.json" not in self.release.private.names():
+            return True
+        # Where nobody is released, Spark skips the log in the second pass.
+        self._rows_due = self.release.rows_due()
+        return self._rows_due == 0 or self.release.arguments.get("log_checksum") is None
+
+    @contextmanager
+    def _same_log(self, events: DataFrame) -> Iterator[DataFrame]:
+        """The events for the second pass. If there was no first, another log is refused when the block ends."""
+        if self.activity is not None:
+            yield events
+            return
+        period, totals = self.settings.period, Observation()
+        rows = events if self.compare else filter_period(events, period, self.layout)
+        in_period = period.contains(F.col(self.layout.time)).cast("int") if self.compare else None
+        # A pass that failed has no checksum, and one whose stage was retried has a wrong one. So the counts decide.
+        try:
+            yield rows.observe(totals, self._checksum_of_log(rows, in_period, None).alias("checksum"))
+        except Exception:
+            self._refuse_other_counts()
+            raise
+        if totals.get["checksum"] != self.release.arguments["log_checksum"]:
+            self._refuse_other_counts()
+
+    def _refuse_other_counts(self) -> None:
+        self.release.refuse_other_arguments({"activity_checksum": self._first_pass()})
+
+    def _checksum_of_log(self, rows: DataFrame, period_rows: Column | None, all_rows: Column | None) -> Column:
+        """An aggregate that identifies the log's counts, and is the same for those and for the uncounted rows."""
+        digest = row_digest(rows.select(*self.layout.activity_keys))
+        counts = [period_rows, all_rows] if self.compare else [period_rows]
+        return F.concat_ws(" ", *(sum_of_digests(digest, repeats) for repeats in counts))
+
+    def _settle_arguments(self, first_pass: bool = True) -> None:
         """Save the arguments of a new run, or make sure that a restart has the saved ones."""
         arguments = {
             **settings_document(self.settings),
@@ -150,25 +198,27 @@ class Wave:
             "input": self.input_name,
             "input_schema": self.events.schema.simpleString(),
             "input_registry": self.registry_name,
-            **self._checksums(),
+            **self._checksums(first_pass),
         }
         if self.seed is not None:
             arguments["seed"] = self.seed
         file = self.release.private / "arguments.json"
         if not file.exists():
-            file.write_json({"seed": fresh_seed(), **arguments})
+            file.write_json({"seed": fresh_seed(), **arguments, "log_checksum": self._log_checksum})
             return
         self.release.refuse_other_arguments(arguments)
         if self._has_other_secret():
             raise ArgumentsChangedError(f"the run in {self.folder} began with another secret")
 
-    def _checksums(self) -> dict[str, str | None]:
-        """What identifies the log's counts, the exclusions and the input registry."""
+    def _checksums(self, first_pass: bool) -> dict[str, str | None]:
+        """What identifies the exclusions, the input registry and, with the ``first_pass``, the log's counts."""
         tables = {
             "exclusions_checksum": None if self.exclusions is None else self._excluded,
             "registry_checksum": None if self.registry is None else self.registry.select(*REGISTRY_COLUMNS),
         }
         given = {name: rows for name, rows in tables.items() if rows is not None}
+        if not first_pass:
+            return {**dict.fromkeys(tables), **dict(zip(given, checksums(*given.values())))}
         activity, others = side_by_side(self._spark, [self._first_pass, partial(checksums, *given.values())])
         return {"activity_checksum": activity, **dict.fromkeys(tables), **dict(zip(given, others))}
 
@@ -184,7 +234,9 @@ class Wave:
         if self.activity is not None:
             return checksums(self.activity)[0]
         counts = count_activity(self._events, self.settings.period, self.layout, whole_log=self.compare)
-        self.activity, totals = checkpoint_with_totals(counts, checksum=checksum(counts))
+        of_log = self._checksum_of_log(counts, F.col("period_rows"), F.col("all_rows"))
+        self.activity, totals = checkpoint_with_totals(counts, checksum=checksum(counts), of_log=of_log)
+        self._log_checksum = totals["of_log"]
         return totals["checksum"]
 
     def _save_exclusions(self, path: str) -> None:
@@ -244,7 +296,7 @@ class Wave:
         if self.registry is not None:
             tokens = checkpoint(join_lookup(tokens, stack_ids(self._due(), self.layout), REGISTRY_KEYS, "left_semi"))
         in_period = filter_period(events, self.settings.period, self.layout)
-        logged = self.activity.withColumnRenamed("period_rows", "count")
+        logged = None if self.activity is None else self.activity.withColumnRenamed("period_rows", "count")
         return Pseudonymized(
             in_period, tokens, self.layout, registered_only=True, counts=self._due(), all_counts=logged
         )

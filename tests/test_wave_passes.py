@@ -1,15 +1,17 @@
 """How often a wave reads the log and its own dataset, on a few made-up professionals."""
 
+import json
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from cohort_release import Release, WaveSettings, extract_wave
+from cohort_release import Release, Wave, WaveSettings, extract_wave
+from cohort_release.errors import ArgumentsChangedError
 from cohort_release.jobs import extraction
 from cohort_release.model import EVERYONE
 from cohort_release.operators import joins
-from tests.support.tables import EVENT_SCHEMA, NOON, Platform, assert_same_rows, frame, tuples
+from tests.support.tables import EVENT_SCHEMA, NOON, Platform, assert_same_rows, frame, snapshot, tuples
 
 LATER = NOON + timedelta(days=1)
 EVENTS = [
@@ -78,3 +80,45 @@ def test_a_large_wave_finds_hot_keys_without_a_third_pass(log, as_if_huge, tmp_p
     # The busy professional is not released, but their rows are shuffled all the same.
     assert salts == {3}
     assert log.passes == 2
+
+
+@pytest.mark.parametrize("compare", [False, True])
+def test_each_restart_reads_the_log_once_and_still_refuses_another(spark, log, tmp_path, compare):
+    def wave(events) -> Wave:
+        return Wave(events, WaveSettings(EVERYONE), str(tmp_path), exclusions=["busy"], compare=compare)
+
+    def assert_refused(*added: tuple) -> None:
+        before = snapshot(tmp_path)
+        for event in added:
+            with pytest.raises(ArgumentsChangedError, match="activity_checksum"):
+                wave(frame(spark, EVENT_SCHEMA, [*EVENTS, event])).run()
+        assert snapshot(tmp_path) == before
+
+    # Only a comparison counts the rows outside the period.
+    unreleased = (None, None, None, None if compare else NOON)
+    without_token = ("org-new", "mover", "2020-01-01", NOON)
+    wave(log.events).prepare()
+    assert_refused(unreleased, without_token)
+    assert wave(log.events).run().dataset.count() == 6
+    assert log.passes == 2
+    assert_refused(unreleased)
+    wave(log.events).run()
+    assert log.passes == 3
+
+
+def test_a_restart_counts_the_log_if_the_saved_checksum_does_not_confirm_it(log, tmp_path):
+    extract_wave(log.events, WaveSettings(1), str(tmp_path))
+    file = tmp_path / "private/arguments.json"
+    arguments = {name: value for name, value in json.loads(file.read_text()).items() if name != "log_checksum"}
+    file.with_name(".arguments.json.crc").unlink()
+    for passes, saved in [(4, arguments), (6, {**arguments, "log_checksum": "1"})]:
+        file.write_text(json.dumps(saved))
+        assert extract_wave(log.events, WaveSettings(1), str(tmp_path)).is_finished
+        assert log.passes == passes
+
+
+def test_a_wave_of_nobody_restarts_and_refuses_an_empty_log(log, tmp_path):
+    Wave(log.events, WaveSettings(0), str(tmp_path)).prepare()
+    with pytest.raises(ArgumentsChangedError):
+        extract_wave(log.events.limit(0), WaveSettings(0), str(tmp_path))
+    assert extract_wave(log.events, WaveSettings(0), str(tmp_path)).dataset.isEmpty()
